@@ -16,25 +16,24 @@ def lookup_join(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. A lookup that was just aggregated
-    on the same keys defeats that. Joining on the keys' hash as well gives the join a partitioning
-    of its own, so it can always be split. Spark still broadcasts a side that it measures as small.
+    on the same keys defeats that. One more join key, which is always equal, gives the join a
+    partitioning of its own, so it can be split. Spark still broadcasts a side that is small.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equalities = [f"`{key}` = `{other}`" for key, other in renamed.items()]
+    equalities.append(f"isnull(`{keys[0]}`) = isnull(`{renamed[keys[0]]}`)")
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Nulls never match."""
-    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``, including those with a null in it."""
-    distinct_keys = unwanted.select(*keys).distinct()
-    return lookup_join(rows, distinct_keys, keys, "left_anti").select(rows.columns)
+    return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

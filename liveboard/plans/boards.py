@@ -17,9 +17,9 @@ from liveboard.operators.filters import empty_to_null
 from liveboard.plans.cycle import Cycle, run_cycle
 from liveboard.plans.replay import TICKS_PER_PASS, Ticks, as_they_arrived, replay
 from liveboard.schemas import BOARD, CALL_KEY, CONFLICTS, REFRESH_TICKS
-from liveboard.session import caching
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.files import SharedPath
+from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, small_table
 
@@ -101,7 +101,7 @@ class BoardStore:
 
     def refresh(self, board: DataFrame, sources: Sources, as_of: datetime) -> DataFrame:
         """Run one cycle on ``board`` and publish the result."""
-        with reporting(f"the cycle of {as_of}"), caching() as keep:
+        with reporting(f"the cycle of {as_of}"), keeping(self._spark) as keep:
             return self.publish(run_cycle(board, sources, as_of, self._settings, keep), as_of)
 
     def catch_up(self, board: DataFrame, sources: Sources, ticks: DataFrame) -> list[datetime]:
@@ -125,7 +125,7 @@ class BoardStore:
         labels = [self.label(time) for time in ticks.times]
         version = {"as_of": ticks.time_at("tick"), self.versions.key: F.get(F.lit(labels), "tick")}
         work = f"the cycles from {ticks.times[0]} to {ticks.times[-1]}"
-        with reporting(work), caching() as keep:
+        with reporting(work), keeping(self._spark) as keep:
             result = replay(board, as_they_arrived(sources, ticks), ticks, self._settings, keep)
             tables = {"board": result.boards(), "conflicts": result.conflicts}
             self.versions.publish_each(

@@ -12,8 +12,8 @@ from liveboard.operators.filters import empty_to_null
 from liveboard.operators.mutations import INSERTED, UPDATED, mark_conflicts, split_conflicts
 from liveboard.plans import collect, merge
 from liveboard.schemas import BOARD, CALL_KEY
-from liveboard.session import Keep, recompute
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import Keep, recompute
 from liveboard.sources.tables import Sources
 
 

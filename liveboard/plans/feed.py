@@ -16,9 +16,8 @@ from liveboard.operators.filters import empty_to_null
 from liveboard.operators.joins import drop_matching, union_all
 from liveboard.plans.replay import Ticks, replay
 from liveboard.schemas import BOARD, CALL_KEY
-from liveboard.session import Keep, recompute
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.scratch import materialize
+from liveboard.sources.scratch import Keep, materialize, recompute
 from liveboard.sources.tables import Sources
 
 UPSERT, DELETE = "upsert", "delete"

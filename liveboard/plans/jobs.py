@@ -16,9 +16,8 @@ from liveboard.plans import collect, cycle, feed, merge, notifications
 from liveboard.plans.boards import BoardStore, empty_board
 from liveboard.plans.staged import run_staged_cycle
 from liveboard.schemas import CALL_KEY, CALLS, CONFLICTS, DIGESTS, UNIT_COUNTS
-from liveboard.session import caching
 from liveboard.settings import DEFAULTS, EXTRACT_TIME, FEED_END, Settings
-from liveboard.sources.scratch import output_folder
+from liveboard.sources.scratch import keeping, output_folder
 from liveboard.sources.snapshots import SnapshotStore, publish_table, publish_tables
 from liveboard.sources.staging import StagingTable
 from liveboard.sources.tables import read_sources, read_table, read_tables, small_table
@@ -116,7 +115,7 @@ def board_changes(
 ) -> DataFrame:
     """Store, for the board's consumer, what one cycle inserts, changes and removes."""
     board, sources = read_table(spark, source_dir, "board"), read_sources(spark, source_dir)
-    with caching() as keep:
+    with keeping(spark) as keep:
         changes = cycle.cycle_changes(board, sources, as_of, settings, keep)
         return publish_table("board_changes", changes, target)
 
@@ -132,7 +131,7 @@ def board_history(
     """Backfill from the change feed every state of every board row, with when it was shown."""
     records = read_table(spark, source_dir, "change_feed")
     times = feed.regular_ticks(since, until, settings.refresh_interval)
-    with caching() as keep:
+    with keeping(spark) as keep:
         history = feed.row_history(empty_board(spark), records, times, settings, keep)
         return publish_table("board_history", history, target)
 
@@ -198,7 +197,7 @@ def merge_calls(
 ) -> DataFrame:
     """Store the board with the recent calls upserted, and the call rows that were set aside."""
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
-    with caching() as keep:
+    with keeping(spark) as keep:
         calls = keep(collect.recent_calls(events, locations, as_of, settings))
         mergeable, conflicts = mutations.split_conflicts(mutations.mark_conflicts(calls, CALL_KEY))
         board = merge.merge_calls(_read_board(spark, source_dir), mergeable)
@@ -242,7 +241,7 @@ def merge_conflicts(
 ) -> DataFrame:
     """Quarantine the recent call rows that cannot be merged safely, with the reason."""
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
-    with caching() as keep:
+    with keeping(spark) as keep:
         calls = keep(collect.recent_calls(events, locations, as_of, settings))
         return publish_table("conflicts", mutations.merge_conflicts(calls, CALL_KEY), target)
 

@@ -30,8 +30,8 @@ from liveboard.operators.joins import keep_matching, union_all
 from liveboard.operators.mutations import mark_conflicts, split_conflicts
 from liveboard.plans import collect
 from liveboard.schemas import ADDRESS, BOARD, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY
-from liveboard.session import Keep, recompute
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import Keep, recompute
 from liveboard.sources.tables import Sources
 
 # The most ticks in one pass. It bounds every per-call window and per-event array below.

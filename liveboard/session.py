@@ -1,21 +1,17 @@
-"""Starting Spark, and two habits of jobs that write several tables: caching and concurrency."""
+"""Starting Spark, and running independent actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What a plan does with an intermediate result that it reads more than once.
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def start_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
@@ -33,28 +29,6 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def recompute(df: DataFrame) -> DataFrame:
-    """The ``Keep`` that keeps nothing, so that a plan stays lazy."""
-    return df
-
-
-@contextmanager
-def caching() -> Iterator[Keep]:
-    """Give a ``Keep`` that caches results until the block ends.
-
-    Caches are filled at once. Spark then knows their true size when it plans the next join, and
-    broadcasts those that turn out small. Lineage is kept, so a lost executor costs only time.
-    """
-    with ExitStack() as cleanup:
-
-        def keep(df: DataFrame) -> DataFrame:
-            cleanup.callback(df.unpersist)
-            df.persist().write.format("noop").mode("append").save()
-            return df
-
-        yield keep
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

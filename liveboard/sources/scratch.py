@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liveboard.sources.files import SharedPath
 
+# What a plan does with an intermediate result that it reads more than once.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> SharedPath:
     """The library's corner of the shared folder. Only a local session may go without one."""
@@ -45,4 +48,20 @@ def materialize(df: DataFrame, path: SharedPath | None = None) -> DataFrame:
     """Write a result to a new folder and read it back: lineage is cut, and no executor holds it."""
     path = path or output_folder(df.sparkSession)
     df.write.parquet(path.url)
-    return df.sparkSession.read.schema(df.schema).parquet(path.url)
+    return path.spark.read.schema(df.schema).parquet(path.url)
+
+
+def recompute(df: DataFrame) -> DataFrame:
+    """The ``Keep`` that keeps nothing, so that a plan stays lazy."""
+    return df
+
+
+@contextmanager
+def keeping(spark: SparkSession) -> Iterator[Keep]:
+    """Give a ``Keep`` that writes results to a working folder, which lasts until the block ends.
+
+    Spark then knows their true size when it plans the next join. If one is small it is broadcast,
+    and the large table on the other side is never shuffled.
+    """
+    with working_folder(scratch_root(spark)) as folder:
+        yield lambda df: materialize(df, folder / uuid4().hex)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from liveboard.schemas import TABLES
+from liveboard.session import concurrently
 
 
 class SchemaError(ValueError):
@@ -71,7 +73,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+    return list(concurrently(spark, partial(read_table, spark, folder), names).values())
 
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:

@@ -15,7 +15,7 @@ from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import top_rows
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.schemas import UNIT_CALL_KEY
-from liveboard.session import caching
+from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import numbered
 from liveboard.streaming.clock import release_when_due
 from liveboard.streaming.landing import Landing
@@ -41,7 +41,7 @@ def start_major_call_alerts(landing: Landing, output: StreamOutput) -> Streaming
         last_whole = max(number - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
         labels = map(numbered, range(last_whole, number))
         known = output.batches.read_all("first_units", _FIRST_UNITS, labels)
-        with caching() as keep:
+        with keeping(output.folder.spark) as keep:
             leaders = keep(_leaders(known, keep(batch)))
             remembered = leaders.where("NOT known").select(known.columns)
             if number % _COMPACT_EVERY == 0:

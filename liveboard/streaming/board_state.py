@@ -24,8 +24,8 @@ from liveboard.operators.filters import filter_recent
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.plans.feed import apply_row_changes, regular_ticks, row_changes, row_history
 from liveboard.schemas import BOARD, CALL_KEY, CHANGE_FEED, HEARTBEATS, UNIT_CALL_KEY
-from liveboard.session import caching
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import numbered
 from liveboard.sources.tables import small_table
 from liveboard.streaming.landing import Landing
@@ -57,7 +57,7 @@ def start_board_state(
         times = regular_ticks(last_tick, reached, settings.refresh_interval)
         now = max([last_tick, *times])
 
-        with caching() as keep, output.batches.publishing(numbered(number)) as snapshot:
+        with keeping(board.sparkSession) as keep, output.batches.publishing(numbered(number)) as snapshot:
             records = keep(held.unionByName(batch.drop("as_of")).where("eid IS NOT NULL"))
             tables = {
                 "changes": row_changes(row_history(board, records, times, settings, keep)),
