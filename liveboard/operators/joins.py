@@ -16,12 +16,14 @@ def lookup_join(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. A lookup that was just aggregated
-    on the same keys defeats that. One more join key, which is always equal, gives the join a
-    partitioning of its own, so it can be split. Spark still broadcasts a side that is small.
+    on the same keys defeats that. Joining on a key's hash as well gives the join a partitioning
+    of its own, so it can be split. Spark still broadcasts a side that it finds to be small.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     equalities = [f"`{key}` = `{other}`" for key, other in renamed.items()]
-    equalities.append(f"isnull(`{keys[0]}`) = isnull(`{renamed[keys[0]]}`)")
+    first = rows.schema[keys[0]]
+    same_type = f"try_cast(`{renamed[first.name]}` AS {first.dataType.simpleString()})"
+    equalities.append(f"hash(`{first.name}`) = hash({same_type})")
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 

@@ -25,7 +25,7 @@ from liveboard.functions.times import COMPACT_DIGITS
 from liveboard.history.addresses import current_addresses
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import list_in_order
-from liveboard.operators.filters import empty_to_null
+from liveboard.operators.filters import empty_to_null, filter_complete
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.operators.mutations import mark_conflicts, split_conflicts
 from liveboard.plans import collect
@@ -129,7 +129,8 @@ def replay(
     updates = [
         step(_INHERITED, inherited, details, "comments", "unit_count"),
         step(_CALL, mergeable, details),
-        step(_DIGEST, digests, "comments"),
+        # A window groups null keys together, but in a merge they never match.
+        step(_DIGEST, filter_complete(digests, CALL_KEY), "comments"),
         step(_COUNT, counts, "unit_count", F.col("ag_id").alias("counted_by")),
     ]
     return Replay(_fold(union_all(updates), ticks, settings), conflicts)

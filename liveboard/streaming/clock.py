@@ -20,7 +20,7 @@ from liveboard.streaming.landing import Landing
 def on_arrival_clock(rows: DataFrame, landing: Landing, time: str, event_time: str) -> DataFrame:
     """Add ``time`` as the column ``event_time``, under a watermark that follows the arrivals."""
     promised = F.col("as_of") + interval(landing.lateness)
-    heartbeats = landing.stream("heartbeats").select(promised.alias("arrived_at"))
+    heartbeats = landing.stream("heartbeats").withColumn("arrived_at", promised)
     clocked = (
         union_all([rows, heartbeats])
         .withColumn("clock", as_instant("arrived_at"))
@@ -29,7 +29,7 @@ def on_arrival_clock(rows: DataFrame, landing: Landing, time: str, event_time: s
     # Observing reports each input's progress, and keeps the filter from hiding the heartbeats.
     observed = clocked.observe(event_time, F.max("clock").alias("newest_arrival"))
     marked = as_instant(time).alias(event_time, metadata=clocked.schema["clock"].metadata)
-    return observed.where(F.col(time).isNotNull()).select(*rows.columns, marked)
+    return observed.where("as_of IS NULL").select(*rows.columns, marked)
 
 
 def release_when_due(

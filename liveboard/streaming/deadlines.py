@@ -20,6 +20,7 @@ from liveboard.functions.times import interval, parse_compact
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import count_distinct_by
 from liveboard.operators.filters import empty_to_null, filter_code, filter_complete
+from liveboard.operators.joins import union_all
 from liveboard.schemas import ARRIVED, CALL_KEY, UNIT_CALL_KEY, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.streaming.clock import on_arrival_clock, release_when_due
@@ -73,14 +74,16 @@ def start_unanswered(
     span = _Span(landing, settings, settings.unit_lookback)
     still_open = span.due_calls(CALL_KEY).where("NOT closed")
     arrived = filter_code(landing.stream("unit_history"), "unit_status", ARRIVED)
-    paired = span.pair(still_open, arrived, ["eid", "num_1"], ["unit_status"], keep_unpaired=True)
+    paired = span.pair(still_open, arrived, ["eid", "num_1"], ["unit_status"])
     alert = [*CALL_KEY, "first_seen_at", "deadline"]
 
     def unanswered(batch: DataFrame) -> dict[str, DataFrame]:
         answers = batch.groupBy(alert).agg(F.count("unit_status").alias("answers"))
         return {"unanswered": answers.where("answers = 0").select(alert)}
 
-    return output.start_appending(paired.select(*alert, "unit_status"), unanswered)
+    # An outer join might report a call's empty lanes in a later batch than its matches.
+    evidence = union_all([still_open.select(alert), paired.select(*alert, "unit_status")])
+    return output.start_appending(evidence, unanswered)
 
 
 def read_unanswered(output: StreamOutput) -> DataFrame:
@@ -107,12 +110,7 @@ class _Span:
         return release_when_due(counting, self._landing, keys, "deadline", closed)
 
     def pair(
-        self,
-        calls: DataFrame,
-        rows: DataFrame,
-        keys: Sequence[str],
-        values: Sequence[str],
-        keep_unpaired: bool = False,
+        self, calls: DataFrame, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
     ) -> DataFrame:
         """Give due calls the ``values`` of the rows with their ``keys`` that arrived in their span.
 
@@ -131,4 +129,4 @@ class _Span:
             F.col("seen") >= F.col("released") - self._length,
             F.col("seen") <= F.col("released"),
         ]
-        return waiting.join(visits, conditions, "right" if keep_unpaired else "inner")
+        return waiting.join(visits, conditions)

@@ -119,6 +119,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     tables["board"] = [
         version | maker.pick(stale) for version in tables["agency_events"] if maker.random.random() < 0.4
     ]
+    tables["board"] += tables["board"][::9]
 
     clocks = ["09:50", "09:52", "09:54:17.5", "10:00", "11:44", *(f"11:{m}" for m in range(48, 60, 2)), "12:00"]
     ticks = [{"tick_id": number, "as_of": at(clock)} for number, clock in enumerate(clocks)]
