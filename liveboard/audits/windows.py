@@ -18,9 +18,10 @@ from liveboard.functions.times import (
 from liveboard.history.calls import dated_calls, keyed_versions
 from liveboard.history.units import arrivals
 from liveboard.operators.joins import union_all
-from liveboard.operators.sequences import totals_before
+from liveboard.operators.sequences import total_before, with_running
 from liveboard.schemas import CALL_KEY, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import materialize
 
 # Estimated quantiles are off by at most one in this many places.
 _QUANTILE_ACCURACY = 10_000
@@ -34,7 +35,7 @@ def coverage(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The share of each call's lines and arrivals that became visible within each lookback."""
-    calls = dated_calls(events)
+    calls = materialize(dated_calls(events).select(*UNIT_CALL_KEY, "called_at"))
     comments = _caught(
         calls, event_lines(lines, settings), ["eid"], lookback_minutes, union_all([events, lines])
     )
@@ -70,7 +71,7 @@ def _caught(
     )
     timeline = union_all([markers, rows.selectExpr(*keys, "arrived_at AS time", "1 AS rows")])
     order = [F.asc_nulls_last("time"), F.desc("rows")]
-    counted = totals_before(timeline, keys, order, {"seen": F.col("rows")}, sized_by)
+    counted = with_running(timeline, keys, order, {"seen": total_before(F.col("rows"))}, sized_by)
 
     def total(minutes: int | None) -> Column:
         seen = F.when(F.col("minutes").eqNullSafe(minutes), F.col("seen"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.operators.filters import empty_to_null, filter_code, filter_complete, filter_denylist
-from liveboard.operators.sequences import totals_before
+from liveboard.operators.sequences import total_before, with_running
 from liveboard.schemas import COMMENT
 from liveboard.settings import DEFAULTS, Settings
 
@@ -35,9 +35,12 @@ def event_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def positioned_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each event's allowed lines with their number and their start in its full text, from 1."""
-    amounts = {"lines_before": F.lit(1), "text_before": F.length("comm") + len(settings.separator)}
+    totals = {
+        "lines_before": total_before(F.lit(1)),
+        "text_before": total_before(F.length("comm") + len(settings.separator)),
+    }
     allowed = event_lines(lines, settings).select("eid", *LINE_COLUMNS)
-    return totals_before(allowed, ["eid"], reading_order(), amounts, sized_by=lines).selectExpr(
+    return with_running(allowed, ["eid"], reading_order(), totals, sized_by=lines).selectExpr(
         "eid", "lines_before + 1 AS line_no", "cdts", "comm", "text_before + 1 AS start_at"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liveboard.functions.times import interval, parse_compact
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import empty_to_null, filter_complete
-from liveboard.operators.sequences import last_before, totals_before
+from liveboard.operators.sequences import last_before, next_value, total_before, with_running
 from liveboard.schemas import CALL_DETAILS, CALL_KEY
 
 CALL_COLUMNS = (*CALL_KEY, *CALL_DETAILS, "open_and_curent", "arrived_at")
@@ -41,11 +41,8 @@ def dated_calls(events: DataFrame) -> DataFrame:
 
 def version_spans(events: DataFrame) -> DataFrame:
     """Each call's versions, numbered, with the period in which each one held."""
-    versions = _distinct_versions(events)
-    newest_first = [F.desc_nulls_last(name) for name in _VERSION]
-    spans = last_before(versions, CALL_KEY, newest_first, {"valid_to": F.col("valid_from")}, events)
-    numbered = totals_before(spans, CALL_KEY, _VERSION, {"earlier": F.lit(1)}, events)
-    return numbered.select(
+    neighbours = {"earlier": total_before(F.lit(1)), "valid_to": next_value(F.col("valid_from"))}
+    return with_running(_distinct_versions(events), CALL_KEY, _VERSION, neighbours, events).select(
         *CALL_KEY,
         (F.col("earlier") + 1).alias("version_no"),
         *("ag_id", "tycod", "sub_tycod", "esz", "xdts", "valid_from", "valid_to"),
@@ -55,7 +52,8 @@ def version_spans(events: DataFrame) -> DataFrame:
 def type_changes(events: DataFrame, freeze_after: timedelta) -> DataFrame:
     """How often calls go from one type to another, and how often too late for the board."""
     typed = _distinct_versions(events).where("tycod IS NOT NULL")
-    steps = last_before(typed, CALL_KEY, _VERSION, {"from_type": F.col("tycod")}, events)
+    former_type = {"from_type": last_before(F.col("tycod"))}
+    steps = with_running(typed, CALL_KEY, _VERSION, former_type, sized_by=events)
     frozen = F.col("valid_from") > parse_compact("ad_ts") + interval(freeze_after)
     return (
         steps.where("from_type != tycod")

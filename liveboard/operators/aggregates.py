@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liveboard.operators.sequences import Order, totals_before
+from liveboard.operators.sequences import Order, total_before, with_running
 
 _RANK_PUSHDOWN_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -61,7 +61,7 @@ def collect_ordered(
 
     A group longer than ``chunk_size`` goes on in further rows, counted from 1 by ``chunk_no``.
     """
-    numbered = totals_before(df, keys, order, {"_index": F.lit(1)}, sized_by)
+    numbered = with_running(df, keys, order, {"_index": total_before(F.lit(1))}, sized_by)
     chunk_no = F.expr(f"_index div {chunk_size} + 1").alias("chunk_no")
     return numbered.groupBy(*keys, chunk_no).agg(list_in_order(column, "_index").alias("items"))
 

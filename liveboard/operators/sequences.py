@@ -1,12 +1,13 @@
-"""Running totals, previous values and as-of joins that never sort a hot key in a single task.
+"""Running totals, neighbouring values and as-of joins that never sort a hot key in a single task.
 
 A window sends all rows of a key to one task. Here the keys are counted first. Ordinary keys take
 the plain window. The rows of hot keys are range-partitioned into ordered segments; each segment
-runs its own window and is then corrected by a one-row summary of the segments before it.
+runs its own window and is then corrected from one-row summaries of the other segments.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,50 +26,71 @@ _MOST_HOT_KEYS = 1000
 Order = Sequence[Column | str]
 
 
-class _Fold(NamedTuple):
-    """An associative aggregate: over a window, over a whole segment, and of two partial results."""
+class Running(NamedTuple):
+    """A window function of ``value`` that can be worked out segment by segment."""
 
-    running: Callable[[str], Column]
-    of_segment: Callable[[str], Column]
+    value: Column
+    over: Callable[[str, WindowSpec], Column]
+    # The one value that stands for a whole segment.
+    summarize: Callable[[str], Column]
+    # A row's result, from that within its segment and that carried over from the other segments.
     combine: Callable[[Column, Column], Column]
 
 
-_SUM = _Fold(F.sum, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
-_LAST = _Fold(
-    lambda name: F.last(name, ignorenulls=True),
-    lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))),
-    lambda earlier, later: F.coalesce(later, earlier),
-)
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    amounts: Mapping[str, Column],
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add, under each name, the sum of its amount over the key's earlier rows; 0 if none.
+def total_before(amount: Column) -> Running:
+    """The sum of ``amount`` over the key's earlier rows; 0 if there are none."""
+    return Running(
+        amount,
+        over=lambda name, window: F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0)),
+        summarize=F.sum,
+        combine=lambda within, carried: within + carried,
+    )
 
-    ``sized_by`` is a cheaper table with about as many rows per key, such as the scan that ``rows``
-    derives from. Hot keys are looked for in it. It affects the speed, never the result.
-    """
-    summed = _fold_earlier_rows(rows, keys, order, amounts, _SUM, sized_by)
-    return summed.fillna(0, list(amounts))
+
+def last_before(value: Column) -> Running:
+    """The last ``value`` that is not null among the key's earlier rows."""
+    return Running(
+        value,
+        over=lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
+        summarize=lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))),
+        combine=F.coalesce,
+    )
 
 
-def last_before(
+def next_value(value: Column) -> Running:
+    """The ``value``, which must never be null, of the key's next row."""
+    return Running(
+        value,
+        over=lambda name, window: F.lead(name).over(window),
+        summarize=lambda name: F.min_by(name, "_position"),
+        combine=F.coalesce,
+    )
+
+
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    values: Mapping[str, Column],
+    columns: Mapping[str, Running],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, under each name, the last non-null value among the key's earlier rows.
+    """Add ``columns`` that depend on the other rows of a key, taken in ``order``.
 
-    For a value that is never null this is ``lag``, or ``lead`` if the order is reversed.
+    ``sized_by`` is a cheaper table with about as many rows per key, such as the scan that ``rows``
+    derives from. Hot keys are looked for in it. It affects the speed, never the result.
     """
-    return _fold_earlier_rows(rows, keys, order, values, _LAST, sized_by)
+    result = [*rows.columns, *columns]
+    hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+    rows = rows.withColumns({_input(name): column.value for name, column in columns.items()})
+    if hot_keys is None:
+        return _windowed(rows, keys, order, columns).select(result)
+    ordinary = _windowed(rows.where(~hot_keys.test), keys, order, columns)
+    hot = _windowed_in_segments(rows.where(hot_keys.test), keys, order, columns, hot_keys.segments)
+    return ordinary.select(result).unionByName(hot.select(result))
 
 
 def as_of_join(
@@ -87,74 +109,66 @@ def as_of_join(
     so no pairs of rows and versions are formed. A null key or time finds nothing.
     """
     known = versions.select(*keys, time, F.col(value).alias("_version")).dropna()
-    timeline = union_all([rows, known])
     by_time = F.desc_nulls_first(time) if forward else F.asc_nulls_first(time)
     order = [by_time, F.asc_nulls_last("_version")]
-    filled = last_before(timeline, keys, order, {value: F.col("_version")}, sized_by)
-    return filled.where(F.col("_version").isNull()).drop("_version")
+    found = {value: last_before(F.col("_version"))}
+    timeline = with_running(union_all([rows, known]), keys, order, found, sized_by)
+    return timeline.where(F.col("_version").isNull()).drop("_version")
 
 
-def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+class _HotKeys(NamedTuple):
+    test: Column
+    segments: int
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for the rows of hot keys, or ``None`` if no key is hot."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
+    conf = rows.sparkSession.conf
+    threshold = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > threshold)
-    hottest = sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > threshold)
+    hottest = dict(sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    if not hottest:
+        return None
+    segments = math.ceil(sum(hottest.values()) / threshold)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    return _HotKeys(key_hash.isin(list(hottest)), min(segments, partitions))
 
 
-def _fold_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    inputs: Mapping[str, Column],
-    fold: _Fold,
-    sized_by: DataFrame | None,
+def _input(name: str) -> str:
+    return f"_input_of_{name}"
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:
-    def folded(df: DataFrame, window: WindowSpec) -> DataFrame:
-        return df.withColumns({name: fold.running(f"_in_{name}").over(window) for name in inputs})
-
-    columns = [*rows.columns, *inputs]
-    is_hot = _hot_key_test(rows if sized_by is None else sized_by, keys)
-    rows = rows.withColumns({f"_in_{name}": value for name, value in inputs.items()})
-    if is_hot is None:
-        return folded(rows, _earlier(keys, order)).select(columns)
-
-    segments = _cut_into_segments(rows.where(is_hot), keys, order)
-    segment_key = [*keys, "_segment"]
-    summaries = segments.groupBy(segment_key).agg(
-        *(fold.of_segment(f"_in_{name}").alias(f"_in_{name}") for name in inputs)
-    )
-    carried = folded(summaries, _earlier(keys, ["_segment"])).select(
-        F.struct(*segment_key).alias("_segment_key"), F.struct(*inputs).alias("_carried")
-    )
-    # Bounded: one summary per shuffle partition, and one more per hot key.
-    hot = folded(segments, _earlier(segment_key, ["_position"])).join(
-        F.broadcast(carried), F.struct(*segment_key) == F.col("_segment_key")
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {name: column.over(_input(name), window) for name, column in columns.items()}
     )
-    hot = hot.withColumns(
-        {name: fold.combine(F.col("_carried")[name], F.col(name)) for name in inputs}
-    )
-    ordinary = folded(rows.where(~is_hot), _earlier(keys, order))
-    return ordinary.select(columns).unionByName(hot.select(columns))
-
 
-def _cut_into_segments(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number the rows in order and cut them into even runs.
 
-    The input partition breaks ties, so even a mass of identical rows is split. The result is
-    written down because range boundaries are sampled and would differ between evaluations.
-    """
-    return materialize(
+def _windowed_in_segments(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running], count: int
+) -> DataFrame:
+    # The input partition breaks ties, so even a mass of identical rows is split. The segments are
+    # written down because their boundaries are sampled, and would differ between two evaluations.
+    place = {"_segment": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    segments = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(count, *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
-        .withColumns(
-            {"_segment": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-        .drop("_origin")
+        .withColumns(place)
+    )
+    segment = [*keys, "_segment"]
+    summaries = segments.groupBy(segment).agg(
+        *(column.summarize(_input(name)).alias(_input(name)) for name, column in columns.items())
+    )
+    carried = _windowed(summaries, keys, ["_segment"], columns).select(
+        F.struct(*segment).alias("_carried_into"), F.struct(*columns).alias("_carried")
+    )
+    within = _windowed(segments.repartitionById(count, "_segment"), segment, ["_position"], columns)
+    # The broadcast is bounded: one row per segment, and one more per hot key.
+    joined = within.join(F.broadcast(carried), F.struct(*segment) == F.col("_carried_into"))
+    return joined.withColumns(
+        {name: run.combine(F.col(name), F.col("_carried")[name]) for name, run in columns.items()}
     )

@@ -13,7 +13,7 @@ from liveboard.history.units import timed_statuses
 from liveboard.operators.filters import filter_complete, filter_current
 from liveboard.operators.graphs import connected_components, forest_roots
 from liveboard.operators.joins import lookup_join
-from liveboard.operators.sequences import last_before
+from liveboard.operators.sequences import last_before, with_running
 from liveboard.schemas import AVAILABLE, DISPATCHED, UNIT_KEY
 from liveboard.sources.scratch import materialize
 
@@ -86,9 +86,9 @@ def diversions(history: DataFrame) -> DataFrame:
     rows = timed_statuses(history, [*UNIT_KEY, "eid", "unit_status"]).select(*UNIT_KEY, *step)
     starts = materialize(rows.groupBy("eid").agg(F.min("status_at").alias("start")))
 
-    before = {"before": F.struct("eid", "unit_status")}
+    before = {"before": last_before(F.struct("eid", "unit_status"))}
     reassigned = (
-        last_before(rows, UNIT_KEY, step, before, history)
+        with_running(rows, UNIT_KEY, step, before, sized_by=history)
         .where((F.col("unit_status") == DISPATCHED) & (F.col("before.unit_status") != AVAILABLE))
         .where("before.eid != eid")
         .select("eid", "status_at", F.col("before.eid").alias("parent_eid"))

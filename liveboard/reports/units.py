@@ -11,7 +11,7 @@ from liveboard.history.units import timed_statuses
 from liveboard.operators.aggregates import count_distinct_by, greatest_row
 from liveboard.operators.filters import filter_code
 from liveboard.operators.joins import union_all
-from liveboard.operators.sequences import as_of_join, last_before
+from liveboard.operators.sequences import as_of_join, next_value, with_running
 from liveboard.schemas import ARRIVED, UNIT_CALL_KEY, UNIT_KEY
 
 # 2^14 registers give a standard error of 0.8%, in sketches of at most 16 KB.
@@ -76,8 +76,8 @@ def time_in_status(history: DataFrame) -> DataFrame:
     """Per unit and status, how long it lasted: each spell runs until the unit's next status."""
     spell = [*UNIT_KEY, "unit_status"]
     spells = timed_statuses(history, spell).select(*spell, "status_at").distinct()
-    newest_first = [F.desc("status_at"), F.desc("unit_status")]
-    ended = last_before(spells, UNIT_KEY, newest_first, {"ended_at": F.col("status_at")}, history)
+    end = {"ended_at": next_value(F.col("status_at"))}
+    ended = with_running(spells, UNIT_KEY, ["status_at", "unit_status"], end, sized_by=history)
     seconds = F.coalesce(seconds_between("status_at", "ended_at"), F.lit(0))
     return ended.groupBy(spell).agg(
         F.count("*").alias("spells"),

@@ -20,7 +20,9 @@ from liveboard.streaming.landing import Landing
 def on_arrival_clock(rows: DataFrame, landing: Landing, time: str, event_time: str) -> DataFrame:
     """Add ``time`` as the column ``event_time``, under a watermark that follows the arrivals."""
     promised = F.col("as_of") + interval(landing.lateness)
-    heartbeats = landing.stream("heartbeats").withColumn("arrived_at", promised)
+    # The other columns must not be null constants. In a batch of only heartbeats, the optimizer
+    # would conclude that the rows released from state are null as well, and filter them out.
+    heartbeats = landing.stream("heartbeats", absent=rows.schema).withColumn("arrived_at", promised)
     clocked = (
         union_all([rows, heartbeats])
         .withColumn("clock", as_instant("arrived_at"))

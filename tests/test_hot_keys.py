@@ -1,7 +1,7 @@
 """Ordered operators give the same results whether or not their keys are cut into segments."""
 
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -31,21 +31,23 @@ def lopsided_rows(seed):
     return rows + [("hot", 20, 3)] * 100
 
 
-def test_totals_and_last_values_equal_a_walk_through_the_rows(spark, either_way):
+def test_running_columns_equal_a_walk_through_the_rows(spark, either_way):
     rows = lopsided_rows(1)
-    expected_totals, expected_last = Counter(), Counter()
+    expected = Counter()
     ordered = sorted(rows, key=lambda row: (row[0] or "", -row[1], row[2] or 0))
     for _, group in groupby(ordered, key=lambda row: row[0]):
         total, last = 0, None
-        for row in group:
-            expected_totals[*row, total] += 1
-            expected_last[*row, last] += 1
+        for row, following in pairwise([*group, None]):
+            expected[*row, total, last, following and following[1]] += 1
             total, last = total + (row[2] or 0), row[2] or last
 
     df = small_table(spark, rows, "key string, time int, value int").repartition(8)
-    arguments = (df, ["key"], [F.desc("time"), "value"], {"result": F.col("value")})
-    assert bag(sequences.totals_before(*arguments)) == expected_totals
-    assert bag(sequences.last_before(*arguments)) == expected_last
+    columns = {
+        "total": sequences.total_before(F.col("value")),
+        "last": sequences.last_before(F.col("value")),
+        "next_time": sequences.next_value(F.col("time")),
+    }
+    assert bag(sequences.with_running(df, ["key"], [F.desc("time"), "value"], columns)) == expected
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -76,7 +78,8 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, either_way, forw
 def test_identical_rows_are_spread_over_several_segments(spark, configure):
     configure(SPLIT_EVERYTHING)
     copies = spark.range(0, 4000, 1, 8).selectExpr("id * 0 AS key", "id * 0 AS time")
-    numbered = sequences.totals_before(copies, ["key"], ["time"], {"n": F.lit(1)})
+    number = {"n": sequences.total_before(F.lit(1))}
+    numbered = sequences.with_running(copies, ["key"], ["time"], number)
     assert bag(numbered, "n") == Counter(zip(range(4000)))
     assert len(numbered.inputFiles()) >= 4
 

@@ -140,6 +140,15 @@ def test_silence_raises_an_alert_and_state_drains(folder):
     assert bag(deadlines.read_unanswered(rig.output), "eid") == {(1,): 1}
 
 
+def test_a_result_is_released_by_a_batch_of_only_heartbeats(folder, configure):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    rig = Rig(folder, deadlines.start_digests)
+    row = CALL | {"comm_key": 0, "comm": "red car", "arrived_at": at("12:01")}
+    rig.run("12:09", agency_events=[row], comment_lines=[row, row])
+    rig.run("12:10")
+    assert bag(deadlines.read_digests(rig.output), "comments") == {("red car red car",): 1}
+
+
 def test_units_count_however_far_apart_they_come(folder, monkeypatch):
     monkeypatch.setattr(alerts, "_COMPACT_EVERY", 3)
     rig = Rig(folder, alerts.start_major_call_alerts)
