@@ -17,7 +17,9 @@ from liveboard.schemas import ADDRESS, CALL_DETAILS, CALL_KEY, UNIT_CALL_KEY
 from liveboard.sources.tables import Sources
 
 
-def missed(ticks: DataFrame, events: DataFrame, locations: DataFrame, lookback: timedelta) -> DataFrame:
+def missed(
+    ticks: DataFrame, events: DataFrame, locations: DataFrame, lookback: timedelta
+) -> DataFrame:
     """The calls that no tick could collect while they were within ``lookback``, and why.
 
     Time is cut into periods of one lookback. A tick can collect calls of two periods only, so a

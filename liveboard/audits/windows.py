@@ -77,7 +77,8 @@ def _caught(
         seen = F.when(F.col("minutes").eqNullSafe(minutes), F.col("seen"))
         return F.coalesce(F.sum(seen), F.lit(0))
 
-    caught = F.map_from_arrays(F.lit(list(lookback_minutes)), F.array(*map(total, lookback_minutes)))
+    totals = F.array(*map(total, lookback_minutes))
+    caught = F.map_from_arrays(F.lit(list(lookback_minutes)), totals)
     return counted.where("rows = 0").agg(total(None).alias("pairs"), caught.alias("caught"))
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import logging
+import logging.config
 import signal
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -17,6 +19,7 @@ from pyspark.sql import SparkSession
 from liveboard.catalog import JOBS, SERVICES
 from liveboard.session import start_session
 from liveboard.settings import Settings
+from liveboard.sources.scratch import temporary_scratch
 
 _COMMANDS = JOBS | SERVICES
 
@@ -53,6 +56,12 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liveboard", description="Run a job on dispatch data.")
+    parser.add_argument(
+        "--log-config",
+        type=Path,
+        metavar="TOML_FILE",
+        help="settings for Python's logging, for example to mail or file the reports of failures",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
@@ -63,12 +72,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: str, output: str | None = None, **options: Any) -> None:
-    result = _COMMANDS[job](spark, **options)
-    if output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show()
+def run(
+    spark: SparkSession,
+    job: str,
+    output: str | None = None,
+    log_config: Path | None = None,
+    **options: Any,
+) -> None:
+    """Run a job or service, leaving nothing behind but its target and its ``output``."""
+    if log_config:
+        loggers = tomllib.loads(log_config.read_text(encoding="utf-8"))
+        logging.config.dictConfig({"version": 1, "disable_existing_loggers": False} | loggers)
+    with temporary_scratch(spark):
+        result = _COMMANDS[job](spark, **options)
+        if output:
+            result.write.parquet(output)
+        elif result is not None:
+            result.show()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

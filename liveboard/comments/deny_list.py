@@ -20,11 +20,14 @@ from liveboard.functions.text import (
 )
 from liveboard.operators.aggregates import list_in_order, top_rows
 from liveboard.operators.filters import empty_to_null, filter_complete
-from liveboard.operators.joins import keep_matching, lookup_join
+from liveboard.operators.joins import drop_matching, keep_matching, lookup_join
 from liveboard.schemas import CALL_KEY
 from liveboard.settings import DEFAULTS, DenyRule, Settings
 from liveboard.sources.tables import small_table
 
+# What a dispatcher enters at one go. It may run over several lines.
+_ENTRY = ["eid", "cdts", "lin_grp"]
+
 
 def rule_hits(lines: DataFrame, rules: Sequence[DenyRule]) -> DataFrame:
     """Per rule: the lines it matches, those that no other rule matches, and their events."""
@@ -77,14 +80,13 @@ def partly_blocked(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     Entries with a blocked line are found by counting, so only text that is returned is gathered.
     """
-    entry = ["eid", "cdts", "lin_grp"]
-    entry_lines = candidate_lines(filter_complete(lines, entry))
+    entry_lines = candidate_lines(filter_complete(lines, _ENTRY))
     is_blocked = matches_any_rule(F.col("comm"), settings.deny_rules)
-    blocked = entry_lines.where(is_blocked).groupBy(entry).agg(F.count("*").alias("blocked_lines"))
+    blocked = entry_lines.where(is_blocked).groupBy(_ENTRY).agg(F.count("*").alias("blocked_lines"))
     texts = list_in_order("comm", F.col("lin_ord").isNull(), "lin_ord")
     return (
-        lookup_join(entry_lines.where(~is_blocked), blocked, entry, "inner")
-        .groupBy(*entry, "blocked_lines")
+        lookup_join(entry_lines.where(~is_blocked), blocked, _ENTRY, "inner")
+        .groupBy(*_ENTRY, "blocked_lines")
         .agg(
             F.count("*").alias("allowed_lines"),
             collection_to_text(texts, settings.separator).alias("allowed_text"),
@@ -92,6 +94,13 @@ def partly_blocked(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def wholly_allowed(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The allowed lines, except those that share their entry with a blocked one."""
+    is_blocked = matches_any_rule(F.col("comm"), settings.deny_rules)
+    blocked = candidate_lines(filter_complete(lines, _ENTRY)).where(is_blocked)
+    return drop_matching(allowed_lines(lines, settings), blocked, _ENTRY)
+
+
 def leaks(board: DataFrame, rules: Sequence[DenyRule]) -> DataFrame:
     """One row per board row and rule that occurs in its comments, with the first match."""
     text = F.col("comments")
@@ -120,7 +129,9 @@ def frequent_forms(lines: DataFrame, share: float, settings: Settings = DEFAULTS
     return counts.where(F.col("approx_lines") / total >= share)
 
 
-def stratified_sample(lines: DataFrame, rules: Sequence[DenyRule], size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    lines: DataFrame, rules: Sequence[DenyRule], size: int, seed: int
+) -> DataFrame:
     """Draw ``size`` different texts per first matching rule, and as many of the allowed ones.
 
     Texts are ordered by a seeded hash, so the draw depends neither on row order nor on repeats.
@@ -128,5 +139,6 @@ def stratified_sample(lines: DataFrame, rules: Sequence[DenyRule], size: int, se
     texts = candidate_lines(lines).select("comm").distinct()
     strata = texts.withColumn("stratum", first_matching_rule(F.col("comm"), rules, "allowed"))
     sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_texts"))
-    drawn = top_rows(strata, ["stratum"], [F.xxhash64(F.lit(seed), "comm"), "comm"], size, "draw_no")
+    shuffled = [F.xxhash64(F.lit(seed), "comm"), "comm"]
+    drawn = top_rows(strata, ["stratum"], shuffled, size, "draw_no")
     return drawn.join(sizes, "stratum").select("stratum", "draw_no", "comm", "stratum_texts")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.comments.lines import event_lines, positioned_lines, reading_order
+from liveboard.comments.lines import event_lines, positioned_lines, reading_order, sortable_line
 from liveboard.functions.text import collection_to_text, text_prefix
 from liveboard.operators.aggregates import leading_rows, list_in_order, most_texts_within
 from liveboard.settings import DEFAULTS, Settings
@@ -77,6 +77,20 @@ def measured_digests(allowed: DataFrame, keys: Sequence[str], settings: Settings
     )
 
 
+def partial_digests(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Per group, all that it can add to a digest of several groups: its opening lines and size."""
+    sizes = allowed.groupBy(*keys).agg(F.count("*").alias("line_count"))
+    return opening_lines(allowed, keys, settings, sortable_line()).join(sizes, list(keys))
+
+
+def merge_partial_digests(parts: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """The digest and number of lines of each handful of ``partial_digests`` with equal ``keys``."""
+    texts = F.sort_array(F.flatten(F.collect_list("opening")))["comm"]
+    return parts.groupBy(*keys).agg(
+        digest_text(texts, settings).alias("comments"), F.sum("line_count").alias("line_count")
+    )
+
+
 def pages(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each event's full text in pieces of one digest's length.
 

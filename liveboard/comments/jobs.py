@@ -20,6 +20,14 @@ def publishable_comments(
     return lines.allowed_lines(history, settings).select("eid", *lines.LINE_COLUMNS)
 
 
+def publishable_entries(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A stricter release of the comments: one blocked line withholds its whole entry."""
+    history = read_table(spark, source_dir, "comment_lines")
+    return deny_list.wholly_allowed(history, settings).select("eid", *lines.LINE_COLUMNS)
+
+
 def ordered_comment_lines(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -59,7 +67,9 @@ def deduplicate_comment_lines(
     return publish_table("distinct_lines", cleaned, target)
 
 
-def deny_rule_hits(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def deny_rule_hits(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What each deny rule blocks, and what would be published without it."""
     return deny_list.rule_hits(read_table(spark, source_dir, "comment_lines"), settings.deny_rules)
 

@@ -18,6 +18,12 @@ def reading_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in LINE_COLUMNS]
 
 
+def sortable_line() -> Column:
+    """A line as a struct that sorts in reading order. Structs would put nulls first."""
+    fields = (f"{name} IS NULL AS no_{name}, {name}" for name in LINE_COLUMNS)
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def candidate_lines(lines: DataFrame) -> DataFrame:
     """Comments with some text, as opposed to lines that the dispatch system writes itself."""
     return filter_complete(filter_code(lines, "comm_key", COMMENT), ["comm"])

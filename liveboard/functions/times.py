@@ -6,6 +6,7 @@ move times that fall into a daylight-saving gap, so these expressions avoid them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -15,10 +16,15 @@ COMPACT_DIGITS = 14
 _EPOCH = datetime(1970, 1, 1)
 
 
+def time_literal(time: datetime) -> str:
+    """A zoneless timestamp as SQL."""
+    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
+
+
 def wall_clock(time: datetime | Column | str) -> Column:
     """A zoneless timestamp from a ``datetime``, a column or a column's name."""
     if isinstance(time, datetime):
-        return F.lit(time.isoformat()).cast("timestamp_ntz")
+        return F.expr(time_literal(time))
     return F.col(time) if isinstance(time, str) else time
 
 
@@ -38,13 +44,16 @@ def format_compact(time: datetime | Column | str) -> Column:
 
 def parse_compact(column: str) -> Column:
     """The time in the first 14 characters of a text column; null unless they form a real one."""
-    fields = ", ".join(
-        f"int(substr(`{column}`, {start}, {digits}))"
-        for start, digits in [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    digits = f"substr(`{column}`, 1, {COMPACT_DIGITS})"
+    fields = [(5, "-"), (7, "-"), (9, " "), (11, ":"), (13, ":")]
+    rest = ", ".join(f"'{mark}', substr(`{column}`, {start}, 2)" for start, mark in fields)
+    # From the year 1000 on, the number's size proves its digits faster than a pattern can.
+    well_formed = (
+        f"try_cast({digits} AS BIGINT) >= {10 ** (COMPACT_DIGITS - 1)} "
+        f"OR `{column}` RLIKE '^(?!0000)[0-9]{{{COMPACT_DIGITS}}}'"
     )
-    # Spark would accept year 0 and second 60.
-    well_formed = f"`{column}` RLIKE '^(?!0000)[0-9]{{12}}[0-5][0-9]'"
-    return F.expr(f"CASE WHEN {well_formed} THEN try_make_timestamp_ntz({fields}) END")
+    time = f"try_cast(concat(substr(`{column}`, 1, 4), {rest}) AS TIMESTAMP_NTZ)"
+    return F.expr(f"IF({well_formed}, {time}, NULL)")
 
 
 def _elapsed(start: datetime | Column | str, end: datetime | Column | str) -> Column:
@@ -70,6 +79,26 @@ def period_start(number: Column, length: timedelta) -> Column:
     return wall_clock(_EPOCH) + interval(length) * number
 
 
+def first_passed(tests: Sequence[str]) -> Column:
+    """The position of the first SQL test that is true, or their number if none is.
+
+    Once a test is true all later ones must be, because the position is found by halving.
+    """
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"IF({tests[middle]}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(tests)))
+
+
+def first_at_or_after(column: str, times: Sequence[datetime]) -> Column:
+    """The position of the first of the ascending ``times`` that is not before the column's."""
+    return first_passed([f"`{column}` <= {time_literal(time)}" for time in times])
+
+
 def as_instant(time: datetime | Column | str) -> Column:
     """A wall-clock time read as UTC, for watermarks, which refuse zoneless timestamps."""
     return F.timestamp_seconds(_elapsed(_EPOCH, time))

@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liveboard.maintenance import repair, retention, validation
+from liveboard.maintenance import corrections, layout, repair, retention, validation
+from liveboard.maintenance.manifest import publish_with_manifest
 from liveboard.settings import DEFAULTS, EXTRACT_TIME, Settings
 from liveboard.sources.scratch import output_folder
-from liveboard.sources.snapshots import SnapshotStore
-from liveboard.sources.tables import read_sources, read_table
+from liveboard.sources.snapshots import SnapshotStore, publish_table
+from liveboard.sources.tables import read_sources, read_table, read_tables
 
 
 def validate_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -32,6 +33,12 @@ def purge_closed_events(
     return retention.publish_purged(sources, store, as_of - settings.retention)
 
 
+def cluster_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the sources in an order that lets cycles skip the history, and return a manifest."""
+    store = SnapshotStore(output_folder(spark, target))
+    return publish_with_manifest(store, layout.clustered(read_sources(spark, source_dir)))
+
+
 def repair_board_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store an inherited board with one row per call, and beside it the rows that had to go."""
     board = read_table(spark, source_dir, "board")
@@ -39,3 +46,25 @@ def repair_board_keys(spark: SparkSession, source_dir: str, target: str | None =
         repaired = snapshot.write("board", repair.repaired_board(board))
         snapshot.write("removed", repair.removed_rows(board, repaired))
     return repaired
+
+
+def evict_finished(
+    spark: SparkSession, source_dir: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Store the board without the calls that have closed in the sources.
+
+    A cycle copies only open versions, so most closures never reach the board by themselves.
+    """
+    board, events = read_tables(spark, source_dir, "board", "agency_events")
+    return publish_table("board", corrections.without_finished_calls(board, events, as_of), target)
+
+
+def scrub_board_comments(
+    spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the board with new digests in place of comments that hold dispatcher-only text.
+
+    Run it on an inherited board, or after tightening the deny list: frozen rows keep their text.
+    """
+    board, lines = read_tables(spark, source_dir, "board", "comment_lines")
+    return publish_table("board", corrections.with_leaks_rewritten(board, lines, settings), target)

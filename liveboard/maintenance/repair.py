@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ _PREFERENCE = (
 )
 
 
-def best_rows(board: DataFrame) -> DataFrame:
+def best_rows(board: DataFrame, key: Sequence[str] = CALL_KEY) -> DataFrame:
     """One whole row per call: the one updated last."""
-    return greatest_row(empty_to_null(filter_complete(board, CALL_KEY)), CALL_KEY, _PREFERENCE)
+    return greatest_row(empty_to_null(filter_complete(board, key)), key, _PREFERENCE)
 
 
 def repaired_board(board: DataFrame) -> DataFrame:
@@ -35,7 +37,9 @@ def removed_rows(board: DataFrame, repaired: DataFrame) -> DataFrame:
     distinct = empty_to_null(board).groupBy(BOARD.names).count()
     compared = lookup_join(distinct, repaired.select(*CALL_KEY, row.alias("best")), CALL_KEY)
     is_best = row.eqNullSafe(F.col("best"))
-    reason = F.when(any_null(CALL_KEY), NULL_KEY).when(is_best, REPEATED_ROW).otherwise(DUPLICATE_KEY)
+    reason = (
+        F.when(any_null(CALL_KEY), NULL_KEY).when(is_best, REPEATED_ROW).otherwise(DUPLICATE_KEY)
+    )
     copies = F.col("count") - is_best.cast("long")
     return compared.select(*BOARD.names, reason.alias("reason"), copies.alias("copies")).where(
         "copies > 0"

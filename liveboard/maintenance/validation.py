@@ -39,7 +39,8 @@ def verdict(name: str, rows: DataFrame) -> Column:
     if needs.time:
         fault = fault.when(parse_compact(needs.time).isNull(), "bad_time")
     if needs.flag:
-        fault = fault.when(~F.col(needs.flag).isin(CURRENT, SUPERSEDED).eqNullSafe(True), "bad_flag")
+        is_known = F.col(needs.flag).isin(CURRENT, SUPERSEDED)
+        fault = fault.when(~is_known.eqNullSafe(True), "bad_flag")
     return fault.otherwise(OK)
 
 

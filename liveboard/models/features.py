@@ -70,7 +70,9 @@ def _unit_facts(history: DataFrame) -> DataFrame:
     return counted.withColumn("fact", F.concat_ws(" ", "unit_status", "rank_no"))
 
 
-def _add_known_facts(calls: DataFrame, facts: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+def _add_known_facts(
+    calls: DataFrame, facts: DataFrame, keys: Sequence[str], kind: str
+) -> DataFrame:
     """Extend each call's terms by the facts about its ``keys`` that had arrived in time.
 
     Facts are hashed before they are gathered, so even a standing event has a bounded list, and
@@ -82,8 +84,7 @@ def _add_known_facts(calls: DataFrame, facts: DataFrame, keys: Sequence[str], ki
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("slot", "since")).alias("facts"))
     )
-    known = F.expr(
-        f"transform(filter(facts, fact -> fact.since <= known_until), fact -> '{kind} ' || fact.slot)"
-    )
+    in_time = "filter(facts, fact -> fact.since <= known_until)"
+    known = F.expr(f"transform({in_time}, fact -> '{kind} ' || fact.slot)")
     extended = F.coalesce(F.concat("terms", known), "terms")
     return lookup_join(calls, timeline, keys).withColumn("terms", extended).drop("facts")

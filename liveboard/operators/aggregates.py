@@ -79,8 +79,8 @@ def leading_rows(
     They are numbered in the column ``place``. Texts must not be null or empty. Adding rows to a
     group only pushes others out, so these rows can stand in for the group in any later merge.
     """
-    leaders = top_rows(df, keys, order, most_texts_within(cap, separator), "place")
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    written = F.sum(F.length(column) + len(separator)).over(earlier) - len(separator)
-    fits = F.coalesce(written, F.lit(0)) < cap
-    return leaders.withColumn("_fits", fits).where("_fits").drop("_fits")
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    width = F.length(column) + len(separator)
+    measured = df.withColumn("_end", F.sum(width).over(so_far))
+    leaders = top_rows(measured, keys, order, most_texts_within(cap, separator), "place")
+    return leaders.where(F.col("_end") - width - len(separator) < cap).drop("_end")

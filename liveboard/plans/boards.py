@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
-from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from liveboard.functions.times import wall_clock
 from liveboard.operators.filters import empty_to_null
+from liveboard.plans.collect import recent_part
 from liveboard.plans.cycle import Cycle, run_cycle
-from liveboard.plans.replay import TICKS_PER_PASS, Ticks, as_they_arrived, replay
+from liveboard.plans.replay import TICKS_PER_PASS, Ticks, arrived_by, as_they_arrived, replay
+from liveboard.plans.reporting import read_journal, reporting
 from liveboard.schemas import BOARD, CALL_KEY, CONFLICTS, REFRESH_TICKS
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.files import SharedPath
@@ -23,27 +22,9 @@ from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, small_table
 
-log = logging.getLogger(__name__)
-
 _LABEL = "%Y%m%dT%H%M%S.%f"
 
 
-class CycleError(RuntimeError):
-    """A cycle failed, and the board that was published before it still stands."""
-
-
-@contextmanager
-def reporting(work: str) -> Iterator[None]:
-    """Log how long a piece of a cycle took, or log its failure and raise a ``CycleError``."""
-    started = perf_counter()
-    try:
-        yield
-    except Exception as error:
-        log.error("%s failed with %s", work, type(error).__name__)
-        raise CycleError(f"{work} failed; the previous board still stands") from error
-    log.info("%s took %.1f s", work, perf_counter() - started)
-
-
 def empty_board(spark: SparkSession) -> DataFrame:
     return small_table(spark, [], BOARD)
 
@@ -53,6 +34,7 @@ class BoardStore:
 
     def __init__(self, folder: SharedPath, settings: Settings = DEFAULTS):
         self.versions = SnapshotStore(folder, key="cycle")
+        self._journal = folder / "journal"
         self._spark = folder.spark
         self._settings = settings
 
@@ -71,7 +53,7 @@ class BoardStore:
         return version and datetime.strptime(version.label, _LABEL)
 
     def board(self, as_of: datetime | None = None) -> DataFrame:
-        """The board as it stood at ``as_of``, or stands now. It is empty before the first cycle."""
+        """The board as it stood at ``as_of``, or stands now; empty before the first cycle."""
         time = self.last_time(as_of)
         return self.versions.read_all("board", BOARD, [self.label(time)] if time else [])
 
@@ -93,6 +75,13 @@ class BoardStore:
         versions = small_table(self._spark, zip(self.times()), "as_of timestamp_ntz")
         return versions.join(sizes, "as_of", "left").fillna(0)
 
+    def journal(self) -> DataFrame:
+        """When each cycle or step ran, how long it took, and what it failed with."""
+        return read_journal(self._journal)
+
+    def reporting(self, work: str) -> AbstractContextManager[None]:
+        return reporting(work, self._journal)
+
     def publish(self, cycle: Cycle, as_of: datetime) -> DataFrame:
         """Store a version whole or not at all, and return its board as read back."""
         time = wall_clock(as_of)
@@ -101,8 +90,9 @@ class BoardStore:
 
     def refresh(self, board: DataFrame, sources: Sources, as_of: datetime) -> DataFrame:
         """Run one cycle on ``board`` and publish the result."""
-        with reporting(f"the cycle of {as_of}"), keeping(self._spark) as keep:
-            return self.publish(run_cycle(board, sources, as_of, self._settings, keep), as_of)
+        with self.reporting(f"the cycle of {as_of}"), keeping(self._spark) as keep:
+            recent = recent_part(sources, as_of, self._settings, keep)
+            return self.publish(run_cycle(board, recent, as_of, self._settings, keep), as_of)
 
     def catch_up(self, board: DataFrame, sources: Sources, ticks: DataFrame) -> list[datetime]:
         """From ``board`` on, publish one version per distinct ``as_of`` and return those times.
@@ -113,8 +103,7 @@ class BoardStore:
         while times := _next_times(ticks, after=done[-1] if done else None):
             if len(times) == 1 or _repeats_a_key(board):
                 times = times[:1]
-                arrived = F.col("arrived_at") <= wall_clock(times[0])
-                self.refresh(board, Sources(*(table.where(arrived) for table in sources)), times[0])
+                self.refresh(board, arrived_by(sources, times[0]), times[0])
             else:
                 self._replay(board, sources, Ticks(times))
             done += times
@@ -125,7 +114,7 @@ class BoardStore:
         labels = [self.label(time) for time in ticks.times]
         version = {"as_of": ticks.time_at("tick"), self.versions.key: F.get(F.lit(labels), "tick")}
         work = f"the cycles from {ticks.times[0]} to {ticks.times[-1]}"
-        with reporting(work), keeping(self._spark) as keep:
+        with self.reporting(work), keeping(self._spark) as keep:
             result = replay(board, as_they_arrived(sources, ticks), ticks, self._settings, keep)
             tables = {"board": result.boards(), "conflicts": result.conflicts}
             self.versions.publish_each(
@@ -142,8 +131,8 @@ class BoardStore:
 
 def _next_times(ticks: DataFrame, after: datetime | None) -> list[datetime]:
     """The next pass's worth of distinct tick times."""
-    later = ticks.where(F.col("as_of") > wall_clock(after or datetime.min))
-    return [row.as_of for row in later.select("as_of").distinct().sort("as_of").take(TICKS_PER_PASS)]
+    later = ticks.select("as_of").where(F.col("as_of") > wall_clock(after or datetime.min))
+    return [row.as_of for row in later.distinct().sort("as_of").take(TICKS_PER_PASS)]
 
 
 def _repeats_a_key(board: DataFrame) -> bool:

@@ -24,8 +24,11 @@ from liveboard.operators.filters import (
     project_columns,
 )
 from liveboard.operators.joins import keep_matching, lookup_join
+from liveboard.operators.ranges import key_ranges, within_ranges
 from liveboard.schemas import ADDRESS, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import Keep
+from liveboard.sources.tables import Sources
 
 
 def open_calls(events: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
@@ -34,6 +37,18 @@ def open_calls(events: DataFrame, as_of: datetime, lookback: timedelta) -> DataF
     return empty_to_null(filter_recent(current, "ad_ts", as_of, lookback))
 
 
+def recent_part(sources: Sources, as_of: datetime, settings: Settings, keep: Keep) -> Sources:
+    """All that cycles from ``as_of`` on can use of the sources, and as little else as is cheap.
+
+    The open calls are kept, so every step has the same view of a table that keeps changing. The
+    other sources are limited to the ranges of events that those calls fall into, which lets their
+    scans skip the files of the history.
+    """
+    events = keep(open_calls(sources.agency_events, as_of, settings.longest_lookback))
+    nearby = within_ranges("eid", key_ranges(events, "eid"))
+    return sources.map(lambda table: table.where(nearby))._replace(agency_events=events)
+
+
 def join_locations(events: DataFrame, locations: DataFrame) -> DataFrame:
     """Give each call the addresses of its event. A call without one drops out."""
     return lookup_join(events, locations, ["eid"], "inner")

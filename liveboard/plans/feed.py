@@ -62,9 +62,8 @@ def row_history(
 def row_changes(history: DataFrame) -> DataFrame:
     """A row history as the upserts and deletes, each with its ``as_of``, that bring it about."""
     replaced_at = F.lead("valid_from").over(Window.partitionBy(*CALL_KEY).orderBy("valid_from"))
-    both_ends = F.expr(
-        f"stack(2, '{UPSERT}', valid_from, '{DELETE}', IF(valid_to <=> replaced_at, NULL, valid_to))"
-    )
+    removed_at = "nullif(valid_to, replaced_at)"
+    both_ends = F.expr(f"stack(2, '{UPSERT}', valid_from, '{DELETE}', {removed_at})")
     return (
         history.withColumn("replaced_at", replaced_at)
         .select(both_ends.alias("change", "as_of"), *BOARD.names)

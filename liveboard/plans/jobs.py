@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liveboard.functions.times import wall_clock
 from liveboard.operators import mutations
 from liveboard.operators.filters import empty_to_null
 from liveboard.plans import collect, cycle, feed, merge, notifications
@@ -116,7 +117,8 @@ def board_changes(
     """Store, for the board's consumer, what one cycle inserts, changes and removes."""
     board, sources = read_table(spark, source_dir, "board"), read_sources(spark, source_dir)
     with keeping(spark) as keep:
-        changes = cycle.cycle_changes(board, sources, as_of, settings, keep)
+        recent = collect.recent_part(sources, as_of, settings, keep)
+        changes = cycle.cycle_changes(board, recent, as_of, settings, keep)
         return publish_table("board_changes", changes, target)
 
 
@@ -143,12 +145,24 @@ def evaluate_board(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Pick the calls on a board that deserve a notification and have not had it yet."""
-    calls = notifications.calls_to_notify(read_table(spark, source_dir, "board"), as_of, settings)
+    """Pick the calls on a board that deserve a notification and have not had it yet.
+
+    ``source_dir`` may be the folder of any published version.
+    """
+    board = read_table(spark, source_dir, "board").withColumn("as_of", wall_clock(as_of))
+    calls = notifications.calls_to_notify(board, settings)
     store = SnapshotStore(output_folder(spark, target), key="cycle")
     return notifications.publish_notifications(store, calls, as_of)
 
 
+def backtest_alert_rules(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay the logged ticks, to see which notifications some settings give and how soon."""
+    boards = replay_cycles(spark, source_dir, settings=settings)
+    return notifications.first_notifications(notifications.calls_to_notify(boards, settings))
+
+
 def recent_calls(
     spark: SparkSession,
     source_dir: str,

@@ -39,7 +39,7 @@ def is_closed() -> Column:
     return F.col("xdts").isNotNull()
 
 
-def is_expired(as_of: datetime, settings: Settings = DEFAULTS) -> Column:
+def is_expired(as_of: datetime | str, settings: Settings = DEFAULTS) -> Column:
     """Whether a call is older than the retention; null if it has no time."""
     cutoff = format_compact(time_cutoff(as_of, settings.retention))
     return text_prefix("ad_ts", COMPACT_DIGITS) < cutoff
@@ -49,5 +49,8 @@ def evict_closed(board: DataFrame) -> DataFrame:
     return delete_where(board, is_closed())
 
 
-def evict_expired(board: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def evict_expired(
+    board: DataFrame, as_of: datetime | str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Delete the calls that are too old at ``as_of``, a time or the name of a column."""
     return delete_where(board, is_expired(as_of, settings))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.functions.text import comparable
-from liveboard.functions.times import parse_compact, time_cutoff, wall_clock
+from liveboard.functions.times import parse_compact, seconds_between, time_cutoff
 from liveboard.maintenance.repair import best_rows
 from liveboard.operators.filters import empty_to_null
 from liveboard.operators.joins import drop_matching, lookup_join
@@ -21,36 +21,22 @@ from liveboard.sources.snapshots import SnapshotStore
 _KNOWN = "eid bigint, num_1 string, ad_ts string, reasons string"
 
 
-def calls_to_notify(board: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per open, unexpired call that meets an alert rule.
+def calls_to_notify(boards: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For the board of each ``as_of``, one row per open, unexpired call that meets an alert rule.
 
     ``reasons`` lists the rules it meets. ``priority`` is 1 for three or more, 2 for two, else 3.
+    The comments are never passed on, because an inherited board may hold dispatcher-only text.
     """
-    rules = settings.alerts
-    board = merge.evict_expired(empty_to_null(board), as_of, settings)
-    calls = drop_matching(best_rows(board), board.where(merge.is_closed()), CALL_KEY)
-    events = calls.groupBy("eid").agg(F.count_distinct(comparable("ag_id")).alias("agencies"))
-
-    urgent = comparable("tycod").isin(*rules.urgent_types)
-    overdue = parse_compact("ad_ts") <= time_cutoff(as_of, settings.call_lookback)
-    wording = F.lower("comments")
-    tests = {
-        "urgent_type": urgent,
-        "no_unit_yet": urgent & overdue & (F.coalesce("unit_count", F.lit(0)) == 0),
-        "many_units": F.col("unit_count") >= rules.many_units,
-        "many_agencies": F.col("agencies") >= rules.many_agencies,
-        "urgent_wording": F.exists(
-            F.lit([phrase.lower() for phrase in rules.urgent_phrases]).cast("array<string>"),
-            wording.contains,
-        ),
-    }
-    met = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    call, event = ["as_of", *CALL_KEY], ["eid", "as_of"]
+    rows = merge.evict_expired(empty_to_null(boards), "as_of", settings)
+    calls = drop_matching(best_rows(rows, call), rows.where(merge.is_closed()), call)
+    events = calls.groupBy(event).agg(F.count_distinct(comparable("ag_id")).alias("agencies"))
     return (
-        lookup_join(calls, events, ["eid"])
-        .withColumn("met", met)
+        lookup_join(calls, events, event)
+        .withColumn("met", _rules_met(settings))
         .where("size(met) > 0")
         .select(
-            *CALL_KEY,
+            *call,
             "ag_id",
             "tycod",
             F.concat_ws(" ", *STREET_ADDRESS).alias("address"),
@@ -63,16 +49,40 @@ def calls_to_notify(board: DataFrame, as_of: datetime, settings: Settings = DEFA
 
 
 def publish_notifications(store: SnapshotStore, calls: DataFrame, as_of: datetime) -> DataFrame:
-    """Store an evaluation, and return the calls with a reason that the one before did not know.
+    """Store one board's evaluation, and return the calls with a reason that is new since the last.
 
-    A call stays on the board for dozens of cycles, and would otherwise be announced in each. The
-    comments are never passed on, because an inherited board may hold dispatcher-only text.
+    A call stays on the board for dozens of cycles, and would otherwise be announced in each.
     """
     label = BoardStore.label(as_of)
     previous = store.latest(before=label)
     known = store.read_all("evaluated", _KNOWN, [previous.label] if previous else [])
-    is_news = F.expr("size(array_except(split(reasons, ','), split(coalesce(known, ''), ','))) > 0")
+    news = F.array_except(F.split("reasons", ","), F.split(F.coalesce("known", F.lit("")), ","))
     with store.publishing(label) as snapshot:
-        evaluated = snapshot.write("evaluated", calls.withColumn("as_of", wall_clock(as_of)))
+        evaluated = snapshot.write("evaluated", calls)
         compared = lookup_join(evaluated, known.withColumnRenamed("reasons", "known"), CALL_KEY)
-        return snapshot.write("notifications", compared.where(is_news).drop("known"))
+        return snapshot.write("notifications", compared.where(F.size(news) > 0).drop("known"))
+
+
+def first_notifications(calls: DataFrame) -> DataFrame:
+    """From the evaluation of many boards: when each call first met each rule, and how soon."""
+    met = calls.withColumn("reason", F.explode(F.split("reasons", ",")))
+    return (
+        met.groupBy(*CALL_KEY, "reason")
+        .agg(F.min("as_of").alias("notified_at"))
+        .withColumn("seconds_after_call", seconds_between(parse_compact("ad_ts"), "notified_at"))
+    )
+
+
+def _rules_met(settings: Settings) -> Column:
+    rules = settings.alerts
+    urgent = comparable("tycod").isin(*rules.urgent_types)
+    overdue = parse_compact("ad_ts") <= time_cutoff("as_of", settings.call_lookback)
+    phrases = F.lit([phrase.lower() for phrase in rules.urgent_phrases]).cast("array<string>")
+    tests = {
+        "urgent_type": urgent,
+        "no_unit_yet": urgent & overdue & (F.coalesce("unit_count", F.lit(0)) == 0),
+        "many_units": F.col("unit_count") >= rules.many_units,
+        "many_agencies": F.col("agencies") >= rules.many_agencies,
+        "urgent_wording": F.exists(phrases, F.lower("comments").contains),
+    }
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liveboard.comments.digests import digest_text, leading_lines, repeat_each
 from liveboard.comments.lines import allowed_lines, reading_order
-from liveboard.functions.times import COMPACT_DIGITS
+from liveboard.functions.times import first_at_or_after, first_passed, time_literal, wall_clock
 from liveboard.history.addresses import current_addresses
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import list_in_order
@@ -58,29 +58,23 @@ class Ticks:
         return len(self.times)
 
     def time_at(self, position: str) -> Column:
-        return F.expr(f"get(array({', '.join(self._literals())}), {position})")
+        return F.expr(f"get(array({', '.join(map(time_literal, self.times))}), {position})")
 
-    def first_seeing(self, arrived_at: str = "arrived_at") -> Column:
-        return self._first(f"{arrived_at} <= {time}" for time in self._literals())
+    def first_seeing(self) -> Column:
+        """The first tick at which a row has arrived."""
+        return first_at_or_after("arrived_at", self.times)
 
     def first_past(self, lookback: timedelta) -> Column:
         """The first tick at which a call is no longer within ``lookback``."""
-        return self._first(f"ad_ts <= {cutoff}" for cutoff in self._cutoffs(lookback))
+        return first_passed([f"ad_ts <= {cutoff}" for cutoff in self._cutoffs(lookback)])
 
     def first_expiring(self, retention: timedelta) -> Column:
-        digits = f"substr(ad_ts, 1, {COMPACT_DIGITS})"
-        return self._first(f"{digits} < {cutoff}" for cutoff in self._cutoffs(retention))
-
-    def _literals(self) -> list[str]:
-        return [f"TIMESTAMP_NTZ '{time.isoformat()}'" for time in self.times]
+        """The first tick at which a call is older than ``retention``, whatever its suffix."""
+        return first_passed([f"ad_ts < {cutoff}" for cutoff in self._cutoffs(retention)])
 
     def _cutoffs(self, length: timedelta) -> list[str]:
         return [f"'{time - length:%Y%m%d%H%M%S}'" for time in self.times]
 
-    def _first(self, tests: Iterable[str]) -> Column:
-        cases = " ".join(f"WHEN {test} THEN {position}" for position, test in enumerate(tests))
-        return F.expr(f"CASE {cases} ELSE {len(self)} END")
-
 
 class Replay(NamedTuple):
     """Board rows, each shown from tick ``shown_from`` until before ``shown_until``, and the call
@@ -94,11 +88,15 @@ class Replay(NamedTuple):
         return _per_tick(self.spans, "shown_from", "shown_until").select("tick", *BOARD.names)
 
 
+def arrived_by(sources: Sources, time: datetime) -> Sources:
+    """The rows that were visible at a time."""
+    return sources.map(lambda table: table.where(F.col("arrived_at") <= wall_clock(time)))
+
+
 def as_they_arrived(sources: Sources, ticks: Ticks) -> Sources:
     """Stored sources for a replay: every row is seen from its arrival on, with its stored flags."""
     seen = {"seen_from": ticks.first_seeing(), "seen_until": F.lit(len(ticks))}
-    by_the_end = F.col("arrived_at") <= ticks.time_at(str(len(ticks) - 1))
-    return sources.map(lambda table: table.where(by_the_end).withColumns(seen))
+    return arrived_by(sources, ticks.times[-1]).map(lambda table: table.withColumns(seen))
 
 
 def replay(
@@ -109,17 +107,16 @@ def replay(
     keep: Keep = recompute,
 ) -> Replay:
     """The effect of one cycle per tick on a board that has at most one row per key."""
-    events = collect.open_calls(sources.agency_events, ticks.times[0], settings.longest_lookback)
-    events = keep(events.select(*CALL_KEY, *CALL_DETAILS, "seen_from", "seen_until"))
+    events, locations, lines, history = collect.recent_part(sources, ticks.times[0], settings, keep)
 
     def collected(lookback: timedelta) -> DataFrame:
         within = events.withColumn("seen_until", F.least("seen_until", ticks.first_past(lookback)))
         return _per_tick(within, "seen_from", "seen_until")
 
-    calls = _calls(collected(settings.call_lookback), events, sources.locations)
+    calls = _calls(collected(settings.call_lookback), events, locations)
     mergeable, conflicts = split_conflicts(mark_conflicts(keep(calls), ["tick", *CALL_KEY]))
-    digests = _digests(collected(settings.comment_lookback), events, sources.comment_lines, settings)
-    counts = _counts(collected(settings.unit_lookback), events, sources.unit_history)
+    digests = _digests(collected(settings.comment_lookback), events, lines, settings)
+    counts = _counts(collected(settings.unit_lookback), events, history)
 
     def step(number: int, rows: DataFrame, *values: Column | str) -> DataFrame:
         return rows.select(*CALL_KEY, "tick", F.lit(number).alias("step"), *values)
@@ -187,7 +184,7 @@ def _counts(collected: DataFrame, events: DataFrame, history: DataFrame) -> Data
         .groupBy(*UNIT_CALL_KEY)
         .agg(F.collect_list(F.struct("seen_from", "units")).alias("newcomers"))
     )
-    so_far = "aggregate(newcomers, 0L, (total, new) -> total + IF(new.seen_from <= tick, new.units, 0))"
+    so_far = "aggregate(newcomers, 0L, (n, new) -> n + IF(new.seen_from <= tick, new.units, 0))"
     return (
         collect.join_units(collected.select("tick", *CALL_KEY, "ag_id").distinct(), newcomers)
         .where(F.array_min("newcomers.seen_from") <= F.col("tick"))
@@ -224,7 +221,6 @@ def _fold(updates: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
         F.least(next_update, ticks.first_expiring(settings.retention)).alias("shown_until"),
         F.col("shown").isNotNull().alias("inserted"),
     )
-    return (
-        states.where("inserted AND xdts IS NULL AND shown_from < shown_until")
-        .select(*CALLS.names, "digest.comments", "units.unit_count", "shown_from", "shown_until")
+    return states.where("inserted AND xdts IS NULL AND shown_from < shown_until").select(
+        *CALLS.names, "digest.comments", "units.unit_count", "shown_from", "shown_until"
     )

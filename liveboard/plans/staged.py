@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from liveboard.operators.filters import empty_to_null
 from liveboard.operators.mutations import INSERTED, UPDATED, mark_conflicts, split_conflicts
 from liveboard.plans import collect, merge
-from liveboard.plans.boards import BoardStore, reporting
+from liveboard.plans.boards import BoardStore
 from liveboard.plans.cycle import Cycle
 from liveboard.schemas import CALL_KEY, CALLS, DIGESTS, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
@@ -42,15 +42,16 @@ class _Effect(NamedTuple):
 class _Run:
     """The stored tables of one staged cycle. Each step changes one and reports its effect."""
 
-    def __init__(self, board: DataFrame, folder: SharedPath):
+    def __init__(self, store: BoardStore, board: DataFrame, folder: SharedPath):
         self.board = empty_to_null(board)
         self.conflicts: DataFrame | None = None
         self.log: list[tuple] = []
+        self._store = store
         self._folder = folder
 
     def step(self, name: str, action: Callable[..., _Effect], *arguments) -> None:
         number = len(self.log) + 1
-        with reporting(f"step {number} ({name})"):
+        with self._store.reporting(f"step {number} ({name})"):
             self.log.append((number, name, *action(*arguments)))
 
     def stage(self, table: StagingTable, rows: DataFrame) -> _Effect:
@@ -105,7 +106,7 @@ def run_staged_cycle(
         calls = StagingTable(folder, "calls", CALLS)
         digests = StagingTable(folder, "digests", DIGESTS)
         counts = StagingTable(folder, "unit_counts", UNIT_COUNTS)
-        run = _Run(board, folder)
+        run = _Run(store, board, folder)
         run.step("collect_calls", run.stage, calls, new_calls)
         run.step("collect_comments", run.stage, digests, new_digests)
         run.step("collect_counts", run.stage, counts, new_counts)
@@ -118,6 +119,6 @@ def run_staged_cycle(
         run.step("evict_closed", run.evict, merge.evict_closed)
         expire = partial(merge.evict_expired, as_of=as_of, settings=settings)
         run.step("evict_expired", run.evict, expire)
-        with reporting(f"publishing the board of {as_of}"):
+        with store.reporting(f"publishing the board of {as_of}"):
             store.publish(Cycle(run.board, run.conflicts), as_of)
     return small_table(spark, run.log, _LOG)

@@ -11,8 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liveboard.comments.digests import event_comments
 from liveboard.comments.lines import event_lines, reading_order
 from liveboard.functions import text, times
+from liveboard.history.addresses import current_addresses
 from liveboard.history.calls import latest_versions
 from liveboard.history.feed import records_of
 from liveboard.history.units import arrivals, count_arrived_units
@@ -35,8 +37,7 @@ from liveboard.sources.tables import read_table, read_tables
 
 
 def _open_calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = filters.filter_current(read_table(spark, source_dir, "agency_events"), "open_and_curent")
-    return filters.empty_to_null(events).select(*UNIT_CALL_KEY, "ad_ts")
+    return filters.empty_to_null(filter_current(spark, source_dir)).select(*UNIT_CALL_KEY, "ad_ts")
 
 
 def _line_chunks(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
@@ -71,22 +72,25 @@ def filter_recent(
     return filters.filter_recent(events, "ad_ts", as_of, settings.call_lookback)
 
 
-def filter_denylist(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filter_denylist(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The lines of any kind, the system's own included, that no deny rule matches."""
     lines = read_table(spark, source_dir, "comment_lines")
     return filters.filter_denylist(lines, "comm", settings.deny_rules)
 
 
 def join_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every open call with every version of its address."""
-    locations = read_table(spark, source_dir, "locations").select("eid", *ADDRESS, "curent")
-    return collect.join_locations(_open_calls(spark, source_dir), locations)
+    """Every open call, of any age, with the current address of its event."""
+    current = current_addresses(read_table(spark, source_dir, "locations"))
+    addresses = current.select("eid", *ADDRESS).distinct()
+    return collect.join_locations(_open_calls(spark, source_dir), addresses)
 
 
-def join_comments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every open call with every line of its event."""
-    lines = read_table(spark, source_dir, "comment_lines").drop("arrived_at")
-    return collect.join_comments(_open_calls(spark, source_dir), lines)
+def join_comments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every open call, of any age, with the digest of its event's lines."""
+    digests = event_comments(read_table(spark, source_dir, "comment_lines"), settings)
+    return collect.join_comments(_open_calls(spark, source_dir), digests)
 
 
 def join_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +101,8 @@ def join_units(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The versions of calls without their repeated deliveries."""
-    return aggregates.distinct_rows(read_table(spark, source_dir, "agency_events").drop("arrived_at"))
+    events = read_table(spark, source_dir, "agency_events")
+    return aggregates.distinct_rows(events.drop("arrived_at"))
 
 
 def count_distinct_by(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +111,9 @@ def count_distinct_by(spark: SparkSession, source_dir: str) -> DataFrame:
     return aggregates.count_distinct_by(history, [*UNIT_CALL_KEY, "unit_status"], "unid", "units")
 
 
-def collect_ordered(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def collect_ordered(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every event's publishable lines gathered into ordered chunks, listed item by item."""
     items = F.posexplode("items").alias("position", "comm")
     return _line_chunks(spark, source_dir, settings).select("eid", "chunk_no", items)

@@ -1 +1 @@
-SELECT * EXCLUDE (arrived_at) FROM $open_call_keys JOIN comment_lines USING (eid)
+SELECT eid, num_1, ag_id, ad_ts, comments FROM $open_call_keys JOIN $event_digests USING (eid)

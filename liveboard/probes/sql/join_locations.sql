@@ -1 +1,6 @@
-SELECT * EXCLUDE (arrived_at) FROM $open_call_keys JOIN locations USING (eid)
+SELECT *
+FROM $open_call_keys JOIN (
+    SELECT DISTINCT eid, estnum, edirpre, efeanme, efeatyp, xstreet1, xstreet2
+    FROM $location_rows
+    WHERE curent = 'T'
+) USING (eid)

@@ -19,7 +19,7 @@ from liveboard.sources.scratch import materialize
 
 
 def incidents(events: DataFrame, locations: DataFrame, within: timedelta) -> DataFrame:
-    """Group events that are joined by chains of reports from one place, each ``within`` the last."""
+    """Group events joined by chains of reports from one place, each ``within`` the last."""
     timed = materialize(
         filter_complete(events, ["eid"])
         .groupBy("eid")
@@ -77,11 +77,12 @@ def _links(reports: DataFrame, within: timedelta) -> DataFrame:
         .where("hub < greatest")
         .select("place", "period", "hub")
     )
-    return lookup_join(reports, hubs, ["place", "period"], "inner").selectExpr("eid AS a", "hub AS b")
+    spokes = lookup_join(reports, hubs, ["place", "period"], "inner")
+    return spokes.selectExpr("eid AS a", "hub AS b")
 
 
 def diversions(history: DataFrame) -> DataFrame:
-    """Each event's parent, the earlier event it first took a busy unit from, and its chain's root."""
+    """Each event's parent, the earlier event it first took a busy unit from, and its root."""
     step = ["status_at", "eid", "unit_status"]
     rows = timed_statuses(history, [*UNIT_KEY, "eid", "unit_status"]).select(*UNIT_KEY, *step)
     starts = materialize(rows.groupBy("eid").agg(F.min("status_at").alias("start")))

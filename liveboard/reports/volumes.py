@@ -96,7 +96,8 @@ def surges(events: DataFrame, least_events: int, factor: int, baseline_hours: in
     events_now, events_before = F.col("events"), F.col("before")
     return (
         hours.withColumn("before", F.coalesce(F.sum("events").over(before), F.lit(0)))
-        .where((events_now >= least_events) & (events_now * baseline_hours > events_before * factor))
+        .where(events_now >= least_events)
+        .where(events_now * baseline_hours > events_before * factor)
         .select(
             "esz",
             period_start(F.col("hour"), _HOUR).alias("hour_start"),

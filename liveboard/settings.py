@@ -61,20 +61,21 @@ class AlertRules:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. The URL and properties may hold secrets, so ``repr`` leaves them out."""
+    """A JDBC connection. The URL and properties may hold secrets, so ``repr`` leaves them out.
+
+    ``text_width`` sizes the text columns of tables that the library creates. Without it Spark
+    picks a type, which in some databases is too narrow for a digest.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_width: int | None = None
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How far back each step of a cycle looks, how long rows stay, and how digests are written.
-
-    ``stream_lanes`` is the number of tasks over which the streaming joins spread one event. It
-    may be raised between restarts of a stream, but never lowered.
-    """
+    """How far back each step of a cycle looks, how long rows stay, and how digests are written."""
 
     call_lookback: timedelta = timedelta(minutes=8)
     comment_lookback: timedelta = timedelta(minutes=8)
@@ -85,7 +86,6 @@ class Settings:
     proposed_deny_rules: tuple[DenyRule, ...] = PROPOSED_DENY_RULES
     separator: str = " "
     digest_cap: int = 4000
-    stream_lanes: int = 8
     alerts: AlertRules = AlertRules()
     database: Database | None = None
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.url.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.url.rstrip("/").rpartition("/")[2]
+
     def hadoop(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.url)
@@ -37,10 +42,19 @@ class SharedPath:
         system, path = self.hadoop()
         system.mkdirs(path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, and the folders above it. Fails if the file exists."""
+        system, path = self.hadoop()
+        with closing(system.create(path, False)) as file:
+            file.write(text.encode())
+
     def touch(self) -> None:
-        """Create an empty file, and the folders above it. Fails if the file exists."""
+        self.write_text("")
+
+    def read_text(self) -> str:
         system, path = self.hadoop()
-        system.create(path, False).close()
+        with closing(system.open(path)) as file:
+            return file.readAllBytes().decode()
 
     def move_to(self, target: SharedPath) -> None:
         system, path = self.hadoop()

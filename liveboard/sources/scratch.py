@@ -13,10 +13,14 @@ from liveboard.sources.files import SharedPath
 
 # What a plan does with an intermediate result that it reads more than once.
 Keep = Callable[[DataFrame], DataFrame]
+# Session setting: a folder that ``temporary_scratch`` has put in place of the usual one.
+_TEMPORARY_ROOT = "spark.liveboard.temporaryScratch"
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
     """The library's corner of the shared folder. Only a local session may go without one."""
+    if temporary := spark.conf.get(_TEMPORARY_ROOT, None):
+        return SharedPath(spark, temporary)
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -32,16 +36,40 @@ def output_folder(spark: SparkSession, target: str | None = None) -> SharedPath:
     return SharedPath(spark, str(target)) if target else scratch_root(spark) / uuid4().hex
 
 
+class OwnFolder:
+    """A new, uniquely named folder under ``parent``. Only such folders are ever removed."""
+
+    def __init__(self, parent: SharedPath):
+        self.path = parent / f"working-{uuid4().hex}"
+        self.path.make_folder()
+
+    def remove(self) -> None:
+        system, path = self.path.hadoop()
+        system.delete(path, True)
+
+
 @contextmanager
 def working_folder(parent: SharedPath) -> Iterator[SharedPath]:
-    """Make a uniquely named folder under ``parent``, and remove that folder after the block."""
-    folder = parent / f"working-{uuid4().hex}"
-    folder.make_folder()
+    """Give a new folder under ``parent`` that lasts until the block ends."""
+    folder = OwnFolder(parent)
     try:
-        yield folder
+        yield folder.path
     finally:
-        system, path = folder.hadoop()
-        system.delete(path, True)
+        folder.remove()
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, all that jobs wrote to the scratch space within it.
+
+    A job's lazy result may read such files, so it must be stored or shown inside the block.
+    """
+    with working_folder(scratch_root(spark)) as folder:
+        spark.conf.set(_TEMPORARY_ROOT, folder.url)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_TEMPORARY_ROOT)
 
 
 def materialize(df: DataFrame, path: SharedPath | None = None) -> DataFrame:

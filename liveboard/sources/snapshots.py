@@ -122,8 +122,9 @@ class SnapshotStore:
     ) -> DataFrame:
         """The rows of one table in the snapshots of the given labels, or of all."""
         paths = [snapshot.path(table).url for snapshot in self.snapshots(labels)]
-        spark = self.root.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        if not paths:
+            return small_table(self.root.spark, [], schema)
+        return self.root.spark.read.schema(schema).parquet(*paths)
 
     def _folder(self, label: str) -> SharedPath:
         return self.root / f"{self.key}={label}"

@@ -7,17 +7,17 @@ the shuffle; a keyed state function would receive all of that call's rows in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from liveboard.functions.times import wall_clock
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import top_rows
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.schemas import UNIT_CALL_KEY
-from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import numbered
-from liveboard.streaming.clock import release_when_due
+from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
@@ -32,24 +32,26 @@ _ALERTS = f"{_CALL}, first_seen_at timestamp_ntz, alerted_at timestamp_ntz, thir
 
 def start_major_call_alerts(landing: Landing, output: StreamOutput) -> StreamingQuery:
     """Append each call's alert once."""
-    unit = [*UNIT_CALL_KEY, "unid"]
-    arrived = arrivals(landing.stream("unit_history")).select(*unit, "arrived_at").dropna()
-    # Released by the watermark, batches are in arrival order and never part equal times.
-    in_order = release_when_due(arrived, landing, unit, "arrived_at").select(arrived.columns)
-
-    def raise_alerts(batch: DataFrame, number: int) -> None:
-        last_whole = max(number - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
-        labels = map(numbered, range(last_whole, number))
+    arrived = arrivals(landing.stream("unit_history")).select(*UNIT_CALL_KEY, "unid", "arrived_at")
+
+    def is_settled(turn: Turn) -> Column:
+        """Until everything up to its time is in, an arrival may still be overtaken."""
+        return F.col("arrived_at") <= wall_clock(turn.until)
+
+    def settle(turn: Turn) -> None:
+        last_whole = max(turn.number - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
+        labels = map(numbered, range(last_whole, turn.number))
         known = output.batches.read_all("first_units", _FIRST_UNITS, labels)
-        with keeping(output.folder.spark) as keep:
-            leaders = keep(_leaders(known, keep(batch)))
-            remembered = leaders.where("NOT known").select(known.columns)
-            if number % _COMPACT_EVERY == 0:
-                remembered = known.unionByName(remembered)
-            tables = {"first_units": remembered, "alerts": _new_alerts(leaders)}
-            output.batches.publish(tables, numbered(number))
+        leaders = turn.keep(_leaders(known, turn.rows["arrivals"].where(is_settled(turn))))
+        remembered = leaders.where("NOT known").select(known.columns)
+        if turn.number % _COMPACT_EVERY == 0:
+            remembered = known.unionByName(remembered)
+        turn.snapshot.write_all({"first_units": remembered, "alerts": _new_alerts(leaders)})
 
-    return output.start(in_order, raise_alerts)
+    def hold(turn: Turn) -> dict[str, DataFrame]:
+        return {"arrivals": turn.rows["arrivals"].where(~is_settled(turn))}
+
+    return start_holding({"arrivals": arrived.dropna()}, landing, output, settle, hold)
 
 
 def read_major_call_alerts(output: StreamOutput) -> DataFrame:
@@ -57,21 +59,24 @@ def read_major_call_alerts(output: StreamOutput) -> DataFrame:
 
 
 def _leaders(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The first units of the calls that the batch concerns, and whether each was ``known``."""
+    """The first units of the calls that the batch concerns, and whether each was ``known``.
+
+    Known units keep their places, so that a row which comes very late raises no second alert.
+    """
     earlier = keep_matching(known, batch, UNIT_CALL_KEY).withColumn("known", F.lit(True))
     units = (
         union_all([earlier, batch.withColumn("known", F.lit(False))])
         .groupBy(*UNIT_CALL_KEY, "unid")
         .agg(F.min("arrived_at").alias("arrived_at"), F.bool_or("known").alias("known"))
     )
-    return top_rows(units, UNIT_CALL_KEY, ["arrived_at", "unid"], _UNITS_FOR_ALERT)
+    return top_rows(units, UNIT_CALL_KEY, [F.desc("known"), "arrived_at", "unid"], _UNITS_FOR_ALERT)
 
 
 def _new_alerts(leaders: DataFrame) -> DataFrame:
     calls = leaders.groupBy(*UNIT_CALL_KEY).agg(
         F.min("arrived_at").alias("first_seen_at"),
         F.max("arrived_at").alias("alerted_at"),
-        F.max_by("unid", "rank_no").alias("third_unit"),
+        F.max_by("unid", F.struct("arrived_at", "unid")).alias("third_unit"),
         ((F.count("*") == _UNITS_FOR_ALERT) & ~F.bool_and("known")).alias("is_new"),
     )
     return calls.where("is_new").drop("is_new")

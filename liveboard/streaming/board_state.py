@@ -1,9 +1,8 @@
 """The board maintained straight from the change feed, with no stored sources.
 
-The state is a compacted copy of the feed: only the records that can still change the board. It is
-a table, published with each batch's board, rather than keyed state. Keyed state would send every
-record of a standing event through one task, while a table is reduced before the shuffle. A record
-that comes late is not lost; it takes effect at the next tick.
+The state is a compacted copy of the feed: only the records that can still change the board. Even a
+standing event needs no more lines than fill a digest. A record that comes late is not lost; it
+takes effect at the next tick.
 """
 
 from __future__ import annotations
@@ -16,18 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liveboard.comments.digests import leading_lines
 from liveboard.comments.lines import allowed_lines
-from liveboard.functions.times import time_cutoff, wall_clock
+from liveboard.functions.times import wall_clock
 from liveboard.history.feed import NEWEST, records_of
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import filter_recent
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.plans.feed import apply_row_changes, regular_ticks, row_changes, row_history
-from liveboard.schemas import BOARD, CALL_KEY, CHANGE_FEED, HEARTBEATS, UNIT_CALL_KEY
+from liveboard.schemas import BOARD, CALL_KEY, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import numbered
-from liveboard.sources.tables import small_table
+from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
@@ -44,29 +42,26 @@ def start_board_state(
 
     Each batch publishes its upserts and deletes as ``changes``, and the ``board`` they lead to.
     """
-    complete_until = time_cutoff("arrived_at", landing.lateness)
-    feed = landing.stream("change_feed").withColumn("as_of", complete_until)
+    every = settings.refresh_interval
 
-    def advance(batch: DataFrame, number: int) -> None:
-        previous = [numbered(number - 1)] if number else []
+    def last_tick(time: datetime) -> datetime:
+        return since + every * max((time - since) // every, 0)
+
+    def records(turn: Turn) -> DataFrame:
+        return turn.rows["records"].where("eid IS NOT NULL")
+
+    def settle(turn: Turn) -> None:
+        previous = [numbered(turn.number - 1)] if turn.number else []
         board = output.batches.read_all("board", BOARD, previous)
-        held = output.batches.read_all("held", CHANGE_FEED, previous)
-        clock = output.batches.read_all("clock", HEARTBEATS, previous).first()
-        last_tick = clock.as_of if clock else since
-        reached = batch.agg(F.max("as_of")).first()[0] or last_tick
-        times = regular_ticks(last_tick, reached, settings.refresh_interval)
-        now = max([last_tick, *times])
-
-        with keeping(board.sparkSession) as keep, output.batches.publishing(numbered(number)) as snapshot:
-            records = keep(held.unionByName(batch.drop("as_of")).where("eid IS NOT NULL"))
-            tables = {
-                "changes": row_changes(row_history(board, records, times, settings, keep)),
-                "held": _still_needed(records, now, settings),
-                "clock": small_table(board.sparkSession, [[now]], HEARTBEATS),
-            }
-            snapshot.write("board", apply_row_changes(board, snapshot.write_all(tables)["changes"]))
-
-    return output.start(union_all([feed, landing.stream("heartbeats")]), advance)
+        times = regular_ticks(last_tick(turn.after), turn.until, every)
+        history = row_history(board, records(turn), times, settings, turn.keep)
+        changes = turn.snapshot.write("changes", row_changes(history))
+        turn.snapshot.write("board", apply_row_changes(board, changes))
+
+    def hold(turn: Turn) -> dict[str, DataFrame]:
+        return {"records": _still_needed(records(turn), last_tick(turn.until), settings)}
+
+    return start_holding({"records": landing.stream("change_feed")}, landing, output, settle, hold)
 
 
 def read_board(output: StreamOutput) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Event time for dispatch streams.
+"""Event time for streaming aggregations.
 
 Results fall due at a time that follows from a call's own ``ad_ts``. That cannot drive a watermark,
-because one call dated tomorrow would make all of today's late. So watermarks follow ``arrived_at``
-and the landing's heartbeats, while state is kept and released by the due time.
+because one call dated tomorrow would make all of today's late. So the watermark follows
+``arrived_at`` and the landing's heartbeats, while state is kept and released by the due time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.functions.times import as_instant, interval
@@ -17,8 +15,13 @@ from liveboard.operators.joins import union_all
 from liveboard.streaming.landing import Landing
 
 
-def on_arrival_clock(rows: DataFrame, landing: Landing, time: str, event_time: str) -> DataFrame:
-    """Add ``time`` as the column ``event_time``, under a watermark that follows the arrivals."""
+def release_when_due(rows: DataFrame, landing: Landing, due: str) -> DataFrame:
+    """Emit each different row once, when everything up to its ``due`` time has arrived.
+
+    Rows that differ only in ``arrived_at`` are one, unless that is the due time. Unlike
+    ``dropDuplicates``, the aggregation folds repeats before the shuffle. A row's state is dropped
+    on release.
+    """
     promised = F.col("as_of") + interval(landing.lateness)
     # The other columns must not be null constants. In a batch of only heartbeats, the optimizer
     # would conclude that the rows released from state are null as well, and filter them out.
@@ -28,21 +31,14 @@ def on_arrival_clock(rows: DataFrame, landing: Landing, time: str, event_time: s
         .withColumn("clock", as_instant("arrived_at"))
         .withWatermark("clock", f"{landing.lateness.total_seconds()} seconds")
     )
-    # Observing reports each input's progress, and keeps the filter from hiding the heartbeats.
-    observed = clocked.observe(event_time, F.max("clock").alias("newest_arrival"))
-    marked = as_instant(time).alias(event_time, metadata=clocked.schema["clock"].metadata)
-    return observed.where("as_of IS NULL").select(*rows.columns, marked)
-
-
-def release_when_due(
-    rows: DataFrame, landing: Landing, keys: Sequence[str], due: str, *summaries: Column
-) -> DataFrame:
-    """Emit each different ``keys`` and ``due`` once, when all rows up to that time have arrived.
-
-    Beside ``summaries`` of the key's rows, the result has their earliest arrival as
-    ``first_seen_at``, and the event time ``released``. Being an aggregation, it folds repeats
-    before the shuffle. A key's state is dropped on release.
-    """
-    clocked = on_arrival_clock(rows, landing, due, "released")
-    first_seen = F.min("arrived_at").alias("first_seen_at")
-    return clocked.groupBy(*keys, due, "released").agg(first_seen, *summaries)
+    released = as_instant(due).alias("released", metadata=clocked.schema["clock"].metadata)
+    content = [name for name in rows.columns if name == due or name != "arrived_at"]
+    return (
+        # Observing reports the progress, and keeps the filter from hiding the heartbeats.
+        clocked.observe("arrivals", F.max("clock").alias("newest"))
+        .where("as_of IS NULL")
+        .select(*content, released)
+        .groupBy(*content, "released")
+        .count()
+        .select(content)
+    )

@@ -1,66 +1,78 @@
 """What is known about each call when its lookback runs out: its digest, its units, or nothing.
 
-A call waits in state until its deadline, and rows about it wait in a stream-stream join for as
-long as any call could still want them. Since the call enters the join only at its deadline, it
-meets all of its rows in a single micro-batch, and each result is final when it is written.
+Rows count for a call if they arrive within its *span*, from one retention before the call to its
+deadline. A call waits until that deadline, and other rows for as long as any span could still hold
+them. So a call meets all of its rows in one micro-batch, and each result is final when written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liveboard.comments.digests import measured_digests
+from liveboard.comments.digests import merge_partial_digests, partial_digests
 from liveboard.comments.lines import LINE_COLUMNS, event_lines
-from liveboard.functions.times import interval, parse_compact
+from liveboard.functions.times import interval, parse_compact, time_cutoff, wall_clock
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import count_distinct_by
-from liveboard.operators.filters import empty_to_null, filter_code, filter_complete
-from liveboard.operators.joins import union_all
+from liveboard.operators.filters import empty_to_null, filter_code, filter_complete, filter_recent
+from liveboard.operators.joins import drop_matching, lookup_join
+from liveboard.operators.ranges import join_trailing
 from liveboard.schemas import ARRIVED, CALL_KEY, UNIT_CALL_KEY, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.streaming.clock import on_arrival_clock, release_when_due
+from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
 _CALL = "eid bigint, num_1 string, ad_ts string"
+_DIGESTS = f"{_CALL}, comments string, line_count bigint"
+_UNANSWERED = f"{_CALL}, first_seen_at timestamp_ntz, deadline timestamp_ntz"
 
 
 def start_digests(
     landing: Landing, output: StreamOutput, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Store each call's digest as it stands when the comment lookback ends."""
-    span = _Span(landing, settings, settings.comment_lookback)
+    span = _Span(CALL_KEY, settings.retention, settings.comment_lookback)
     lines = event_lines(landing.stream("comment_lines"), settings)
-    paired = span.pair(span.due_calls(CALL_KEY), lines, ["eid"], LINE_COLUMNS)
 
-    def digests(batch: DataFrame) -> dict[str, DataFrame]:
-        measured = measured_digests(batch, CALL_KEY, settings)
-        return {"digests": measured.select(*CALL_KEY, "comments", "line_count")}
+    def settle(turn: Turn) -> None:
+        calls = span.due_calls(turn)
+        shared = ["eid", "deadline"]
+        parts = span.join(
+            calls.select(shared).distinct(),
+            turn.rows["evidence"],
+            ["eid"],
+            lambda lines, by: partial_digests(lines, by, settings),
+        )
+        merged = merge_partial_digests(parts, shared, settings)
+        digests = lookup_join(calls, merged, shared, "inner")
+        turn.snapshot.write("digests", digests.select(*CALL_KEY, "comments", "line_count"))
 
-    return output.start_appending(paired.select(*CALL_KEY, *LINE_COLUMNS), digests)
+    return span.start(lines.select("eid", *LINE_COLUMNS, "arrived_at"), landing, output, settle)
 
 
 def read_digests(output: StreamOutput) -> DataFrame:
-    return output.read("digests", f"{_CALL}, comments string, line_count bigint")
+    return output.read("digests", _DIGESTS)
 
 
 def start_unit_counts(
     landing: Landing, output: StreamOutput, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Store each call's number of arrived units as it stands when the unit lookback ends."""
-    span = _Span(landing, settings, settings.unit_lookback)
     call = [*UNIT_CALL_KEY, "ad_ts"]
+    span = _Span(call, settings.retention, settings.unit_lookback)
     arrived = arrivals(landing.stream("unit_history"))
-    paired = span.pair(span.due_calls(call), arrived, UNIT_CALL_KEY, ["unid"])
-    return output.start_appending(
-        paired.select(*call, "unid"),
-        lambda batch: {"unit_counts": count_distinct_by(batch, call, "unid", "unit_count")},
-    )
+
+    def settle(turn: Turn) -> None:
+        units = span.join(span.due_calls(turn), turn.rows["evidence"], UNIT_CALL_KEY, _different)
+        turn.snapshot.write("unit_counts", count_distinct_by(units, call, "unid", "unit_count"))
+
+    return span.start(arrived.select(*UNIT_CALL_KEY, "unid", "arrived_at"), landing, output, settle)
 
 
 def read_unit_counts(output: StreamOutput) -> DataFrame:
@@ -70,63 +82,75 @@ def read_unit_counts(output: StreamOutput) -> DataFrame:
 def start_unanswered(
     landing: Landing, output: StreamOutput, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Raise an alert for each call that is neither closed nor reached when the unit lookback ends."""
-    span = _Span(landing, settings, settings.unit_lookback)
-    still_open = span.due_calls(CALL_KEY).where("NOT closed")
+    """Raise an alert for each call that is neither closed nor reached within the unit lookback."""
+    span = _Span(CALL_KEY, settings.retention, settings.unit_lookback)
+    # A unit of any agency answers a call.
+    number = ["eid", "num_1"]
     arrived = filter_code(landing.stream("unit_history"), "unit_status", ARRIVED)
-    paired = span.pair(still_open, arrived, ["eid", "num_1"], ["unit_status"])
-    alert = [*CALL_KEY, "first_seen_at", "deadline"]
 
-    def unanswered(batch: DataFrame) -> dict[str, DataFrame]:
-        answers = batch.groupBy(alert).agg(F.count("unit_status").alias("answers"))
-        return {"unanswered": answers.where("answers = 0").select(alert)}
+    def settle(turn: Turn) -> None:
+        still_open = span.due_calls(turn).where("NOT closed").drop("closed")
+        answered = span.join(still_open, turn.rows["evidence"], number, _different)
+        turn.snapshot.write("unanswered", drop_matching(still_open, answered, CALL_KEY))
 
-    # An outer join might report a call's empty lanes in a later batch than its matches.
-    evidence = union_all([still_open.select(alert), paired.select(*alert, "unit_status")])
-    return output.start_appending(evidence, unanswered)
+    return span.start(arrived.select(*number, "arrived_at"), landing, output, settle)
 
 
 def read_unanswered(output: StreamOutput) -> DataFrame:
-    return output.read("unanswered", f"{_CALL}, first_seen_at timestamp_ntz, deadline timestamp_ntz")
+    return output.read("unanswered", _UNANSWERED)
 
 
-class _Span:
-    """The time in which rows count for a call: from one retention before it to its deadline."""
+def _different(rows: DataFrame, _by: Sequence[str]) -> DataFrame:
+    return rows.drop("arrived_at").distinct()
+
 
-    def __init__(self, landing: Landing, settings: Settings, lookback: timedelta):
-        self._landing = landing
-        self._lanes = settings.stream_lanes
-        self._lookback = interval(lookback)
-        self._length = interval(settings.retention + lookback)
+class _Span:
+    """The span of the calls identified by ``key``: from ``lead`` before to ``lookback`` after."""
+
+    def __init__(self, key: Sequence[str], lead: timedelta, lookback: timedelta):
+        self._key = key
+        self._lookback = lookback
+        self._length = lead + lookback
+
+    def start(
+        self,
+        evidence: DataFrame,
+        landing: Landing,
+        output: StreamOutput,
+        settle: Callable[[Turn], None],
+    ) -> StreamingQuery:
+        """Follow the versions of calls and, beside them, the rows that are ``evidence``."""
+        versions = (
+            empty_to_null(filter_complete(landing.stream("agency_events"), self._key))
+            .withColumn("deadline", parse_compact("ad_ts") + interval(self._lookback))
+            .selectExpr(*self._key, "deadline", "xdts IS NOT NULL AS closed", "arrived_at")
+        )
+        feeds = {"versions": versions, "evidence": evidence}
+        return start_holding(feeds, landing, output, settle, self._still_needed)
 
-    def due_calls(self, keys: Sequence[str]) -> DataFrame:
-        """Each call that had a version arrive within its span, once, at its deadline."""
-        versions = empty_to_null(filter_complete(self._landing.stream("agency_events"), keys))
+    def due_calls(self, turn: Turn) -> DataFrame:
+        """Once each, the calls whose deadline this turn passes and that had a version in time."""
         deadline = F.col("deadline")
-        counting = versions.select(
-            *keys, "xdts", "arrived_at", (parse_compact("ad_ts") + self._lookback).alias("deadline")
-        ).where(F.col("arrived_at").between(deadline - self._length, deadline))
-        closed = F.bool_or(F.col("xdts").isNotNull()).alias("closed")
-        return release_when_due(counting, self._landing, keys, "deadline", closed)
-
-    def pair(
-        self, calls: DataFrame, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
+        is_due = (deadline > wall_clock(turn.after)) & (deadline <= wall_clock(turn.until))
+        calls = self._counting(turn).where(is_due).groupBy(*self._key, "deadline")
+        first_seen, closed = F.min("arrived_at"), F.bool_or("closed")
+        return turn.keep(calls.agg(first_seen.alias("first_seen_at"), closed.alias("closed")))
+
+    def join(
+        self,
+        calls: DataFrame,
+        rows: DataFrame,
+        keys: Sequence[str],
+        summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
     ) -> DataFrame:
-        """Give due calls the ``values`` of the rows with their ``keys`` that arrived in their span.
-
-        Streams get no adaptive skew handling. So waiting rows are dealt into lanes by their
-        content, which spreads a standing event over several tasks, and a call visits every lane.
-        """
-        rows = filter_complete(rows, keys).select(*keys, *values, "arrived_at")
-        rows = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(self._lanes)))
-        on = [*keys, "lane"]
-        waiting = on_arrival_clock(rows, self._landing, "arrived_at", "seen").select(
-            *(F.col(name).alias(f"row_{name}") for name in on), *values, "seen"
-        )
-        visits = calls.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
-        conditions = [
-            *(F.col(f"row_{name}") == F.col(name) for name in on),
-            F.col("seen") >= F.col("released") - self._length,
-            F.col("seen") <= F.col("released"),
-        ]
-        return waiting.join(visits, conditions)
+        """Give calls summaries of the rows with their ``keys`` that arrived within their span."""
+        return join_trailing(calls, rows, keys, "deadline", "arrived_at", self._length, summarize)
+
+    def _counting(self, turn: Turn) -> DataFrame:
+        opens = time_cutoff("deadline", self._length)
+        return turn.rows["versions"].where(F.col("arrived_at").between(opens, F.col("deadline")))
+
+    def _still_needed(self, turn: Turn) -> dict[str, DataFrame]:
+        waiting = self._counting(turn).where(F.col("deadline") > wall_clock(turn.until))
+        recent = filter_recent(turn.rows["evidence"], "arrived_at", turn.until, self._length)
+        return {"versions": waiting, "evidence": recent}

@@ -23,9 +23,8 @@ def start_ingest(landing: Landing, output: StreamOutput) -> StreamingQuery:
 
     Copies of a record share its arrival time, so it is remembered only until that time has passed.
     """
-    content = [name for name in CHANGE_FEED.names if name != "arrived_at"]
-    records = release_when_due(landing.stream("change_feed"), landing, content, "arrived_at")
-    return output.start_appending(records.select(CHANGE_FEED.names), _route)
+    records = release_when_due(landing.stream("change_feed"), landing, due="arrived_at")
+    return output.start_appending(records, _route)
 
 
 def _route(records: DataFrame) -> dict[str, DataFrame]:

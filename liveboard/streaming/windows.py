@@ -34,7 +34,7 @@ def start_call_windows(
         .where("arrived_at < window_end")
     )
     # All calls of a window are released together, so one batch sees the whole of it.
-    ended = release_when_due(in_time, landing, [*call, "window_start"], "window_end")
+    ended = release_when_due(in_time, landing, due="window_end")
 
     def counts(batch: DataFrame) -> dict[str, DataFrame]:
         windows = batch.groupBy("window_start", "window_end", "ag_id")

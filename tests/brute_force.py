@@ -59,7 +59,9 @@ def cycle(board: list[dict], sources: Tables, as_of: datetime, settings: Setting
         text = line["comm"]
         if line["comm_key"] == 0 and text:
             if not any(re.search(rule.pattern, text, re.ASCII) for rule in settings.deny_rules):
-                said[values(call, CALL_KEY)].append(values(line, ["cdts", "lin_grp", "lin_ord", "comm"]))
+                said[values(call, CALL_KEY)].append(
+                    values(line, ["cdts", "lin_grp", "lin_ord", "comm"])
+                )
 
     came = defaultdict(set)
     for call, status in pairs(settings.unit_lookback, "unit_history", UNIT_CALL_KEY):
@@ -70,7 +72,8 @@ def cycle(board: list[dict], sources: Tables, as_of: datetime, settings: Setting
         key = values(row, CALL_KEY)
         if key in said and None not in key:
             lines = sorted(said[key], key=lambda line: [(part is None, part) for part in line])
-            row["comments"] = settings.separator.join(line[-1] for line in lines)[: settings.digest_cap]
+            text = settings.separator.join(line[-1] for line in lines)
+            row["comments"] = text[: settings.digest_cap]
         if (*key, row["ag_id"]) in came:
             row["unit_count"] = len(came[(*key, row["ag_id"])] - {None, ""})
 
@@ -90,7 +93,9 @@ def fed_by(tables: Tables, as_of: datetime) -> Tables:
     """The sources as the change feed has shaped them by ``as_of``."""
     records = {row["seq"]: row for row in tables["change_feed"] if row["arrived_at"] <= as_of}
     ordered = sorted(records.values(), key=lambda row: (row["arrived_at"], row["seq"]))
-    sources = {name: [row for row in ordered if row["kind"] == kind] for kind, name in FEED_KINDS.items()}
+    sources = {
+        name: [row for row in ordered if row["kind"] == kind] for kind, name in FEED_KINDS.items()
+    }
     for name, key in [("agency_events", CALL_KEY), ("locations", ["eid"])]:
         sources[name] = list({values(row, key): row for row in sources[name]}.values())
     return sources

@@ -12,13 +12,15 @@ from liveboard.schemas import FEED_KINDS
 from tests.support import at
 
 _BAD_TIMES = [
-    None, "", " ", "UNKNOWN", "202401011159", "20240101116100CS", "20240101115960", "20230229120000",
-    "00000101000000", "2024-01-01 11:58", "２０２４0101115800", "20230312023000CS", "19691231235959",
+    None, "", " ", "UNKNOWN", "202401011159", "20240101116100CS", "20240101115960",
+    "20230229120000", "00000101000000", "2024-01-01 11:58", "２０２４0101115800",
+    "20230312023000CS", "19691231235959",
 ]
 _TEXTS = [
-    None, "", " ", "a", "b", "red car", "Red Car 7", " padded ", "café 🚒", "two\nlines", "￿",
-    "🚑" * 2100, "x" * 3999, "y" * 4000, "NAME\vCHECK: clear", "ok\nNOTE: late label", "apt 101/102",
-    "tag ABC/ok", "license: valid", "🚒 unit is 10-23", "*** a ---", "Field Event", "END OF DOR RESPONSE",
+    None, "", " ", "a", "b", "red car", "Red Car 7", " padded ", "café 🚒", "two\nlines", "\uffff",
+    "🚑" * 2100, "x" * 3999, "y" * 4000, "NAME\vCHECK: clear", "ok\nNOTE: late label",
+    "apt 101/102", "tag ABC/ok", "license: valid", "🚒 unit is 10-23", "*** a ---", "Field Event",
+    "END OF DOR RESPONSE",
 ]
 
 
@@ -31,7 +33,9 @@ class _Maker:
         return self.random.choice(odd if odd and self.random.random() < 0.12 else usual)
 
     def text_time(self, time: datetime) -> str | None:
-        return self.pick([f"{time:%Y%m%d%H%M%S}{suffix}" for suffix in ("CS", "CS", "")], *_BAD_TIMES)
+        return self.pick(
+            [f"{time:%Y%m%d%H%M%S}{suffix}" for suffix in ("CS", "CS", "")], *_BAD_TIMES
+        )
 
     def later(self, time: datetime) -> datetime:
         seconds = self.pick([0, 0, 1, 60, 120, 240, 480], -7201, -7200, -60, 480.000001, 1200, 1201)
@@ -92,7 +96,9 @@ class _Maker:
                 "num_1": self.pick(calls)["num_1"],
                 "ag_id": agency(),
                 "unid": self.pick(["U1", "U2", "U3", "U4", "u1"], None, ""),
-                "unit_status": self.pick(["DP", "ER", "AR", "AR", "AR", "AV"], "AR ", "ar", "", None),
+                "unit_status": self.pick(
+                    ["DP", "ER", "AR", "AR", "AR", "AV"], "AR ", "ar", "", None
+                ),
                 "cdts": self.text_time(self.later(start)),
                 "arrived_at": self.later(start),
             }
@@ -104,9 +110,14 @@ class _Maker:
             "unit_history": self.several(16, status),
         }
 
-    def history(self, first: datetime, minutes: list[int], flags: list[str]) -> dict[str, list[dict]]:
-        starts = (first + timedelta(minutes=minute, seconds=self.pick([0], 1, 59)) for minute in minutes)
-        events = [self.event(self.pick([2**40 + n], None, 7), start, flags) for n, start in enumerate(starts)]
+    def history(
+        self, first: datetime, minutes: list[int], flags: list[str]
+    ) -> dict[str, list[dict]]:
+        starts = (first + timedelta(minutes=m, seconds=self.pick([0], 1, 59)) for m in minutes)
+        events = [
+            self.event(self.pick([2**40 + n], None, 7), start, flags)
+            for n, start in enumerate(starts)
+        ]
         return {name: [row for event in events for row in event[name]] for name in events[0]}
 
 
@@ -115,19 +126,31 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     minutes = [*range(0, 130, 5), *range(120, 143), *range(128, 141)] * 2
     tables = maker.history(at("09:40"), minutes, ["T", "T", "F"])
 
-    stale = [{}, {"comments": "old", "unit_count": 4}, {"comments": "🚒 LICENSE: --- ***"}, {"comments": ""}]
+    stale = [
+        {},
+        {"comments": "old", "unit_count": 4},
+        {"comments": "🚒 LICENSE: --- ***"},
+        {"comments": ""},
+    ]
     tables["board"] = [
-        version | maker.pick(stale) for version in tables["agency_events"] if maker.random.random() < 0.4
+        version | maker.pick(stale)
+        for version in tables["agency_events"]
+        if maker.random.random() < 0.4
     ]
     tables["board"] += tables["board"][::9]
 
-    clocks = ["09:50", "09:52", "09:54:17.5", "10:00", "11:44", *(f"11:{m}" for m in range(48, 60, 2)), "12:00"]
+    regular = [f"11:{minute}" for minute in range(48, 60, 2)]
+    clocks = ["09:50", "09:52", "09:54:17.5", "10:00", "11:44", *regular, "12:00"]
     ticks = [{"tick_id": number, "as_of": at(clock)} for number, clock in enumerate(clocks)]
     tables["refresh_ticks"] = [*ticks, ticks[3]]
 
-    later = maker.history(at("11:56"), [*range(0, 160, 4), *range(28, 42)] * 2, ["T", "T", "T", "F"])
+    later = maker.history(
+        at("11:56"), [*range(0, 160, 4), *range(28, 42)] * 2, ["T", "T", "T", "F"]
+    )
     records = [row | {"kind": kind} for kind, name in FEED_KINDS.items() for row in later[name]]
-    records += [{"kind": kind, "eid": 7, "arrived_at": at("13:00")} for kind in ("heartbeat", "Agency")]
+    records += [
+        {"kind": kind, "eid": 7, "arrived_at": at("13:00")} for kind in ("heartbeat", "Agency")
+    ]
     maker.random.shuffle(records)
     feed = [record | {"seq": number} for number, record in enumerate(records)]
     tables["change_feed"] = feed + maker.random.sample(feed, len(feed) // 10)

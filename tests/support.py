@@ -30,7 +30,9 @@ def compact(clock: str, suffix: str = "CS") -> str:
 def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
     """A dispatch table from dictionaries. Columns that they leave out are null."""
     schema = TABLES[name]
-    return small_table(spark, ([row.get(column) for column in schema.names] for row in records), schema)
+    return small_table(
+        spark, ([row.get(column) for column in schema.names] for row in records), schema
+    )
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:

@@ -1,10 +1,13 @@
+import logging
 from datetime import timedelta
 
 import pytest
 
 from liveboard import cli
 from liveboard.plans.boards import BoardStore
+from liveboard.plans.reporting import CycleError
 from liveboard.settings import AlertRules, Database, DenyRule, Settings
+from liveboard.sources.scratch import scratch_root
 from tests.support import at
 
 
@@ -21,7 +24,33 @@ def test_a_job_runs_with_options_and_a_settings_file(spark, messy_dir, tmp_path,
     )
     cli.run(spark, **options)
     assert BoardStore(folder).times() == [at("11:58")]
-    assert spark.read.parquet(str(tmp_path / "result")).selectExpr("max(length(comments))").first()[0] == 5
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.selectExpr("max(length(comments))").first()[0] == 5
+
+
+def test_a_command_leaves_nothing_in_the_scratch_space(spark, messy_dir, tmp_path):
+    before = scratch_root(spark).names()
+    cli.run(spark, "evict_closed", source_dir=messy_dir, output=str(tmp_path / "result"))
+    assert scratch_root(spark).names() == before
+    assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
+def test_a_failure_reaches_the_configured_log(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(logging.getLogger("liveboard"), "handlers", [])
+    (tmp_path / "broken.toml").write_text('deny_rules = [{ rule_id = "R1", pattern = "(" }]')
+    (tmp_path / "log.toml").write_text(
+        f"""
+        loggers.liveboard.handlers = ["file"]
+        handlers.file = {{ class = "logging.FileHandler", filename = "{tmp_path}/failures.log" }}
+        """
+    )
+    options = parse(
+        *("--log-config", tmp_path / "log.toml", "refresh_board", "--source-dir", messy_dir),
+        *("--as-of", "2024-01-01T12:00", "--settings", tmp_path / "broken.toml"),
+    )
+    with pytest.raises(CycleError):
+        cli.run(spark, **options)
+    assert "the cycle of 2024-01-01 12:00:00 failed" in (tmp_path / "failures.log").read_text()
 
 
 def test_commands_never_fall_back_on_the_times_of_the_sample():

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from liveboard.plans import jobs
-from liveboard.plans.boards import BoardStore, CycleError
+from liveboard.plans.boards import BoardStore
 from liveboard.plans.cycle import run_cycle
+from liveboard.plans.reporting import CycleError
 from liveboard.plans.staged import run_staged_cycle
 from liveboard.settings import EXTRACT_TIME, DenyRule, Settings
 from liveboard.sources.tables import read_sources, read_table
@@ -136,12 +137,18 @@ def test_other_settings_and_row_orders_agree_with_brute_force(spark, messy, mess
     assert bag(cycle.board) == brute_force.board_bag(expected)
 
 
-def test_a_failed_cycle_is_reported_and_leaves_the_previous_board(spark, worked_example, folder, caplog):
+def test_a_failed_cycle_is_reported_and_leaves_the_previous_board(
+    spark, worked_example, folder, caplog
+):
     previous = jobs.publish_board(spark, worked_example, folder.url, as_of=at("11:58"))
     store = BoardStore(folder)
     with pytest.raises(CycleError):
-        store.refresh(previous, with_unreadable_units(read_sources(spark, worked_example)), EXTRACT_TIME)
+        store.refresh(
+            previous, with_unreadable_units(read_sources(spark, worked_example)), EXTRACT_TIME
+        )
     assert "the cycle of 2024-01-01 12:00:00 failed" in caplog.text
+    recorded = store.journal().where("error IS NOT NULL AND started_at IS NOT NULL")
+    assert bag(recorded, "work") == {("the cycle of 2024-01-01 12:00:00",): 1}
     assert store.times() == [at("11:58")]
     assert bag(store.board()) == bag(previous)
 

@@ -45,7 +45,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark):
     texts = [f"note {number}" for number in range(200)] + ["a --- b", "--- ***", "***", "", None]
 
     def draw(texts, seed):
-        rows = [{"comm_key": 0, "comm": text} for text in texts] + [{"comm_key": 1, "comm": "system"}]
+        rows = [{"comm_key": 0, "comm": text} for text in texts] + [
+            {"comm_key": 1, "comm": "system"}
+        ]
         return bag(stratified_sample(table(spark, "comment_lines", rows), DENY_RULES, 50, seed))
 
     sample = draw(texts, seed=0)

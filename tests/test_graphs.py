@@ -30,4 +30,6 @@ def test_components_equal_those_found_by_merging_sets(spark):
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(small_table(spark, [*edges, (None, 1)], "a bigint, b bigint"))
-    assert bag(found) == {(node, min(group)): 1 for node, group in groups.items() if node != min(group)}
+    assert bag(found) == {
+        (node, min(group)): 1 for node, group in groups.items() if node != min(group)
+    }

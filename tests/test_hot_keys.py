@@ -60,7 +60,8 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, either_way, forw
         found = [
             (direction * since, value)
             for other, since, value in versions
-            if None not in (key, time, value) and other == key and direction * since <= direction * time
+            if None not in (key, time, value) and other == key
+            if direction * since <= direction * time
         ]
         return max(found)[1] if found else None
 

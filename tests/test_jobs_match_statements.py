@@ -23,7 +23,9 @@ def results(request, spark, folders):
     def run(job, tables):
         return JOBS[job](spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

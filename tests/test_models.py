@@ -42,10 +42,16 @@ def test_later_verdicts_do_not_move_any_score(spark, tmp_path):
         verdicts = [
             {"comm": "gate code", "is_internal": 1, "reviewed_at": earlier},
             {"comm": "red car", "is_internal": 0, "reviewed_at": earlier},
-            {"comm": "red gate", "is_internal": later_verdict, "reviewed_at": VERDICTS_LEARNED_UNTIL},
+            {
+                "comm": "red gate",
+                "is_internal": later_verdict,
+                "reviewed_at": VERDICTS_LEARNED_UNTIL,
+            },
         ]
         source = write_tables(tmp_path / str(later_verdict), {"reviewed_lines": verdicts})
-        return {row.comm: row.score for row in JOBS["internal_line_scores"](spark, source).collect()}
+        return {
+            row.comm: row.score for row in JOBS["internal_line_scores"](spark, source).collect()
+        }
 
     assert scores(0) == pytest.approx(scores(1))
 
@@ -73,7 +79,8 @@ def test_durations_are_closer_than_the_median(spark, tables):
     estimates = JOBS["call_duration_estimates"](spark, tables).toPandas()
     assert estimates.predicted_seconds.between(0, 1e9).all()
     calls = stated("latest_calls", tables).to_pandas()
-    past = (calls.closed_at - calls.called_at)[calls.called_at < CALLS_LEARNED_UNTIL].dt.total_seconds()
+    durations = (calls.closed_at - calls.called_at).dt.total_seconds()
+    past = durations[calls.called_at < CALLS_LEARNED_UNTIL]
     settled = estimates[estimates.called_at < at("06:00")].dropna(subset="actual_seconds")
     error = (settled.actual_seconds - settled.predicted_seconds).abs().mean()
     assert error <= 0.9 * (settled.actual_seconds - past[past >= 0].median()).abs().mean()
@@ -82,12 +89,15 @@ def test_durations_are_closer_than_the_median(spark, tables):
 def test_terms_ignore_flags_blocked_lines_and_whatever_came_too_late(spark):
     row = {
         "eid": 1, "num_1": "N1", "ag_id": "POL", "ad_ts": compact("11:00"), "tycod": "NOISE",
-        "comm_key": 0, "comm": "music", "unid": "U1", "unit_status": "DP", "arrived_at": at("11:00"),
+        "comm_key": 0, "comm": "music", "unid": "U1", "unit_status": "DP",
+        "arrived_at": at("11:00"),
     }
     news = row | {"tycod": "ROBBERY", "comm": "knife", "unid": "U2", "arrived_at": at("11:02")}
 
     def terms(*rows):
-        tables = (table(spark, name, rows) for name in ("agency_events", "comment_lines", "unit_history"))
+        tables = (
+            table(spark, name, rows) for name in ("agency_events", "comment_lines", "unit_history")
+        )
         return set(early_knowledge(*tables, timedelta(minutes=2), DEFAULTS).first().terms)
 
     known = terms(row)
@@ -103,12 +113,19 @@ def test_suggested_rules_find_the_secrets_and_report_their_true_effect(spark, tm
     public = ["the gate is open", "code is unknown", "she left", "ask Zed"] * 2
     verdicts = [{"comm": text, "is_internal": int(text in secrets)} for text in secrets + public]
     verdicts += [{"comm": "*** already blocked", "is_internal": 1}] * 9
-    history = ["Gate Code is 7", "gate coder", "informants", "an informant, gate code is 1", "--- informant"]
+    history = [
+        "Gate Code is 7",
+        "gate coder",
+        "informants",
+        "an informant, gate code is 1",
+        "--- informant",
+    ]
     lines = [{"eid": 1, "comm_key": 0, "comm": text} for text in history]
     source = write_tables(tmp_path, {"reviewed_lines": verdicts, "comment_lines": lines})
 
     rules = JOBS["suggest_deny_rules"](spark, source).toArrow()
-    assert set(bag(rules, "rank_no", "pattern", "judged_internal", "judged_public", "lines_matched")) == {
+    shown = ("rank_no", "pattern", "judged_internal", "judged_public", "lines_matched")
+    assert set(bag(rules, *shown)) == {
         (1, r"(?i)\bgate code is\b", 8, 0, 2),
         (2, r"(?i)\binformant\b", 3, 0, 1),
     }

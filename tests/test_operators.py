@@ -24,7 +24,9 @@ def source(spark, *rows):
 
 
 def test_the_cutoff_second_is_recent_only_with_a_suffix(spark):
-    texts = ["20240101115200", "20240101115200CS", "20240101115159CS", "20990101000000", "UNKNOWN", None]
+    texts = [
+        "20240101115200", "20240101115200CS", "20240101115159CS", "20990101000000", "UNKNOWN", None
+    ]
     rows = small_table(spark, zip(texts), "time string")
     recent = filters.filter_recent(rows, "time", at("12:00"), timedelta(minutes=8))
     assert set(bag(recent)) == {("20240101115200CS",), ("20990101000000",), ("UNKNOWN",)}
@@ -91,7 +93,9 @@ def test_a_hot_key_is_split_although_both_neighbours_of_the_join_group_by_it(spa
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "sha(string(id)) AS load")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "sha(string(id)) AS load"
+    )
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
     totals = joined.groupBy("key").agg(F.max("count"), F.max("load"))
     assert len(totals.collect()) == 30_001

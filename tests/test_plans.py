@@ -5,7 +5,13 @@ import re
 import pytest
 
 from liveboard.catalog import JOBS
-from tests.support import plan_of
+from liveboard.comments.lines import candidate_lines
+from liveboard.plans.collect import recent_part
+from liveboard.settings import DEFAULTS, EXTRACT_TIME
+from liveboard.sources.scratch import keeping
+from liveboard.sources.snapshots import SnapshotStore
+from liveboard.sources.tables import read_sources
+from tests.support import assert_same, plan_of, stated
 
 
 def scan_of(plan: str, table: str) -> list[str]:
@@ -23,6 +29,29 @@ def test_the_cycle_filters_and_prunes_at_the_scans(spark, messy_dir):
     assert "EqualTo(unit_status,AR)" in units and "cdts" not in units
 
 
+def test_a_cycle_skips_the_history_of_clustered_sources(spark, configure, data_dir, folder):
+    def lines_scanned(source_dir):
+        with keeping(spark) as keep:
+            recent = recent_part(read_sources(spark, source_dir), EXTRACT_TIME, DEFAULTS, keep)
+        lines = candidate_lines(recent.comment_lines)
+        assert lines.collect()
+        scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    # Small files stand in for the many that a large table has.
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    original = str(data_dir / "sf0.01")
+    JOBS["cluster_sources"](spark, original, folder.url)
+    copy = SnapshotStore(folder).get().folder.url
+    assert lines_scanned(copy) < lines_scanned(original) / 3
+    assert_same(JOBS["rebuild_board"](spark, copy), stated("rebuild_board", original))
+
+
 @pytest.mark.parametrize("job", ["run_cycle", "event_digests", "latest_calls", "review_sample"])
 def test_groups_are_cut_down_before_the_shuffle(spark, messy_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[job](spark, messy_dir)))

@@ -27,12 +27,15 @@ UNUSUAL = Settings(
 def check_catching_up(spark, folder, messy, messy_dir, board, times, settings):
     store = BoardStore(folder, settings)
     ticks = table(spark, "refresh_ticks", [{"as_of": time} for time in times])
-    assert store.catch_up(table(spark, "board", board), read_sources(spark, messy_dir), ticks) == times
+    sources = read_sources(spark, messy_dir)
+    assert store.catch_up(table(spark, "board", board), sources, ticks) == times
     expected = brute_force.boards_at(times, board, partial(brute_force.arrived_by, messy), settings)
     assert bag(store.history()) == expected
 
 
-def test_a_pass_continues_from_a_board_with_closed_and_keyless_rows(spark, folder, messy, messy_dir):
+def test_a_pass_continues_from_a_board_with_closed_and_keyless_rows(
+    spark, folder, messy, messy_dir
+):
     board = list({brute_force.values(row, CALL_KEY): row for row in messy["board"]}.values())
     times = regular_ticks(at("11:53"), at("12:12"), timedelta(minutes=1))
     check_catching_up(spark, folder, messy, messy_dir, board, times, UNUSUAL)
@@ -53,9 +56,10 @@ def test_a_backfill_can_be_rerun_and_read_by_tick(spark, folder, messy_dir):
 
 
 def test_a_history_longer_than_one_pass_is_seamless(spark, messy, messy_dir):
-    times = regular_ticks(at("11:00"), at("13:00"), UNUSUAL.refresh_interval)
+    since, until = at("11:00"), at("13:00")
+    times = regular_ticks(since, until, UNUSUAL.refresh_interval)
     assert len(times) > replay.TICKS_PER_PASS
-    history = jobs.board_history(spark, messy_dir, None, at("11:00"), at("13:00"), UNUSUAL).collect()
+    history = jobs.board_history(spark, messy_dir, None, since, until, UNUSUAL).collect()
     shown = Counter(
         (time, *row[:-2])
         for row in history
@@ -63,12 +67,16 @@ def test_a_history_longer_than_one_pass_is_seamless(spark, messy, messy_dir):
         if row.valid_from <= time and (row.valid_to is None or time < row.valid_to)
     )
     assert shown == brute_force.boards_at(times, [], partial(brute_force.fed_by, messy), UNUSUAL)
-    starts, ends = ({(*row[:-2], row[edge]) for row in history} for edge in ("valid_from", "valid_to"))
+    starts, ends = (
+        {(*row[:-2], row[edge]) for row in history} for edge in ("valid_from", "valid_to")
+    )
     assert not starts & ends
 
 
 def test_a_reopened_call_starts_afresh(spark, tmp_path):
-    call = {"eid": 1, "num_1": "N1", "ag_id": "POL", "ad_ts": compact("12:01"), "open_and_curent": "T"}
+    call = {
+        "eid": 1, "num_1": "N1", "ag_id": "POL", "ad_ts": compact("12:01"), "open_and_curent": "T"
+    }
     records = [
         ("12:01", "agency", {}),
         ("12:01", "location", {"curent": "T"}),

@@ -19,7 +19,9 @@ def numbers(spark, *values):
 
 
 def test_declared_columns_are_read_from_files_and_views(spark, folder):
-    stored = small_table(spark, [DIGEST], DIGESTS).selectExpr("0 AS extra", *reversed(DIGESTS.names))
+    stored = small_table(spark, [DIGEST], DIGESTS).selectExpr(
+        "0 AS extra", *reversed(DIGESTS.names)
+    )
     stored.write.parquet(folder.url)
     stored.createOrReplaceTempView("stored_digests")
     for source in (folder.url, "stored_digests"):
@@ -53,7 +55,8 @@ def test_publishing_many_labels_replaces_only_those(spark, folder):
     store = SnapshotStore(folder, key="day")
     schema = "day string, n int"
     store.publish_each({"a": small_table(spark, [("01", 1), ("02", 2), ("03", 3)], schema)})
-    assert store.publish_each({"a": small_table(spark, [("02", 20)], schema)}, ["03"]) == ["02", "03"]
+    revised = small_table(spark, [("02", 20)], schema)
+    assert store.publish_each({"a": revised}, ["03"]) == ["02", "03"]
     assert bag(store.read_all("a", "n int")) == {(1,): 1, (20,): 1}
     assert (store.latest().label, store.latest(before="02").label) == ("03", "01")
     assert folder.names() == ["day=01", "day=02", "day=03"]

@@ -10,7 +10,9 @@ from tests.support import at, bag, compact, stated, write_tables
 
 
 def test_digests_take_in_overlapping_feeds_once(spark, messy, messy_dir, tmp_path, folder):
-    first_part = write_tables(tmp_path / "part", messy | {"change_feed": messy["change_feed"][:900]})
+    first_part = write_tables(
+        tmp_path / "part", messy | {"change_feed": messy["change_feed"][:900]}
+    )
     JOBS["incremental_digests"](spark, first_part, folder.url)
     JOBS["incremental_digests"](spark, messy_dir, folder.url)
     again = JOBS["incremental_digests"](spark, messy_dir, folder.url)
@@ -32,13 +34,18 @@ def test_applying_the_feed_again_leaves_the_calls_as_they_are(spark, messy, mess
 
 def test_the_archive_replaces_only_the_dates_of_a_run(spark, tmp_path, folder):
     def archive(name, times):
-        calls = [{"eid": 1, "num_1": name, "ad_ts": time, "arrived_at": at("12:00")} for time in times]
-        return JOBS["call_summaries"](spark, write_tables(tmp_path / name, {"agency_events": calls}), folder.url)
+        calls = [
+            {"eid": 1, "num_1": name, "ad_ts": time, "arrived_at": at("12:00")} for time in times
+        ]
+        return JOBS["call_summaries"](
+            spark, write_tables(tmp_path / name, {"agency_events": calls}), folder.url
+        )
 
     archive("first", ["20231231235959", compact("00:00"), "UNKNOWN"])
     assert archive("second", [compact("08:00")]).count() == 1
     assert folder.names() == ["call_date=2023-12-31", "call_date=2024-01-01", "call_date=undated"]
-    assert bag(archive_store(folder).read_all("calls", "num_1 string")) == {("first",): 2, ("second",): 1}
+    archived = archive_store(folder).read_all("calls", "num_1 string")
+    assert bag(archived) == {("first",): 2, ("second",): 1}
 
 
 def test_good_and_quarantined_rows_together_are_the_source(spark, messy_dir, folder):
@@ -46,7 +53,8 @@ def test_good_and_quarantined_rows_together_are_the_source(spark, messy_dir, fol
     snapshot = SnapshotStore(folder).get()
     for name, schema in SOURCES.items():
         rejected = snapshot.read(f"{name}_quarantine", schema).drop("verdict")
-        assert bag(snapshot.read(name, schema)) + bag(rejected) == bag(read_table(spark, messy_dir, name))
+        accepted = snapshot.read(name, schema)
+        assert bag(accepted) + bag(rejected) == bag(read_table(spark, messy_dir, name))
     assert set(bag(JOBS["validate_sources"](spark, snapshot.folder.url), "verdict")) == {("ok",)}
 
 

@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from itertools import chain, repeat
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,11 @@ from liveboard.functions.times import wall_clock
 from liveboard.plans.boards import BoardStore
 from liveboard.schemas import CHANGE_FEED
 from liveboard.settings import Settings
+from liveboard.sources.files import SharedPath
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, read_sources, read_table
-from liveboard.streaming import alerts, board_state, deadlines, ingest
+from liveboard.streaming import alerts, board_state, deadlines, ingest, windows
+from liveboard.streaming.holding import held_rows
 from liveboard.streaming.jobs import refresh_at_ticks
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput, run_to_end
@@ -38,13 +41,16 @@ class Rig:
         self.start = partial(start, self.landing, self.output)
 
     def run(self, heartbeat=None, **tables):
+        """Deliver rows, let the stream catch up, and return the number of rows in its state."""
         spark = self.output.folder.spark
         self.landing.deliver({name: table(spark, name, rows) for name, rows in tables.items()})
         if heartbeat:
             self.landing.announce(at(heartbeat))
         query = self.start()
         run_to_end(query)
-        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        if operators := query.lastProgress.stateOperators:
+            return sum(state.numRowsTotal for state in operators)
+        return held_rows(self.output, self.output.batches.latest(), "feed string").count()
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +66,11 @@ def test_batch_boundaries_and_restarts_do_not_matter(job, in_many_deliveries, me
 
 def test_the_refresh_resumes_past_a_half_written_version(spark, messy_dir, folder):
     ticks = read_table(spark, messy_dir, "refresh_ticks")
-    store = refresh_at_ticks(ticks.where(F.col("as_of") < wall_clock(at("11:52"))), messy_dir, folder.url)
-    with pytest.raises(InterruptedError), store.versions.publishing(store.label(at("11:52"))) as torn:
+    store = refresh_at_ticks(
+        ticks.where(F.col("as_of") < wall_clock(at("11:52"))), messy_dir, folder.url
+    )
+    label = store.label(at("11:52"))
+    with pytest.raises(InterruptedError), store.versions.publishing(label) as torn:
         torn.write("board", read_table(spark, messy_dir, "board"))
         raise InterruptedError
     before = store.versions.snapshots()
@@ -79,12 +88,16 @@ def test_a_running_refresh_sees_new_source_rows(spark, folder):
     landing = Landing(folder / "landing")
     landing.deliver({name: table(spark, name, []) for name in Sources._fields})
     load = partial(read_sources, spark, landing.folder.url)
-    query = start_refresh(landing.stream("refresh_ticks"), load, StreamOutput(folder, timedelta(seconds=0.2)))
+    query = start_refresh(
+        landing.stream("refresh_ticks"), load, StreamOutput(folder, timedelta(seconds=0.2))
+    )
     try:
         for clock, source in [("12:02", "agency_events"), ("12:04", "locations")]:
             row = CALL | {"curent": "T", "arrived_at": at("12:01")}
             landing.deliver({source: table(spark, source, [row])})
-            landing.deliver({"refresh_ticks": table(spark, "refresh_ticks", [{"as_of": at(clock)}])})
+            landing.deliver(
+                {"refresh_ticks": table(spark, "refresh_ticks", [{"as_of": at(clock)}])}
+            )
             query.processAllAvailable()
     finally:
         query.stop()
@@ -92,9 +105,7 @@ def test_a_running_refresh_sees_new_source_rows(spark, folder):
     assert set(sizes) == {(at("12:02"), 0), (at("12:04"), 1)}
 
 
-def test_the_timer_publishes_boards_by_itself(spark, empty_dir, folder):
-    output = StreamOutput(folder, every=timedelta(seconds=1))
-    query = start_timed_refresh(partial(read_sources, spark, empty_dir), output)
+def run_until_a_board_is_published(query, folder):
     deadline = time.monotonic() + 120
     try:
         while not BoardStore(folder).times():
@@ -103,6 +114,21 @@ def test_the_timer_publishes_boards_by_itself(spark, empty_dir, folder):
         query.stop()
 
 
+def test_the_timer_publishes_boards_by_itself(spark, empty_dir, folder):
+    output = StreamOutput(folder, every=timedelta(seconds=1))
+    query = start_timed_refresh(partial(read_sources, spark, empty_dir), output)
+    run_until_a_board_is_published(query, folder)
+
+
+def test_the_timer_goes_on_after_a_failure(spark, empty_dir, folder):
+    places = chain([f"{empty_dir}/absent"], repeat(empty_dir))
+    output = StreamOutput(folder, every=timedelta(seconds=1))
+    query = start_timed_refresh(lambda: read_sources(spark, next(places)), output)
+    run_until_a_board_is_published(query, folder)
+    failures = BoardStore(folder).journal().where("work = 'opening the sources' AND error != ''")
+    assert ("AnalysisException",) in bag(failures, "error")
+
+
 def test_a_batch_that_is_retried_after_storing_its_rows_adds_none(folder, monkeypatch):
     publish = SnapshotStore.publish
 
@@ -121,7 +147,8 @@ def test_a_batch_that_is_retried_after_storing_its_rows_adds_none(folder, monkey
         rig.run("12:10", change_feed=records[:1])
     assert rig.run() == 0
     assert ingest.read_ingested(rig.output).agency_events.count() == 2
-    assert bag(rig.output.read("quarantine", CHANGE_FEED), "seq", "num_1", "comm") == {(3, "N1", ""): 1}
+    quarantined = rig.output.read("quarantine", CHANGE_FEED)
+    assert bag(quarantined, "seq", "num_1", "comm") == {(3, "N1", ""): 1}
 
 
 def test_silence_raises_an_alert_and_state_drains(folder):
@@ -149,6 +176,43 @@ def test_a_result_is_released_by_a_batch_of_only_heartbeats(folder, configure):
     assert bag(deadlines.read_digests(rig.output), "comments") == {("red car red car",): 1}
 
 
+def test_a_window_is_released_by_a_batch_of_only_heartbeats(folder, configure):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    rig = Rig(folder, windows.start_call_windows)
+    assert rig.run("12:09", agency_events=[CALL | {"arrived_at": at("12:05")}]) == 2
+    assert rig.run("12:10") == 0
+    counts = bag(windows.read_call_windows(rig.output), "window_end", "calls")
+    assert counts == {(at("12:06"), 1): 1, (at("12:08"), 1): 1}
+
+
+def test_held_rows_survive_a_retry_and_replaced_state_is_removed(folder, monkeypatch):
+    touch = SharedPath.touch
+
+    def complete_and_crash(marker):
+        touch(marker)
+        raise InterruptedError
+
+    rig = Rig(folder, deadlines.start_unit_counts)
+    row = CALL | {"unid": "U1", "unit_status": "AR", "arrived_at": at("12:01")}
+    rig.run("12:10", agency_events=[row], unit_history=[row])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SharedPath, "touch", complete_and_crash)
+        # Later than the heartbeat promised, but the call is not yet settled.
+        rig.run("12:30", unit_history=[row | {"unid": "U2"}])
+    # Too late: the call has been settled, and must not be settled again.
+    assert rig.run("15:00", agency_events=[row], unit_history=[row | {"unid": "U3"}]) == 0
+    rig.run("15:02")
+    assert bag(deadlines.read_unit_counts(rig.output), "unit_count") == {(2,): 1}
+    assert len(rig.output.state.names()) == 2
+
+
+def test_a_feed_that_lags_holds_back_the_alerts(folder):
+    rig = Rig(folder, deadlines.start_unanswered)
+    rig.run(agency_events=[CALL | {"arrived_at": at(clock)} for clock in ("12:01", "13:00")])
+    rig.run("13:00", unit_history=[CALL | {"unit_status": "AR", "arrived_at": at("12:05")}])
+    assert deadlines.read_unanswered(rig.output).isEmpty()
+
+
 def test_units_count_however_far_apart_they_come(folder, monkeypatch):
     monkeypatch.setattr(alerts, "_COMPACT_EVERY", 3)
     rig = Rig(folder, alerts.start_major_call_alerts)
@@ -157,25 +221,28 @@ def test_units_count_however_far_apart_they_come(folder, monkeypatch):
         arrival = CALL | {"unit_status": "AR", "arrived_at": at("12:00") - timedelta(days=days_ago)}
         rig.run(unit_history=[arrival | {"unid": unit} for unit in units])
     rig.run("13:00", unit_history=[arrival | {"unid": "E", "arrived_at": at("12:30")}])
-    raised = bag(alerts.read_major_call_alerts(rig.output), "first_seen_at", "alerted_at", "third_unit")
+    raised = bag(
+        alerts.read_major_call_alerts(rig.output), "first_seen_at", "alerted_at", "third_unit"
+    )
     assert raised == {(at("12:00") - timedelta(days=9), at("12:00"), "C"): 1}
 
 
 def test_the_fed_board_holds_early_lines_emits_changes_and_forgets(folder):
     settings = Settings(retention=timedelta(minutes=30))
     rig = Rig(folder, partial(board_state.start_board_state, since=at("11:50"), settings=settings))
-    line = {"seq": 1, "eid": 1, "kind": "comment", "comm_key": 0, "comm": "early", "arrived_at": at("11:51")}
+    line = {"seq": 1, "eid": 1, "kind": "comment", "comm_key": 0, "comm": "early"}
+    line["arrived_at"] = at("11:51")
     rig.run("11:56", change_feed=[line, line | {"seq": 2, "eid": 99}])
 
     call = CALL | {"curent": "T", "arrived_at": at("12:01")}
-    rig.run("12:04", change_feed=[line, call | {"seq": 3, "kind": "agency"}, call | {"seq": 4, "kind": "location"}])
+    version, address = call | {"seq": 3, "kind": "agency"}, call | {"seq": 4, "kind": "location"}
+    rig.run("12:04", change_feed=[line, version, address])
     assert bag(board_state.read_board(rig.output), "eid", "comments") == {(1, "early"): 1}
 
-    rig.run("13:40")
+    assert rig.run("13:40") == 0
     assert board_state.read_board(rig.output).isEmpty()
     changes = rig.output.read("changes", "change string, as_of timestamp_ntz")
     assert bag(changes) == {("upsert", at("12:02")): 1, ("delete", at("12:32")): 1}
-    assert rig.output.batches.latest().read("held", CHANGE_FEED).isEmpty()
 
 
 def test_a_backfill_refuses_to_deliver_its_rows_twice(spark, messy_dir, folder):
