@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liveboard.functions.times import wall_clock
 from liveboard.history.calls import latest_versions
-from liveboard.operators.joins import lookup_join, union_all
+from liveboard.operators.joins import drop_matching, union_all
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources
 
@@ -32,7 +32,7 @@ def publish_purged(sources: Sources, store: SnapshotStore, closed_before: dateti
         finished = finished_events(sources.agency_events, closed_before)
         purged = snapshot.write("purged_events", finished)
         snapshot.write_all(
-            {name: lookup_join(rows, purged, ["eid"], "left_anti") for name, rows in tables.items()}
+            {name: drop_matching(rows, purged, ["eid"]) for name, rows in tables.items()}
         )
     return union_all(_losses(name, rows, purged) for name, rows in tables.items())
 

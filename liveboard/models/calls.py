@@ -33,7 +33,7 @@ def major_call_chances(
     is_major = F.coalesce("unit_count", F.lit(0)) >= settings.alerts.many_units
     calls = counted.select(*CALL_KEY, "called_at", is_major.alias("is_major"), "terms")
     examples, later = _split(calls, learn_until, F.col("is_major").cast("int"))
-    return learning.chance(examples, later, penalty=0.002).drop("terms")
+    return learning.chance(examples, later, caution=15).drop("terms")
 
 
 def suggested_types(
@@ -44,7 +44,7 @@ def suggested_types(
     calls = dated_calls(events).select(*CALL_KEY, "called_at", "tycod")
     described = lookup_join(calls, digests, ["eid"], "inner")
     examples, later = _split(described, learn_until, F.col("tycod"))
-    return learning.likeliest_label(examples, later, penalty=0.001).select(
+    return learning.likeliest_label(examples, later, caution=1).select(
         *CALL_KEY, "tycod", F.col("likeliest").alias("suggested_type"), "confidence"
     )
 
@@ -72,7 +72,7 @@ def expected_durations(
     # A call whose closure is already known needs no estimate, and would only bias the others'.
     unknown_duration = F.when(F.col("known_seconds").isNull(), F.col("actual_seconds"))
     examples, later = _split(calls, learn_until, unknown_duration)
-    return learning.typical_amount(examples, later, penalty=0.003).select(
+    return learning.typical_amount(examples, later, caution=10).select(
         *CALL_KEY,
         "called_at",
         "actual_seconds",

@@ -14,12 +14,12 @@ from liveboard.history.calls import dated_calls, latest_versions
 from liveboard.models.learning import FEATURES
 from liveboard.operators.aggregates import top_rows
 from liveboard.operators.filters import filter_complete
-from liveboard.operators.joins import lookup_join
+from liveboard.operators.joins import lookup_join, union_all
 from liveboard.schemas import ARRIVED, AVAILABLE, CALL_KEY, DISPATCHED
 from liveboard.settings import Settings
 
-# Units with a status are counted up to this many; more say little more about a call.
-_MANY_UNITS = 8
+# To a model, this many calls or units and any more are all simply "many".
+_MANY = 8
 
 
 def words(text: Column | str) -> Column:
@@ -34,45 +34,45 @@ def early_knowledge(
     horizon: timedelta,
     settings: Settings,
 ) -> DataFrame:
-    """Every dated call, with ``terms`` for what had arrived by ``horizon`` after its start.
+    """Every dated call, with hashed ``terms`` for what had arrived by ``horizon`` into it.
 
-    That is its type and agency at the time, the words of its event's allowed lines and, if a
-    ``history`` is given, how many units were sent, had come and had left. ``closed_early_at`` is
-    its closing time if even that was known. Flags are not used: they were set later.
+    That is its type and agency at the time, how many calls its event had, the words of the event's
+    allowed lines and, if a ``history`` is given, how many units were sent, had come and had left.
+    ``closed_early_at`` is its closing time if even that was known. Flags are not used: they were
+    set later.
     """
     in_time = F.col("arrived_at") <= parse_compact("ad_ts") + interval(horizon)
     own = latest_versions(events.where(in_time))
     described = own.selectExpr(
         *CALL_KEY,
         "closed_at AS closed_early_at",
-        "array('type ' || tycod, 'type ' || tycod || ' ' || sub_tycod, 'agency ' || ag_id) AS own",
+        "array(hash('type', tycod), hash('subtype', tycod, sub_tycod), hash(ag_id)) AS own",
     )
     calls = (
         dated_calls(events)
         .join(described, list(CALL_KEY), "left")
         .withColumn("known_until", F.col("called_at") + interval(horizon))
-        .withColumn("terms", F.expr("array_compact(coalesce(own, array()))"))
+        .withColumn("terms", F.coalesce("own", F.array()))
     )
     said = event_lines(lines, settings).withColumn("fact", F.explode(words("comm")))
-    calls = _add_known_facts(calls, said, ["eid"], "word")
+    involved = _tally(events, ["eid"], "num_1").withColumn("fact", F.expr("'call ' || rank_no"))
+    calls = _add_known_facts(calls, union_all([said, involved]), ["eid"])
     if history is not None:
-        calls = _add_known_facts(calls, _unit_facts(history), ["eid", "num_1"], "units")
+        telling = history.where(F.col("unit_status").isin(DISPATCHED, ARRIVED, AVAILABLE))
+        units = _tally(telling, ["eid", "num_1", "unit_status"], "unid")
+        moved = units.withColumn("fact", F.concat_ws(" ", "unit_status", "rank_no"))
+        calls = _add_known_facts(calls, moved, ["eid", "num_1"])
     return calls.drop("own", "known_until")
 
 
-def _unit_facts(history: DataFrame) -> DataFrame:
-    """Facts such as "a third unit was sent", each with the time it became known."""
-    status = ["eid", "num_1", "unit_status"]
-    telling = history.where(F.col("unit_status").isin(DISPATCHED, ARRIVED, AVAILABLE))
-    units = filter_complete(telling, [*status, "unid"]).groupBy(*status, "unid")
-    first_seen = units.agg(F.min("arrived_at").alias("arrived_at"))
-    counted = top_rows(first_seen, status, ["arrived_at"], _MANY_UNITS)
-    return counted.withColumn("fact", F.concat_ws(" ", "unit_status", "rank_no"))
+def _tally(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """When each group's first, second, ... different ``item`` became known, by ``rank_no``."""
+    items = filter_complete(rows, [*keys, item]).groupBy(*keys, item)
+    first_seen = items.agg(F.min("arrived_at").alias("arrived_at"))
+    return top_rows(first_seen, keys, ["arrived_at"], _MANY)
 
 
-def _add_known_facts(
-    calls: DataFrame, facts: DataFrame, keys: Sequence[str], kind: str
-) -> DataFrame:
+def _add_known_facts(calls: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Extend each call's terms by the facts about its ``keys`` that had arrived in time.
 
     Facts are hashed before they are gathered, so even a standing event has a bounded list, and
@@ -84,7 +84,6 @@ def _add_known_facts(
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("slot", "since")).alias("facts"))
     )
-    in_time = "filter(facts, fact -> fact.since <= known_until)"
-    known = F.expr(f"transform({in_time}, fact -> '{kind} ' || fact.slot)")
+    known = F.filter("facts", lambda fact: fact["since"] <= F.col("known_until"))["slot"]
     extended = F.coalesce(F.concat("terms", known), "terms")
     return lookup_join(calls, timeline, keys).withColumn("terms", extended).drop("facts")

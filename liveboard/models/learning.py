@@ -1,7 +1,12 @@
-"""Fitting and applying models. Examples have an array of ``terms`` and a ``label``."""
+"""Fitting and applying models. Examples have an array of ``terms`` and a ``label``.
+
+``caution`` says roughly how many examples a term needs before its weight is believed. So weights
+are shrunk hard on a short history and hardly at all on a long one.
+"""
 
 from __future__ import annotations
 
+from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,20 +16,10 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 13
 # Labels beyond the most frequent this many are too rare to learn, and are never predicted.
-_MOST_LABELS = 100
-
-
-def _vectorized(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(rows)
-
-
-def _options(penalty: float) -> dict:
-    """Features are left unscaled, so that the penalty shrinks rare terms most."""
-    return {"regParam": penalty, "standardization": False, "maxIter": 40, "tol": 1e-4}
+_MOST_LABELS = 1000
 
 
-def chance(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+def chance(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
     """Add to ``rows`` the ``score``, from 0 to 1, that their label is 1.
 
     If the examples lack one of the two labels, every row gets their smoothed base rate.
@@ -32,41 +27,50 @@ def chance(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
     count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if ones in (0, count):
         return rows.withColumn("score", F.lit((ones + 1) / (count + 2)))
-    model = LogisticRegression(**_options(penalty)).fit(_vectorized(examples))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(_vectorized(rows)).select(*rows.columns, score.alias("score"))
+    rated = _fit_and_apply(LogisticRegression(regParam=caution / count), examples, rows)
+    return rated.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def likeliest_label(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+def likeliest_label(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
     """Add to ``rows`` the text label that is ``likeliest`` and its ``confidence``.
 
     Both are null if there are no examples.
     """
-    frequencies = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    names = [row.label for row in frequencies.take(_MOST_LABELS)]
-    labels = F.lit(names).cast("array<string>")
-    if len(names) < 2:
-        certainty = F.lit(1.0 if names else None).cast("double")
+    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+    counts = dict(by_frequency.take(_MOST_LABELS))
+    labels = F.lit(list(counts)).cast("array<string>")
+    if len(counts) < 2:
+        certainty = F.lit(1.0 if counts else None).cast("double")
         return rows.withColumns({"likeliest": F.get(labels, 0), "confidence": certainty})
     numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-    learner = LogisticRegression(family="multinomial", **_options(penalty))
-    model = learner.fit(_vectorized(numbered.where("label >= 0")))
-    return model.transform(_vectorized(rows)).select(
+    learner = LogisticRegression(family="multinomial", regParam=caution / sum(counts.values()))
+    return _fit_and_apply(learner, numbered.where("label >= 0"), rows).select(
         *rows.columns,
         F.get(labels, F.col("prediction").cast("int")).alias("likeliest"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
-def typical_amount(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+def typical_amount(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
     """Add to ``rows`` an ``estimate`` of a label that is at least 0; without examples it is 0.
 
     The fit is to logarithms, so it aims at the median and is not dragged up by a few huge values.
     """
-    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    count, least, greatest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if least == greatest:
         return rows.withColumn("estimate", F.lit(float(least or 0)))
-    logarithms = examples.withColumn("label", F.log1p("label"))
-    model = LinearRegression(solver="l-bfgs", **_options(penalty)).fit(_vectorized(logarithms))
+    learner = LinearRegression(solver="l-bfgs", regParam=caution / count)
+    rated = _fit_and_apply(learner, examples.withColumn("label", F.log1p("label")), rows)
     estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(least)), F.lit(greatest))
-    return model.transform(_vectorized(rows)).select(*rows.columns, estimate.alias("estimate"))
+    return rated.select(*rows.columns, estimate.alias("estimate"))
+
+
+def _fit_and_apply(learner: Predictor, examples: DataFrame, rows: DataFrame) -> DataFrame:
+    """Features are left unscaled, so that rare terms are shrunk most.
+
+    Every iteration waits for its slowest task, so the examples are first spread evenly.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    learner.setParams(standardization=False, maxIter=40, tol=1e-4)
+    model = learner.fit(hashing.transform(examples.hint("rebalance")))
+    return model.transform(hashing.transform(rows))

@@ -37,7 +37,7 @@ def internal_chances(
     )
     judged = filter_complete(verdicts, ["comm"]).select("comm")
     texts = candidate_lines(lines).select("comm").union(judged).distinct()
-    return learning.chance(examples, texts.withColumn("terms", terms), penalty=0.0005).select(
+    return learning.chance(examples, texts.withColumn("terms", terms), caution=1).select(
         "comm", matches_any_rule(text, settings.deny_rules).alias("blocked"), "score"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from liveboard.operators.sequences import Order, total_before, with_running
 
 _RANK_PUSHDOWN_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+# With more shuffle partitions than this, ``leading_rows`` merges in two steps.
+_ONE_STEP_PARTITIONS = 1000
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -78,9 +81,20 @@ def leading_rows(
 
     They are numbered in the column ``place``. Texts must not be null or empty. Adding rows to a
     group only pushes others out, so these rows can stand in for the group in any later merge.
+
+    On a very large input even the leaders of all map tasks are too many for one task. So a session
+    that is sized for such input merges them in two steps, the first of which is salted.
     """
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    width = F.length(column) + len(separator)
-    measured = df.withColumn("_end", F.sum(width).over(so_far))
-    leaders = top_rows(measured, keys, order, most_texts_within(cap, separator), "place")
-    return leaders.where(F.col("_end") - width - len(separator) < cap).drop("_end")
+
+    def leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        width = F.length(column) + len(separator)
+        measured = rows.withColumn("_end", F.sum(width).over(so_far))
+        ranked = top_rows(measured, by, order, most_texts_within(cap, separator), "place")
+        return ranked.where(F.col("_end") - width - len(separator) < cap).drop("_end")
+
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _ONE_STEP_PARTITIONS:
+        salted = df.withColumn("_salt", F.spark_partition_id() % math.isqrt(partitions))
+        df = leaders(salted, [*keys, "_salt"]).select(df.columns)
+    return leaders(df, keys)

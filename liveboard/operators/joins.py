@@ -4,38 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
+    """An equi-join whose oversized partitions adaptive execution is always free to split.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. A lookup that was just aggregated
-    on the same keys defeats that. Joining on a key's hash as well gives the join a partitioning
-    of its own, so it can be split. Spark still broadcasts a side that it finds to be small.
+    It splits them only if both sides come straight from a shuffle and nothing later relies on the
+    join's partitioning. A side that was just aggregated on the same keys defeats that. Joining on
+    a key's hash as well gives the join a partitioning of its own. Spark still broadcasts a side
+    that it finds to be small.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    renamed = {key: f"_right_{key}" for key in keys}
     equalities = [f"`{key}` = `{other}`" for key, other in renamed.items()]
-    first = rows.schema[keys[0]]
+    first = left.schema[keys[0]]
     same_type = f"try_cast(`{renamed[first.name]}` AS {first.dataType.simpleString()})"
     equalities.append(f"hash(`{first.name}`) = hash({same_type})")
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how)
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
+
+    Even ``inner`` runs as a left join. Spark could otherwise broadcast ``rows``, and the task with
+    the hot key's lookup row would then hold a copy of that row in memory for every match.
+    """
+    if how == "left":
+        return splittable_join(rows, lookup, keys, "left")
+    keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    joined = splittable_join(keyed, lookup.withColumn("_found", F.col(keys[0])), keys, "left")
+    return joined.where(f"_found <=> `{keys[0]}`").drop("_found")
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Nulls never match."""
-    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    return splittable_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``, including those with a null in it."""
-    return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return splittable_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

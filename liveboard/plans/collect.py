@@ -23,7 +23,7 @@ from liveboard.operators.filters import (
     filter_recent,
     project_columns,
 )
-from liveboard.operators.joins import keep_matching, lookup_join
+from liveboard.operators.joins import keep_matching, lookup_join, splittable_join
 from liveboard.operators.ranges import key_ranges, within_ranges
 from liveboard.schemas import ADDRESS, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
@@ -51,7 +51,7 @@ def recent_part(sources: Sources, as_of: datetime, settings: Settings, keep: Kee
 
 def join_locations(events: DataFrame, locations: DataFrame) -> DataFrame:
     """Give each call the addresses of its event. A call without one drops out."""
-    return lookup_join(events, locations, ["eid"], "inner")
+    return splittable_join(events, locations, ["eid"])
 
 
 def join_comments(events: DataFrame, lines: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def join_comments(events: DataFrame, lines: DataFrame) -> DataFrame:
 
 def join_units(events: DataFrame, history: DataFrame) -> DataFrame:
     """Give each call the unit rows of its own agency only."""
-    return lookup_join(events, history, UNIT_CALL_KEY, "inner")
+    return splittable_join(events, history, UNIT_CALL_KEY)
 
 
 def recent_calls(

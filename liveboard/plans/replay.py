@@ -26,7 +26,7 @@ from liveboard.history.addresses import current_addresses
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import list_in_order
 from liveboard.operators.filters import empty_to_null, filter_complete
-from liveboard.operators.joins import keep_matching, union_all
+from liveboard.operators.joins import keep_matching, lookup_join, union_all
 from liveboard.operators.mutations import mark_conflicts, split_conflicts
 from liveboard.plans import collect
 from liveboard.schemas import ADDRESS, BOARD, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY
@@ -155,7 +155,10 @@ def _calls(collected: DataFrame, events: DataFrame, locations: DataFrame) -> Dat
 def _digests(
     collected: DataFrame, events: DataFrame, lines: DataFrame, settings: Settings
 ) -> DataFrame:
-    """A line can show in a digest only if it leads the lines that arrived for the same tick."""
+    """A line can show in a digest only if it leads the lines that arrived for the same tick.
+
+    The calls of an event share their digest, so it is written once and only then handed to them.
+    """
     wanted = keep_matching(allowed_lines(lines, settings), events, ["eid"])
     place = F.row_number().over(Window.partitionBy("eid").orderBy(*reading_order()))
     contenders = (
@@ -166,11 +169,14 @@ def _digests(
     )
     seen = F.filter("lines", lambda line: line["seen_from"] <= F.col("tick"))["comm"]
     comments = digest_text(repeat_each(seen, F.col("count"), settings), settings)
-    return (
-        collect.join_comments(collected.groupBy("tick", *CALL_KEY).count(), contenders)
+    calls = collected.groupBy("tick", *CALL_KEY).count()
+    shared = ["eid", "tick", "count"]
+    digests = (
+        collect.join_comments(calls.select(shared).distinct(), contenders)
         .where(F.array_min("lines.seen_from") <= F.col("tick"))
-        .withColumn("comments", comments)
+        .select(*shared, comments.alias("comments"))
     )
+    return lookup_join(calls, digests, shared, "inner")
 
 
 def _counts(collected: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
@@ -23,6 +25,9 @@ def start_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # Streaming state lives on disk, so its size is not limited by the executors' heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(conf or {}),
         }
     )

@@ -1,5 +1,6 @@
 """Ordered operators give the same results whether or not their keys are cut into segments."""
 
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 from random import Random
@@ -8,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from liveboard.catalog import JOBS
-from liveboard.operators import sequences
-from liveboard.sources.tables import small_table
-from tests.support import assert_same, bag, stated
+from liveboard.comments.digests import measured_digests
+from liveboard.comments.lines import event_lines
+from liveboard.operators import aggregates, sequences
+from liveboard.settings import DEFAULTS
+from liveboard.sources.tables import read_table, small_table
+from tests.support import assert_same, bag, plan_of, stated
 
 SPLIT_EVERYTHING = {
     sequences.HOT_KEY_ROWS: "4",
@@ -95,3 +99,11 @@ def test_identical_rows_are_spread_over_several_segments(spark, configure):
 def test_job_is_unchanged_when_most_keys_are_hot(spark, configure, messy_dir, job):
     configure(SPLIT_EVERYTHING)
     assert_same(JOBS[job](spark, messy_dir), stated(job, messy_dir))
+
+
+def test_digests_are_unchanged_when_merged_in_two_steps(spark, monkeypatch, messy_dir):
+    monkeypatch.setattr(aggregates, "_ONE_STEP_PARTITIONS", 1)
+    lines = event_lines(read_table(spark, messy_dir, "comment_lines").repartition(5))
+    digests = measured_digests(lines, ["eid"], DEFAULTS)
+    assert re.search(r"WindowGroupLimit .*_salt.*Partial", plan_of(digests))
+    assert_same(digests, stated("event_digests", messy_dir))

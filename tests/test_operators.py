@@ -102,6 +102,14 @@ def test_a_hot_key_is_split_although_both_neighbours_of_the_join_group_by_it(spa
     assert "skew=true" in plan_of(totals)
 
 
+def test_the_side_with_the_hot_key_is_never_the_one_broadcast(spark):
+    rows = small_table(spark, [[1], [1], [-1], [None]], "id long")
+    lookup = spark.range(10**6).selectExpr("id", "string(id) AS load", "'' AS more")
+    joined = lookup_join(rows, lookup, ["id"], "inner")
+    assert "BuildLeft" not in plan_of(joined)
+    assert bag(joined) == {(1, "1", ""): 2}
+
+
 @settings(max_examples=12, deadline=None, derandomize=True)
 @given(
     groups=st.lists(st.lists(st.text("a🚒 ", min_size=1, max_size=4), min_size=1), min_size=8),
