@@ -13,24 +13,41 @@ from liveboard.sources.tables import read_sources, read_table, read_tables
 
 
 def missed_calls(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The calls that no logged cycle could have collected in time, and why."""
+    """The calls that no logged cycle could have collected in time, and why.
+
+    The ``reason`` is ``no_tick`` if the timer stood still throughout the call's lookback,
+    ``late_call`` or ``late_address`` if that row came after the last tick that could have used it,
+    and ``no_address`` if none ever came. Only calls within the span of the tick log are judged.
+    """
     tables = read_tables(spark, source_dir, "refresh_ticks", "agency_events", "locations")
     return losses.missed(*tables, settings.call_lookback)
 
 
 def stale_board_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The board rows whose closure, changes or later arrivals never reached the board."""
+    """The board rows whose closure, changes or later arrivals never reached the board.
+
+    Each gets the first ``finding`` that applies: ``unknown_call``, ``closed``, ``details`` (agency,
+    type or zone) or ``unit_count``. ``source_units`` is the count that the row should show.
+    """
     tables = read_tables(spark, source_dir, "board", "agency_events", "unit_history")
     return losses.stale_rows(*tables)
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The addresses, lines and unit rows that belong to no call and so are silently lost."""
+    """The addresses, lines and unit rows that belong to no call and so are silently lost.
+
+    They are counted per table and event, with the span in which they arrived. A unit row also needs
+    its call number and agency to match. Any version of a call will do, open or not.
+    """
     return losses.orphans(read_sources(spark, source_dir))
 
 
 def current_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The open calls whose flags would make a cycle drop them or set them aside."""
+    """The open calls whose flags would make a cycle drop them or set them aside.
+
+    A call needs exactly one open version and one current address; the result gives both numbers for
+    the calls, of any age, that do not have that. Exact repeats do no harm and count once.
+    """
     return losses.misflagged_calls(*read_tables(spark, source_dir, "agency_events", "locations"))
 
 
@@ -40,13 +57,21 @@ def lookback_coverage(
     settings: Settings = DEFAULTS,
     lookback_minutes: Sequence[int] = (2, 4, 8, 20, 60, 120),
 ) -> DataFrame:
-    """The share of comment lines and unit arrivals that each length of lookback would catch."""
+    """The share of comment lines and unit arrivals that each length of lookback would catch.
+
+    For each call, a line or arrival is caught if it became visible within the lookback from the
+    call's time. A line counts once for every call of its event. One row per kind and length.
+    """
     tables = read_tables(spark, source_dir, "agency_events", "comment_lines", "unit_history")
     return windows.coverage(*tables, lookback_minutes, settings)
 
 
 def cycle_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The calls inside the usual three windows at every tick of the history, to size the job."""
+    """The calls inside the usual three windows at every tick of the history, to size the job.
+
+    Calls count by their own time alone, open or not. Ticks with no call in the longest window are
+    left out.
+    """
     lengths = {
         "calls_8_min": timedelta(minutes=8),
         "calls_20_min": timedelta(minutes=20),
@@ -57,7 +82,11 @@ def cycle_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
 
 
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimates of how late source rows become visible, and so how long streams must wait."""
+    """Estimates of how late source rows become visible, and so how long streams must wait.
+
+    A delay runs from the time written in a row to its arrival. Per table, the median and the 95th
+    and 99th percentiles come from a sketch; the number of rows and the greatest delay are exact.
+    """
     own_times = {"agency_events": "udts", "comment_lines": "cdts", "unit_history": "cdts"}
     tables = {name: read_table(spark, source_dir, name) for name in own_times}
     return windows.delay_quantiles(tables, own_times)

@@ -15,7 +15,11 @@ from liveboard.sources.tables import read_table
 def publishable_comments(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every comment line that may be seen outside the dispatch floor."""
+    """Every comment line that may be seen outside the dispatch floor.
+
+    System lines, empty lines and lines in which a deny rule occurs are left out whole. The others
+    are passed on as they are, repeats included.
+    """
     history = read_table(spark, source_dir, "comment_lines")
     return lines.allowed_lines(history, settings).select("eid", *lines.LINE_COLUMNS)
 
@@ -23,7 +27,11 @@ def publishable_comments(
 def publishable_entries(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A stricter release of the comments: one blocked line withholds its whole entry."""
+    """A stricter release of the comments: one blocked line withholds its whole entry.
+
+    The deny list often catches only the head of a record look-up, and would publish its body. An
+    entry is the lines that share an event, a time and a group number.
+    """
     history = read_table(spark, source_dir, "comment_lines")
     return deny_list.wholly_allowed(history, settings).select("eid", *lines.LINE_COLUMNS)
 
@@ -31,18 +39,30 @@ def publishable_entries(
 def ordered_comment_lines(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every event's publishable lines, numbered in reading order and without a cap."""
+    """Every event's publishable lines, numbered in reading order and without a cap.
+
+    Lines are read by time, entry and place in the entry, with missing values last. ``start_at`` is
+    a line's position in the event's full text, which tells whether it makes it into the digest.
+    """
     return lines.positioned_lines(read_table(spark, source_dir, "comment_lines"), settings)
 
 
 def event_digests(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The digest of every event, and how much its cap cuts off."""
+    """The digest of every event, and how much its cap cuts off.
+
+    ``line_count`` and ``full_length`` measure the uncut text. ``lines_cut`` is the number of lines
+    that the digest lacks in whole or in part. Events need not have a call.
+    """
     allowed = lines.event_lines(read_table(spark, source_dir, "comment_lines"), settings)
     return digests.measured_digests(allowed, ["eid"], settings)
 
 
 def digest_pages(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every event's complete narrative, in pages that fit the consumer's field."""
+    """Every event's complete narrative, in pages that fit the consumer's field.
+
+    Pages are cut at a fixed length, even inside a word. The first one is the event's digest, and in
+    order they give back the whole text.
+    """
     return digests.pages(read_table(spark, source_dir, "comment_lines"), settings)
 
 
@@ -51,7 +71,9 @@ def incremental_digests(
 ) -> DataFrame:
     """Bring the stored event digests up to date from the change feed.
 
-    The first run builds them from the comment history; later runs never read that again.
+    The first run builds them from the comment history; later runs never read that again. A late
+    line takes its proper place in the text, and a record that was taken in before is skipped.
+    ``change_type`` says whether a digest was ``inserted``, ``updated`` or ``kept``.
     """
     table = DigestTable(SnapshotStore(output_folder(spark, target)), settings)
     if not table.exists():
@@ -62,7 +84,11 @@ def incremental_digests(
 def deduplicate_comment_lines(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the comment history without repeated deliveries, so that digests do not stutter."""
+    """Store the comment history without repeated deliveries, so that digests do not stutter.
+
+    Lines are the same if all but their arrival is exactly equal. Each is kept once, with its first
+    arrival and its number of ``copies``; none is dropped for what it says.
+    """
     cleaned = lines.without_repeats(read_table(spark, source_dir, "comment_lines"))
     return publish_table("distinct_lines", cleaned, target)
 
@@ -70,14 +96,23 @@ def deduplicate_comment_lines(
 def deny_rule_hits(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What each deny rule blocks, and what would be published without it."""
+    """What each deny rule blocks, and what would be published without it.
+
+    Every rule gets a row, also one that never matches. A rule whose ``lines_only`` is 0 blocks
+    nothing that the others would not.
+    """
     return deny_list.rule_hits(read_table(spark, source_dir, "comment_lines"), settings.deny_rules)
 
 
 def deny_rule_change_impact(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The events whose published text would change under the proposed deny rules."""
+    """The events whose published text would change under the proposed deny rules.
+
+    It compares the settings' ``deny_rules`` with their ``proposed_deny_rules``, and counts the
+    lines that would be newly released or withheld. ``digest_changes`` is false where the cap hides
+    the difference.
+    """
     history = read_table(spark, source_dir, "comment_lines")
     return deny_list.change_impact(history, settings.proposed_deny_rules, settings)
 
@@ -85,21 +120,33 @@ def deny_rule_change_impact(
 def partly_blocked_entries(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Entries, such as record look-ups, that the line filter lets through in part."""
+    """Entries, such as record look-ups, that the line filter lets through in part.
+
+    Each comes with its numbers of blocked and allowed lines, and with the whole of the text that
+    gets out, for a supervisor to judge.
+    """
     return deny_list.partly_blocked(read_table(spark, source_dir, "comment_lines"), settings)
 
 
 def board_leak_audit(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Dispatcher-only text in the comments of a board that is already published."""
+    """Dispatcher-only text in the comments of a board that is already published.
+
+    The comments are tested as one line. Each board row gives a row per rule that occurs in it, with
+    the position and text of the first match. ``scrub_board_comments`` repairs such rows.
+    """
     return deny_list.leaks(read_table(spark, source_dir, "board"), settings.deny_rules)
 
 
 def frequent_comment_forms(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, share: float = 0.005
 ) -> DataFrame:
-    """The boilerplate that most often passes the deny list and fills digests."""
+    """The boilerplate that most often passes the deny list and fills digests.
+
+    A form is a line in lower case with ``#`` for each number. Forms that make up at least ``share``
+    of the allowed lines are returned, as candidates for new rules.
+    """
     return deny_list.frequent_forms(read_table(spark, source_dir, "comment_lines"), share, settings)
 
 
@@ -110,6 +157,11 @@ def review_sample(
     size: int = 50,
     seed: int = 0,
 ) -> DataFrame:
-    """A repeatable random sample of blocked and allowed texts for a supervisor to judge."""
+    """A repeatable random sample of blocked and allowed texts for a supervisor to judge.
+
+    Texts are grouped by the first rule that blocks them, or as ``allowed``, and ``size`` are drawn
+    from each group. A frequent text is no likelier than a rare one. ``stratum_texts`` gives the
+    size of the group, to weigh the verdicts by.
+    """
     history = read_table(spark, source_dir, "comment_lines")
     return deny_list.stratified_sample(history, settings.deny_rules, size, seed)

@@ -13,19 +13,33 @@ from liveboard.sources.tables import read_sources, read_table, read_tables
 
 
 def latest_calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The last version of every call, with its times as timestamps."""
+    """The last version of every call, with its times as timestamps.
+
+    The latest update time wins, and then the latest arrival. Flags are ignored, since they are not
+    reliable. Rows with an incomplete key are left out; a time that is not a real one becomes null.
+    Most reports start from this table.
+    """
     return calls.latest_versions(read_table(spark, source_dir, "agency_events"))
 
 
 def call_version_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every call's numbered versions, with the period in which each one held."""
+    """Every call's numbered versions, with the period in which each one held.
+
+    A version holds from its update time to that of the next, and the last has no end. Rows that
+    differ only in their flag or arrival are one version; those without a real update time have no
+    place in the sequence.
+    """
     return calls.version_spans(read_table(spark, source_dir, "agency_events"))
 
 
 def call_type_changes(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How calls get reclassified, and how often after the board has frozen their details."""
+    """How calls get reclassified, and how often after the board has frozen their details.
+
+    One row per former and new type, with the number of changes and of calls. ``after_freeze``
+    counts the changes that came after the call lookback, and so never showed.
+    """
     events = read_table(spark, source_dir, "agency_events")
     return calls.type_changes(events, settings.call_lookback)
 
@@ -33,7 +47,11 @@ def call_type_changes(
 def call_summaries(
     spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Archive a board-style row for every call, in folders by call date."""
+    """Archive a board-style row for every call, in folders by call date.
+
+    Unlike the board it keeps old and closed calls, and those without an address. Calls without a
+    real time go under ``undated``. A rerun replaces the dates it covers and leaves the others.
+    """
     summaries = archive.summarize_calls(read_sources(spark, source_dir), settings)
     return archive.archive_by_date(summaries, output_folder(spark, target))
 
@@ -41,7 +59,9 @@ def call_summaries(
 def apply_change_feed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Bring the stored table of all calls up to date from the change feed.
 
-    The first run fills the table from the extracted history.
+    The first run fills the table from the extracted history. A call's last record to arrive
+    replaces its stored row, and ``change_type`` says whether the call was ``inserted``, ``updated``
+    or ``kept``. Records with an incomplete key are stored apart.
     """
     table = CallTable(SnapshotStore(output_folder(spark, target)))
     if not table.exists():
@@ -50,15 +70,28 @@ def apply_change_feed(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def unit_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every call, the units that arrived, in order of arrival."""
+    """For every call, the units that arrived, in order of arrival.
+
+    ``units`` names each of them once, separated by commas; those without a real time come last. An
+    arrival that names no unit can still set ``first_on_scene_at``.
+    """
     return units.rosters(read_table(spark, source_dir, "unit_history"))
 
 
 def unit_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every unit on every call, when it was sent, set off, arrived and was free again."""
+    """For every unit on every call, when it was sent, set off, arrived and was free again.
+
+    Of repeated statuses the first counts, but the last of those that free the unit.
+    ``travel_seconds`` runs from dispatch to arrival, and is null if the log has them the wrong way
+    round.
+    """
     return units.trips(read_table(spark, source_dir, "unit_history"))
 
 
 def address_at_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The address that each unit was sent to, and whether it was corrected afterwards."""
+    """The address that each unit was sent to, and whether it was corrected afterwards.
+
+    That is the event's last address to have arrived by the dispatch, whatever its flag says now.
+    ``corrected`` compares it with the event's final address. Both are null if none was known yet.
+    """
     return addresses.known_at_dispatch(*read_tables(spark, source_dir, "unit_history", "locations"))

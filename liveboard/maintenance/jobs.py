@@ -15,7 +15,11 @@ from liveboard.sources.tables import read_sources, read_table, read_tables
 
 
 def validate_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine source rows with missing keys, bad times or bad flags, and count the verdicts."""
+    """Quarantine source rows with missing keys, bad times or bad flags, and count the verdicts.
+
+    A row's verdict is its first fault, of ``missing_key``, ``bad_time`` and ``bad_flag``, or else
+    ``ok``. The good rows are published unchanged, and can be the source folder of any other job.
+    """
     store = SnapshotStore(output_folder(spark, target))
     return validation.publish_validated(read_sources(spark, source_dir), store)
 
@@ -27,20 +31,32 @@ def purge_closed_events(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Copy the sources without the events that closed longer ago than the retention."""
+    """Copy the sources without the events that closed longer ago than the retention.
+
+    An event goes only if every one of its calls has a real closing time before the cutoff, and then
+    from all four tables at once. The result counts what each table lost and kept.
+    """
     store = SnapshotStore(output_folder(spark, target))
     sources = read_sources(spark, source_dir)
     return retention.publish_purged(sources, store, as_of - settings.retention)
 
 
 def cluster_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Copy the sources in an order that lets cycles skip the history, and return a manifest."""
+    """Copy the sources in an order that lets cycles skip the history, and return a manifest.
+
+    Run it on a fresh extract, and use the published folder as the source folder of cycles and
+    backfills. The manifest should equal that of the extract.
+    """
     store = SnapshotStore(output_folder(spark, target))
     return publish_with_manifest(store, layout.clustered(read_sources(spark, source_dir)))
 
 
 def repair_board_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Store an inherited board with one row per call, and beside it the rows that had to go."""
+    """Store an inherited board with one row per call, and beside it the rows that had to go.
+
+    Of rows that share a key, the one updated last stays whole; ``rows_dropped`` counts the others.
+    Rows with an incomplete key are removed, since no cycle can ever match them.
+    """
     board = read_table(spark, source_dir, "board")
     with SnapshotStore(output_folder(spark, target)).publishing() as snapshot:
         repaired = snapshot.write("board", repair.repaired_board(board))

@@ -21,7 +21,11 @@ def internal_line_scores(
     learn_until: datetime = VERDICTS_LEARNED_UNTIL,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The chance that each comment text is for dispatchers only, to find what the rules miss."""
+    """The chance that each comment text is for dispatchers only, to find what the rules miss.
+
+    The model learns from the supervisors' verdicts before ``learn_until``, and scores every
+    different text once. Look at texts with a high ``score`` that are not ``blocked``.
+    """
     verdicts, history = read_tables(spark, source_dir, "reviewed_lines", "comment_lines")
     return lines.internal_chances(verdicts, history, learn_until, settings)
 
@@ -29,7 +33,11 @@ def internal_line_scores(
 def suggest_deny_rules(
     spark: SparkSession, source_dir: str, count: int = 20, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Readable new deny patterns, with the verdicts behind them and their effect on the history."""
+    """Readable new deny patterns, with the verdicts behind them and their effect on the history.
+
+    A pattern is a phrase of up to three words that supervisors nearly always judge internal, in
+    lines that pass the present list. The best ``count`` are ranked by the verdicts they explain.
+    """
     verdicts, history = read_tables(spark, source_dir, "reviewed_lines", "comment_lines")
     return lines.proposed_rules(verdicts, history, count, settings)
 
@@ -41,7 +49,11 @@ def major_call_scores(
     minutes: int = 2,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The chance that three or more units will arrive, from a call's first minutes."""
+    """The chance that three or more units will arrive, from a call's first minutes.
+
+    Calls from ``learn_until`` on are scored from what had arrived ``minutes`` into them: their
+    type, the other calls on the event, and its allowed lines. ``is_major`` is what really happened.
+    """
     tables = read_tables(spark, source_dir, "agency_events", "comment_lines", "unit_history")
     return calls.major_call_chances(*tables, learn_until, timedelta(minutes=minutes), settings)
 
@@ -52,7 +64,11 @@ def call_type_suggestions(
     learn_until: datetime = CALLS_LEARNED_UNTIL,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Each call's type as its digest suggests it, to fill missing types and spot wrong ones."""
+    """Each call's type as its digest suggests it, to fill missing types and spot wrong ones.
+
+    Calls from ``learn_until`` on get the likeliest of the types seen before, and a ``confidence``.
+    Only the digest's words are used, so calls of one event get the same suggestion.
+    """
     events, history = read_tables(spark, source_dir, "agency_events", "comment_lines")
     return calls.suggested_types(events, history, learn_until, settings)
 
@@ -63,6 +79,10 @@ def call_duration_estimates(
     learn_until: datetime = CALLS_LEARNED_UNTIL,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """How long each call will stay open, since closures seldom reach the board."""
+    """How long each call will stay open, since closures seldom reach the board.
+
+    Calls from ``learn_until`` on get an estimate from what had arrived by the end of the call
+    lookback. ``actual_seconds`` stands beside it for those that have closed.
+    """
     tables = read_tables(spark, source_dir, "agency_events", "comment_lines", "unit_history")
     return calls.expected_durations(*tables, learn_until, settings)

@@ -43,6 +43,10 @@ def refresh_board(
 ) -> DataFrame:
     """Run one refresh cycle and publish the new board with the call rows it set aside.
 
+    Recent open calls are upserted, their comments and unit counts are renewed, and closed or
+    expired rows go. If anything fails, a ``CycleError`` is raised and readers keep the board they
+    had.
+
     The cycle continues from the version that ``target`` holds for ``as_of``. If there is none, it
     takes over the ``board`` table of ``source_dir``.
     """
@@ -69,7 +73,12 @@ def staged_refresh_log(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Refresh the board step by step through staging tables, and report each step's row counts."""
+    """Refresh the board step by step through staging tables, and report each step's row counts.
+
+    The board is that of ``refresh_board``. Each of the eleven rows tells how many rows a step
+    inserted, updated and deleted in its table, and how many it left. Every match counts as an
+    update, whether or not a value changed.
+    """
     store = BoardStore(output_folder(spark, target), settings)
     board = _previous_board(spark, source_dir, store, as_of)
     return run_staged_cycle(store, board, read_sources(spark, source_dir), as_of, settings)
@@ -93,7 +102,12 @@ def rebuild_board(
 def replay_cycles(
     spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Backfill the board of every logged tick, from the rows that had arrived by then."""
+    """Backfill the board of every logged tick, from the rows that had arrived by then.
+
+    It shows what the board would have said, starting from nothing. Gaps in the tick log are kept,
+    so calls that fell into one are missing here too. Each tick is stored as a version of its own,
+    which a rerun replaces; the result has the rows of all of them, with their ``as_of``.
+    """
     store = BoardStore(output_folder(spark, target), settings)
     ticks = read_table(spark, source_dir, "refresh_ticks")
     return store.history(store.catch_up(empty_board(spark), read_sources(spark, source_dir), ticks))
@@ -114,7 +128,12 @@ def board_changes(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store, for the board's consumer, what one cycle inserts, changes and removes."""
+    """Store, for the board's consumer, what one cycle inserts, changes and removes.
+
+    ``change_type`` is ``inserted``, ``updated``, ``closed`` or ``expired``, and an update lists its
+    ``changed_columns``. What the consumer could never notice is left out: a match that changes no
+    value, and a call that comes and goes within the cycle.
+    """
     board, sources = read_table(spark, source_dir, "board"), read_sources(spark, source_dir)
     with keeping(spark) as keep:
         recent = collect.recent_part(sources, as_of, settings, keep)
@@ -130,7 +149,12 @@ def board_history(
     until: datetime = FEED_END,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Backfill from the change feed every state of every board row, with when it was shown."""
+    """Backfill from the change feed every state of every board row, with when it was shown.
+
+    Cycles run at every refresh interval from ``since`` to ``until``, on a board that starts empty.
+    A row is shown unchanged from ``valid_from`` until just before ``valid_to``, which is null if it
+    is still there at the end.
+    """
     records = read_table(spark, source_dir, "change_feed")
     times = feed.regular_ticks(since, until, settings.refresh_interval)
     with keeping(spark) as keep:
@@ -147,7 +171,10 @@ def evaluate_board(
 ) -> DataFrame:
     """Pick the calls on a board that deserve a notification and have not had it yet.
 
-    ``source_dir`` may be the folder of any published version.
+    A call qualifies by an urgent type, by having no unit long after an urgent call, by many units
+    or agencies, or by urgent wording; see ``AlertRules``. ``target`` remembers the last evaluation,
+    so a call is returned again only for a new reason. ``source_dir`` may be the folder of any
+    published version.
     """
     board = read_table(spark, source_dir, "board").withColumn("as_of", wall_clock(as_of))
     calls = notifications.calls_to_notify(board, settings)
@@ -158,7 +185,10 @@ def evaluate_board(
 def backtest_alert_rules(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay the logged ticks, to see which notifications some settings give and how soon."""
+    """Replay the logged ticks, to see which notifications some settings give and how soon.
+
+    The result has one row per call and rule that it ever met, with the first tick at which it did.
+    """
     boards = replay_cycles(spark, source_dir, settings=settings)
     return notifications.first_notifications(notifications.calls_to_notify(boards, settings))
 
@@ -170,7 +200,11 @@ def recent_calls(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Stage the recent open calls with their current address."""
+    """Stage the recent open calls with their current address.
+
+    A call without a current address drops out. Exact repeats collapse, but a call with two open
+    versions or two addresses gives several rows, which the merge will set aside.
+    """
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     calls = collect.recent_calls(events, locations, as_of, settings)
     return StagingTable(output_folder(spark, target), "calls", CALLS).append(calls)
@@ -183,7 +217,11 @@ def comment_digests(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Stage one ordered, publishable comment text for each recent open call."""
+    """Stage one ordered, publishable comment text for each recent open call.
+
+    The text is the event's lines that pass the deny list, in the order they were written, cut to
+    the consumer's field. A call with no such line gets no row, so the board keeps what it has.
+    """
     events, lines = read_tables(spark, source_dir, "agency_events", "comment_lines")
     digests = collect.comment_digests(events, lines, as_of, settings)
     return StagingTable(output_folder(spark, target), "digests", DIGESTS).append(digests)
@@ -196,7 +234,11 @@ def arrived_unit_counts(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Stage the number of different units that have arrived at each recent open call."""
+    """Stage the number of different units that have arrived at each recent open call.
+
+    Only the call's own agency counts, and a unit still counts after it has left. A call at which
+    nothing has arrived gets no row.
+    """
     events, history = read_tables(spark, source_dir, "agency_events", "unit_history")
     counts = collect.arrived_unit_counts(events, history, as_of, settings)
     return StagingTable(output_folder(spark, target), "unit_counts", UNIT_COUNTS).append(counts)
@@ -209,7 +251,11 @@ def merge_calls(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the board with the recent calls upserted, and the call rows that were set aside."""
+    """Store the board with the recent calls upserted, and the call rows that were set aside.
+
+    A match takes over every call column, nulls too, and keeps its comments and unit count. A new
+    call starts without either. Nothing is removed.
+    """
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     with keeping(spark) as keep:
         calls = keep(collect.recent_calls(events, locations, as_of, settings))
@@ -225,7 +271,10 @@ def merge_comments(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the board with fresh comments on its recent calls."""
+    """Store the board with fresh comments on its recent calls.
+
+    A digest replaces the former text. Rows without a digest stay as they are, and none is added.
+    """
     events, lines = read_tables(spark, source_dir, "agency_events", "comment_lines")
     digests = collect.comment_digests(events, lines, as_of, settings)
     board = merge.merge_comments(_read_board(spark, source_dir), digests)
@@ -239,7 +288,11 @@ def merge_unit_counts(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the board with fresh unit counts on its recent calls."""
+    """Store the board with fresh unit counts on its recent calls.
+
+    A count applies only to rows that show the agency it was taken for, and may lower the former
+    one. No row is added.
+    """
     events, history = read_tables(spark, source_dir, "agency_events", "unit_history")
     counts = collect.arrived_unit_counts(events, history, as_of, settings)
     board = merge.merge_unit_counts(_read_board(spark, source_dir), counts)
@@ -253,7 +306,11 @@ def merge_conflicts(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Quarantine the recent call rows that cannot be merged safely, with the reason."""
+    """Quarantine the recent call rows that cannot be merged safely, with the reason.
+
+    A ``null_key`` row would be inserted anew in every cycle. Of ``duplicate_key`` rows, nothing
+    says which is right, so all of them are reported.
+    """
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     with keeping(spark) as keep:
         calls = keep(collect.recent_calls(events, locations, as_of, settings))
@@ -261,7 +318,11 @@ def merge_conflicts(
 
 
 def evict_closed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Store the board without its closed calls."""
+    """Store the board without its closed calls.
+
+    Only the board's own closing time counts, be it a real time or not. To go by the sources
+    instead, use ``evict_finished``.
+    """
     return publish_table("board", merge.evict_closed(_read_board(spark, source_dir)), target)
 
 
@@ -272,6 +333,9 @@ def evict_expired(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the board without the calls that are older than the retention."""
+    """Store the board without the calls that are older than the retention.
+
+    Times compare as text. A call exactly on the cutoff stays, as does one without a time.
+    """
     board = merge.evict_expired(_read_board(spark, source_dir), as_of, settings)
     return publish_table("board", board, target)

@@ -12,12 +12,20 @@ from liveboard.sources.tables import read_table, read_tables
 
 
 def major_incidents(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
-    """The events on the board with the most arrived units, for a wall display."""
+    """The events on the board with the most arrived units, for a wall display.
+
+    Units are added up over an event's open calls, of all agencies. A call that is on the board
+    twice counts once, with its higher figure.
+    """
     return volumes.largest_incidents(read_table(spark, source_dir, "board"), count)
 
 
 def call_volume_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calls and events by day, agency and type, with subtotals."""
+    """Calls and events by day, agency and type, with subtotals.
+
+    ``detail_level`` runs from 3, for all three columns, down to 0 for the grand total, and so tells
+    a subtotal from a missing agency or type. Events do not add up, as agencies share them.
+    """
     return volumes.volume_rollup(read_table(spark, source_dir, "agency_events"))
 
 
@@ -28,7 +36,11 @@ def open_call_load(
     days: int = 7,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Each agency's simultaneously open calls at every tick of the last days."""
+    """Each agency's simultaneously open calls at every tick of the last days.
+
+    A call is open from its time until it closes, and for good if it never does. Calls whose closing
+    time cannot be read are left out, as are ticks at which an agency has nothing open.
+    """
     events = read_table(spark, source_dir, "agency_events")
     since = as_of - timedelta(days=days)
     return volumes.open_calls_per_tick(events, since, as_of, settings.refresh_interval)
@@ -41,48 +53,86 @@ def zone_surges(
     factor: int = 3,
     baseline_hours: int = 24,
 ) -> DataFrame:
-    """The hours in which a service zone had far more events than in the day before."""
+    """The hours in which a service zone had far more events than in the day before.
+
+    An hour needs ``least_events``, and more than ``factor`` times the ``baseline``: the zone's mean
+    over the preceding ``baseline_hours``, quiet ones included.
+    """
     events = read_table(spark, source_dir, "agency_events")
     return volumes.surges(events, least_events, factor, baseline_hours)
 
 
 def repeat_addresses(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
-    """The addresses that each agency is called to most often."""
+    """The addresses that each agency is called to most often.
+
+    Current addresses are compared in upper case and without padding, and need a house number and a
+    street. Each agency's first ``count`` are ranked by their number of events.
+    """
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     return volumes.busiest_addresses(events, locations, count)
 
 
 def shared_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often each two agencies work the same event."""
+    """How often each two agencies work the same event.
+
+    An agency works an event if the latest version of one of its calls says so. ``overlap`` is the
+    shared events as a share of those that either of the two works.
+    """
     return volumes.agency_overlap(read_table(spark, source_dir, "agency_events"))
 
 
 def response_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The time from call to first arrival per agency and call type, with exact percentiles."""
+    """The time from call to first arrival per agency and call type, with exact percentiles.
+
+    Arrivals dated before their call are ignored. Calls that no unit reached count in ``calls``, but
+    not in ``answered``, the mean or the percentiles.
+    """
     return units.response_summary(*read_tables(spark, source_dir, "agency_events", "unit_history"))
 
 
 def units_on_scene(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The units still at each call, beside the board's count of units that ever arrived."""
+    """The units still at each call, beside the board's count of units that ever arrived.
+
+    A unit is on scene if the last thing it reported, on any call, is that it arrived. Calls with no
+    such unit are left out.
+    """
     return units.still_on_scene(read_table(spark, source_dir, "unit_history"))
 
 
 def unit_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The time that each unit spent in each status, over all its calls."""
+    """The time that each unit spent in each status, over all its calls.
+
+    A status lasts until the unit reports the next, and its last one has no length yet. Per unit and
+    status, the result has the number of such spells, their total and the longest.
+    """
     return units.time_in_status(read_table(spark, source_dir, "unit_history"))
 
 
 def approx_distinct_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimates of the units that arrived and the events they reached, per agency and day."""
+    """Estimates of the units that arrived and the events they reached, per agency and day.
+
+    A further row per agency, without a date, covers all days. The number of arrivals is exact; the
+    distinct counts are typically within 1%.
+    """
     return units.estimated_reach(read_table(spark, source_dir, "unit_history"))
 
 
 def linked_incidents(spark: SparkSession, source_dir: str, minutes: int = 8) -> DataFrame:
-    """Events grouped into incidents, through chains of nearby times and matching places."""
+    """Events grouped into incidents, through chains of nearby times and matching places.
+
+    Several callers often report one thing. Two events are linked if they began within ``minutes``
+    of each other on one street, at the same house or between the same cross streets. Every event
+    gets the smallest id in its incident, and the incident's size.
+    """
     events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     return incidents.incidents(events, locations, timedelta(minutes=minutes))
 
 
 def diversion_chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Knock-on chains in which each event pulls a busy unit away from an earlier one."""
+    """Knock-on chains in which each event pulls a busy unit away from an earlier one.
+
+    A unit is pulled when it is dispatched without having been freed from an event that started
+    earlier. Every event gets the event it first pulled from as its parent, the event at the head of
+    its chain, and the number of steps to it.
+    """
     return incidents.diversions(read_table(spark, source_dir, "unit_history"))

@@ -58,7 +58,12 @@ def refresh_at_ticks(
 def stream_refresh(
     spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish a board for every logged tick that has none yet, and return the last one."""
+    """Publish a board for every logged tick that has none yet, and return the last one.
+
+    Each cycle takes its time from its tick and sees the rows that had arrived by then. Unlike the
+    other jobs here, it can be given a used ``target``: it then resumes from the last complete
+    version, whatever a stop has left half written.
+    """
     ticks = read_table(spark, source_dir, "refresh_ticks")
     return refresh_at_ticks(ticks, source_dir, target, settings).board()
 
@@ -72,7 +77,12 @@ def stream_board_state(
     settings: Settings = DEFAULTS,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """Maintain the board from the change feed alone, and return it as it stands at the end."""
+    """Maintain the board from the change feed alone, and return it as it stands at the end.
+
+    A cycle runs at every refresh interval from ``since`` to ``until``. It sees the newest record of
+    each call and address, and all lines and unit rows so far. The history is never read, so the
+    cost of a cycle does not grow with it.
+    """
     start = partial(board_state.start_board_state, since=since, settings=settings)
     output = _backfill(spark, source_dir, ["change_feed"], start, target, deliveries, until)
     return board_state.read_board(output)
@@ -81,7 +91,11 @@ def stream_board_state(
 def stream_ingest_feed(
     spark: SparkSession, source_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """Land the change feed in the source tables exactly once, and sum up what was stored."""
+    """Land the change feed in the source tables exactly once, and sum up what was stored.
+
+    Repeated deliveries of a record are stored once. A record of unknown kind or without an event
+    goes whole into the quarantine. The result counts the records and events per destination.
+    """
     output = _backfill(spark, source_dir, ["change_feed"], ingest.start_ingest, target, deliveries)
     return ingest.ingest_summary(output)
 
@@ -93,7 +107,12 @@ def stream_comment_digests(
     settings: Settings = DEFAULTS,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """Every call's digest as it froze at the end of the comment lookback."""
+    """Every call's digest as it froze at the end of the comment lookback.
+
+    Lines count if they arrived between one retention before the call and that deadline, and the
+    call itself must have arrived in the same span. Flags play no part. ``line_count`` includes the
+    lines beyond the cut.
+    """
     start = partial(deadlines.start_digests, settings=settings)
     tables = ["agency_events", "comment_lines"]
     return deadlines.read_digests(_backfill(spark, source_dir, tables, start, target, deliveries))
@@ -106,7 +125,11 @@ def stream_unit_counts(
     settings: Settings = DEFAULTS,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """Every call's number of arrived units as it froze at the end of the unit lookback."""
+    """Every call's number of arrived units as it froze at the end of the unit lookback.
+
+    Arrivals count from one retention before the call up to that deadline, also those that came
+    before the call's own row. Counts are exact. A call without an arrival gives no row.
+    """
     start = partial(deadlines.start_unit_counts, settings=settings)
     tables = ["agency_events", "unit_history"]
     output = _backfill(spark, source_dir, tables, start, target, deliveries)
@@ -121,7 +144,11 @@ def stream_unanswered_calls(
     settings: Settings = DEFAULTS,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """The calls that reached the end of the unit lookback with no arrival and no closure."""
+    """The calls that reached the end of the unit lookback with no arrival and no closure.
+
+    The passing of time raises the alert, and a unit that comes afterwards does not withdraw it.
+    Calls whose deadline is after ``until`` are not judged.
+    """
     start = partial(deadlines.start_unanswered, settings=settings)
     tables = ["agency_events", "unit_history"]
     output = _backfill(spark, source_dir, tables, start, target, deliveries, until)
@@ -135,7 +162,11 @@ def stream_call_windows(
     settings: Settings = DEFAULTS,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """Each agency's new calls over a sliding window, as they were known when it ended."""
+    """Each agency's new calls over a sliding window, as they were known when it ended.
+
+    Windows are one call lookback long and start at every refresh interval. A call counts once in
+    each window that holds its time and had not ended when the call arrived.
+    """
     start = partial(windows.start_call_windows, settings=settings)
     output = _backfill(spark, source_dir, ["agency_events"], start, target, deliveries)
     return windows.read_call_windows(output)
@@ -144,7 +175,11 @@ def stream_call_windows(
 def stream_major_call_alerts(
     spark: SparkSession, source_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
-    """One alert for every call at which a third unit arrived."""
+    """One alert for every call at which a third unit arrived.
+
+    The alert names that unit, when it became known, and when the first one did. Repeated arrivals
+    of a unit count once, and further units raise nothing.
+    """
     start = alerts.start_major_call_alerts
     output = _backfill(spark, source_dir, ["unit_history"], start, target, deliveries)
     return alerts.read_major_call_alerts(output)
