@@ -23,6 +23,7 @@ from liveboard.operators.filters import empty_to_null, filter_complete
 from liveboard.operators.joins import drop_matching, keep_matching, lookup_join
 from liveboard.schemas import CALL_KEY
 from liveboard.settings import DEFAULTS, DenyRule, Settings
+from liveboard.sources.scratch import materialize
 from liveboard.sources.tables import small_table
 
 # What a dispatcher enters at one go. It may run over several lines.
@@ -49,18 +50,30 @@ def change_impact(
 ) -> DataFrame:
     """The events with lines that ``proposed`` judges differently, and whether their digest changes.
 
-    Digests under both lists are built for those events alone.
+    Only a rule that is in one list alone can make a difference, so those are tried first. Digests
+    under both lists are then built for the affected events and no others.
     """
     text = F.col("comm")
-    judged = empty_to_null(candidate_lines(filter_complete(lines, ["eid"]))).withColumns(
-        {
-            "now": ~matches_any_rule(text, settings.deny_rules),
-            "proposed": ~matches_any_rule(text, proposed),
-        }
+    candidates = empty_to_null(candidate_lines(filter_complete(lines, ["eid"])))
+    verdicts = {
+        "now": ~matches_any_rule(text, settings.deny_rules),
+        "proposed": ~matches_any_rule(text, proposed),
+    }
+    shared = set(settings.deny_rules) & set(proposed)
+    changed = [rule for rule in (*settings.deny_rules, *proposed) if rule not in shared]
+    affected = materialize(
+        candidates.where(matches_any_rule(text, changed))
+        .withColumns(verdicts)
+        .where("now != proposed")
+        .groupBy("eid")
+        .agg(
+            F.count_if("proposed").alias("lines_released"),
+            F.count_if("now").alias("lines_withheld"),
+        )
     )
-    affected = judged.where("now != proposed")
     under_each_list = (
-        keep_matching(judged, affected, ["eid"])
+        keep_matching(candidates, affected, ["eid"])
+        .withColumns(verdicts)
         .withColumn("is_proposal", F.explode(F.lit([False, True])))
         .where("IF(is_proposal, proposed, now)")
     )
@@ -69,10 +82,7 @@ def change_impact(
         .groupBy("eid")
         .agg(F.expr("count(*) = 1 OR min(comments) != max(comments)").alias("digest_changes"))
     )
-    counts = affected.groupBy("eid").agg(
-        F.count_if("proposed").alias("lines_released"), F.count_if("now").alias("lines_withheld")
-    )
-    return counts.join(compared, "eid")
+    return affected.join(compared, "eid")
 
 
 def partly_blocked(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

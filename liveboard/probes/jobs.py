@@ -37,7 +37,8 @@ from liveboard.sources.tables import read_table, read_tables
 
 
 def _open_calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return filters.empty_to_null(filter_current(spark, source_dir)).select(*UNIT_CALL_KEY, "ad_ts")
+    versions = filters.empty_to_null(filter_current(spark, source_dir))
+    return versions.select(*UNIT_CALL_KEY, "ad_ts").distinct()
 
 
 def _line_chunks(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
