@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveboard.comments.lines import event_lines, positioned_lines, reading_order, sortable_line
@@ -26,9 +26,18 @@ def leading_lines(allowed: DataFrame, keys: Sequence[str], settings: Settings) -
 def opening_lines(
     allowed: DataFrame, keys: Sequence[str], settings: Settings, item: Column | str = "comm"
 ) -> DataFrame:
-    """One row per group, with ``item`` of each of its leading lines in the array ``opening``."""
-    leading = leading_lines(allowed, keys, settings)
-    return leading.groupBy(*keys).agg(list_in_order(item, "place").alias("opening"))
+    """One row per group, with ``item`` of each of its leading lines in the array ``opening``.
+
+    The lines are already sorted. A window makes use of that, where an aggregate would sort again.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(*reading_order())
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        leading_lines(allowed, keys, settings)
+        .withColumn("opening", F.collect_list(item).over(group))
+        .where("place = 1")
+        .select(*keys, "opening")
+    )
 
 
 def digest_text(texts: Column | str, settings: Settings) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liveboard.functions.times import interval, parse_compact
 from liveboard.operators.aggregates import greatest_row
-from liveboard.operators.filters import empty_to_null, filter_complete
+from liveboard.operators.filters import empty_to_null, filter_complete, filter_timed
 from liveboard.operators.sequences import last_before, next_value, total_before, with_running
 from liveboard.schemas import CALL_DETAILS, CALL_KEY
 
@@ -36,7 +36,7 @@ def latest_versions(events: DataFrame) -> DataFrame:
 
 def dated_calls(events: DataFrame) -> DataFrame:
     """The latest versions of the calls whose time is a real one."""
-    return latest_versions(events).where("called_at IS NOT NULL")
+    return filter_timed(latest_versions(events), "ad_ts", "called_at")
 
 
 def version_spans(events: DataFrame) -> DataFrame:
@@ -67,5 +67,5 @@ def type_changes(events: DataFrame, freeze_after: timedelta) -> DataFrame:
 
 
 def _distinct_versions(events: DataFrame) -> DataFrame:
-    versions = keyed_versions(events).withColumn("valid_from", parse_compact("udts"))
-    return versions.where("valid_from IS NOT NULL").select(*CALL_KEY, *_VERSION).distinct()
+    versions = filter_timed(keyed_versions(events), "udts", "valid_from")
+    return versions.select(*CALL_KEY, *_VERSION).distinct()

@@ -82,8 +82,7 @@ def unit_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every unit on every call, when it was sent, set off, arrived and was free again.
 
     Of repeated statuses the first counts, but the last of those that free the unit.
-    ``travel_seconds`` runs from dispatch to arrival, and is null if the log has them the wrong way
-    round.
+    ``travel_seconds`` runs from dispatch to arrival, and is null if the arrival is dated earlier.
     """
     return units.trips(read_table(spark, source_dir, "unit_history"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liveboard.functions.text import collection_to_text
 from liveboard.functions.times import parse_compact, seconds_between
 from liveboard.operators.aggregates import count_distinct_by, list_in_order
-from liveboard.operators.filters import empty_to_null, filter_code, filter_complete
+from liveboard.operators.filters import empty_to_null, filter_code, filter_complete, filter_timed
 from liveboard.schemas import ARRIVED, AVAILABLE, DISPATCHED, EN_ROUTE, UNIT_CALL_KEY
 
 
@@ -31,7 +31,7 @@ def with_status_time(history: DataFrame) -> DataFrame:
 
 def timed_statuses(history: DataFrame, required: Iterable[str]) -> DataFrame:
     """The rows that have the ``required`` columns and a real time, given as ``status_at``."""
-    return with_status_time(filter_complete(history, required)).where("status_at IS NOT NULL")
+    return filter_timed(filter_complete(history, required), "cdts", "status_at")
 
 
 def rosters(history: DataFrame) -> DataFrame:

@@ -46,13 +46,13 @@ def early_knowledge(
     described = own.selectExpr(
         *CALL_KEY,
         "closed_at AS closed_early_at",
-        "array(hash('type', tycod), hash('subtype', tycod, sub_tycod), hash(ag_id)) AS own",
+        "array('type ' || tycod, 'type ' || tycod || ' ' || sub_tycod, 'agency ' || ag_id) AS own",
     )
     calls = (
         dated_calls(events)
         .join(described, list(CALL_KEY), "left")
         .withColumn("known_until", F.col("called_at") + interval(horizon))
-        .withColumn("terms", F.coalesce("own", F.array()))
+        .withColumn("terms", F.expr("transform(array_compact(nvl(own, array())), t -> hash(t))"))
     )
     said = event_lines(lines, settings).withColumn("fact", F.explode(words("comm")))
     involved = _tally(events, ["eid"], "num_1").withColumn("fact", F.expr("'call ' || rank_no"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from liveboard.functions.text import matches_any_rule
-from liveboard.functions.times import format_compact, time_cutoff
+from liveboard.functions.times import format_compact, parse_compact, time_cutoff
 from liveboard.schemas import CURRENT
 from liveboard.settings import DenyRule
 
@@ -71,6 +71,13 @@ def filter_recent(df: DataFrame, column: str, as_of: datetime, lookback: timedel
     return df.where(F.col(column) > (format_compact(cutoff) if _is_text(df, column) else cutoff))
 
 
+def filter_timed(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Rows whose text column holds a real time, with that time added as ``name``."""
+    # Spark would push a filter below a plain projection, and so parse every text twice.
+    once = F.explode(F.array(parse_compact(column)))
+    return df.withColumn(name, once).where(F.col(name).isNotNull())
+
+
 def filter_denylist(df: DataFrame, column: str, rules: Iterable[DenyRule]) -> DataFrame:
     """Rows whose text is neither missing nor matched by a rule. Nothing is masked."""
     text = F.col(column)

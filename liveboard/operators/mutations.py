@@ -33,9 +33,8 @@ def update_matched(
     to add that says ``updated`` or ``kept``. The job fails if different source rows share a key;
     turn ``check_keys`` off for a source that has one row per key by construction.
     """
-    source = source.select(*keys, *columns)
     if check_keys:
-        source = _one_row_per_key(source, keys)
+        source = _one_row_per_key(source.select(*keys, *columns), keys)
     joined = lookup_join(target, source.select(*keys, F.struct(*columns).alias("_new")), keys)
     values = {name: f"`{name}`" for name in target.columns}
     values |= {name: f"IF(_new IS NULL, `{name}`, _new.`{name}`)" for name in columns}

@@ -25,6 +25,8 @@ def start_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # Noting each expression's line of Python would double the calls into the JVM.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A cycle compiles more classes than the default cache holds, and a service repeats it.
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Streaming state lives on disk, so its size is not limited by the executors' heap.

@@ -24,7 +24,7 @@ class SharedPath:
 
     def hadoop(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this path."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.url)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.url)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

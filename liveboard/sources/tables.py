@@ -64,7 +64,7 @@ def scan_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
         check_schema(source, table.schema, schema)
         return table.select(schema.names)
     check_schema(source, spark.read.parquet(source).schema, schema)
-    return spark.read.schema(schema).parquet(source).select(schema.names)
+    return spark.read.schema(schema).parquet(source).selectExpr(schema.names)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def release_when_due(rows: DataFrame, landing: Landing, due: str) -> DataFrame:
     # would conclude that the rows released from state are null as well, and filter them out.
     heartbeats = landing.stream("heartbeats", absent=rows.schema).withColumn("arrived_at", promised)
     clocked = (
-        union_all([rows, heartbeats])
+        union_all([heartbeats, rows])
         .withColumn("clock", as_instant("arrived_at"))
         .withWatermark("clock", f"{landing.lateness.total_seconds()} seconds")
     )

@@ -84,7 +84,8 @@ def start_holding(
             progress = {"held": state.name, "clocks": clocks}
             (snapshot.folder / _PROGRESS).write_text(json.dumps(progress, default=str))
 
-    return output.start(union_all([_tagged(feeds), landing.stream("heartbeats")]), take_turn)
+    # Heartbeats are looked for first, so that none is seen before the rows that it vouches for.
+    return output.start(union_all([landing.stream("heartbeats"), _tagged(feeds)]), take_turn)
 
 
 def held_rows(output: StreamOutput, batch: Snapshot | None, schema: StructType | str) -> DataFrame:

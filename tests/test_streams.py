@@ -18,7 +18,7 @@ from liveboard.settings import Settings
 from liveboard.sources.files import SharedPath
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, read_sources, read_table
-from liveboard.streaming import alerts, board_state, deadlines, ingest, windows
+from liveboard.streaming import alerts, board_state, deadlines, ingest, live, windows
 from liveboard.streaming.holding import held_rows
 from liveboard.streaming.jobs import refresh_at_ticks
 from liveboard.streaming.landing import Landing
@@ -245,6 +245,20 @@ def test_the_fed_board_holds_early_lines_emits_changes_and_forgets(folder):
     assert bag(changes) == {("upsert", at("12:02")): 1, ("delete", at("12:32")): 1}
 
 
+def test_a_followed_stream_waits_for_rows_within_its_lateness(spark, folder, monkeypatch):
+    def stop_when_caught_up(query):
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(live, "run_to_end", stop_when_caught_up)
+    landing = Landing(folder / "landing")
+    calls = [CALL | {"arrived_at": at(clock)} for clock in ("12:01", "12:15")]
+    landing.deliver({"agency_events": table(spark, "agency_events", calls)})
+    settings = Settings(refresh_interval=timedelta(seconds=1))
+    live.follow(spark, "windows", landing.folder.url, folder.url, None, 600, settings)
+    assert max(bag(windows.read_call_windows(StreamOutput(folder)), "window_end")) == (at("12:05"),)
+
+
 def test_a_backfill_refuses_to_deliver_its_rows_twice(spark, messy_dir, folder):
     (folder / "landing" / "agency_events.parquet").make_folder()
     with pytest.raises(FileExistsError):
