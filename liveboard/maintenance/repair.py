@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import empty_to_null, filter_complete
-from liveboard.operators.joins import lookup_join
+from liveboard.operators.joins import lookup_join, never_broadcast
 from liveboard.operators.mutations import DUPLICATE_KEY, NULL_KEY, any_null
 from liveboard.schemas import ADDRESS, BOARD, CALL_KEY
 
@@ -35,7 +35,8 @@ def removed_rows(board: DataFrame, repaired: DataFrame) -> DataFrame:
     """Each different row that the repair removed, with the ``reason`` and its ``copies``."""
     row = F.struct(*BOARD.names)
     distinct = empty_to_null(board).groupBy(BOARD.names).count()
-    compared = lookup_join(distinct, repaired.select(*CALL_KEY, row.alias("best")), CALL_KEY)
+    best = never_broadcast(repaired.select(*CALL_KEY, row.alias("best")))
+    compared = lookup_join(distinct, best, CALL_KEY)
     is_best = row.eqNullSafe(F.col("best"))
     reason = (
         F.when(any_null(CALL_KEY), NULL_KEY).when(is_best, REPEATED_ROW).otherwise(DUPLICATE_KEY)

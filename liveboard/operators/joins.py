@@ -44,6 +44,14 @@ def lookup_join(
     return joined.where(f"_found <=> `{keys[0]}`").drop("_found")
 
 
+def never_broadcast(lookup: DataFrame) -> DataFrame:
+    """Mark a stored table whose rows repeat long texts.
+
+    Spark judges a stored table by the size of its files, in which such rows take almost no room.
+    """
+    return lookup.hint("merge")
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Nulls never match."""
     return splittable_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")

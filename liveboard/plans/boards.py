@@ -101,13 +101,14 @@ class BoardStore:
         """
         done: list[datetime] = []
         while times := _next_times(ticks, after=done[-1] if done else None):
+            if done:
+                board = self.board(done[-1])
             if len(times) == 1 or _repeats_a_key(board):
                 times = times[:1]
                 self.refresh(board, arrived_by(sources, times[0]), times[0])
             else:
                 self._replay(board, sources, Ticks(times))
             done += times
-            board = self.board(done[-1])
         return done
 
     def _replay(self, board: DataFrame, sources: Sources, ticks: Ticks) -> None:

@@ -13,7 +13,7 @@ from liveboard.operators.mutations import INSERTED, UPDATED, mark_conflicts, spl
 from liveboard.plans import collect, merge
 from liveboard.schemas import BOARD, CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.scratch import Keep, recompute
+from liveboard.sources.scratch import Keep, keep_all, recompute
 from liveboard.sources.tables import Sources
 
 
@@ -74,11 +74,13 @@ def _collect_and_merge(
     board: DataFrame, sources: Sources, as_of: datetime, settings: Settings, keep: Keep
 ) -> Cycle:
     events, locations, lines, history = sources
-    calls = collect.recent_calls(events, locations, as_of, settings)
-    digests = collect.comment_digests(events, lines, as_of, settings)
-    counts = collect.arrived_unit_counts(events, history, as_of, settings)
-
-    mergeable, conflicts = split_conflicts(mark_conflicts(keep(calls), CALL_KEY))
+    calls, digests, counts = keep_all(
+        keep,
+        collect.recent_calls(events, locations, as_of, settings),
+        collect.comment_digests(events, lines, as_of, settings),
+        collect.arrived_unit_counts(events, history, as_of, settings),
+    )
+    mergeable, conflicts = split_conflicts(mark_conflicts(calls, CALL_KEY))
     board = merge.merge_calls(board, mergeable)
     board = merge.merge_comments(board, digests)
     board = merge.merge_unit_counts(board, counts)

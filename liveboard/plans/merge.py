@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from liveboard.functions.text import text_prefix
 from liveboard.functions.times import COMPACT_DIGITS, format_compact, time_cutoff
+from liveboard.operators.joins import never_broadcast
 from liveboard.operators.mutations import delete_where, update_matched, upsert
 from liveboard.schemas import CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
@@ -25,7 +26,8 @@ def merge_calls(board: DataFrame, calls: DataFrame, action: str | None = None) -
 
 def merge_comments(board: DataFrame, digests: DataFrame, action: str | None = None) -> DataFrame:
     """Replace the comments of the rows that have a fresh digest."""
-    return update_matched(board, digests, CALL_KEY, ["comments"], action, check_keys=False)
+    fresh = never_broadcast(digests)
+    return update_matched(board, fresh, CALL_KEY, ["comments"], action, check_keys=False)
 
 
 def merge_unit_counts(board: DataFrame, counts: DataFrame, action: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from liveboard.operators.mutations import mark_conflicts, split_conflicts
 from liveboard.plans import collect
 from liveboard.schemas import ADDRESS, BOARD, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.scratch import Keep, recompute
+from liveboard.sources.scratch import Keep, keep_all, recompute
 from liveboard.sources.tables import Sources
 
 # The most ticks in one pass. It bounds every per-call window and per-event array below.
@@ -113,10 +113,13 @@ def replay(
         within = events.withColumn("seen_until", F.least("seen_until", ticks.first_past(lookback)))
         return _per_tick(within, "seen_from", "seen_until")
 
-    calls = _calls(collected(settings.call_lookback), events, locations)
-    mergeable, conflicts = split_conflicts(mark_conflicts(keep(calls), ["tick", *CALL_KEY]))
-    digests = _digests(collected(settings.comment_lookback), events, lines, settings)
-    counts = _counts(collected(settings.unit_lookback), events, history)
+    calls, digests, counts = keep_all(
+        keep,
+        _calls(collected(settings.call_lookback), events, locations),
+        _digests(collected(settings.comment_lookback), events, lines, settings),
+        _counts(collected(settings.unit_lookback), events, history),
+    )
+    mergeable, conflicts = split_conflicts(mark_conflicts(calls, ["tick", *CALL_KEY]))
 
     def step(number: int, rows: DataFrame, *values: Column | str) -> DataFrame:
         return rows.select(*CALL_KEY, "tick", F.lit(number).alias("step"), *values)
@@ -194,7 +197,7 @@ def _counts(collected: DataFrame, events: DataFrame, history: DataFrame) -> Data
     return (
         collect.join_units(collected.select("tick", *CALL_KEY, "ag_id").distinct(), newcomers)
         .where(F.array_min("newcomers.seen_from") <= F.col("tick"))
-        .withColumn("unit_count", F.expr(so_far))
+        .select("tick", *CALL_KEY, "ag_id", F.expr(so_far).alias("unit_count"))
     )
 
 

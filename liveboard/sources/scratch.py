@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liveboard.session import concurrently
 from liveboard.sources.files import SharedPath
 
 # What a plan does with an intermediate result that it reads more than once.
@@ -88,8 +89,14 @@ def recompute(df: DataFrame) -> DataFrame:
 def keeping(spark: SparkSession) -> Iterator[Keep]:
     """Give a ``Keep`` that writes results to a working folder, which lasts until the block ends.
 
-    Spark then knows their true size when it plans the next join. If one is small it is broadcast,
+    Spark then knows their size when it plans the next join. If one is small it is broadcast,
     and the large table on the other side is never shuffled.
     """
     with working_folder(scratch_root(spark)) as folder:
         yield lambda df: materialize(df, folder / uuid4().hex)
+
+
+def keep_all(keep: Keep, *results: DataFrame) -> list[DataFrame]:
+    """Keep independent results side by side."""
+    spark = results[0].sparkSession
+    return list(concurrently(spark, lambda n: keep(results[n]), range(len(results))).values())
