@@ -252,7 +252,8 @@ def test_a_followed_stream_waits_for_rows_within_its_lateness(spark, folder, mon
 
     monkeypatch.setattr(live, "run_to_end", stop_when_caught_up)
     landing = Landing(folder / "landing")
-    calls = [CALL | {"arrived_at": at(clock)} for clock in ("12:01", "12:15")]
+    clocks = ("12:01", "12:15")
+    calls = [CALL | {"ad_ts": compact(clock), "arrived_at": at(clock)} for clock in clocks]
     landing.deliver({"agency_events": table(spark, "agency_events", calls)})
     settings = Settings(refresh_interval=timedelta(seconds=1))
     live.follow(spark, "windows", landing.folder.url, folder.url, None, 600, settings)
