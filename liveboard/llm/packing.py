@@ -1,8 +1,9 @@
 """Packing documents into training sequences by best-fit decreasing, with certified bin counts.
 
 Pieces are dealt into partitions of bounded size, and each is packed on its own. Dual-feasible
-functions give a number of sequences that no packing of a partition can beat. Partitions that miss
-it exchange their pieces and are packed again. Only lengths take part in this, never tokens.
+functions give a number of sequences that no packing can beat, of a partition or of all pieces.
+Partitions that need more than their share of the latter exchange their pieces and are packed again.
+Only lengths take part in this, never tokens.
 """
 
 from __future__ import annotations
@@ -106,62 +107,82 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return openers, offsets
 
 
-def lower_bound(lengths: np.ndarray, capacity: int, steps: int = 32) -> int:
-    """A number of sequences that every packing of these pieces needs.
+def strongest_weights(counts: np.ndarray, steps: int = 32) -> np.ndarray:
+    """The dual-feasible function that proves most about ``counts`` of each length up to capacity.
 
-    A dual-feasible function maps lengths so that whatever fitted together still does, so the mapped
-    total bounds the count. Two families are composed (Fekete and Schepers, "New Classes of Fast
-    Lower Bounds for Bin Packing Problems", 2001). One rounds lengths down to ``k`` steps. The other
-    ignores pieces below a margin, and counts as full those that leave less room than it.
+    Such a function weighs lengths so that pieces which fit together never outweigh a full piece.
+    Two families are composed (Fekete and Schepers, "New Classes of Fast Lower Bounds for Bin
+    Packing Problems", 2001). One rounds lengths down to ``k`` steps. The other ignores pieces below
+    a margin, and counts as full those that leave less room than it.
     """
-    sizes = np.arange(capacity + 1)
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    capacity, sizes = len(counts) - 1, np.arange(len(counts))
     k = np.arange(1, steps + 1)[:, None]
     whole, rest = np.divmod(sizes * (k + 1), capacity)
-    mapped = np.vstack((sizes, np.where(rest == 0, sizes * k, whole * capacity)))
-    full = mapped[:, -1:]
+    rounded = np.vstack((sizes, np.where(rest == 0, sizes * k, whole * capacity)))
 
     margins = np.arange(1, (capacity + 1) // 2 + 1)
-    up_to = np.cumsum(mapped * counts, axis=1)
-    between = up_to[:, capacity - margins] - up_to[:, margins - 1]
-    above = len(lengths) - np.cumsum(counts)[capacity - margins]
-    return int((above + (between + full - 1) // full).max())
+    up_to = np.cumsum(rounded * counts, axis=1)
+    between = (up_to[:, capacity - margins] - up_to[:, margins - 1]) / rounded[:, -1:]
+    bounds = between + counts.sum() - np.cumsum(counts)[capacity - margins]
+    best, at = np.unravel_index(bounds.argmax(), bounds.shape)
+    outer = [sizes < margins[at], sizes > capacity - margins[at]]
+    return np.select(outer, [0, rounded[best, -1]], rounded[best])
 
 
-def _repack(table: pa.Table, capacity: int) -> pa.Table:
-    """Pack the pieces of some whole sequences anew, unless that takes more sequences."""
+def lower_bound(lengths: np.ndarray, capacity: int, weights: np.ndarray | None = None) -> int:
+    """A number of sequences that these pieces need, by the given weights or by their strongest."""
+    if weights is None:
+        weights = strongest_weights(np.bincount(lengths, minlength=capacity + 1))
+    return int(-(-weights[lengths].sum() // weights[capacity]))
+
+
+def _repack(table: pa.Table, capacity: int, weights: np.ndarray) -> pa.Table:
+    """Pack the pieces of some whole sequences anew, unless that takes more sequences.
+
+    A partition can be optimal by itself and yet have room for what another cannot place. So it is
+    settled only if it also meets its bound by the ``weights`` that all partitions share.
+    """
     table = table.sort_by("item")
     names = ["item", "length", "sequence_id", "offset"]
     items, lengths, sequences, offsets = (table[name].to_numpy() for name in names)
     openers, places = best_fit_decreasing(lengths, capacity)
     if np.count_nonzero(places == 0) <= np.count_nonzero(offsets == 0):
         sequences, offsets = items[openers], places
-    gap = np.count_nonzero(offsets == 0) - lower_bound(lengths, capacity)
+    used = np.count_nonzero(offsets == 0)
+    gap = used - lower_bound(lengths, capacity)
+    certified = used == lower_bound(lengths, capacity, weights)
     # Two pieces that fill a sequence exactly share one in some optimal packing of the whole input.
     _, number, members = np.unique(sequences, return_inverse=True, return_counts=True)
     perfect = (members == 2) & (np.bincount(number, lengths) == capacity)
     columns = [items, lengths, sequences, offsets, np.full(len(items), gap)]
-    return pa.table([*columns, perfect[number] | (gap == 0)], [*names, "gap", "settled"])
+    return pa.table([*columns, perfect[number] | certified], [*names, "gap", "settled"])
 
 
-def _plan(items: DataFrame, capacity: int, partition_pieces: int, exchanges: int) -> DataFrame:
+def _repacked(moving: DataFrame, counts: np.ndarray, partitions: int, turn: int) -> DataFrame:
+    """Deal whole sequences into partitions, differently at each turn, and pack those."""
+    weights = strongest_weights(counts)
+
     def repack(table: pa.Table) -> pa.Table:
-        return _repack(table, capacity)
+        return _repack(table, len(weights) - 1, weights)
+
+    partition = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(partitions))
+    return moving.withColumn("partition", partition).groupBy("partition").applyInArrow(repack, _PLAN)
+
 
-    moving = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset")
-    pieces = sequences = moving.count()
+def _plan(items: DataFrame, capacity: int, partition_pieces: int, exchanges: int) -> DataFrame:
+    moving = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset", "0L AS gap")
+    opened = F.count_if(F.col("offset") == 0)
     settled = []
     with keeping(items.sparkSession) as keep:
         for turn in range(exchanges + 1):
-            partitions = max(math.ceil(pieces / partition_pieces), 1)
-            partition = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(partitions))
-            dealt = moving.withColumn("partition", partition).groupBy("partition")
-            packed = keep(dealt.applyInArrow(repack, _PLAN))
+            counts, sequences = np.zeros((2, capacity + 1), np.int64)
+            for length, *totals in moving.groupBy("length").agg(F.count("*"), opened).collect():
+                counts[length], sequences[length] = totals
+            if not (partitions := math.ceil(counts.sum() / partition_pieces)):
+                break
+            packed = keep(_repacked(moving, counts, partitions, turn))
             settled.append(packed.where("settled"))
-            moving, before = packed.where("NOT settled"), sequences
-            after, pieces, sequences = packed.selectExpr(
-                "count_if(offset = 0)", "count_if(NOT settled)", "count_if(offset = 0 AND NOT settled)"
-            ).first()
-            if partitions == 1 or pieces == 0 or (turn > 0 and after == before):
+            moving = packed.where("NOT settled")
+            if partitions == 1 or (turn and packed.agg(opened).first()[0] == sequences.sum()):
                 break
         return materialize(union_all([*settled, moving]).drop("length", "settled"))
