@@ -23,6 +23,8 @@ from liveboard.llm.words import Words, bounds_of, mix, run_hashes
 _CELLS = (512, 256, 32, 32)
 # Documents are compared with all examples in blocks of this many.
 _BLOCK_ROWS = 256
+# A vote weighs its cosine to this power, so that a few close examples outweigh many loose ones.
+_SHARPNESS = 32
 
 
 def _character_class(byte: int) -> int:
@@ -104,12 +106,14 @@ class QualityModel:
         scores = np.full(len(vectors), 0.5)
         voters = min(self.neighbours, len(self.labels))
         for start in range(0, len(vectors) if voters else 0, _BLOCK_ROWS):
-            block = slice(start, start + _BLOCK_ROWS)
-            cosines = vectors[block] @ self.vectors.T
+            block = scores[start : start + _BLOCK_ROWS]
+            cosines = vectors[start : start + _BLOCK_ROWS] @ self.vectors.T
             farthest = np.partition(cosines, -voters, axis=1)[:, -voters, None]
-            cosines *= cosines >= np.maximum(farthest, 0)
-            good, bad = cosines @ self.labels, cosines @ (1 - self.labels)
-            np.divide(good, good + bad, out=scores[block], where=good + bad > 0)
+            row, example = np.nonzero((cosines >= farthest) & (cosines > 0))
+            weights = cosines[row, example].astype(float) ** _SHARPNESS
+            total = np.bincount(row, weights, len(block))
+            good = np.bincount(row, weights * self.labels[example], len(block))
+            np.divide(good, total, out=block, where=total > 0)
         return scores
 
 
