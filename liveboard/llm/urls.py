@@ -107,13 +107,14 @@ def _block_chance(model: UrlModel) -> Column:
     # Spark folds this into one constant array. A literal per weight would take a call each.
     listed = ",".join(f"{weight:g}" for weight in model.weights)
     weights = F.split(F.lit(listed), ",").cast("array<double>")
+    parts = [_cells(part, model.gram_lengths, len(model.weights)) for part in ("host", "path")]
 
-    def add_part(odds: Column, cells: Column) -> Column:
-        total = F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + F.get(weights, cell))
-        return odds + total / F.sqrt(F.greatest(F.size(cells), F.lit(1)))
+    def odds(cells: Column, by_cell: Column) -> Column:
+        total = F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + F.get(by_cell, cell))
+        return total / F.sqrt(F.greatest(F.size(cells), F.lit(1)))
 
-    parts = (_cells(part, model.gram_lengths, len(model.weights)) for part in ("host", "path"))
-    return 1 / (1 + F.exp(-F.aggregate(F.array(*parts), F.lit(model.bias), add_part)))
+    per_part = F.zip_with(F.array(*parts), F.array_repeat(weights, len(parts)), odds)
+    return 1 / (1 + F.exp(-F.aggregate(per_part, F.lit(model.bias), lambda a, b: a + b)))
 
 
 def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
