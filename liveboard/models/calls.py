@@ -18,6 +18,8 @@ from liveboard.schemas import CALL_KEY, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.scratch import materialize
 
+_MAJOR_UNITS = 3
+
 
 def major_call_chances(
     events: DataFrame,
@@ -27,10 +29,10 @@ def major_call_chances(
     horizon: timedelta,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The chance that many units will arrive, from what is said in a call's first ``horizon``."""
+    """The chance that three or more units arrive, from what is said in a call's first ``horizon``."""
     known = early_knowledge(events, lines, None, horizon, settings)
     counted = lookup_join(known, count_arrived_units(arrivals(history)), UNIT_CALL_KEY)
-    is_major = F.coalesce("unit_count", F.lit(0)) >= settings.alerts.many_units
+    is_major = F.coalesce("unit_count", F.lit(0)) >= _MAJOR_UNITS
     calls = counted.select(*CALL_KEY, "called_at", is_major.alias("is_major"), "terms")
     examples, later = _split(calls, learn_until, F.col("is_major").cast("int"))
     return learning.chance(examples, later, caution=15).drop("terms")

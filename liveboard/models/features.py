@@ -12,14 +12,14 @@ from liveboard.comments.lines import event_lines
 from liveboard.functions.times import interval, parse_compact
 from liveboard.history.calls import dated_calls, latest_versions
 from liveboard.models.learning import FEATURES
-from liveboard.operators.aggregates import top_rows
 from liveboard.operators.filters import filter_complete
 from liveboard.operators.joins import lookup_join, union_all
+from liveboard.operators.sequences import total_before, with_running
 from liveboard.schemas import ARRIVED, AVAILABLE, CALL_KEY, DISPATCHED
 from liveboard.settings import Settings
 
-# To a model, this many calls or units and any more are all simply "many".
-_MANY = 8
+# A model sees a number of calls or units on a log scale, with this many levels per doubling.
+_LEVELS_PER_DOUBLING = 6
 
 
 def words(text: Column | str) -> Column:
@@ -55,21 +55,23 @@ def early_knowledge(
         .withColumn("terms", F.expr("transform(array_compact(nvl(own, array())), t -> hash(t))"))
     )
     said = event_lines(lines, settings).withColumn("fact", F.explode(words("comm")))
-    involved = _tally(events, ["eid"], "num_1").withColumn("fact", F.expr("'call ' || rank_no"))
+    involved = _tally(events, ["eid"], "num_1").withColumn("fact", F.expr("'call ' || level"))
     calls = _add_known_facts(calls, union_all([said, involved]), ["eid"])
     if history is not None:
         telling = history.where(F.col("unit_status").isin(DISPATCHED, ARRIVED, AVAILABLE))
         units = _tally(telling, ["eid", "num_1", "unit_status"], "unid")
-        moved = units.withColumn("fact", F.concat_ws(" ", "unit_status", "rank_no"))
+        moved = units.withColumn("fact", F.concat_ws(" ", "unit_status", "level"))
         calls = _add_known_facts(calls, moved, ["eid", "num_1"])
     return calls.drop("own", "known_until")
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """When each group's first, second, ... different ``item`` became known, by ``rank_no``."""
+    """When each different ``item`` of a group became known, and the ``level`` of its count then."""
     items = filter_complete(rows, [*keys, item]).groupBy(*keys, item)
     first_seen = items.agg(F.min("arrived_at").alias("arrived_at"))
-    return top_rows(first_seen, keys, ["arrived_at"], _MANY)
+    earlier = {"earlier": total_before(F.lit(1))}
+    counted = with_running(first_seen, keys, ["arrived_at"], earlier, sized_by=rows)
+    return counted.withColumn("level", F.rint(_LEVELS_PER_DOUBLING * F.log2(F.col("earlier") + 1)))
 
 
 def _add_known_facts(calls: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

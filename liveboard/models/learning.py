@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 13
-# Labels beyond the most frequent this many are too rare to learn, and are never predicted.
-_MOST_LABELS = 1000
 
 
 def chance(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
@@ -34,21 +32,18 @@ def chance(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
 def likeliest_label(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:
     """Add to ``rows`` the text label that is ``likeliest`` and its ``confidence``.
 
-    Both are null if there are no examples.
+    Every label of the examples is learned, however rare. Both are null if there are no examples.
     """
-    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    counts = dict(by_frequency.take(_MOST_LABELS))
-    labels = F.lit(list(counts)).cast("array<string>")
-    if len(counts) < 2:
-        certainty = F.lit(1.0 if counts else None).cast("double")
-        return rows.withColumns({"likeliest": F.get(labels, 0), "confidence": certainty})
-    numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-    learner = LogisticRegression(family="multinomial", regParam=caution / sum(counts.values()))
-    return _fit_and_apply(learner, numbered.where("label >= 0"), rows).select(
-        *rows.columns,
-        F.get(labels, F.col("prediction").cast("int")).alias("likeliest"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    count, first, last = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if first == last:
+        certainty = F.lit(1.0 if count else None).cast("double")
+        return rows.withColumns({"likeliest": F.lit(first).cast("string"), "confidence": certainty})
+    numbering = StringIndexer(inputCol="label", outputCol="number").fit(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="likeliest", labels=numbering.labels)
+    learner = LogisticRegression(labelCol="number", family="multinomial", regParam=caution / count)
+    rated = naming.transform(_fit_and_apply(learner, numbering.transform(examples), rows))
+    confidence = F.array_max(vector_to_array(F.col("probability")))
+    return rated.select(*rows.columns, "likeliest", confidence.alias("confidence"))
 
 
 def typical_amount(examples: DataFrame, rows: DataFrame, caution: float) -> DataFrame:

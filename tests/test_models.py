@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from liveboard.catalog import JOBS
+from liveboard.models import learning
 from liveboard.models.features import early_knowledge
 from liveboard.models.jobs import CALLS_LEARNED_UNTIL, VERDICTS_LEARNED_UNTIL
 from liveboard.settings import DEFAULTS
+from liveboard.sources.tables import small_table
 from tests.support import at, bag, compact, stated, table, write_tables
 
 
@@ -106,6 +108,25 @@ def test_terms_ignore_flags_blocked_lines_and_whatever_came_too_late(spark):
     assert len(terms(row, news) - known) == 3
 
 
+def test_nine_units_and_ninety_give_different_terms(spark):
+    def call(units):
+        row = {"eid": units, "num_1": "N1", "ad_ts": compact("11:00"), "arrived_at": at("11:00")}
+        return [row | {"unit_status": "DP", "unid": f"U{unit}"} for unit in range(units)]
+
+    names = ("agency_events", "comment_lines", "unit_history")
+    tables = (table(spark, name, call(9) + call(90)) for name in names)
+    few, many = early_knowledge(*tables, timedelta(minutes=2), DEFAULTS).sort("eid").collect()
+    assert set(few.terms) < set(many.terms)
+
+
+def test_the_rarest_of_over_a_thousand_labels_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(learning, "FEATURES", 16)
+    rows = [(["usual"], f"type {number}") for number in range(1001)] * 2 + [(["odd"], "rare")]
+    examples = small_table(spark, rows, "terms array<string>, label string")
+    rated = learning.likeliest_label(examples, examples.where("label = 'rare'"), caution=0.01)
+    assert rated.first().likeliest == "rare"
+
+
 def test_suggested_rules_find_the_secrets_and_report_their_true_effect(spark, tmp_path):
     # The gate codes and the name are made up for the test.
     secrets = [f"{verb} is {1000 + n}" for n in range(4) for verb in ("gate code", "GATE CODE")]
