@@ -17,26 +17,33 @@ from liveboard.operators.aggregates import leading_rows, list_in_order, most_tex
 from liveboard.settings import DEFAULTS, Settings
 
 
-def leading_lines(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+def leading_lines(
+    allowed: DataFrame, keys: Sequence[str], settings: Settings, totals: Sequence[str] = ()
+) -> DataFrame:
     """The lines of each group that reach into its digest, numbered by ``place``."""
     cap, separator = settings.digest_cap, settings.separator
-    return leading_rows(allowed, keys, "comm", reading_order(), cap, separator)
+    return leading_rows(allowed, keys, "comm", reading_order(), cap, separator, totals)
 
 
 def opening_lines(
-    allowed: DataFrame, keys: Sequence[str], settings: Settings, item: Column | str = "comm"
+    allowed: DataFrame,
+    keys: Sequence[str],
+    settings: Settings,
+    item: Column | str = "comm",
+    **totals: Column,
 ) -> DataFrame:
     """One row per group, with ``item`` of each of its leading lines in the array ``opening``.
 
-    The lines are already sorted. A window makes use of that, where an aggregate would sort again.
+    The ``totals`` are summed over all lines of the group in the same pass. The lines are already
+    sorted, and a window makes use of that where an aggregate would sort again.
     """
     in_order = Window.partitionBy(*keys).orderBy(*reading_order())
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        leading_lines(allowed, keys, settings)
+        leading_lines(allowed.withColumns(totals), keys, settings, list(totals))
         .withColumn("opening", F.collect_list(item).over(group))
         .where("place = 1")
-        .select(*keys, "opening")
+        .select(*keys, "opening", *totals)
     )
 
 
@@ -67,29 +74,21 @@ def event_comments(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def measured_digests(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     """Each group's digest, the size of its full text, and the lines not wholly in the digest."""
     gap = len(settings.separator)
-    sizes = allowed.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        (F.sum(F.length("comm") + gap) - gap).alias("full_length"),
-    )
+    sizes = {"line_count": F.lit(1), "width": F.length("comm") + gap}
     # Of the opening lines, only the last can run over the cut.
     last_is_cut = F.length(collection_to_text("opening", settings.separator)) > settings.digest_cap
-    return (
-        opening_lines(allowed, keys, settings)
-        .join(sizes, list(keys))
-        .select(
-            *keys,
-            digest_text("opening", settings).alias("comments"),
-            "line_count",
-            "full_length",
-            (F.col("line_count") - F.size("opening") + last_is_cut.cast("int")).alias("lines_cut"),
-        )
+    return opening_lines(allowed, keys, settings, **sizes).select(
+        *keys,
+        digest_text("opening", settings).alias("comments"),
+        "line_count",
+        (F.col("width") - gap).alias("full_length"),
+        (F.col("line_count") - F.size("opening") + last_is_cut.cast("int")).alias("lines_cut"),
     )
 
 
 def partial_digests(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     """Per group, all that it can add to a digest of several groups: its opening lines and size."""
-    sizes = allowed.groupBy(*keys).agg(F.count("*").alias("line_count"))
-    return opening_lines(allowed, keys, settings, sortable_line()).join(sizes, list(keys))
+    return opening_lines(allowed, keys, settings, sortable_line(), line_count=F.lit(1))
 
 
 def merge_partial_digests(parts: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 
 from liveboard.operators.sequences import Order, total_before, with_running
 
-_RANK_PUSHDOWN_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
-# With more shuffle partitions than this, ``leading_rows`` merges in two steps.
-_ONE_STEP_PARTITIONS = 1000
+# ``leading_rows`` spreads a group over this many parts, each of which passes on one cap of text.
+_SALTS = 1 << 16
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -31,12 +29,8 @@ def top_rows(
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark ranks within each map task first and shuffles only that task's leaders, so a hot group
-    never reaches one task whole. It does so only for ranks up to a session limit, which is raised
-    here if need be.
+    never reaches one task whole. By default it does so for a ``count`` of up to 1,000.
     """
-    conf = df.sparkSession.conf
-    if int(conf.get(_RANK_PUSHDOWN_LIMIT)) < count:
-        conf.set(_RANK_PUSHDOWN_LIMIT, count)
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)
 
@@ -75,26 +69,33 @@ def most_texts_within(cap: int, separator: str) -> int:
 
 
 def leading_rows(
-    df: DataFrame, keys: Sequence[str], column: str, order: Order, cap: int, separator: str
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    order: Order,
+    cap: int,
+    separator: str,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of each group that make up the first ``cap`` code points of its joined texts.
 
     They are numbered in the column ``place``. Texts must not be null or empty. Adding rows to a
-    group only pushes others out, so these rows can stand in for the group in any later merge.
+    group only pushes others out, so these rows can stand in for the group in any later merge. The
+    columns ``totals`` become sums over the whole group in its first row, and null in the others.
 
-    On a very large input even the leaders of all map tasks are too many for one task. So a session
-    that is sized for such input merges them in two steps, the first of which is salted.
+    A group is first cut down in parts, salted by input partition, so no task receives a hot one.
     """
 
     def leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         width = F.length(column) + len(separator)
-        measured = rows.withColumn("_end", F.sum(width).over(so_far))
+        sums = {name: F.sum(name).over(whole) for name in totals}
+        measured = rows.withColumns({"_end": F.sum(width).over(so_far), **sums})
         ranked = top_rows(measured, by, order, most_texts_within(cap, separator), "place")
-        return ranked.where(F.col("_end") - width - len(separator) < cap).drop("_end")
+        kept = ranked.where(F.col("_end") - width - len(separator) < cap).drop("_end")
+        return kept.withColumns({name: F.expr(f"IF(place = 1, `{name}`, NULL)") for name in totals})
 
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions > _ONE_STEP_PARTITIONS:
-        salted = df.withColumn("_salt", F.spark_partition_id() % math.isqrt(partitions))
-        df = leaders(salted, [*keys, "_salt"]).select(df.columns)
-    return leaders(df, keys)
+    salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return leaders(leaders(salted, [*keys, "_salt"]).select(df.columns), keys)

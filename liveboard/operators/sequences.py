@@ -14,14 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from liveboard.operators.joins import union_all
+from liveboard.operators.joins import lookup_join, splittable_join, union_all
 from liveboard.sources.scratch import materialize
 
 # Session setting: a key with more rows than this is hot.
 HOT_KEY_ROWS = "spark.liveboard.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
-# Any further key holds under a thousandth of the rows, and takes the plain window.
-_MOST_HOT_KEYS = 1000
 
 Order = Sequence[Column | str]
 
@@ -88,8 +86,12 @@ def with_running(
     rows = rows.withColumns({_input(name): column.value for name, column in columns.items()})
     if hot_keys is None:
         return _windowed(rows, keys, order, columns).select(result)
-    ordinary = _windowed(rows.where(~hot_keys.test), keys, order, columns)
-    hot = _windowed_in_segments(rows.where(hot_keys.test), keys, order, columns, hot_keys.segments)
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    ordinary, hot = (
+        splittable_join(hashed, hot_keys.hashes, ["_key"], how) for how in ("left_anti", "left_semi")
+    )
+    ordinary = _windowed(ordinary, keys, order, columns)
+    hot = _windowed_in_segments(hot, keys, order, columns, hot_keys.segments)
     return ordinary.select(result).unionByName(hot.select(result))
 
 
@@ -117,21 +119,18 @@ def as_of_join(
 
 
 class _HotKeys(NamedTuple):
-    test: Column
+    hashes: DataFrame
     segments: int
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > threshold)
-    hottest = dict(sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-    if not hottest:
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > threshold)
+    if not (hot_rows := sizes.agg(F.sum("count")).first()[0]):
         return None
-    segments = math.ceil(sum(hottest.values()) / threshold)
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    return _HotKeys(key_hash.isin(list(hottest)), min(segments, partitions))
+    segments = min(math.ceil(hot_rows / threshold), int(conf.get("spark.sql.shuffle.partitions")))
+    return _HotKeys(materialize(sizes.select("_key")), segments)
 
 
 def _input(name: str) -> str:
@@ -167,8 +166,9 @@ def _windowed_in_segments(
         F.struct(*segment).alias("_carried_into"), F.struct(*columns).alias("_carried")
     )
     within = _windowed(segments.repartitionById(count, "_segment"), segment, ["_position"], columns)
-    # The broadcast is bounded: one row per segment, and one more per hot key.
-    joined = within.join(F.broadcast(carried), F.struct(*segment) == F.col("_carried_into"))
+    placed = within.withColumn("_carried_into", F.struct(*segment))
+    # Once the summaries are stored, Spark knows their size and broadcasts them if they are few.
+    joined = lookup_join(placed, materialize(carried), ["_carried_into"])
     return joined.withColumns(
         {name: run.combine(F.col(name), F.col("_carried")[name]) for name, run in columns.items()}
     )

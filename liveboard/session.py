@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
@@ -29,9 +27,8 @@ def start_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A cycle compiles more classes than the default cache holds, and a service repeats it.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            # Streaming state lives on disk, so its size is not limited by the executors' heap.
-            "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # Lets each map task drop the lines that cannot reach a digest, of up to 2,001 lines.
+            "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
             **(conf or {}),
         }
     )

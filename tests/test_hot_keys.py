@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liveboard.catalog import JOBS
 from liveboard.comments.digests import measured_digests
 from liveboard.comments.lines import event_lines
-from liveboard.operators import aggregates, sequences
+from liveboard.operators import sequences
 from liveboard.settings import DEFAULTS
 from liveboard.sources.tables import read_table, small_table
 from tests.support import assert_same, bag, plan_of, stated
@@ -101,9 +101,19 @@ def test_job_is_unchanged_when_most_keys_are_hot(spark, configure, messy_dir, jo
     assert_same(JOBS[job](spark, messy_dir), stated(job, messy_dir))
 
 
-def test_digests_are_unchanged_when_merged_in_two_steps(spark, monkeypatch, messy_dir):
-    monkeypatch.setattr(aggregates, "_ONE_STEP_PARTITIONS", 1)
+def test_every_hot_key_is_split_however_many_there_are(spark, configure):
+    configure(SPLIT_EVERYTHING)
+    rows = spark.range(1500 * 5).selectExpr("id % 1500 AS key", "id AS time")
+    assert sequences._hot_keys(rows, ["key"]).hashes.count() == 1500
+    numbered = sequences.with_running(rows, ["key"], ["time"], {"n": sequences.total_before(F.lit(1))})
+    assert bag(numbered.selectExpr("n = time div 1500")) == {(True,): 1500 * 5}
+
+
+def test_digests_are_merged_in_two_steps_from_one_scan_in_any_session(spark, configure, messy_dir):
+    limit = "spark.sql.optimizer.windowGroupLimitThreshold"
+    configure({limit: "1000"})
     lines = event_lines(read_table(spark, messy_dir, "comment_lines").repartition(5))
     digests = measured_digests(lines, ["eid"], DEFAULTS)
-    assert re.search(r"WindowGroupLimit .*_salt.*Partial", plan_of(digests))
+    assert re.search(r"hashpartitioning\(eid#\w+, _salt", plan_of(digests))
+    assert plan_of(digests).count("FileScan") == 1 and spark.conf.get(limit) == "1000"
     assert_same(digests, stated("event_digests", messy_dir))
