@@ -1,6 +1,7 @@
 """Roots of a forest and connected components, in a number of passes logarithmic in chain length.
 
 Every pass is written to the shared scratch folder, which keeps plans short and outlives executors.
+Only the result stays there.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.operators.joins import lookup_join, union_all
-from liveboard.sources.scratch import materialize
+from liveboard.sources.scratch import Keep, keeping, materialize
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -18,16 +19,19 @@ def forest_roots(links: DataFrame) -> DataFrame:
     In each pass a node jumps to its ancestor's ancestor, doubling the distance it has covered.
     Nodes that have reached their root take no further part, so a large tree's root is no hot key.
     """
-    climbing = materialize(
-        links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
-    )
+    with keeping(links.sparkSession) as keep:
+        return materialize(_climb(links, keep))
+
+
+def _climb(links: DataFrame, keep: Keep) -> DataFrame:
+    climbing = keep(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled"))
     settled = [climbing.where("settled")]
     remaining = climbing.count()
     while remaining:
         ancestors = union_all([climbing, *settled]).selectExpr(
             "node AS root", "struct(root, depth, settled) AS above"
         )
-        moved = materialize(
+        moved = keep(
             lookup_join(climbing, ancestors, ["root"]).selectExpr(
                 "node",
                 "coalesce(above.root, root) AS root",
@@ -50,23 +54,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node under its smallest neighbour and shrinks the resulting trees to their roots, so edges are
     never multiplied and only those between different trees go on.
     """
+    with keeping(edges.sparkSession) as keep:
+        return materialize(_contract(edges, keep))
+
+
+def _contract(edges: DataFrame, keep: Keep) -> DataFrame:
     merges = []
-    edges = _descending_edges(edges)
+    edges = keep(_descending_edges(edges))
     while not edges.isEmpty():
         links = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = forest_roots(links).select("node", F.col("root").alias("component"))
+        roots = _climb(links, keep).select("node", F.col("root").alias("component"))
         merges.append(roots)
-        edges = _descending_edges(_rename(_rename(edges, "a", roots), "b", roots))
+        edges = keep(_descending_edges(_rename(_rename(edges, "a", roots), "b", roots)))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for roots in reversed(merges):
-        components = materialize(_rename(roots, "component", components).unionByName(components))
+        components = keep(_rename(roots, "component", components).unionByName(components))
     return components
 
 
 def _descending_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.where("a != b")
-    return materialize(proper.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
 def _rename(df: DataFrame, column: str, components: DataFrame) -> DataFrame:

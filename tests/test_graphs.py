@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from liveboard.operators.graphs import connected_components, forest_roots
+from liveboard.sources.scratch import scratch_root
 from liveboard.sources.tables import small_table
 from tests.support import bag
 
@@ -29,7 +30,9 @@ def test_components_equal_those_found_by_merging_sets(spark):
     for a, b in edges:
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
+    before = scratch_root(spark).names()
     found = connected_components(small_table(spark, [*edges, (None, 1)], "a bigint, b bigint"))
+    assert len(scratch_root(spark).names()) == len(before) + 1
     assert bag(found) == {
         (node, min(group)): 1 for node, group in groups.items() if node != min(group)
     }
