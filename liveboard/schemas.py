@@ -16,8 +16,10 @@ from pyspark.sql.types import (
 
 # A column has the same type in every table. Those not named here are text.
 _TYPES = {
-    **dict.fromkeys(["eid", "unit_count", "seq", "tick_id", "review_id"], LongType()),
-    **dict.fromkeys(["esz", "lin_grp", "lin_ord", "comm_key", "is_internal"], IntegerType()),
+    **dict.fromkeys(["eid", "unit_count", "seq", "tick_id", "review_id", "rule_id"], LongType()),
+    **dict.fromkeys(
+        ["esz", "lin_grp", "lin_ord", "comm_key", "is_internal", "min_units"], IntegerType()
+    ),
     **dict.fromkeys(["arrived_at", "as_of", "reviewed_at"], TimestampNTZType()),
 }
 
@@ -69,6 +71,8 @@ CHANGE_FEED = _schema(
 REFRESH_TICKS = _schema("tick_id", "as_of")
 HEARTBEATS = _schema("as_of")
 REVIEWED_LINES = _schema("review_id", "comm", "is_internal", "reviewed_at")
+PUBLISHED_BOARDS = _schema(*BOARD.names, "as_of")
+ALERT_RULES = _schema("rule_id", "recipient", "esz", "tycod", "phrase", "min_units")
 
 TABLES = {
     **SOURCES,
@@ -77,6 +81,8 @@ TABLES = {
     "refresh_ticks": REFRESH_TICKS,
     "heartbeats": HEARTBEATS,
     "reviewed_lines": REVIEWED_LINES,
+    "published_boards": PUBLISHED_BOARDS,
+    "alert_rules": ALERT_RULES,
 }
 
 # Codes of the dispatch system.

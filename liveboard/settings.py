@@ -65,17 +65,29 @@ class Database:
 
     ``text_width`` sizes the text columns of tables that the library creates. Without it Spark
     picks a type, which in some databases is too narrow for a digest.
+
+    ``binary_collation`` promises that the database orders text by code point. A cutoff is then sent
+    as one comparison, which an index can serve.
+
+    ``arrivals`` is roughly the first and the last time at which source rows arrived. An extract
+    divides that span among its connections. Without it, it first reads the times to find out.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_width: int | None = None
+    binary_collation: bool = False
+    arrivals: Sequence[datetime] | None = None
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How far back each step of a cycle looks, how long rows stay, and how digests are written."""
+    """How far back each step of a cycle looks, how long rows stay, and how digests are written.
+
+    ``table_names`` maps the library's name for a table to the site's own, be that a table or view
+    of a database or of Spark's catalog, or a staging table.
+    """
 
     call_lookback: timedelta = timedelta(minutes=8)
     comment_lookback: timedelta = timedelta(minutes=8)
@@ -88,6 +100,7 @@ class Settings:
     digest_cap: int = 4000
     alerts: AlertRules = AlertRules()
     database: Database | None = None
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for setting in fields(self):
@@ -99,6 +112,9 @@ class Settings:
     def longest_lookback(self) -> timedelta:
         return max(self.call_lookback, self.comment_lookback, self.unit_lookback)
 
+    def name_of(self, table: str) -> str:
+        return self.table_names.get(table, table)
+
     def with_lookback(self, lookback: timedelta) -> Settings:
         """These settings with all three lookbacks set to one length."""
         return replace(

@@ -42,10 +42,10 @@ class SharedPath:
         system, path = self.hadoop()
         system.mkdirs(path)
 
-    def write_text(self, text: str) -> None:
-        """Create a small file, and the folders above it. Fails if the file exists."""
+    def write_text(self, text: str, again: bool = False) -> None:
+        """Create a small file, and the folders above it. It may exist only if written ``again``."""
         system, path = self.hadoop()
-        with closing(system.create(path, False)) as file:
+        with closing(system.create(path, again)) as file:
             file.write(text.encode())
 
     def touch(self) -> None:

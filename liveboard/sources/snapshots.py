@@ -10,10 +10,11 @@ A store has one writer at a time. Published files are never deleted.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ from liveboard.sources.scratch import materialize, output_folder, working_folder
 from liveboard.sources.tables import small_table
 
 _MARKER = "_COMPLETE"
+# A file that names the greatest label, so that a store of years of versions need not be listed.
+_NEWEST = "_NEWEST"
 # The label of a store that holds a single edition of its tables.
 _ONLY = "current"
 
@@ -63,11 +66,10 @@ class SnapshotStore:
     @contextmanager
     def publishing(self, label: str = _ONLY) -> Iterator[Snapshot]:
         """Give a new snapshot to fill. It becomes visible only if the block ends without error."""
-        attempts = self._attempts(label)
-        number = int(attempts[-1].partition("-")[0]) + 1 if attempts else 1
-        snapshot = Snapshot(label, self._folder(label) / f"{numbered(number)}-{uuid4().hex[:8]}")
-        yield snapshot
-        (snapshot.folder / _MARKER).touch()
+        if label != _ONLY:
+            self._note(label)
+        with self._attempt(label) as snapshot:
+            yield snapshot
 
     def publish(self, tables: Mapping[str, DataFrame], label: str = _ONLY) -> dict[str, DataFrame]:
         """Publish tables under one label, and return them as read back."""
@@ -90,8 +92,10 @@ class SnapshotStore:
 
             written = concurrently(self.root.spark, write, tables)
             published = sorted(set(labels).union(*written.values()))
+            if published:
+                self._note(published[-1])
             for label in published:
-                with self.publishing(label) as snapshot:
+                with self._attempt(label) as snapshot:
                     for name, filled in written.items():
                         if label in filled:
                             (incoming / name / f"{self.key}={label}").move_to(snapshot.path(name))
@@ -109,12 +113,19 @@ class SnapshotStore:
 
     def latest(self, before: str | None = None) -> Snapshot | None:
         """The complete snapshot with the greatest label, or the greatest below ``before``."""
-        labels = (label for label in self._labels_in(self.root) if not before or label < before)
+        noted = self._noted()
+        if noted and (not before or noted < before) and (newest := self.get(noted)):
+            return newest
+        labels = (label for label in self.labels() if not before or label < before)
         return next(filter(None, map(self.get, sorted(labels, reverse=True))), None)
 
+    def labels(self) -> list[str]:
+        """The labels of all snapshots, complete or not, in ascending order."""
+        return self._labels_in(self.root)
+
     def snapshots(self, labels: Iterable[str] | None = None) -> list[Snapshot]:
         """The complete snapshots of the given labels, or of all."""
-        wanted = self._labels_in(self.root) if labels is None else labels
+        wanted = self.labels() if labels is None else labels
         return list(filter(None, map(self.get, wanted)))
 
     def read_all(
@@ -126,6 +137,27 @@ class SnapshotStore:
             return small_table(self.root.spark, [], schema)
         return self.root.spark.read.schema(schema).parquet(*paths)
 
+    @contextmanager
+    def _attempt(self, label: str) -> Iterator[Snapshot]:
+        attempts = self._attempts(label)
+        number = int(attempts[-1].partition("-")[0]) + 1 if attempts else 1
+        snapshot = Snapshot(label, self._folder(label) / f"{numbered(number)}-{uuid4().hex[:8]}")
+        yield snapshot
+        (snapshot.folder / _MARKER).touch()
+
+    def _noted(self) -> str | None:
+        """A label that no other exceeds, unless the note is missing or being written."""
+        with suppress(Py4JJavaError):
+            label, ended, _ = (self.root / _NEWEST).read_text().partition("\n")
+            return label if ended else None
+
+    def _note(self, label: str) -> None:
+        """A label is noted before it is published, so a stop never leaves the note too low."""
+        noted = self._noted()
+        greatest = max([label, *([noted] if noted else self.labels())])
+        if greatest != noted:
+            (self.root / _NEWEST).write_text(f"{greatest}\n", again=True)
+
     def _folder(self, label: str) -> SharedPath:
         return self.root / f"{self.key}={label}"
 

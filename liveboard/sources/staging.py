@@ -1,4 +1,4 @@
-"""Staging tables: stored rows that one step appends and a later step reads and empties."""
+"""Staging tables: stored rows that one step appends and a later step, or run, reads and empties."""
 
 from __future__ import annotations
 
@@ -9,30 +9,50 @@ from pyspark.sql.types import StructType
 
 from liveboard.operators.filters import project_columns
 from liveboard.sources.files import SharedPath
+from liveboard.sources.scratch import working_folder
+from liveboard.sources.snapshots import Snapshot, SnapshotStore
 from liveboard.sources.tables import small_table
 
+_ROWS = "rows"
+
 
 class StagingTable:
-    """An empty table in a folder of its own under ``parent``.
+    """The table ``<parent>/<name>``, which is empty until something is appended to it.
 
-    No two runs share that folder, so rows left by a run that stopped can never be merged later.
+    Emptying it starts a new edition. The files of former editions are left to expire.
     """
 
     def __init__(self, parent: SharedPath, name: str, schema: StructType):
         self.schema = schema
-        self._folder = parent / f"{name}-{uuid4().hex}"
-        self._folder.make_folder()
+        self._spark = parent.spark
+        self._editions = SnapshotStore(parent / name)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return the table's contents."""
-        project_columns(rows, self.schema).write.mode("append").parquet(self._folder.url)
-        return self.read()
+        """Add all of the rows or none, matching columns by name, and return the table's contents."""
+        if not (edition := self._editions.get()):
+            return self.refill(rows)
+        with working_folder(self._editions.root) as incoming:
+            self._write(rows, incoming / _ROWS).move_to(edition.path(_ROWS) / uuid4().hex)
+        return self._read(edition)
+
+    def refill(self, rows: DataFrame) -> DataFrame:
+        """Empty the table and append the rows, in one step."""
+        with self._editions.publishing() as edition:
+            self._write(rows, edition.path(_ROWS) / uuid4().hex)
+        return self._read(edition)
 
     def truncate(self) -> DataFrame:
         """Remove all rows but keep the schema, and return the table's contents."""
-        nothing = small_table(self._folder.spark, [], self.schema)
-        nothing.write.mode("overwrite").parquet(self._folder.url)
-        return self.read()
+        return self.refill(small_table(self._spark, [], self.schema))
 
     def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(self.schema).parquet(self._folder.url)
+        edition = self._editions.get()
+        return self._read(edition) if edition else small_table(self._spark, [], self.schema)
+
+    def _write(self, rows: DataFrame, folder: SharedPath) -> SharedPath:
+        project_columns(rows, self.schema).write.parquet(folder.url)
+        return folder
+
+    def _read(self, edition: Snapshot) -> DataFrame:
+        reader = self._spark.read.schema(self.schema)
+        return reader.parquet(edition.path(_ROWS).url, recursiveFileLookup=True)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from liveboard.schemas import TABLES
+from liveboard.schemas import SOURCES, TABLES
 from liveboard.session import concurrently
+from liveboard.settings import Settings
 
 
 class SchemaError(ValueError):
@@ -80,6 +81,11 @@ def read_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(*read_tables(spark, folder, *Sources._fields))
 
 
+def read_catalog_sources(spark: SparkSession, settings: Settings) -> Sources:
+    """The sources as tables or views of Spark's catalog, under the names in the settings."""
+    return Sources(*(scan_table(spark, settings.name_of(name), TABLES[name]) for name in SOURCES))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -162,4 +162,22 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         verdict | {"review_id": number, "reviewed_at": at("12:00") - timedelta(hours=2 * number)}
         for number, verdict in enumerate(verdicts)
     ]
+
+    tables["published_boards"] = [
+        row | maker.pick(stale) | {"as_of": at(clock)}
+        for clock in ("11:52", "11:54", "11:56")
+        for row in tables["board"]
+        if maker.random.random() < 0.8
+    ]
+    tables["alert_rules"] = [
+        {
+            "rule_id": number,
+            "recipient": maker.pick(["desk", "chief", "press"], "", None),
+            "esz": maker.pick([row["esz"] for row in tables["board"][:3]] + [None]),
+            "tycod": maker.pick([row["tycod"] for row in tables["board"][:2]] + [None, " "]),
+            "phrase": maker.pick([None, None, " OLD", "***"], "", "%"),
+            "min_units": maker.pick([None, None, 4], 0, 5),
+        }
+        for number in range(30)
+    ]
     return tables

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from liveboard.schemas import DIGESTS
+from liveboard.sources.ranged import FILE_ROWS, RangedTable
 from liveboard.sources.scratch import keeping, scratch_root, working_folder
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.staging import StagingTable
@@ -59,7 +60,34 @@ def test_publishing_many_labels_replaces_only_those(spark, folder):
     assert store.publish_each({"a": revised}, ["03"]) == ["02", "03"]
     assert bag(store.read_all("a", "n int")) == {(1,): 1, (20,): 1}
     assert (store.latest().label, store.latest(before="02").label) == ("03", "01")
-    assert folder.names() == ["day=01", "day=02", "day=03"]
+    assert folder.names() == ["_NEWEST", "day=01", "day=02", "day=03"]
+
+
+def test_the_newest_version_is_found_without_listing_all(spark, folder, monkeypatch):
+    store = SnapshotStore(folder)
+    store.publish({"a": numbers(spark, 1)}, "02")
+    with monkeypatch.context() as patch:
+        patch.delattr(SnapshotStore, "labels")
+        for label in ("03", "01"):
+            store.publish({"a": numbers(spark, 1)}, label)
+        assert store.latest().label == store.latest(before="04").label == "03"
+    with pytest.raises(InterruptedError), store.publishing("05"):
+        raise InterruptedError
+    assert store.latest().label == "03"
+
+
+def test_a_small_change_rewrites_only_the_files_near_it(spark, configure, folder):
+    configure({FILE_ROWS: "100"})
+    ranged, store = RangedTable("numbers", "n int", key="n"), SnapshotStore(folder / "a b%")
+    with store.publishing("1") as first:
+        ranged.write(numbers(spark, *range(1000)), first)
+    change = numbers(spark, 150, 870)
+    part = ranged.part_near(change, first)
+    assert set(bag(part.rows)) == set(zip([*range(100, 200), *range(800, 900)]))
+    with store.publishing("2") as second:
+        assert part.replace(part.rows.union(change), second).count() == 202
+    whole = ranged.part_near(numbers(spark), second).others
+    assert bag(whole) == bag(numbers(spark, *range(1000), 150, 870))
 
 
 def test_staging_appends_by_name_and_keeps_its_schema_when_emptied(spark, folder):
@@ -67,9 +95,10 @@ def test_staging_appends_by_name_and_keeps_its_schema_when_emptied(spark, folder
     rows = small_table(spark, [DIGEST], DIGESTS)
     staging.append(rows)
     assert bag(staging.append(rows.select(*reversed(DIGESTS.names)))) == {DIGEST: 2}
-    assert StagingTable(folder, "digests", DIGESTS).read().isEmpty()
-    emptied = staging.truncate()
-    assert emptied.isEmpty() and emptied.schema == DIGESTS
+    later_run = StagingTable(folder, "digests", DIGESTS)
+    assert bag(later_run.read()) == {DIGEST: 2}
+    emptied = later_run.truncate()
+    assert emptied.isEmpty() and emptied.schema == DIGESTS and staging.read().isEmpty()
 
 
 def test_a_working_folder_takes_nothing_else_with_it(folder):
