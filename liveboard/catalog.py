@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from liveboard.maintenance.extract import extract_sources
 from liveboard.plans.database import refresh_database
-from liveboard.streaming.live import follow, keep_refreshing
+from liveboard.plans.delivery import deliver_published
+from liveboard.plans.handover import collect_to_staging, merge_from_staging, purge_staging
+from liveboard.streaming.live import follow, keep_refreshing, poll_database
 
 _PACKAGES = (
     "plans", "streaming", "comments", "history", "maintenance", "audits", "reports", "models",
@@ -27,8 +29,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
 }
 
-# These work on a database, or run until they are stopped.
+# These work on a database, on Spark's catalog or on stored state, or run until they are stopped.
 SERVICES: dict[str, Callable[..., DataFrame | None]] = {
     function.__name__: function
-    for function in (keep_refreshing, follow, refresh_database, extract_sources)
+    for function in (
+        keep_refreshing, follow, poll_database, refresh_database, deliver_published,
+        extract_sources, collect_to_staging, merge_from_staging, purge_staging,
+    )
 }

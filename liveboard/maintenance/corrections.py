@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.comments.digests import event_comments
+from liveboard.comments.lines import candidate_lines
 from liveboard.functions.text import matches_any_rule
 from liveboard.functions.times import wall_clock
 from liveboard.history.calls import latest_versions
@@ -27,12 +28,20 @@ def without_finished_calls(board: DataFrame, events: DataFrame, as_of: datetime)
 def with_leaks_rewritten(
     board: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The board with a fresh digest, or none, wherever a deny rule occurs in the comments."""
+    """The board with a fresh digest, or none, in place of comments that may hold blocked text.
+
+    They may if a deny rule occurs in them. But a rule for the start of a line cannot be seen once
+    lines are joined, so they also may if their event has any blocked line.
+    """
     board = empty_to_null(board)
+    lines = keep_matching(candidate_lines(lines), board.where("comments IS NOT NULL"), ["eid"])
+    is_blocked = matches_any_rule(F.col("comm"), settings.deny_rules)
+    events = lines.groupBy("eid").agg(F.bool_or(is_blocked).alias("has_blocked"))
+    fresh = events.join(event_comments(lines, settings).toDF("eid", "fresh"), "eid", "left")
     leaks = matches_any_rule(F.col("comments"), settings.deny_rules)
-    fresh = event_comments(keep_matching(lines, board.where(leaks), ["eid"]), settings)
+    suspect = F.col("comments").isNotNull() & (leaks | F.col("has_blocked"))
     return (
-        lookup_join(board, fresh.withColumnRenamed("comments", "fresh"), ["eid"])
-        .withColumn("comments", F.when(leaks, F.col("fresh")).otherwise(F.col("comments")))
-        .drop("fresh")
+        lookup_join(board, fresh, ["eid"])
+        .withColumn("comments", F.when(suspect, F.col("fresh")).otherwise(F.col("comments")))
+        .select(board.columns)
     )

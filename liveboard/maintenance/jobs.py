@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liveboard.maintenance import corrections, layout, repair, retention, validation
 from liveboard.maintenance.manifest import publish_with_manifest
+from liveboard.operators.ranges import key_ranges, within_ranges
 from liveboard.settings import DEFAULTS, EXTRACT_TIME, Settings
 from liveboard.sources.scratch import output_folder
 from liveboard.sources.snapshots import SnapshotStore, publish_table
@@ -78,9 +79,10 @@ def evict_finished(
 def scrub_board_comments(
     spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the board with new digests in place of comments that hold dispatcher-only text.
+    """Store the board with new digests in place of comments that may hold dispatcher-only text.
 
     Run it on an inherited board, or after tightening the deny list: frozen rows keep their text.
     """
     board, lines = read_tables(spark, source_dir, "board", "comment_lines")
+    lines = lines.where(within_ranges("eid", key_ranges(board, "eid")))
     return publish_table("board", corrections.with_leaks_rewritten(board, lines, settings), target)

@@ -42,9 +42,10 @@ class BoardStore:
     def label(as_of: datetime) -> str:
         return as_of.strftime(_LABEL)
 
-    def times(self) -> list[datetime]:
-        """The times of all complete versions, oldest first."""
-        return [datetime.strptime(version.label, _LABEL) for version in self.versions.snapshots()]
+    def times(self, after: datetime | None = None) -> list[datetime]:
+        """The times of all complete versions, or of those ``after`` a time, oldest first."""
+        wanted = (label for label in self.versions.labels() if not after or label > self.label(after))
+        return [datetime.strptime(found.label, _LABEL) for found in self.versions.snapshots(wanted)]
 
     def last_time(self, until: datetime | None = None) -> datetime | None:
         """The time of the newest complete version, or of the newest not after ``until``."""
@@ -100,7 +101,7 @@ class BoardStore:
         Each cycle sees the source rows that had arrived by its tick.
         """
         done: list[datetime] = []
-        while times := _next_times(ticks, after=done[-1] if done else None):
+        while times := next_tick_times(ticks, after=done[-1] if done else None):
             if done:
                 board = self.board(done[-1])
             if len(times) == 1 or _repeats_a_key(board):
@@ -130,7 +131,7 @@ class BoardStore:
         return self.versions.read_all(table, StructType([REFRESH_TICKS["as_of"], *schema]), labels)
 
 
-def _next_times(ticks: DataFrame, after: datetime | None) -> list[datetime]:
+def next_tick_times(ticks: DataFrame, after: datetime | None) -> list[datetime]:
     """The next pass's worth of distinct tick times."""
     later = ticks.select("as_of").where(F.col("as_of") > wall_clock(after or datetime.min))
     return [row.as_of for row in later.distinct().sort("as_of").take(TICKS_PER_PASS)]

@@ -7,6 +7,7 @@ paired with individual lines or status rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,23 @@ def open_calls(events: DataFrame, as_of: datetime, lookback: timedelta) -> DataF
     return empty_to_null(filter_recent(current, "ad_ts", as_of, lookback))
 
 
-def recent_part(sources: Sources, as_of: datetime, settings: Settings, keep: Keep) -> Sources:
-    """All that cycles from ``as_of`` on can use of the sources, and as little else as is cheap.
+def near_recent_calls(
+    tables: Sequence[DataFrame], as_of: datetime, lookback: timedelta, keep: Keep
+) -> list[DataFrame]:
+    """The recent open calls of the first table, and the part of each other table near them.
 
     The open calls are kept, so every step has the same view of a table that keeps changing. The
     other sources are limited to the ranges of events that those calls fall into, which lets their
     scans skip the files of the history.
     """
-    events = keep(open_calls(sources.agency_events, as_of, settings.longest_lookback))
+    events = keep(open_calls(tables[0], as_of, lookback))
     nearby = within_ranges("eid", key_ranges(events, "eid"))
-    return sources.map(lambda table: table.where(nearby))._replace(agency_events=events)
+    return [events, *(table.where(nearby) for table in tables[1:])]
+
+
+def recent_part(sources: Sources, as_of: datetime, settings: Settings, keep: Keep) -> Sources:
+    """All that cycles from ``as_of`` on can use of the sources, and as little else as is cheap."""
+    return Sources(*near_recent_calls(sources, as_of, settings.longest_lookback, keep))
 
 
 def join_locations(events: DataFrame, locations: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -36,7 +37,25 @@ def run_cycle(
     A call's details and comments stop changing once it is older than their lookback, and its unit
     count likewise. A closure usually comes later than that, so most calls leave by expiring.
     """
-    merged, conflicts = _collect_and_merge(empty_to_null(board), sources, as_of, settings, keep)
+    collected = keep_all(keep, *collect_rows(sources, as_of, settings))
+    return merge_and_evict(board, collected, as_of, settings)
+
+
+def collect_rows(sources: Sources, as_of: datetime, settings: Settings) -> list[DataFrame]:
+    """The recent calls, their digests and their unit counts."""
+    events, locations, lines, history = sources
+    return [
+        collect.recent_calls(events, locations, as_of, settings),
+        collect.comment_digests(events, lines, as_of, settings),
+        collect.arrived_unit_counts(events, history, as_of, settings),
+    ]
+
+
+def merge_and_evict(
+    board: DataFrame, collected: Sequence[DataFrame], as_of: datetime, settings: Settings
+) -> Cycle:
+    """The second half of a cycle, which needs no source but only what ``collect_rows`` gave."""
+    merged, conflicts = _merge_all(empty_to_null(board), *collected)
     return Cycle(merge.evict_expired(merge.evict_closed(merged), as_of, settings), conflicts)
 
 
@@ -53,7 +72,7 @@ def cycle_changes(
     confuse rows with repeated or null keys.
     """
     tracked = empty_to_null(board).withColumn("before", F.struct(*BOARD.names))
-    merged, _ = _collect_and_merge(tracked, sources, as_of, settings, keep)
+    merged, _ = _merge_all(tracked, *keep_all(keep, *collect_rows(sources, as_of, settings)))
     differences = [F.expr(f"IF({name} <=> before.{name}, NULL, '{name}')") for name in BOARD.names]
     changed = F.concat_ws(",", *differences)
     removal = F.when(merge.is_closed(), "closed").when(merge.is_expired(as_of, settings), "expired")
@@ -70,16 +89,7 @@ def cycle_changes(
     )
 
 
-def _collect_and_merge(
-    board: DataFrame, sources: Sources, as_of: datetime, settings: Settings, keep: Keep
-) -> Cycle:
-    events, locations, lines, history = sources
-    calls, digests, counts = keep_all(
-        keep,
-        collect.recent_calls(events, locations, as_of, settings),
-        collect.comment_digests(events, lines, as_of, settings),
-        collect.arrived_unit_counts(events, history, as_of, settings),
-    )
+def _merge_all(board: DataFrame, calls: DataFrame, digests: DataFrame, counts: DataFrame) -> Cycle:
     mergeable, conflicts = split_conflicts(mark_conflicts(calls, CALL_KEY))
     board = merge.merge_calls(board, mergeable)
     board = merge.merge_comments(board, digests)

@@ -13,25 +13,53 @@ from pyspark.sql import DataFrame, SparkSession
 from liveboard.functions.times import wall_clock
 from liveboard.operators import mutations
 from liveboard.operators.filters import empty_to_null
-from liveboard.plans import collect, cycle, feed, merge, notifications
+from liveboard.plans import collect, cycle, feed, merge, notifications, subscriptions
 from liveboard.plans.boards import BoardStore, empty_board
-from liveboard.plans.staged import run_staged_cycle
-from liveboard.schemas import CALL_KEY, CALLS, CONFLICTS, DIGESTS, UNIT_COUNTS
+from liveboard.plans.staged import run_staged_cycle, staging_tables
+from liveboard.schemas import CALL_KEY, CONFLICTS
 from liveboard.settings import DEFAULTS, EXTRACT_TIME, FEED_END, Settings
-from liveboard.sources.scratch import keeping, output_folder
+from liveboard.sources.scratch import Keep, keeping, materialize, output_folder
 from liveboard.sources.snapshots import SnapshotStore, publish_table, publish_tables
-from liveboard.sources.staging import StagingTable
-from liveboard.sources.tables import read_sources, read_table, read_tables, small_table
+from liveboard.sources.tables import Sources, read_sources, read_table, read_tables, small_table
+
+_OPENING = "opening the sources"
 
 
 def _read_board(spark: SparkSession, source_dir: str) -> DataFrame:
     return empty_to_null(read_table(spark, source_dir, "board"))
 
 
-def _previous_board(
+def _open_inputs(
     spark: SparkSession, source_dir: str, store: BoardStore, as_of: datetime
+) -> tuple[DataFrame, Sources]:
+    """The previous board and the sources. If one cannot be read, the cycle has failed."""
+    with store.reporting(_OPENING):
+        board = store.board(as_of) if store.last_time(as_of) else _read_board(spark, source_dir)
+        return board, read_sources(spark, source_dir)
+
+
+def _calls(
+    spark: SparkSession, source_dir: str, as_of: datetime, settings: Settings, keep: Keep
+) -> DataFrame:
+    tables = read_tables(spark, source_dir, "agency_events", "locations")
+    recent = collect.near_recent_calls(tables, as_of, settings.call_lookback, keep)
+    return collect.recent_calls(*recent, as_of, settings)
+
+
+def _digests(
+    spark: SparkSession, source_dir: str, as_of: datetime, settings: Settings, keep: Keep
 ) -> DataFrame:
-    return store.board(as_of) if store.last_time(as_of) else read_table(spark, source_dir, "board")
+    tables = read_tables(spark, source_dir, "agency_events", "comment_lines")
+    recent = collect.near_recent_calls(tables, as_of, settings.comment_lookback, keep)
+    return collect.comment_digests(*recent, as_of, settings)
+
+
+def _unit_counts(
+    spark: SparkSession, source_dir: str, as_of: datetime, settings: Settings, keep: Keep
+) -> DataFrame:
+    tables = read_tables(spark, source_dir, "agency_events", "unit_history")
+    recent = collect.near_recent_calls(tables, as_of, settings.unit_lookback, keep)
+    return collect.arrived_unit_counts(*recent, as_of, settings)
 
 
 def refresh_board(
@@ -51,8 +79,7 @@ def refresh_board(
     takes over the ``board`` table of ``source_dir``.
     """
     store = BoardStore(output_folder(spark, target), settings)
-    board = _previous_board(spark, source_dir, store, as_of)
-    return store.refresh(board, read_sources(spark, source_dir), as_of)
+    return store.refresh(*_open_inputs(spark, source_dir, store, as_of), as_of)
 
 
 def run_cycle(
@@ -61,9 +88,12 @@ def run_cycle(
     as_of: datetime = EXTRACT_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Preview the board that a refresh would publish, as one lazy plan that writes nothing."""
-    board = read_table(spark, source_dir, "board")
-    return cycle.run_cycle(board, read_sources(spark, source_dir), as_of, settings).board
+    """Preview the board that a refresh would publish, without publishing it.
+
+    Only the recent open calls are written to the scratch space. The rest is one lazy plan.
+    """
+    recent = collect.recent_part(read_sources(spark, source_dir), as_of, settings, materialize)
+    return cycle.run_cycle(read_table(spark, source_dir, "board"), recent, as_of, settings).board
 
 
 def staged_refresh_log(
@@ -80,8 +110,7 @@ def staged_refresh_log(
     update, whether or not a value changed.
     """
     store = BoardStore(output_folder(spark, target), settings)
-    board = _previous_board(spark, source_dir, store, as_of)
-    return run_staged_cycle(store, board, read_sources(spark, source_dir), as_of, settings)
+    return run_staged_cycle(store, *_open_inputs(spark, source_dir, store, as_of), as_of, settings)
 
 
 def rebuild_board(
@@ -96,7 +125,9 @@ def rebuild_board(
     This is one cycle on an empty board that looks back over the whole retention.
     """
     store = BoardStore(output_folder(spark, target), settings.with_lookback(settings.retention))
-    return store.refresh(empty_board(spark), read_sources(spark, source_dir), as_of)
+    with store.reporting(_OPENING):
+        sources = read_sources(spark, source_dir)
+    return store.refresh(empty_board(spark), sources, as_of)
 
 
 def replay_cycles(
@@ -109,8 +140,10 @@ def replay_cycles(
     which a rerun replaces; the result has the rows of all of them, with their ``as_of``.
     """
     store = BoardStore(output_folder(spark, target), settings)
-    ticks = read_table(spark, source_dir, "refresh_ticks")
-    return store.history(store.catch_up(empty_board(spark), read_sources(spark, source_dir), ticks))
+    with store.reporting(_OPENING):
+        ticks = read_table(spark, source_dir, "refresh_ticks")
+        sources = read_sources(spark, source_dir)
+    return store.history(store.catch_up(empty_board(spark), sources, ticks))
 
 
 def publish_board(
@@ -172,14 +205,27 @@ def evaluate_board(
     """Pick the calls on a board that deserve a notification and have not had it yet.
 
     A call qualifies by an urgent type, by having no unit long after an urgent call, by many units
-    or agencies, or by urgent wording; see ``AlertRules``. ``target`` remembers the last evaluation,
-    so a call is returned again only for a new reason. ``source_dir`` may be the folder of any
-    published version.
+    or agencies, or by urgent wording; see ``AlertRules``. ``target`` remembers what was announced
+    until the call expires, so a call is returned again only for a reason that it never had.
+    ``source_dir`` may be the folder of any published version.
     """
     board = read_table(spark, source_dir, "board").withColumn("as_of", wall_clock(as_of))
     calls = notifications.calls_to_notify(board, settings)
     store = SnapshotStore(output_folder(spark, target), key="cycle")
-    return notifications.publish_notifications(store, calls, as_of)
+    return notifications.publish_notifications(store, calls, as_of, settings)
+
+
+def recipient_alerts(
+    spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Work out, from successive published boards, whom to tell of which call and when.
+
+    A rule is met by an open, unexpired board row that satisfies all that the rule sets: its zone,
+    its type, a phrase in the comments, a number of units. A recipient hears of a call once, with
+    the first board on which it meets a rule of theirs, however it changes or comes back afterwards.
+    """
+    boards, rules = read_tables(spark, source_dir, "published_boards", "alert_rules")
+    return publish_table("alerts", subscriptions.first_alerts(boards, rules, settings), target)
 
 
 def backtest_alert_rules(
@@ -205,9 +251,9 @@ def recent_calls(
     A call without a current address drops out. Exact repeats collapse, but a call with two open
     versions or two addresses gives several rows, which the merge will set aside.
     """
-    events, locations = read_tables(spark, source_dir, "agency_events", "locations")
-    calls = collect.recent_calls(events, locations, as_of, settings)
-    return StagingTable(output_folder(spark, target), "calls", CALLS).append(calls)
+    staging = staging_tables(output_folder(spark, target), settings).calls
+    with keeping(spark) as keep:
+        return staging.refill(_calls(spark, source_dir, as_of, settings, keep))
 
 
 def comment_digests(
@@ -222,9 +268,9 @@ def comment_digests(
     The text is the event's lines that pass the deny list, in the order they were written, cut to
     the consumer's field. A call with no such line gets no row, so the board keeps what it has.
     """
-    events, lines = read_tables(spark, source_dir, "agency_events", "comment_lines")
-    digests = collect.comment_digests(events, lines, as_of, settings)
-    return StagingTable(output_folder(spark, target), "digests", DIGESTS).append(digests)
+    staging = staging_tables(output_folder(spark, target), settings).digests
+    with keeping(spark) as keep:
+        return staging.refill(_digests(spark, source_dir, as_of, settings, keep))
 
 
 def arrived_unit_counts(
@@ -239,9 +285,9 @@ def arrived_unit_counts(
     Only the call's own agency counts, and a unit still counts after it has left. A call at which
     nothing has arrived gets no row.
     """
-    events, history = read_tables(spark, source_dir, "agency_events", "unit_history")
-    counts = collect.arrived_unit_counts(events, history, as_of, settings)
-    return StagingTable(output_folder(spark, target), "unit_counts", UNIT_COUNTS).append(counts)
+    staging = staging_tables(output_folder(spark, target), settings).unit_counts
+    with keeping(spark) as keep:
+        return staging.refill(_unit_counts(spark, source_dir, as_of, settings, keep))
 
 
 def merge_calls(
@@ -256,9 +302,8 @@ def merge_calls(
     A match takes over every call column, nulls too, and keeps its comments and unit count. A new
     call starts without either. Nothing is removed.
     """
-    events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     with keeping(spark) as keep:
-        calls = keep(collect.recent_calls(events, locations, as_of, settings))
+        calls = keep(_calls(spark, source_dir, as_of, settings, keep))
         mergeable, conflicts = mutations.split_conflicts(mutations.mark_conflicts(calls, CALL_KEY))
         board = merge.merge_calls(_read_board(spark, source_dir), mergeable)
         return publish_tables({"board": board, "conflicts": conflicts}, target)["board"]
@@ -275,10 +320,10 @@ def merge_comments(
 
     A digest replaces the former text. Rows without a digest stay as they are, and none is added.
     """
-    events, lines = read_tables(spark, source_dir, "agency_events", "comment_lines")
-    digests = collect.comment_digests(events, lines, as_of, settings)
-    board = merge.merge_comments(_read_board(spark, source_dir), digests)
-    return publish_table("board", board, target)
+    with keeping(spark) as keep:
+        digests = _digests(spark, source_dir, as_of, settings, keep)
+        board = merge.merge_comments(_read_board(spark, source_dir), digests)
+        return publish_table("board", board, target)
 
 
 def merge_unit_counts(
@@ -293,10 +338,10 @@ def merge_unit_counts(
     A count applies only to rows that show the agency it was taken for, and may lower the former
     one. No row is added.
     """
-    events, history = read_tables(spark, source_dir, "agency_events", "unit_history")
-    counts = collect.arrived_unit_counts(events, history, as_of, settings)
-    board = merge.merge_unit_counts(_read_board(spark, source_dir), counts)
-    return publish_table("board", board, target)
+    with keeping(spark) as keep:
+        counts = _unit_counts(spark, source_dir, as_of, settings, keep)
+        board = merge.merge_unit_counts(_read_board(spark, source_dir), counts)
+        return publish_table("board", board, target)
 
 
 def merge_conflicts(
@@ -311,9 +356,8 @@ def merge_conflicts(
     A ``null_key`` row would be inserted anew in every cycle. Of ``duplicate_key`` rows, nothing
     says which is right, so all of them are reported.
     """
-    events, locations = read_tables(spark, source_dir, "agency_events", "locations")
     with keeping(spark) as keep:
-        calls = keep(collect.recent_calls(events, locations, as_of, settings))
+        calls = keep(_calls(spark, source_dir, as_of, settings, keep))
         return publish_table("conflicts", mutations.merge_conflicts(calls, CALL_KEY), target)
 
 

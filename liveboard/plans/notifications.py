@@ -11,14 +11,14 @@ from liveboard.functions.text import comparable
 from liveboard.functions.times import parse_compact, seconds_between, time_cutoff
 from liveboard.maintenance.repair import best_rows
 from liveboard.operators.filters import empty_to_null
-from liveboard.operators.joins import drop_matching, lookup_join
+from liveboard.operators.joins import drop_matching, keep_matching, lookup_join
 from liveboard.plans import merge
 from liveboard.plans.boards import BoardStore
 from liveboard.schemas import CALL_KEY, STREET_ADDRESS
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.snapshots import SnapshotStore
 
-_KNOWN = "eid bigint, num_1 string, ad_ts string, reasons string"
+_ANNOUNCED = "eid bigint, num_1 string, ad_ts string, reason string"
 
 
 def calls_to_notify(boards: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,19 +48,26 @@ def calls_to_notify(boards: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def publish_notifications(store: SnapshotStore, calls: DataFrame, as_of: datetime) -> DataFrame:
-    """Store one board's evaluation, and return the calls with a reason that is new since the last.
+def publish_notifications(
+    store: SnapshotStore, calls: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store one board's evaluation, and return the calls with a reason that they never had before.
 
-    A call stays on the board for dozens of cycles, and would otherwise be announced in each.
+    A call stays on the board for dozens of cycles, in which its count of units may fall and rise
+    again, and it may even be missing for a while. So what was announced is kept until it expires.
     """
     label = BoardStore.label(as_of)
     previous = store.latest(before=label)
-    known = store.read_all("evaluated", _KNOWN, [previous.label] if previous else [])
-    news = F.array_except(F.split("reasons", ","), F.split(F.coalesce("known", F.lit("")), ","))
+    known = store.read_all("announced", _ANNOUNCED, [previous.label] if previous else [])
     with store.publishing(label) as snapshot:
         evaluated = snapshot.write("evaluated", calls)
-        compared = lookup_join(evaluated, known.withColumnRenamed("reasons", "known"), CALL_KEY)
-        return snapshot.write("notifications", compared.where(F.size(news) > 0).drop("known"))
+        met = evaluated.select(*CALL_KEY, F.explode(F.split("reasons", ",")).alias("reason"))
+        news = drop_matching(met, known, known.columns)
+        tables = {
+            "announced": merge.evict_expired(known, as_of, settings).unionByName(news),
+            "notifications": keep_matching(evaluated, news, CALL_KEY),
+        }
+        return snapshot.write_all(tables)["notifications"]
 
 
 def first_notifications(calls: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _ENTRY = "work string, started_at timestamp, seconds double, error string"
 
 
 class CycleError(RuntimeError):
-    """A cycle failed, and the board that was published before it still stands."""
+    """A cycle, extract or delivery failed, and what was published before it still stands."""
 
 
 @contextmanager
@@ -40,7 +40,7 @@ def reporting(work: str, journal: SharedPath | None = None) -> Iterator[None]:
     except Exception as error:
         entry["error"] = type(error).__name__
         log.error("%s failed with %s", work, entry["error"])
-        raise CycleError(f"{work} failed; the previous board still stands") from error
+        raise CycleError(f"{work} failed; what was published before still stands") from error
     else:
         entry["error"] = None
         log.info("%s took %.1f s", work, perf_counter() - started)

@@ -18,11 +18,11 @@ from liveboard.operators.filters import empty_to_null
 from liveboard.operators.mutations import INSERTED, UPDATED, mark_conflicts, split_conflicts
 from liveboard.plans import collect, merge
 from liveboard.plans.boards import BoardStore
-from liveboard.plans.cycle import Cycle
+from liveboard.plans.cycle import Cycle, collect_rows
 from liveboard.schemas import CALL_KEY, CALLS, DIGESTS, UNIT_COUNTS
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.files import SharedPath
-from liveboard.sources.scratch import materialize, scratch_root, working_folder
+from liveboard.sources.scratch import keeping, materialize, scratch_root, working_folder
 from liveboard.sources.staging import StagingTable
 from liveboard.sources.tables import Sources, small_table
 
@@ -32,6 +32,20 @@ _LOG = (
 )
 
 
+class StagingTables(NamedTuple):
+    calls: StagingTable
+    digests: StagingTable
+    unit_counts: StagingTable
+
+
+def staging_tables(folder: SharedPath, settings: Settings = DEFAULTS) -> StagingTables:
+    """The three staging tables in a folder, under the names that the settings give them."""
+    schemas = {"calls": CALLS, "digests": DIGESTS, "unit_counts": UNIT_COUNTS}
+    return StagingTables(
+        *(StagingTable(folder, settings.name_of(name), schema) for name, schema in schemas.items())
+    )
+
+
 class _Effect(NamedTuple):
     inserted: int = 0
     updated: int = 0
@@ -94,18 +108,15 @@ def run_staged_cycle(
 ) -> DataFrame:
     """Run the steps, publish the board if all succeeded, and return one log row per step.
 
-    A failure raises a ``CycleError`` that names the step.
+    A failure raises a ``CycleError`` that names the step. The staging tables are private to the
+    run, so rows left by a run that stopped can never be merged later.
     """
     spark = board.sparkSession
-    events, locations, lines, history = sources
-    new_calls = collect.recent_calls(events, locations, as_of, settings)
-    new_digests = collect.comment_digests(events, lines, as_of, settings)
-    new_counts = collect.arrived_unit_counts(events, history, as_of, settings)
-
-    with working_folder(scratch_root(spark)) as folder:
-        calls = StagingTable(folder, "calls", CALLS)
-        digests = StagingTable(folder, "digests", DIGESTS)
-        counts = StagingTable(folder, "unit_counts", UNIT_COUNTS)
+    with working_folder(scratch_root(spark)) as folder, keeping(spark) as keep:
+        with store.reporting("finding the recent calls"):
+            recent = collect.recent_part(sources, as_of, settings, keep)
+            new_calls, new_digests, new_counts = collect_rows(recent, as_of, settings)
+            calls, digests, counts = staging_tables(folder)
         run = _Run(store, board, folder)
         run.step("collect_calls", run.stage, calls, new_calls)
         run.step("collect_comments", run.stage, digests, new_digests)

@@ -3,14 +3,16 @@
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from liveboard.plans import jobs
+from liveboard.plans import handover, jobs
 from liveboard.plans.boards import BoardStore
 from liveboard.plans.cycle import run_cycle
 from liveboard.plans.reporting import CycleError
-from liveboard.plans.staged import run_staged_cycle
+from liveboard.plans.staged import run_staged_cycle, staging_tables
+from liveboard.schemas import SOURCES
 from liveboard.settings import EXTRACT_TIME, DenyRule, Settings
 from liveboard.sources.tables import read_sources, read_table
 from tests import brute_force
@@ -153,6 +155,21 @@ def test_a_failed_cycle_is_reported_and_leaves_the_previous_board(
     assert bag(store.board()) == bag(previous)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.refresh_board, jobs.staged_refresh_log, jobs.rebuild_board, jobs.replay_cycles]
+)
+def test_a_missing_column_is_reported_like_any_failure(spark, tmp_path, folder, caplog, job):
+    source = write_tables(tmp_path / "tables", {"board": [{"eid": 1}]})
+    jobs.publish_board(spark, source, folder.url, as_of=at("11:58"))
+    locations = f"{source}/locations.parquet"
+    pq.write_table(pq.read_table(locations).drop_columns("curent"), locations)
+    with pytest.raises(CycleError):
+        job(spark, source, folder.url)
+    store = BoardStore(folder)
+    assert "ERROR" in caplog.text and bag(store.journal(), "error") == {("SchemaError",): 1}
+    assert bag(store.board(), "eid") == {(1,): 1}
+
+
 def test_a_staged_cycle_names_its_failed_step_and_the_next_starts_clean(spark, messy_dir, folder):
     store = BoardStore(folder)
     sources = with_unreadable_units(read_sources(spark, messy_dir))
@@ -179,7 +196,7 @@ def test_a_call_is_announced_once_per_reason(spark, tmp_path, folder):
             *((6, agency, agency, "CRASH", 1) for agency in ("POL", "FIR", "EMS")),
             ad_ts=compact("11:53"),
         )
-        source = write_tables(tmp_path / str(units), {"board": board})
+        source = write_tables(tmp_path / clock[-2:], {"board": board})
         notified = jobs.evaluate_board(spark, source, folder.url, at(clock))
         return sorted(bag(notified, "num_1", "reasons", "priority").elements())
 
@@ -193,4 +210,23 @@ def test_a_call_is_announced_once_per_reason(spark, tmp_path, folder):
         ("fire", "urgent_type,many_units", 2),
         ("waiting", "urgent_type,no_unit_yet", 2),
     ]
-    assert evaluate("12:04", units=4) == []
+    assert evaluate("12:04", units=2) == []
+    assert evaluate("12:06", units=3) == []
+
+
+def test_separate_runs_hand_over_through_the_staging_tables(spark, messy, messy_dir, folder):
+    settings = Settings(table_names={name: f"site_{name}" for name in [*SOURCES, "calls"]})
+    for name in SOURCES:
+        read_table(spark, messy_dir, name).createOrReplaceTempView(settings.name_of(name))
+    jobs.publish_board(spark, messy_dir, folder.url, at("11:50"))
+    expected = messy["board"]
+    for as_of, collects in [(at("11:58"), 1), (at("12:00"), 2)]:
+        for _ in range(collects):
+            handover.collect_to_staging(spark, folder.url, as_of, settings)
+        board = handover.merge_from_staging(spark, folder.url, as_of, settings)
+        handover.purge_staging(spark, folder.url, settings)
+        arrived = {name: [r for r in messy[name] if r["arrived_at"] <= as_of] for name in SOURCES}
+        expected = brute_force.cycle(expected, arrived, as_of, settings)
+        assert bag(board) == brute_force.board_bag(expected)
+    assert "site_calls" in folder.names() and not BoardStore(folder).conflicts().isEmpty()
+    assert all(staged.read().isEmpty() for staged in staging_tables(folder, settings))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from liveboard.catalog import JOBS
 from liveboard.comments.lines import candidate_lines
@@ -10,7 +11,7 @@ from liveboard.plans.collect import recent_part
 from liveboard.settings import DEFAULTS, EXTRACT_TIME
 from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore
-from liveboard.sources.tables import read_sources
+from liveboard.sources.tables import Sources, read_sources
 from tests.support import assert_same, plan_of, stated
 
 
@@ -18,12 +19,37 @@ def scan_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "recent_calls", "comment_digests", "arrived_unit_counts", "merge_calls", "merge_comments",
+        "merge_unit_counts", "merge_conflicts", "run_cycle", "staged_refresh_log",
+    ],
+)
+def test_a_step_reads_the_calls_once_and_only_events_near_them(spark, messy_dir, written_plans, job):
+    plan = "\n".join([plan_of(JOBS[job](spark, messy_dir)), *written_plans])
+    (events,) = scan_of(plan, "agency_events")
+    assert "EqualTo(open_and_curent,T)" in events
+    assert re.search(r"GreaterThan\(ad_ts,2024010111(52|40)00\)", events)
+    others = [scan for table in Sources._fields[1:] for scan in scan_of(plan, table)]
+    assert others and all("GreaterThanOrEqual(eid," in scan for scan in others)
+
+
 def test_the_cycle_filters_and_prunes_at_the_scans(spark, messy_dir):
     plan = plan_of(JOBS["run_cycle"](spark, messy_dir))
-    assert scan_of(plan, "agency_events")
-    for scan in scan_of(plan, "agency_events"):
-        assert "EqualTo(open_and_curent,T)" in scan
-        assert re.search(r"GreaterThan\(ad_ts,2024010111(52|40)00\)", scan)
     (lines,), (units,) = scan_of(plan, "comment_lines"), scan_of(plan, "unit_history")
     assert "EqualTo(comm_key,0)" in lines and "arrived_at" not in lines
     assert "EqualTo(unit_status,AR)" in units and "cdts" not in units
@@ -52,7 +78,7 @@ def test_a_cycle_skips_the_history_of_clustered_sources(spark, configure, data_d
     assert_same(JOBS["rebuild_board"](spark, copy), stated("rebuild_board", original))
 
 
-@pytest.mark.parametrize("job", ["run_cycle", "event_digests", "latest_calls", "review_sample"])
+@pytest.mark.parametrize("job", ["run_cycle", "join_comments", "latest_calls", "review_sample"])
 def test_groups_are_cut_down_before_the_shuffle(spark, messy_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[job](spark, messy_dir)))
 
