@@ -1,33 +1,39 @@
 """A stored table of event digests that follows the change feed without rereading the history.
 
 Beside its text, each digest keeps its opening lines with their sort keys. A new line, however
-late, can only push lines out of a digest, so those are all that a merge needs.
+late, can only push lines out of a digest, so those are all that a merge needs. Only the files that
+hold events near those with new lines are read and written again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.comments.digests import digest_text, opening_lines
 from liveboard.comments.lines import LINE_COLUMNS, event_lines
+from liveboard.history.feed import take_unseen
 from liveboard.operators.filters import filter_code
-from liveboard.operators.joins import drop_matching, keep_matching
+from liveboard.operators.joins import keep_matching, union_all
 from liveboard.operators.mutations import INSERTED, KEPT, UPDATED, upsert
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.ranged import RangedTable
+from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore, numbered
 
-_STORED = (
+_STORED = RangedTable(
+    "digests",
     "eid bigint, comments string, line_count bigint, "
-    "opening array<struct<cdts: string, lin_grp: int, lin_ord: int, comm: string>>"
+    "opening array<struct<cdts: string, lin_grp: int, lin_ord: int, comm: string>>",
+    key="eid",
 )
 
 
 @dataclass(frozen=True)
 class DigestTable:
-    """Versions of the digests. Each but the first also lists the feed records that it took in."""
+    """Versions of the digests. Each but the first also knows the feed records taken in so far."""
 
     store: SnapshotStore
     settings: Settings = DEFAULTS
@@ -37,31 +43,31 @@ class DigestTable:
 
     def create(self, lines: DataFrame) -> None:
         """Store the digests of the comment history."""
-        allowed = event_lines(lines, self.settings)
-        sizes = allowed.groupBy("eid").agg(F.count("*").alias("line_count"))
-        self.store.publish({"digests": self._digests(allowed).join(sizes, "eid")}, numbered(0))
+        digests = self._digests(event_lines(lines, self.settings), line_count=F.lit(1))
+        with keeping(lines.sparkSession) as keep, self.store.publishing(numbered(0)) as snapshot:
+            _STORED.write(keep(digests), snapshot)
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Take in the feed's lines that are new, and return all digests with their change."""
         previous = self.store.latest()
         version = int(previous.label) + 1
-        stored = previous.read("digests", _STORED)
-        taken = self.store.read_all("new_lines", "seq bigint", map(numbered, range(1, version)))
         offered = event_lines(filter_code(feed, "kind", "comment"), self.settings)
-        unseen = drop_matching(offered.select("seq", "eid", *LINE_COLUMNS), taken, ["seq"])
-        with self.store.publishing(numbered(version)) as snapshot:
-            new_lines = snapshot.write("new_lines", unseen.distinct()).drop("seq")
-            digests = snapshot.write("digests", self._merged(stored, new_lines))
-        return digests.select("eid", "comments", "line_count", "change_type")
+        offered = offered.select("seq", "arrived_at", "eid", *LINE_COLUMNS)
+        with keeping(feed.sparkSession) as keep, self.store.publishing(numbered(version)) as new:
+            unseen = take_unseen(offered, previous if version > 1 else None, new, keep)
+            touched = _STORED.part_near(unseen, previous)
+            redone = touched.replace(keep(self._merged(touched.rows, unseen)), new)
+        untouched = touched.others.withColumn("change_type", F.lit(KEPT))
+        return redone.unionByName(untouched).select("eid", "comments", "line_count", "change_type")
 
-    def _digests(self, allowed: DataFrame) -> DataFrame:
-        openings = opening_lines(allowed, ["eid"], self.settings, F.struct(*LINE_COLUMNS))
+    def _digests(self, allowed: DataFrame, **totals: Column) -> DataFrame:
+        openings = opening_lines(allowed, ["eid"], self.settings, F.struct(*LINE_COLUMNS), **totals)
         return openings.withColumn("comments", digest_text("opening.comm", self.settings))
 
     def _merged(self, stored: DataFrame, new_lines: DataFrame) -> DataFrame:
-        added = new_lines.groupBy("eid").agg(F.count("*").alias("added"))
         old_lines = keep_matching(stored, new_lines, ["eid"]).select("eid", F.inline("opening"))
-        redone = self._digests(old_lines.unionByName(new_lines)).join(added, "eid")
+        is_new = F.col("seq").isNotNull().cast("int")
+        redone = self._digests(union_all([old_lines, new_lines]), added=is_new)
         before = stored.withColumns({"before": F.col("comments"), "added": F.lit(0).cast("long")})
         change = (
             F.when(F.col("before").isNull(), INSERTED)

@@ -97,8 +97,3 @@ def first_passed(tests: Sequence[str]) -> Column:
 def first_at_or_after(column: str, times: Sequence[datetime]) -> Column:
     """The position of the first of the ascending ``times`` that is not before the column's."""
     return first_passed([f"`{column}` <= {time_literal(time)}" for time in times])
-
-
-def as_instant(time: datetime | Column | str) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which refuse zoneless timestamps."""
-    return F.timestamp_seconds(_elapsed(_EPOCH, time))

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liveboard.functions.times import period_of
 from liveboard.history.calls import CALL_COLUMNS, keyed_versions, latest_versions
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import empty_to_null, filter_code
-from liveboard.operators.mutations import NULL_KEY, any_null, upsert
+from liveboard.operators.joins import drop_matching
+from liveboard.operators.mutations import NULL_KEY, any_null, delete_where, upsert
 from liveboard.schemas import AGENCY_EVENTS, CALL_KEY, FEED_KINDS, SOURCES
-from liveboard.sources.snapshots import SnapshotStore
+from liveboard.sources.ranged import RangedTable
+from liveboard.sources.scratch import Keep
+from liveboard.sources.snapshots import Snapshot, SnapshotStore
+from liveboard.sources.tables import Sources
 
 # Of two records about the same thing, that with the greater values here replaces the other.
 NEWEST = ("arrived_at", "seq")
+_SEEN = RangedTable("seen_records", "seq bigint, second bigint", key="second")
 
 
 def records_of(feed: DataFrame, kind: str) -> DataFrame:
@@ -23,6 +30,27 @@ def records_of(feed: DataFrame, kind: str) -> DataFrame:
     return filter_code(feed, "kind", kind).select("seq", "kind", *SOURCES[FEED_KINDS[kind]].names)
 
 
+def destinations(feed: DataFrame) -> tuple[Sources, DataFrame]:
+    """The records for each source, and whole those of another kind or without an event."""
+    usable = F.col("eid").isNotNull() & F.col("kind").isin(*FEED_KINDS)
+    routed = {table: records_of(feed.where(usable), kind) for kind, table in FEED_KINDS.items()}
+    return Sources(**routed), delete_where(feed, usable)
+
+
+def take_unseen(
+    records: DataFrame, previous: Snapshot | None, snapshot: Snapshot, keep: Keep
+) -> DataFrame:
+    """Once each, the records that ``previous`` had not seen. ``snapshot`` notes them as seen.
+
+    Copies of a record share its arrival time, so only what was seen around those times is read.
+    """
+    timed = records.withColumn("second", period_of("arrived_at", timedelta(seconds=1)))
+    seen = _SEEN.part_near(timed, previous)
+    unseen = keep(drop_matching(timed, seen.rows, ["seq"]).distinct())
+    seen.replace(seen.rows.unionByName(unseen.select("seq", "second")), snapshot)
+    return unseen.drop("second")
+
+
 @dataclass(frozen=True)
 class CallTable:
     """A stored table of all calls, one row each, that is kept up to date from the feed."""

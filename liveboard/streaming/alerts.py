@@ -2,7 +2,8 @@
 
 Units may come days apart, so a call can never be forgotten. What is remembered is small, though:
 its first three units. They are kept in a table, where a busy call is reduced to its leaders before
-the shuffle; a keyed state function would receive all of that call's rows in one task.
+the shuffle; a keyed state function would receive all of that call's rows in one task. A batch reads
+only the files of that table that hold events near its own.
 """
 
 from __future__ import annotations
@@ -16,17 +17,15 @@ from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import top_rows
 from liveboard.operators.joins import keep_matching, union_all
 from liveboard.schemas import UNIT_CALL_KEY
-from liveboard.sources.snapshots import numbered
+from liveboard.sources.ranged import RangedTable
 from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
 _UNITS_FOR_ALERT = 3
-# Every so many batches the remembered units are rewritten whole, so that few folders are read.
-_COMPACT_EVERY = 30
 
 _CALL = "eid bigint, num_1 string, ag_id string"
-_FIRST_UNITS = f"{_CALL}, unid string, arrived_at timestamp_ntz"
+_FIRST_UNITS = RangedTable("first_units", f"{_CALL}, unid string, arrived_at timestamp_ntz", "eid")
 _ALERTS = f"{_CALL}, first_seen_at timestamp_ntz, alerted_at timestamp_ntz, third_unit string"
 
 
@@ -39,14 +38,12 @@ def start_major_call_alerts(landing: Landing, output: StreamOutput) -> Streaming
         return F.col("arrived_at") <= wall_clock(turn.until)
 
     def settle(turn: Turn) -> None:
-        last_whole = max(turn.number - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
-        labels = map(numbered, range(last_whole, turn.number))
-        known = output.batches.read_all("first_units", _FIRST_UNITS, labels)
-        leaders = turn.keep(_leaders(known, turn.rows["arrivals"].where(is_settled(turn))))
-        remembered = leaders.where("NOT known").select(known.columns)
-        if turn.number % _COMPACT_EVERY == 0:
-            remembered = known.unionByName(remembered)
-        turn.snapshot.write_all({"first_units": remembered, "alerts": _new_alerts(leaders)})
+        settled = turn.rows["arrivals"].where(is_settled(turn))
+        known = _FIRST_UNITS.part_near(settled, turn.previous)
+        leaders = turn.keep(_leaders(known.rows, settled))
+        learned = leaders.where("NOT known").select(known.rows.columns)
+        known.replace(known.rows.unionByName(learned), turn.snapshot)
+        turn.snapshot.write("alerts", _new_alerts(leaders))
 
     def hold(turn: Turn) -> dict[str, DataFrame]:
         return {"arrivals": turn.rows["arrivals"].where(~is_settled(turn))}

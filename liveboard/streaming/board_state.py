@@ -24,7 +24,6 @@ from liveboard.operators.joins import keep_matching, union_all
 from liveboard.plans.feed import apply_row_changes, regular_ticks, row_changes, row_history
 from liveboard.schemas import BOARD, CALL_KEY, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.snapshots import numbered
 from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
@@ -51,7 +50,7 @@ def start_board_state(
         return turn.rows["records"].where("eid IS NOT NULL")
 
     def settle(turn: Turn) -> None:
-        previous = [numbered(turn.number - 1)] if turn.number else []
+        previous = [turn.previous.label] if turn.previous else []
         board = output.batches.read_all("board", BOARD, previous)
         times = regular_ticks(last_tick(turn.after), turn.until, every)
         history = row_history(board, records(turn), times, settings, turn.keep)

@@ -1,8 +1,8 @@
 """What is known about each call when its lookback runs out: its digest, its units, or nothing.
 
 Rows count for a call if they arrive within its *span*, from one retention before the call to its
-deadline. A call waits until that deadline, and other rows for as long as any span could still hold
-them. So a call meets all of its rows in one micro-batch, and each result is final when written.
+deadline. Rows are held for as long as any span could still take them in. So a call meets all of
+its rows in one micro-batch, and each result is final when written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from liveboard.comments.lines import LINE_COLUMNS, event_lines
 from liveboard.functions.times import interval, parse_compact, time_cutoff, wall_clock
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import count_distinct_by
-from liveboard.operators.filters import empty_to_null, filter_code, filter_complete, filter_recent
+from liveboard.operators.filters import empty_to_null, filter_code, filter_complete
 from liveboard.operators.joins import drop_matching, lookup_join
 from liveboard.operators.ranges import join_trailing
 from liveboard.schemas import ARRIVED, CALL_KEY, UNIT_CALL_KEY, UNIT_COUNTS
@@ -126,13 +126,14 @@ class _Span:
             .selectExpr(*self._key, "deadline", "xdts IS NOT NULL AS closed", "arrived_at")
         )
         feeds = {"versions": versions, "evidence": evidence}
-        return start_holding(feeds, landing, output, settle, self._still_needed)
+        return start_holding(feeds, landing, output, settle, hold=self._length)
 
     def due_calls(self, turn: Turn) -> DataFrame:
         """Once each, the calls whose deadline this turn passes and that had a version in time."""
         deadline = F.col("deadline")
         is_due = (deadline > wall_clock(turn.after)) & (deadline <= wall_clock(turn.until))
-        calls = self._counting(turn).where(is_due).groupBy(*self._key, "deadline")
+        in_time = F.col("arrived_at").between(time_cutoff(deadline, self._length), deadline)
+        calls = turn.rows["versions"].where(is_due & in_time).groupBy(*self._key, "deadline")
         first_seen, closed = F.min("arrived_at"), F.bool_or("closed")
         return turn.keep(calls.agg(first_seen.alias("first_seen_at"), closed.alias("closed")))
 
@@ -145,12 +146,3 @@ class _Span:
     ) -> DataFrame:
         """Give calls summaries of the rows with their ``keys`` that arrived within their span."""
         return join_trailing(calls, rows, keys, "deadline", "arrived_at", self._length, summarize)
-
-    def _counting(self, turn: Turn) -> DataFrame:
-        opens = time_cutoff("deadline", self._length)
-        return turn.rows["versions"].where(F.col("arrived_at").between(opens, F.col("deadline")))
-
-    def _still_needed(self, turn: Turn) -> dict[str, DataFrame]:
-        waiting = self._counting(turn).where(F.col("deadline") > wall_clock(turn.until))
-        recent = filter_recent(turn.rows["evidence"], "arrived_at", turn.until, self._length)
-        return {"versions": waiting, "evidence": recent}

@@ -13,14 +13,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from liveboard.functions.times import time_cutoff, wall_clock
 from liveboard.operators.joins import union_all
 from liveboard.session import concurrently
 from liveboard.sources.scratch import Keep, keeping, materialize
@@ -37,52 +37,75 @@ class Turn:
     """What one micro-batch works with.
 
     ``rows`` has each feed's held and new rows. All rows up to ``until`` have arrived; what was due
-    up to ``after`` has been dealt with by earlier batches. Results go into ``snapshot``.
+    up to ``after`` has been dealt with by earlier batches. Results go into ``snapshot``, and
+    ``previous`` has those of the batch before.
     """
 
-    number: int
     rows: Mapping[str, DataFrame]
     after: datetime
     until: datetime
+    previous: Snapshot | None
     snapshot: Snapshot
     keep: Keep
 
 
+class _Progress(NamedTuple):
+    """Per feed, the time up to which it is complete; per folder of held rows, its last arrival."""
+
+    clocks: dict[str, datetime]
+    held: dict[str, datetime]
+
+    @classmethod
+    def of(cls, batch: Snapshot) -> _Progress:
+        saved = json.loads((batch.folder / _PROGRESS).read_text())
+        return cls(*({name: datetime.fromisoformat(part[name]) for name in part} for part in saved))
+
+    def save(self, batch: Snapshot) -> None:
+        (batch.folder / _PROGRESS).write_text(json.dumps(self, default=str))
+
+
 def start_holding(
     feeds: Mapping[str, DataFrame],
     landing: Landing,
     output: StreamOutput,
     settle: Callable[[Turn], object],
-    hold: Callable[[Turn], Mapping[str, DataFrame]],
+    hold: Callable[[Turn], Mapping[str, DataFrame]] | timedelta,
 ) -> StreamingQuery:
-    """In each batch, ``settle`` writes what has fallen due and ``hold`` picks what must wait.
+    """In each batch, ``settle`` writes what has fallen due and ``hold`` says what must wait.
 
-    Every feed needs the column ``arrived_at``. The slowest of them sets the clock.
+    That is a function which picks the rows anew in every batch, or the time after its arrival for
+    which any row is needed. Then a batch's rows are written once, and their folder is let go when
+    the last of them is that old. Every feed needs the column ``arrived_at``, and the slowest of
+    them sets the clock.
     """
     spark = output.folder.spark
 
     def take_turn(batch: DataFrame, number: int) -> None:
-        previous = output.batches.get(numbered(number - 1)) if number else None
-        if number and not previous:
-            raise FileNotFoundError(f"{output.folder.url} has lost the state of its last batch")
-        before = _clocks(previous) if previous else dict.fromkeys(feeds, datetime.min)
+        previous = output.batch_before(number)
+        outset = _Progress(dict.fromkeys(feeds, datetime.min), {})
+        before = _Progress.of(previous) if previous else outset
         with keeping(spark) as keep, output.batches.publishing(numbered(number)) as snapshot:
-            new = keep(batch)
-            clocks = _advanced(before, new, landing)
+            state = output.new_state_folder(in_use=before.held)
+            new = keep(batch) if callable(hold) else materialize(batch, state / "rows")
+            clocks, last_arrival = _advanced(before.clocks, new, landing.lateness)
             at_hand = held_rows(output, previous, new.schema).unionByName(new)
             rows = {
                 name: at_hand.where(F.col("feed") == name).select(feed.columns)
                 for name, feed in feeds.items()
             }
-            turn = Turn(number, rows, min(before.values()), min(clocks.values()), snapshot, keep)
-            state = output.new_state_folder(number)
+            until = min(clocks.values())
+            turn = Turn(rows, min(before.clocks.values()), until, previous, snapshot, keep)
 
             def hold_on(turn: Turn) -> None:
                 materialize(_tagged(hold(turn)), state / "rows")
 
-            concurrently(spark, lambda work: work(turn), [settle, hold_on])
-            progress = {"held": state.name, "clocks": clocks}
-            (snapshot.folder / _PROGRESS).write_text(json.dumps(progress, default=str))
+            held = {state.name: last_arrival}
+            if callable(hold):
+                concurrently(spark, lambda work: work(turn), [settle, hold_on])
+            else:
+                settle(turn)
+                held = {name: at for name, at in (before.held | held).items() if until - at < hold}
+            _Progress(clocks, held).save(snapshot)
 
     # Heartbeats are looked for first, so that none is seen before the rows that it vouches for.
     return output.start(union_all([landing.stream("heartbeats"), _tagged(feeds)]), take_turn)
@@ -91,29 +114,24 @@ def start_holding(
 def held_rows(output: StreamOutput, batch: Snapshot | None, schema: StructType | str) -> DataFrame:
     """The rows of all feeds that a batch has left waiting."""
     spark = output.folder.spark
-    if batch is None:
+    folders = _Progress.of(batch).held if batch else ()
+    if not folders:
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet((output.state / _progress(batch)["held"] / "rows").url)
+    return spark.read.schema(schema).parquet(*((output.state / f / "rows").url for f in folders))
 
 
 def _tagged(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
 
 
-def _progress(batch: Snapshot) -> dict:
-    return json.loads((batch.folder / _PROGRESS).read_text())
-
-
-def _clocks(batch: Snapshot) -> dict[str, datetime]:
-    return {feed: datetime.fromisoformat(time) for feed, time in _progress(batch)["clocks"].items()}
-
-
-def _advanced(clocks: dict[str, datetime], new: DataFrame, landing: Landing) -> dict[str, datetime]:
-    """Per feed, the time up to which it is complete once the ``new`` rows and heartbeats are in."""
-
-    def reached(feed: str) -> Column:
-        newest = F.max(F.when(F.col("feed") == feed, F.col("arrived_at")))
-        promised = time_cutoff(newest, landing.lateness)
-        return F.greatest(wall_clock(clocks[feed]), promised, F.max("as_of")).alias(feed)
-
-    return new.agg(*map(reached, clocks)).first().asDict()
+def _advanced(
+    clocks: dict[str, datetime], new: DataFrame, lateness: timedelta
+) -> tuple[dict[str, datetime], datetime]:
+    """Each feed's clock once the ``new`` rows and heartbeats are in, and their last arrival."""
+    per_feed = (F.max(F.when(F.col("feed") == feed, F.col("arrived_at"))) for feed in clocks)
+    promised, *newest = (time or datetime.min for time in new.agg(F.max("as_of"), *per_feed).first())
+    reached = {
+        feed: max(clocks[feed], promised, max(last, datetime.min + lateness) - lateness)
+        for feed, last in zip(clocks, newest, strict=True)
+    }
+    return reached, max(newest)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liveboard.history.feed import records_of
+from liveboard.history.feed import destinations, take_unseen
 from liveboard.operators.joins import union_all
-from liveboard.operators.mutations import delete_where
-from liveboard.schemas import CHANGE_FEED, FEED_KINDS, SOURCES
+from liveboard.schemas import CHANGE_FEED, SOURCES
+from liveboard.sources.scratch import keeping
+from liveboard.sources.snapshots import numbered
 from liveboard.sources.tables import Sources
-from liveboard.streaming.clock import release_when_due
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
@@ -21,19 +21,21 @@ QUARANTINE = "quarantine"
 def start_ingest(landing: Landing, output: StreamOutput) -> StreamingQuery:
     """Append each record to its source's table, or whole to the quarantine if it fits none.
 
-    Copies of a record share its arrival time, so it is remembered only until that time has passed.
+    A record is stored as soon as it is first delivered, however late that is, and later copies add
+    nothing. A batch that is retried replaces itself.
     """
-    records = release_when_due(landing.stream("change_feed"), landing, due="arrived_at")
-    return output.start_appending(records, _route)
 
-
-def _route(records: DataFrame) -> dict[str, DataFrame]:
-    usable = F.col("eid").isNotNull() & F.col("kind").isin(*FEED_KINDS)
-    tables = {
-        table: records_of(records.where(usable), kind).drop("seq", "kind")
-        for kind, table in FEED_KINDS.items()
-    }
-    return {**tables, QUARANTINE: delete_where(records, usable)}
+    def land(batch: DataFrame, number: int) -> None:
+        previous = output.batch_before(number)
+        with (
+            keeping(output.folder.spark) as keep,
+            output.batches.publishing(numbered(number)) as snapshot,
+        ):
+            sources, unusable = destinations(take_unseen(keep(batch), previous, snapshot, keep))
+            tables = sources.map(lambda rows: rows.drop("seq", "kind"))._asdict()
+            snapshot.write_all({**tables, QUARANTINE: unusable})
+
+    return output.start(landing.stream("change_feed"), land)
 
 
 def read_ingested(output: StreamOutput) -> Sources:

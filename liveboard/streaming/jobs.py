@@ -1,19 +1,23 @@
 """Backfills: each stream run over stored tables, which it receives in order of arrival.
 
-``target`` must be a new folder. ``deliveries`` is the number of slices in which the rows come;
-the result does not depend on it. To follow a live landing folder instead, see ``live``.
+``deliveries`` is the number of slices in which the rows come; the result does not depend on it.
+Run again on the same ``target``, a job goes on from where it stopped, and a finished one adds
+nothing. To follow a live landing folder instead, see ``live``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from liveboard.comments.lines import candidate_lines
+from liveboard.operators.filters import filter_code
 from liveboard.plans.boards import BoardStore
+from liveboard.schemas import ARRIVED, CALL_KEY
 from liveboard.settings import DEFAULTS, EXTRACT_TIME, FEED_END, Settings
 from liveboard.sources.scratch import output_folder
 from liveboard.sources.tables import read_sources, read_table
@@ -23,10 +27,23 @@ from liveboard.streaming.output import StreamOutput, run_to_end
 from liveboard.streaming.refresh import start_refresh
 
 
+def _feed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {"change_feed": read_table(spark, source_dir, "change_feed")}
+
+
+def _sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Sources without the rows and columns that no stream uses, which then need not be copied."""
+    of_use = {
+        "agency_events": lambda rows: rows.select(*CALL_KEY, "ag_id", "xdts", "arrived_at"),
+        "comment_lines": candidate_lines,
+        "unit_history": lambda rows: filter_code(rows, "unit_status", ARRIVED).drop("cdts"),
+    }
+    return {name: of_use[name](read_table(spark, source_dir, name)) for name in names}
+
+
 def _backfill(
     spark: SparkSession,
-    source_dir: str,
-    tables: Sequence[str],
+    history: Mapping[str, DataFrame],
     start: Callable[[Landing, StreamOutput], StreamingQuery],
     target: str | None,
     deliveries: int | None,
@@ -34,7 +51,6 @@ def _backfill(
 ) -> StreamOutput:
     output = StreamOutput(output_folder(spark, target))
     landing = Landing(output.folder / "landing")
-    history = {name: read_table(spark, source_dir, name) for name in tables}
     play_back(history, landing, partial(start, landing, output), until, deliveries)
     return output
 
@@ -60,9 +76,8 @@ def stream_refresh(
 ) -> DataFrame:
     """Publish a board for every logged tick that has none yet, and return the last one.
 
-    Each cycle takes its time from its tick and sees the rows that had arrived by then. Unlike the
-    other jobs here, it can be given a used ``target``: it then resumes from the last complete
-    version, whatever a stop has left half written.
+    Each cycle takes its time from its tick and sees the rows that had arrived by then. On a used
+    ``target`` it resumes from the last complete version, whatever a stop has left half written.
     """
     ticks = read_table(spark, source_dir, "refresh_ticks")
     return refresh_at_ticks(ticks, source_dir, target, settings).board()
@@ -84,7 +99,7 @@ def stream_board_state(
     cost of a cycle does not grow with it.
     """
     start = partial(board_state.start_board_state, since=since, settings=settings)
-    output = _backfill(spark, source_dir, ["change_feed"], start, target, deliveries, until)
+    output = _backfill(spark, _feed(spark, source_dir), start, target, deliveries, until)
     return board_state.read_board(output)
 
 
@@ -96,7 +111,7 @@ def stream_ingest_feed(
     Repeated deliveries of a record are stored once. A record of unknown kind or without an event
     goes whole into the quarantine. The result counts the records and events per destination.
     """
-    output = _backfill(spark, source_dir, ["change_feed"], ingest.start_ingest, target, deliveries)
+    output = _backfill(spark, _feed(spark, source_dir), ingest.start_ingest, target, deliveries)
     return ingest.ingest_summary(output)
 
 
@@ -114,8 +129,8 @@ def stream_comment_digests(
     lines beyond the cut.
     """
     start = partial(deadlines.start_digests, settings=settings)
-    tables = ["agency_events", "comment_lines"]
-    return deadlines.read_digests(_backfill(spark, source_dir, tables, start, target, deliveries))
+    tables = _sources(spark, source_dir, "agency_events", "comment_lines")
+    return deadlines.read_digests(_backfill(spark, tables, start, target, deliveries))
 
 
 def stream_unit_counts(
@@ -131,8 +146,8 @@ def stream_unit_counts(
     before the call's own row. Counts are exact. A call without an arrival gives no row.
     """
     start = partial(deadlines.start_unit_counts, settings=settings)
-    tables = ["agency_events", "unit_history"]
-    output = _backfill(spark, source_dir, tables, start, target, deliveries)
+    tables = _sources(spark, source_dir, "agency_events", "unit_history")
+    output = _backfill(spark, tables, start, target, deliveries)
     return deadlines.read_unit_counts(output)
 
 
@@ -150,8 +165,8 @@ def stream_unanswered_calls(
     Calls whose deadline is after ``until`` are not judged.
     """
     start = partial(deadlines.start_unanswered, settings=settings)
-    tables = ["agency_events", "unit_history"]
-    output = _backfill(spark, source_dir, tables, start, target, deliveries, until)
+    tables = _sources(spark, source_dir, "agency_events", "unit_history")
+    output = _backfill(spark, tables, start, target, deliveries, until)
     return deadlines.read_unanswered(output)
 
 
@@ -168,8 +183,8 @@ def stream_call_windows(
     each window that holds its time and had not ended when the call arrived.
     """
     start = partial(windows.start_call_windows, settings=settings)
-    output = _backfill(spark, source_dir, ["agency_events"], start, target, deliveries)
-    return windows.read_call_windows(output)
+    tables = _sources(spark, source_dir, "agency_events")
+    return windows.read_call_windows(_backfill(spark, tables, start, target, deliveries))
 
 
 def stream_major_call_alerts(
@@ -181,5 +196,5 @@ def stream_major_call_alerts(
     of a unit count once, and further units raise nothing.
     """
     start = alerts.start_major_call_alerts
-    output = _backfill(spark, source_dir, ["unit_history"], start, target, deliveries)
-    return alerts.read_major_call_alerts(output)
+    tables = _sources(spark, source_dir, "unit_history")
+    return alerts.read_major_call_alerts(_backfill(spark, tables, start, target, deliveries))

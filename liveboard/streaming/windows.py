@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liveboard.functions.times import parse_compact
+from liveboard.functions.times import parse_compact, wall_clock
 from liveboard.operators.filters import filter_complete
 from liveboard.schemas import CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.streaming.clock import release_when_due
+from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
 from liveboard.streaming.output import StreamOutput
 
-_COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, ag_id string, calls bigint"
+_WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz, ag_id string"
+_COUNTS = f"{_WINDOW}, calls bigint"
+_TOO_LATE = f"{_WINDOW}, eid bigint, num_1 string, ad_ts string, arrived_at timestamp_ntz"
 
 
 def start_call_windows(
     landing: Landing, output: StreamOutput, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Store exact counts for windows of one call lookback that start at every refresh interval."""
+    """Store exact counts for windows of one call lookback that start at every refresh interval.
+
+    A count is final once stored. Rows that are delivered after that are stored beside it.
+    """
     call = [*CALL_KEY, "ag_id"]
     length, slide = (
         f"{period.total_seconds()} seconds"
@@ -33,15 +38,26 @@ def start_call_windows(
         .selectExpr(*call, "arrived_at", "window.start AS window_start", "window.end AS window_end")
         .where("arrived_at < window_end")
     )
-    # All calls of a window are released together, so one batch sees the whole of it.
-    ended = release_when_due(in_time, landing, due="window_end")
+    window = ["window_start", "window_end", "ag_id"]
+
+    def settle(turn: Turn) -> None:
+        ended = turn.rows["calls"].where(F.col("window_end") <= wall_clock(turn.until))
+        is_new = F.col("window_end") > wall_clock(turn.after)
+        counts = ended.where(is_new).groupBy(window).agg(F.count_distinct(*CALL_KEY).alias("calls"))
+        turn.snapshot.write_all({"call_windows": counts, "too_late": ended.where(~is_new)})
 
-    def counts(batch: DataFrame) -> dict[str, DataFrame]:
-        windows = batch.groupBy("window_start", "window_end", "ag_id")
-        return {"call_windows": windows.agg(F.count("*").alias("calls"))}
+    def hold(turn: Turn) -> dict[str, DataFrame]:
+        waiting = turn.rows["calls"].where(F.col("window_end") > wall_clock(turn.until))
+        first_seen = F.min("arrived_at").alias("arrived_at")
+        return {"calls": waiting.groupBy(*window, *CALL_KEY).agg(first_seen)}
 
-    return output.start_appending(ended.select("window_start", "window_end", "ag_id"), counts)
+    return start_holding({"calls": in_time}, landing, output, settle, hold)
 
 
 def read_call_windows(output: StreamOutput) -> DataFrame:
     return output.read("call_windows", _COUNTS)
+
+
+def read_too_late(output: StreamOutput) -> DataFrame:
+    """The rows that belong in a window but were delivered after it was counted, once per window."""
+    return output.read("too_late", _TOO_LATE)

@@ -16,12 +16,12 @@ from liveboard.plans.boards import BoardStore
 from liveboard.schemas import CHANGE_FEED
 from liveboard.settings import Settings
 from liveboard.sources.files import SharedPath
-from liveboard.sources.snapshots import SnapshotStore
+from liveboard.sources.ranged import FILE_ROWS
 from liveboard.sources.tables import Sources, read_sources, read_table
 from liveboard.streaming import alerts, board_state, deadlines, ingest, live, windows
 from liveboard.streaming.holding import held_rows
 from liveboard.streaming.jobs import refresh_at_ticks
-from liveboard.streaming.landing import Landing
+from liveboard.streaming.landing import Landing, even_cuts
 from liveboard.streaming.output import StreamOutput, run_to_end
 from liveboard.streaming.refresh import start_refresh, start_timed_refresh
 from tests.support import assert_same, at, bag, compact, stated, table
@@ -41,27 +41,53 @@ class Rig:
         self.start = partial(start, self.landing, self.output)
 
     def run(self, heartbeat=None, **tables):
-        """Deliver rows, let the stream catch up, and return the number of rows in its state."""
+        """Deliver rows, and let the stream catch up."""
         spark = self.output.folder.spark
         self.landing.deliver({name: table(spark, name, rows) for name, rows in tables.items()})
         if heartbeat:
             self.landing.announce(at(heartbeat))
-        query = self.start()
-        run_to_end(query)
-        if operators := query.lastProgress.stateOperators:
-            return sum(state.numRowsTotal for state in operators)
+        run_to_end(self.start())
+
+    def held(self):
+        """The number of rows in the stream's state."""
         return held_rows(self.output, self.output.batches.latest(), "feed string").count()
 
 
 @pytest.fixture(scope="module")
-def in_many_deliveries(spark, messy_dir):
-    with ThreadPoolExecutor(len(PLAYED_BACK)) as pool:
-        return {job: pool.submit(JOBS[job], spark, messy_dir, deliveries=5) for job in PLAYED_BACK}
+def resumed(spark, messy_dir, tmp_path_factory):
+    """Every job's target and result, when it is stopped after its first slice and run again."""
+    targets = {job: str(tmp_path_factory.mktemp(job)) for job in PLAYED_BACK}
+
+    def run_all():
+        with ThreadPoolExecutor(len(targets)) as pool:
+            return {
+                job: pool.submit(JOBS[job], spark, messy_dir, target, deliveries=5)
+                for job, target in targets.items()
+            }
+
+    def run_and_stop(query):
+        run_to_end(query)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("liveboard.streaming.landing.run_to_end", run_and_stop)
+        assert all(isinstance(run.exception(), InterruptedError) for run in run_all().values())
+    return {job: (targets[job], result) for job, result in run_all().items()}
 
 
 @pytest.mark.parametrize("job", PLAYED_BACK)
-def test_batch_boundaries_and_restarts_do_not_matter(job, in_many_deliveries, messy_dir):
-    assert_same(in_many_deliveries[job].result(), stated(job, messy_dir))
+def test_batch_boundaries_and_restarts_do_not_matter(spark, job, resumed, messy_dir):
+    target, result = resumed[job]
+    assert_same(result.result(), stated(job, messy_dir))
+    batches = StreamOutput(SharedPath(spark, target)).batches
+    finished = batches.snapshots()
+    assert_same(JOBS[job](spark, messy_dir, target), stated(job, messy_dir))
+    assert batches.snapshots() == finished
+
+
+def test_any_number_of_deliveries_is_honoured(spark):
+    rows = spark.range(3000).selectExpr("CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS arrived_at")
+    assert len(even_cuts(rows, 300)) == 299
 
 
 def test_the_refresh_resumes_past_a_half_written_version(spark, messy_dir, folder):
@@ -129,23 +155,35 @@ def test_the_timer_goes_on_after_a_failure(spark, empty_dir, folder):
     assert ("AnalysisException",) in bag(failures, "error")
 
 
-def test_a_batch_that_is_retried_after_storing_its_rows_adds_none(folder, monkeypatch):
-    publish = SnapshotStore.publish
+def complete_and_crash(marker):
+    marker.write_text("")
+    raise InterruptedError
+
+
+def test_a_record_that_is_an_hour_late_is_stored_once(folder, configure):
+    configure({FILE_ROWS: "1"})
+    rig = Rig(folder, ingest.start_ingest)
+    clocks = ["13:10", "13:11", "12:05"]
+    first, second, late = (
+        CALL | {"seq": seq, "kind": "agency", "arrived_at": at(clock)}
+        for seq, clock in enumerate(clocks)
+    )
+    for records in ([first, second], [late, late], [late, first]):
+        rig.run(change_feed=records)
+    stored = ingest.read_ingested(rig.output).agency_events
+    assert bag(stored, "arrived_at") == {(at(clock),): 1 for clock in clocks}
 
-    def publish_and_crash(*arguments):
-        if not publish(*arguments)["agency_events"].isEmpty():
-            raise InterruptedError
 
+def test_a_batch_that_is_retried_after_storing_its_rows_adds_none(folder, monkeypatch):
     rig = Rig(folder, ingest.start_ingest)
     records = [
         CALL | {"seq": seq, "kind": kind, "comm": "", "arrived_at": at("12:01")}
         for seq, kind in [(1, "agency"), (1, "agency"), (2, "agency"), (3, "mystery")]
     ]
-    rig.run(change_feed=records)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotStore, "publish", publish_and_crash)
-        rig.run("12:10", change_feed=records[:1])
-    assert rig.run() == 0
+        patch.setattr(SharedPath, "touch", complete_and_crash)
+        rig.run(change_feed=records)
+    rig.run(change_feed=records[:1])
     assert ingest.read_ingested(rig.output).agency_events.count() == 2
     quarantined = rig.output.read("quarantine", CHANGE_FEED)
     assert bag(quarantined, "seq", "num_1", "comm") == {(3, "N1", ""): 1}
@@ -156,14 +194,15 @@ def test_silence_raises_an_alert_and_state_drains(folder):
     booked_ahead = CALL | {"eid": 2, "ad_ts": compact("14:00")}
     calls = [call | {"arrived_at": at("12:01")} for call in (CALL, booked_ahead)]
     answered = CALL | {"eid": 3, "unit_status": "AR", "arrived_at": at("12:01")}
-    assert rig.run("12:20:59", agency_events=[*calls, answered], unit_history=[answered]) > 0
-    assert deadlines.read_unanswered(rig.output).isEmpty()
+    rig.run("12:20:59", agency_events=[*calls, answered], unit_history=[answered])
+    assert rig.held() > 0 and deadlines.read_unanswered(rig.output).isEmpty()
 
     rig.run("12:21")
     assert bag(deadlines.read_unanswered(rig.output), "eid", "deadline") == {(1, at("12:21")): 1}
 
     arrivals = [call | {"unit_status": "AR", "arrived_at": at("12:22")} for call in calls]
-    assert rig.run("18:00", unit_history=arrivals) == 0
+    rig.run("18:00", unit_history=arrivals)
+    assert rig.held() == 0
     assert bag(deadlines.read_unanswered(rig.output), "eid") == {(1,): 1}
 
 
@@ -176,22 +215,19 @@ def test_a_result_is_released_by_a_batch_of_only_heartbeats(folder, configure):
     assert bag(deadlines.read_digests(rig.output), "comments") == {("red car red car",): 1}
 
 
-def test_a_window_is_released_by_a_batch_of_only_heartbeats(folder, configure):
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+def test_a_window_is_released_by_a_heartbeat_and_later_rows_are_kept_apart(folder):
     rig = Rig(folder, windows.start_call_windows)
-    assert rig.run("12:09", agency_events=[CALL | {"arrived_at": at("12:05")}]) == 2
-    assert rig.run("12:10") == 0
+    rig.run("12:05", agency_events=[CALL | {"arrived_at": at("12:05")}] * 2)
+    assert rig.held() == 2
+    rig.run("12:08")
+    assert rig.held() == 0
+    rig.run(agency_events=[CALL | {"eid": 2, "arrived_at": at("12:07")}])
     counts = bag(windows.read_call_windows(rig.output), "window_end", "calls")
     assert counts == {(at("12:06"), 1): 1, (at("12:08"), 1): 1}
+    assert bag(windows.read_too_late(rig.output), "window_end", "eid") == {(at("12:08"), 2): 1}
 
 
 def test_held_rows_survive_a_retry_and_replaced_state_is_removed(folder, monkeypatch):
-    touch = SharedPath.touch
-
-    def complete_and_crash(marker):
-        touch(marker)
-        raise InterruptedError
-
     rig = Rig(folder, deadlines.start_unit_counts)
     row = CALL | {"unid": "U1", "unit_status": "AR", "arrived_at": at("12:01")}
     rig.run("12:10", agency_events=[row], unit_history=[row])
@@ -200,10 +236,19 @@ def test_held_rows_survive_a_retry_and_replaced_state_is_removed(folder, monkeyp
         # Later than the heartbeat promised, but the call is not yet settled.
         rig.run("12:30", unit_history=[row | {"unid": "U2"}])
     # Too late: the call has been settled, and must not be settled again.
-    assert rig.run("15:00", agency_events=[row], unit_history=[row | {"unid": "U3"}]) == 0
+    rig.run("15:00", agency_events=[row], unit_history=[row | {"unid": "U3"}])
+    assert rig.held() == 0
     rig.run("15:02")
     assert bag(deadlines.read_unit_counts(rig.output), "unit_count") == {(2,): 1}
-    assert len(rig.output.state.names()) == 2
+    assert len(rig.output.state.names()) == 1
+
+
+def test_a_held_row_is_written_once(spark, folder):
+    rig = Rig(folder, deadlines.start_unanswered)
+    for clock in ("12:01", "12:03", "12:05"):
+        rig.run(clock, agency_events=[CALL | {"arrived_at": at(clock)}])
+    on_disk = spark.read.parquet(rig.output.state.url, recursiveFileLookup=True)
+    assert on_disk.where("feed = 'versions'").count() == 3
 
 
 def test_a_feed_that_lags_holds_back_the_alerts(folder):
@@ -213,8 +258,16 @@ def test_a_feed_that_lags_holds_back_the_alerts(folder):
     assert deadlines.read_unanswered(rig.output).isEmpty()
 
 
-def test_units_count_however_far_apart_they_come(folder, monkeypatch):
-    monkeypatch.setattr(alerts, "_COMPACT_EVERY", 3)
+def test_an_arrival_rewrites_only_what_is_remembered_of_events_near_it(folder, configure):
+    configure({FILE_ROWS: "2"})
+    rig = Rig(folder, alerts.start_major_call_alerts)
+    arrival = CALL | {"unid": "A", "unit_status": "AR", "arrived_at": at("12:00")}
+    rig.run("12:00", unit_history=[arrival | {"eid": 1000 * event} for event in range(10)])
+    rig.run("12:02", unit_history=[arrival | {"eid": 5000, "unid": "B"}])
+    assert rig.output.batches.latest().read("first_units", "eid bigint").count() == 3
+
+
+def test_units_count_however_far_apart_they_come(folder):
     rig = Rig(folder, alerts.start_major_call_alerts)
     # The last two tie for third place, in different deliveries.
     for days_ago, units in [(9, "A"), (6, "AB"), (0, "D"), (0, "C")]:
@@ -239,8 +292,8 @@ def test_the_fed_board_holds_early_lines_emits_changes_and_forgets(folder):
     rig.run("12:04", change_feed=[line, version, address])
     assert bag(board_state.read_board(rig.output), "eid", "comments") == {(1, "early"): 1}
 
-    assert rig.run("13:40") == 0
-    assert board_state.read_board(rig.output).isEmpty()
+    rig.run("13:40")
+    assert rig.held() == 0 and board_state.read_board(rig.output).isEmpty()
     changes = rig.output.read("changes", "change string, as_of timestamp_ntz")
     assert bag(changes) == {("upsert", at("12:02")): 1, ("delete", at("12:32")): 1}
 
@@ -260,7 +313,7 @@ def test_a_followed_stream_waits_for_rows_within_its_lateness(spark, folder, mon
     assert max(bag(windows.read_call_windows(StreamOutput(folder)), "window_end")) == (at("12:05"),)
 
 
-def test_a_backfill_refuses_to_deliver_its_rows_twice(spark, messy_dir, folder):
+def test_a_backfill_refuses_a_landing_that_something_else_has_filled(spark, messy_dir, folder):
     (folder / "landing" / "agency_events.parquet").make_folder()
     with pytest.raises(FileExistsError):
         JOBS["stream_call_windows"](spark, messy_dir, folder.url)
