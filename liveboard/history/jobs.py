@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liveboard.history import addresses, archive, calls, units
+from liveboard.history import addresses, archive, calls, chronology, units
+from liveboard.history.advance import advance, advance_summary
 from liveboard.history.feed import CallTable
 from liveboard.settings import DEFAULTS, Settings
-from liveboard.sources.scratch import output_folder
-from liveboard.sources.snapshots import SnapshotStore
+from liveboard.sources.scratch import keeping, output_folder
+from liveboard.sources.snapshots import SnapshotStore, publish_table
 from liveboard.sources.tables import read_sources, read_table, read_tables
 
 
@@ -69,6 +70,31 @@ def apply_change_feed(spark: SparkSession, source_dir: str, target: str | None =
     return table.apply(read_table(spark, source_dir, "change_feed"))
 
 
+def advance_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Roll the four sources forward from the change feed, so that cycles need no new extract.
+
+    The first run starts from the extract, and later ones from what ``target`` holds. Each new
+    record becomes a row, and versions that the feed has replaced lose their flag. The published
+    folder can be the source folder of any job. The result sums it up per table and event.
+    """
+    store = SnapshotStore(output_folder(spark, target))
+    return advance_summary(advance(store, source_dir, read_table(spark, source_dir, "change_feed")))
+
+
+def event_chronology(
+    spark: SparkSession, source_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each event's whole course, for later review, as entries numbered in order of time.
+
+    An entry's ``kind`` is ``call``, ``address``, ``comment`` or ``unit``. It is dated by its own
+    time if that is a real one, else by its arrival. Only publishable lines are included, and rows
+    that say the same thing at the same time are one entry.
+    """
+    with keeping(spark) as keep:
+        entries = keep(chronology.entries(read_sources(spark, source_dir), settings))
+        return publish_table("chronology", chronology.numbered_entries(entries), target)
+
+
 def unit_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every call, the units that arrived, in order of arrival.
 

@@ -3,13 +3,16 @@
 from liveboard.catalog import JOBS
 from liveboard.history.archive import archive_store
 from liveboard.history.feed import CallTable
-from liveboard.schemas import BOARD, CALL_KEY, SOURCES
+from liveboard.schemas import AGENCY_EVENTS, BOARD, CALL_KEY, SOURCES
+from liveboard.sources.ranged import FILE_ROWS
 from liveboard.sources.snapshots import SnapshotStore
+from liveboard.sources.staging import StagingTable
 from liveboard.sources.tables import read_table
 from tests.support import at, bag, compact, stated, write_tables
 
 
-def test_digests_take_in_overlapping_feeds_once(spark, messy, messy_dir, tmp_path, folder):
+def test_digests_take_in_overlapping_feeds_once(spark, configure, messy, messy_dir, tmp_path, folder):
+    configure({FILE_ROWS: "40"})
     first_part = write_tables(
         tmp_path / "part", messy | {"change_feed": messy["change_feed"][:900]}
     )
@@ -19,6 +22,25 @@ def test_digests_take_in_overlapping_feeds_once(spark, messy, messy_dir, tmp_pat
     content = ("eid", "comments", "line_count")
     assert bag(again, *content) == bag(stated("incremental_digests", messy_dir), *content)
     assert set(bag(again, "change_type")) == {("kept",)}
+    assert SnapshotStore(folder).latest().read("digests", "eid bigint").isEmpty()
+
+
+def test_sources_advance_alike_in_one_run_and_in_several(spark, messy, messy_dir, tmp_path, folder):
+    part = write_tables(tmp_path / "part", messy | {"change_feed": messy["change_feed"][:900]})
+    JOBS["advance_sources"](spark, part, folder.url)
+    for _ in range(2):
+        summary = JOBS["advance_sources"](spark, messy_dir, folder.url)
+        assert_same(summary, stated("advance_sources", messy_dir))
+    advanced = SnapshotStore(folder).get().folder.url
+    assert not JOBS["recent_calls"](spark, advanced, as_of=at("14:00")).isEmpty()
+
+
+def test_a_later_run_empties_what_an_earlier_one_staged(spark, messy_dir, folder):
+    JOBS["stage_append"](spark, messy_dir, folder.url)
+    JOBS["stage_truncate"](spark, messy_dir, folder.url)
+    staged = StagingTable(folder, "versions", AGENCY_EVENTS).read()
+    assert_same(staged, stated("stage_truncate", messy_dir))
+    assert folder.names() == ["versions"]
 
 
 def test_applying_the_feed_again_leaves_the_calls_as_they_are(spark, messy, messy_dir, folder):
@@ -43,7 +65,7 @@ def test_the_archive_replaces_only_the_dates_of_a_run(spark, tmp_path, folder):
 
     archive("first", ["20231231235959", compact("00:00"), "UNKNOWN"])
     assert archive("second", [compact("08:00")]).count() == 1
-    assert folder.names() == ["call_date=2023-12-31", "call_date=2024-01-01", "call_date=undated"]
+    assert archive_store(folder).labels() == ["2023-12-31", "2024-01-01", "undated"]
     archived = archive_store(folder).read_all("calls", "num_1 string")
     assert bag(archived) == {("first",): 2, ("second",): 1}
 
