@@ -20,6 +20,7 @@ from liveboard.sources.scratch import keeping, materialize
 
 # Spark holds no larger value, so a tree that spans this many bytes has a single root.
 _LARGEST_ARCHIVE = 1 << 31
+_LEAF = "replica string, archive string, node long, length long, record_id string, digest string"
 
 
 def audit_replicas(
@@ -53,7 +54,8 @@ def audit_replicas(
         for width in widths:
             levels.append(keep(_parents(levels[-1], width)))
         roots = levels.pop()
-        holders = roots.groupBy("archive").agg(F.expr("sort_array(collect_set(replica)) AS holders"))
+        held_by = F.sort_array(F.collect_set("replica")).alias("holders")
+        holders = roots.groupBy("archive").agg(held_by)
         nodes = roots.join(holders, "archive")
         for level, width in zip(reversed(levels), reversed(widths), strict=True):
             children = level.withColumn("parent", F.expr(f"node div {width}"))
@@ -72,8 +74,7 @@ def _leaves(archives: DataFrame) -> DataFrame:
                 names = (pa.repeat(name, len(found)) for name in (replica, archive))
                 yield *names, *zip(*found, strict=True), digests
 
-    schema = "replica string, archive string, node long, length long, record_id string, digest string"
-    return map_batches(archives.select("replica", "archive", "content"), digest, schema)
+    return map_batches(archives.select("replica", "archive", "content"), digest, _LEAF)
 
 
 def _parents(nodes: DataFrame, width: int) -> DataFrame:

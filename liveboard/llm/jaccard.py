@@ -52,7 +52,7 @@ class SimilarPairs(NamedTuple):
 
     # ``doc_id``, ``n_shingles`` and ``class_id`` of every document.
     classes: DataFrame
-    # Similar classes ``a`` below ``b``, with the n-grams that they have ``shared`` and in ``total``.
+    # Similar classes ``a`` below ``b``, with their ``shared`` and ``total`` n-grams.
     pairs: DataFrame
 
 

@@ -74,7 +74,8 @@ def pack_pieces(
     length = F.col("row.length").cast("long")
     is_short = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     short = rows.where(is_short)
-    plan = _plan(short.select("item", length.alias("length")), capacity, partition_pieces, exchanges)
+    items = short.select("item", length.alias("length"))
+    plan = _plan(items, capacity, partition_pieces, exchanges)
 
     # A full piece is a sequence by itself, so its tokens are not shuffled.
     alone = {"sequence_id": F.col("item"), "offset": F.lit(0), "gap": F.lit(0)}
@@ -166,7 +167,8 @@ def _repacked(moving: DataFrame, counts: np.ndarray, partitions: int, turn: int)
         return _repack(table, len(weights) - 1, weights)
 
     partition = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(partitions))
-    return moving.withColumn("partition", partition).groupBy("partition").applyInArrow(repack, _PLAN)
+    dealt = moving.withColumn("partition", partition)
+    return dealt.groupBy("partition").applyInArrow(repack, _PLAN)
 
 
 def _plan(items: DataFrame, capacity: int, partition_pieces: int, exchanges: int) -> DataFrame:

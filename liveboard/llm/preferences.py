@@ -1,4 +1,4 @@
-"""Formatting pairs of a chosen and a rejected conversation for preference training, in Spark SQL."""
+"""Formatting a chosen and a rejected conversation for preference training, in Spark SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _SIDES = ("chosen", "rejected")
 class ChatTemplate:
     """A turn is ``opening``, role, ``after_role``, text, ``closing`` and ``after_turn``.
 
-    A model learns the text and the closing of the turns of ``trained_roles``. The default is ChatML.
+    A model learns the text and the closing in turns of ``trained_roles``. The default is ChatML.
     """
 
     opening: str = "<|im_start|>"

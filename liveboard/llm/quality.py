@@ -63,7 +63,8 @@ def term_counts(texts: Sequence[bytes]) -> np.ndarray:
     hashes, data = words.hashes(), np.frombuffer(words.data, np.uint8)
     owners = np.repeat(np.arange(len(texts)), words.counts)
     lengths = _magnitude(words.stops - words.starts).astype(np.uint64)
-    shapes = mix(_CLASSES[data[words.starts]] | _CLASSES[data[words.stops - 1]] << 8 | lengths << 16)
+    first, last = _CLASSES[data[words.starts]], _CLASSES[data[words.stops - 1]]
+    shapes = mix(first | last << 8 | lengths << 16)
     kinds = (
         hashes.view(np.int64),
         shapes.view(np.int64),

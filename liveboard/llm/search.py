@@ -57,7 +57,8 @@ def top_inner_products(
     asking = dealt(queries, *blocks).selectExpr("vec_id", "vector", "true AS asks", "own", "other")
     listed = dealt(rows, *reversed(blocks)).selectExpr("vec_id", "vector", "false", "other", "own")
     # A tile is little data but much work, so adaptive execution must not merge the partitions.
-    tiles = asking.union(listed).repartition(math.prod(blocks), "own", "other")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = asking.union(listed).repartition(tasks, "own", "other")
     found = tiles.groupBy("own", "other").applyInArrow(
         search, "query_id long, vec_id long, score long"
     )
@@ -79,7 +80,7 @@ class _Reading(NamedTuple):
 
 
 def _readings(vectors: np.ndarray) -> Iterator[_Reading]:
-    """Read the sorted lists from both ends, each time half of what is left, up to the last entry."""
+    """Read the sorted lists from both ends, each time half of what is left, until all is read."""
     holders = np.argsort(vectors, axis=0, kind="stable")
     values = np.take_along_axis(vectors, holders, axis=0)
     known, read = np.zeros_like(vectors), np.zeros(vectors.shape, bool)

@@ -121,14 +121,14 @@ def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits. Of equally long ones, a block."""
     subdomain = F.concat(F.lit("."), "host")
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
-    fits = (
-        F.when(
-            subdomain.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in ranked
-    )
-    return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+    def if_it_fits(rule: UrlRule) -> Column:
+        fits = subdomain.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        return F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict")))
+
+    none = F.lit(None).cast("struct<name: string, verdict: string>")
+    return F.coalesce(*map(if_it_fits, ranked), none)
 
 
 def judge_urls(
@@ -140,10 +140,10 @@ def judge_urls(
     longest fitting ``rule``; without one it is "block" if the score is above ``threshold``, else
     "allow". A null URL, or one without ``://``, has an empty host and path and is judged as such.
     """
-    deciding = _deciding_rule(rules)
+    rule = _deciding_rule(rules)
     learned = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return (
         rows.withColumns({"host": url_host("url"), "path": url_path("url")})
         .withColumn("score", _block_chance(model))
-        .withColumns({"rule": deciding["name"], "verdict": F.coalesce(deciding["verdict"], learned)})
+        .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)})
     )

@@ -1,4 +1,4 @@
-"""Making, reading and splitting WARC archives: plain ones, and those with a gzip member per record."""
+"""Making, reading and splitting WARC archives: plain, or with a gzip member per record."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def pack_archives(records: DataFrame, archive_bytes: int = 64 << 20, level: int
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files below each named folder: ``replica``, ``archive`` (its path there), ``content``.
+    """The WARC files below each named folder: ``replica``, ``archive`` (a path) and ``content``.
 
     A file is one row, so a task needs the memory to hold it, and Spark allows it at most 2 GB.
     """

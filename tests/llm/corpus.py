@@ -22,7 +22,7 @@ PYTHON_NODES = ("Python", "Pandas", "Arrow")
 
 def documents(spark: SparkSession, texts: Iterable[str | None | tuple]) -> DataFrame:
     """Documents from texts, numbered from 0, or from pairs of id and text."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [text if isinstance(text, tuple) else (doc, text) for doc, text in enumerate(texts)]
     return small_table(spark, rows, "doc_id long, text string")
 
 

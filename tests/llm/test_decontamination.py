@@ -53,9 +53,8 @@ def test_the_search_finds_what_trying_every_place_finds(spark, window, vocabular
         place, source = chance.randint(0, len(words)), chance.choice(sources)
         words[place:place] = source[chance.choice([0, 0, 1]) : chance.randint(1, 120)]
         texts.append("".join(chance.choice([w, w.upper()]) + chance.choice(" \n-_") for w in words))
-    report = find_contamination(
-        documents(spark, texts).coalesce(1), benchmark(spark, items), window, shard_bytes=shard_bytes
-    )
+    docs = documents(spark, texts).coalesce(1)
+    report = find_contamination(docs, benchmark(spark, items), window, shard_bytes=shard_bytes)
     found = [tuple(row)[1:5] for row in report.sort("doc_id").collect()]
     assert found == [plain_search(text, items, window) for text in texts]
 

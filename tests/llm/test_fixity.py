@@ -97,7 +97,8 @@ def test_damage_in_files_is_located_without_visiting_sound_branches(spark, tmp_p
 
 def test_odd_rows(spark):
     swapped = record(1) + record(0)
-    rows = [("a", "e", None), ("b", "e", b""), ("b", "e", b""), (None, "e", b"x"), ("a", None, b"x")]
+    rows = [("a", "e", None), ("b", "e", b""), ("b", "e", b"")]
+    rows += [(None, "e", b"x"), ("a", None, b"x")]
     rows += [("a", "s", ARCHIVE[: 2 * SIZE]), ("b", "s", swapped), ("unlisted", "s", swapped)]
     report = audit_replicas(archives(spark, rows), ["a", "b"])
     assert bag(report, "archive", "verdict") == {("e", "intact"): 2, ("s", "disputed"): 4}

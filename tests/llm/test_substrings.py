@@ -42,7 +42,10 @@ def surviving_words(texts: list[str | None], min_words: int = 50) -> list[list[b
     for (doc, start, stop), first in smallest_reachable(paragraphs, links).items():
         if first != (doc, start, stop):
             cut |= {(doc, word) for word in range(start, stop)}
-    return [[w for at, w in enumerate(all_of) if (doc, at) not in cut] for doc, all_of in enumerate(words)]
+    return [
+        [word for at, word in enumerate(words[doc]) if (doc, at) not in cut]
+        for doc in range(len(texts))
+    ]
 
 
 def corpus() -> list[str | None]:

@@ -40,8 +40,8 @@ def test_odd_rows_are_counted(spark, tmp_path):
     listed = tmp_path / "vocab.txt"
     listed.write_text("a\nabcdx\n##b\n##c\n##cdy\n##dz\n##a\n")
     rows = [(0, None), (1, ""), (2, " \n"), (3, " abcdz\tabcz  a "), (None, "a" * 200_000)]
-    docs = with_clashing_columns(documents(spark, [*rows, rows[3]])).withColumn("n_words", F.lit(""))
-    counted = count_tokens(docs, load_vocabulary(listed))
+    docs = with_clashing_columns(documents(spark, [*rows, rows[3]]))
+    counted = count_tokens(docs.withColumn("n_words", F.lit("")), load_vocabulary(listed))
     assert bag(counted, "doc_id", "n_words", "n_tokens", "n_unknown") == {
         **{(doc, 0, 0, 0): 1 for doc in range(3)},
         (3, 3, 6, 1): 2,
