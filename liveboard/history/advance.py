@@ -69,7 +69,7 @@ def _stored(snapshot: Snapshot) -> Sources:
 def _with_replaced_flags_cleared(
     rows: DataFrame, key: Sequence[str], flag: str, keep: Keep
 ) -> DataFrame:
-    """Of the versions of anything that the feed has spoken of, only its newest record is current."""
+    """Where the feed has versions of something, only its newest one keeps its flag."""
     fed = filter_complete(rows, ["seq", *key])
     newest = keep(fed.groupBy(*key).agg(F.max_by("seq", F.struct(*NEWEST)).alias("newest")))
     replaced = F.expr(f"newest IS NOT NULL AND NOT seq <=> newest AND {flag} <=> '{CURRENT}'")

@@ -29,7 +29,7 @@ def major_call_chances(
     horizon: timedelta,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The chance that three or more units arrive, from what is said in a call's first ``horizon``."""
+    """The chance that three or more units arrive, from a call's first ``horizon``."""
     known = early_knowledge(events, lines, None, horizon, settings)
     counted = lookup_join(known, count_arrived_units(arrivals(history)), UNIT_CALL_KEY)
     is_major = F.coalesce("unit_count", F.lit(0)) >= _MAJOR_UNITS

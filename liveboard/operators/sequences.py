@@ -87,9 +87,8 @@ def with_running(
     if hot_keys is None:
         return _windowed(rows, keys, order, columns).select(result)
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
-    ordinary, hot = (
-        splittable_join(hashed, hot_keys.hashes, ["_key"], how) for how in ("left_anti", "left_semi")
-    )
+    ordinary = splittable_join(hashed, hot_keys.hashes, ["_key"], "left_anti")
+    hot = splittable_join(hashed, hot_keys.hashes, ["_key"], "left_semi")
     ordinary = _windowed(ordinary, keys, order, columns)
     hot = _windowed_in_segments(hot, keys, order, columns, hot_keys.segments)
     return ordinary.select(result).unionByName(hot.select(result))

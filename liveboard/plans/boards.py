@@ -44,7 +44,8 @@ class BoardStore:
 
     def times(self, after: datetime | None = None) -> list[datetime]:
         """The times of all complete versions, or of those ``after`` a time, oldest first."""
-        wanted = (label for label in self.versions.labels() if not after or label > self.label(after))
+        bound = self.label(after) if after else ""
+        wanted = (label for label in self.versions.labels() if label > bound)
         return [datetime.strptime(found.label, _LABEL) for found in self.versions.snapshots(wanted)]
 
     def last_time(self, until: datetime | None = None) -> datetime | None:

@@ -51,8 +51,8 @@ def merge_from_staging(
 ) -> DataFrame:
     """Merge the distinct staged rows into the stored board, evict, and publish the result.
 
-    Staged rows disagree if a purge was missed. Such calls are set aside, and such digests and counts
-    are not applied.
+    Staged rows disagree if a purge was missed. Such calls are set aside, and such digests and
+    counts are not applied.
     """
     store, staging = _open(spark, target, settings)
     with store.reporting(f"merging for {as_of}"):

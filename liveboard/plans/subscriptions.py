@@ -17,7 +17,7 @@ _COPIES = 64
 
 
 def first_alerts(boards: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per recipient and call, the first ``as_of`` at which a rule was met, and the lowest such rule.
+    """Per recipient and call, the first ``as_of`` that met a rule, and the lowest such rule.
 
     Types compare without case or padding. Phrases are plain text, and compare without padding or
     the case of A to Z. A rule without a recipient, or that sets nothing at all, is ignored. A row

@@ -1,4 +1,4 @@
-"""Tables that grow with the history, of which each new version rewrites only the part it touches."""
+"""Tables that grow with the history, of which a new version rewrites only what it touches."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ class StagingTable:
         self._editions = SnapshotStore(parent / name)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add all of the rows or none, matching columns by name, and return the table's contents."""
+        """Add all rows or none, matching columns by name, and return the table's contents."""
         if not (edition := self._editions.get()):
             return self.refill(rows)
         with working_folder(self._editions.root) as incoming:

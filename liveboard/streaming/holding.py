@@ -129,7 +129,8 @@ def _advanced(
 ) -> tuple[dict[str, datetime], datetime]:
     """Each feed's clock once the ``new`` rows and heartbeats are in, and their last arrival."""
     per_feed = (F.max(F.when(F.col("feed") == feed, F.col("arrived_at"))) for feed in clocks)
-    promised, *newest = (time or datetime.min for time in new.agg(F.max("as_of"), *per_feed).first())
+    found = new.agg(F.max("as_of"), *per_feed).first()
+    promised, *newest = (time or datetime.min for time in found)
     reached = {
         feed: max(clocks[feed], promised, max(last, datetime.min + lateness) - lateness)
         for feed, last in zip(clocks, newest, strict=True)

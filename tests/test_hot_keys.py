@@ -105,7 +105,8 @@ def test_every_hot_key_is_split_however_many_there_are(spark, configure):
     configure(SPLIT_EVERYTHING)
     rows = spark.range(1500 * 5).selectExpr("id % 1500 AS key", "id AS time")
     assert sequences._hot_keys(rows, ["key"]).hashes.count() == 1500
-    numbered = sequences.with_running(rows, ["key"], ["time"], {"n": sequences.total_before(F.lit(1))})
+    number = {"n": sequences.total_before(F.lit(1))}
+    numbered = sequences.with_running(rows, ["key"], ["time"], number)
     assert bag(numbered.selectExpr("n = time div 1500")) == {(True,): 1500 * 5}
 
 

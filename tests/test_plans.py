@@ -39,7 +39,7 @@ def written_plans(monkeypatch) -> list[str]:
         "merge_unit_counts", "merge_conflicts", "run_cycle", "staged_refresh_log",
     ],
 )
-def test_a_step_reads_the_calls_once_and_only_events_near_them(spark, messy_dir, written_plans, job):
+def test_a_step_reads_the_calls_once_and_only_nearby_events(spark, messy_dir, written_plans, job):
     plan = "\n".join([plan_of(JOBS[job](spark, messy_dir)), *written_plans])
     (events,) = scan_of(plan, "agency_events")
     assert "EqualTo(open_and_curent,T)" in events

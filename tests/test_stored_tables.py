@@ -8,10 +8,12 @@ from liveboard.sources.ranged import FILE_ROWS
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.staging import StagingTable
 from liveboard.sources.tables import read_table
-from tests.support import at, bag, compact, stated, write_tables
+from tests.support import assert_same, at, bag, compact, stated, write_tables
 
 
-def test_digests_take_in_overlapping_feeds_once(spark, configure, messy, messy_dir, tmp_path, folder):
+def test_digests_take_in_overlapping_feeds_once(
+    spark, configure, messy, messy_dir, tmp_path, folder
+):
     configure({FILE_ROWS: "40"})
     first_part = write_tables(
         tmp_path / "part", messy | {"change_feed": messy["change_feed"][:900]}

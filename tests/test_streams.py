@@ -86,7 +86,7 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, job, resumed, messy_
 
 
 def test_any_number_of_deliveries_is_honoured(spark):
-    rows = spark.range(3000).selectExpr("CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS arrived_at")
+    rows = spark.range(3000).selectExpr("timestamp_seconds(id)::TIMESTAMP_NTZ AS arrived_at")
     assert len(even_cuts(rows, 300)) == 299
 
 

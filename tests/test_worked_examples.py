@@ -12,7 +12,8 @@ RECENT, OLD, EXPIRED = compact("11:55"), compact("10:00", suffix=""), compact("0
 
 
 def rows(columns: str, *values: tuple, **shared) -> list[dict]:
-    return [{"arrived_at": at("11:00"), **shared, **dict(zip(columns.split(), row))} for row in values]
+    defaults = {"arrived_at": at("11:00"), **shared}
+    return [defaults | dict(zip(columns.split(), row)) for row in values]
 
 
 @pytest.fixture
@@ -56,7 +57,9 @@ def test_board_changes(result):
 
 def test_stale_board_rows(result):
     call = {"num_1": "N", "ad_ts": OLD, "ag_id": "POL"}
-    board = rows("eid tycod unit_count", (None,), (1,), (2, "A"), (3, "A"), (4, "", 1), (5,), **call)
+    board = rows(
+        "eid tycod unit_count", (None,), (1,), (2, "A"), (3, "A"), (4, "", 1), (5,), **call
+    )
     events = rows("eid tycod xdts", (None,), (2, "B", "x"), (3, None), (4, None), (5,), **call)
     units = rows(
         "eid unid ag_id",
@@ -65,8 +68,9 @@ def test_stale_board_rows(result):
         unit_status="AR",
     )
     shown = ("eid", "finding", "unit_count", "source_units")
-    found = result("stale_board_rows", *shown, board=board, agency_events=events, unit_history=units)
-    assert found == {
+    assert result(
+        "stale_board_rows", *shown, board=board, agency_events=events, unit_history=units
+    ) == {
         (None, "unknown_call", None, 0): 1,
         (1, "unknown_call", None, 0): 1,
         (2, "closed", None, 0): 1,
@@ -124,7 +128,7 @@ def test_unit_trips(result):
     first, second, third = (compact(clock) for clock in ("11:00", "11:01", "11:02"))
     history = rows(
         "unid unit_status cdts",
-        *[("A", "DP", second), ("A", "DP", first), ("A", "AR", third), ("A", "AR", "20240101106000")],
+        *[("A", "DP", second), ("A", "DP", first), ("A", "AR", third), ("A", "AR", "2024")],
         *[("A", "AV", first), ("A", "AV", third), ("B", "DP", second), ("B", "AR", first)],
         *[("C", "DP", first), ("C", "AR", first), ("D", "ar", first), ("", "DP", first)],
         eid=1,
