@@ -8,25 +8,28 @@ ranges. Replicas are compared at their roots, and lower down only under nodes th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from hashlib import sha256
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveboard.llm.documents import map_batches
-from liveboard.llm.warc import segments
+from liveboard.llm.warc import open_archive, segments
 from liveboard.sources.scratch import keeping, materialize
 
-# Spark holds no larger value, so a tree that spans this many bytes has a single root.
-_LARGEST_ARCHIVE = 1 << 31
+_LEAVES_PER_BATCH = 10_000
+_WHOLE_ARCHIVE = 1 << 62
 _LEAF = "replica string, archive string, node long, length long, record_id string, digest string"
 
 
 def audit_replicas(
-    archives: DataFrame, replicas: Sequence[str], range_bytes: int = 1 << 16, fan_out: int = 32
+    archives: DataFrame, replicas: Sequence[str], widths: Sequence[int] = (1 << 16, 32, 32)
 ) -> DataFrame:
-    """Locate where the ``replicas`` of archives (``replica``, ``archive``, ``content``) differ.
+    """Locate where the ``replicas`` of archives differ.
+
+    ``archives`` has the columns ``replica``, ``archive``, and ``content`` or else ``path``. The
+    ``widths`` are the bytes in a lowest range, and then how many ranges each further level joins.
 
     Every replica of every archive has at least one row, with its ``root`` digest and a ``verdict``.
     A majority of the replicas that hold an archive decides what belongs at each offset.
@@ -41,12 +44,8 @@ def audit_replicas(
     and repeated rows count once. If a replica has different files of one name, the greatest digest
     counts at each offset.
     """
-    if range_bytes < 1 or fan_out < 2:
-        raise ValueError("a range needs a byte, and a node two children")
     # A node's parent is its number divided by its level's width. A leaf's number is its offset.
-    widths = [range_bytes]
-    while range_bytes * fan_out ** (len(widths) - 1) < _LARGEST_ARCHIVE:
-        widths.append(fan_out)
+    widths = [*widths, _WHOLE_ARCHIVE]
     named = archives.where(F.col("replica").isin(list(replicas)) & F.col("archive").isNotNull())
 
     with keeping(archives.sparkSession) as keep:
@@ -67,14 +66,14 @@ def _leaves(archives: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
             for replica, archive, stored in zip(*batch.columns, strict=True):
-                content = stored.as_py() or b""
-                found = list(segments(content))
-                view = memoryview(content)
-                digests = [sha256(view[at : at + length]).hexdigest() for at, length, _ in found]
-                names = (pa.repeat(name, len(found)) for name in (replica, archive))
-                yield *names, *zip(*found, strict=True), digests
-
-    return map_batches(archives.select("replica", "archive", "content"), digest, _LEAF)
+                with open_archive(stored.as_py()) as file:
+                    found = segments(file)
+                    while some := list(islice(found, _LEAVES_PER_BATCH)):
+                        names = (pa.repeat(name, len(some)) for name in (replica, archive))
+                        yield *names, *zip(*some, strict=True)
+
+    stored = "content" if "content" in archives.columns else "path"
+    return map_batches(archives.select("replica", "archive", stored), digest, _LEAF)
 
 
 def _parents(nodes: DataFrame, width: int) -> DataFrame:

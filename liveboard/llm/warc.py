@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from hashlib import sha256
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +24,14 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 # The window size with which zlib reads and writes the gzip format.
 _GZIP = 31
 _BLANK_LINE = b"\r\n\r\n"
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/\d\.\d+\r\n")
+_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/\d\.\d\d?\r\n")
+_LONGEST_START = 11
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _RECORD_ID = re.compile(rb"\r\nwarc-record-id:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _LONGEST_HEADER = 1 << 20
-_INFLATE_STEP = 1 << 13
+# An archive is fetched in large blocks, and worked through in small steps.
+_BUFFER_BYTES = 8 << 20
+_STEP = 1 << 13
 
 
 class Segment(NamedTuple):
@@ -34,6 +40,7 @@ class Segment(NamedTuple):
     offset: int
     length: int
     record_id: str | None
+    digest: str
 
 
 def response_record(key: Column, url: Column, html: Column, fetched_at: datetime) -> Column:
@@ -79,10 +86,11 @@ def pack_archives(records: DataFrame, archive_bytes: int = 64 << 20, level: int
     return map_batches(records.select("record").dropna(), pack, "archive string, content binary")
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files below each named folder: ``replica``, ``archive`` (a path) and ``content``.
+def find_replicas(spark: SparkSession, folders: Mapping[str, str], load: bool = False) -> DataFrame:
+    """The WARC files below each named folder: ``replica``, ``archive`` (its place there), ``path``.
 
-    A file is one row, so a task needs the memory to hold it, and Spark allows it at most 2 GB.
+    Tasks stream such a path through PyArrow's file systems, so a file may be of any size. For a
+    store that only Spark can reach, ``load`` gives each file's ``content`` instead, up to 2 GB.
     """
 
     def replica(name: str, folder: str) -> DataFrame:
@@ -92,44 +100,76 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         return reader.load(folder, "binaryFile").select(
             F.lit(name).alias("replica"),
             F.substr("path", F.lit(len(prefix) + 1)).alias("archive"),
-            "content",
+            "content" if load else "path",
         )
 
     return union_all(replica(name, folder) for name, folder in folders.items())
 
 
-def segments(content: bytes) -> Iterator[Segment]:
+def open_archive(stored: bytes | str | None) -> BinaryIO:
+    """An archive from its content, or from its path as Spark writes it. Null is an empty file."""
+    if not isinstance(stored, str):
+        return io.BytesIO(stored or b"")
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", stored), safe=":/@"))
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def segments(file: BinaryIO) -> Iterator[Segment]:
     """Split an archive so that every byte is in one segment. Reading resumes after any damage."""
+    size = file.seek(0, io.SEEK_END)
     covered = searched = 0
-    while found := _RECORD_START.search(content, searched):
-        start, searched = found.span()
-        read = _gzip_record if found[0] == _GZIP_MAGIC else _plain_record
-        stop, header = read(content, start)
+    while found := _next_start(file, searched):
+        start, is_gzip = found
+        stop, header = (_gzip_record if is_gzip else _plain_record)(file, start, size)
+        searched = start + 1
         if named := _RECORD_ID.search(header):
             if covered < start:
-                yield Segment(covered, start - covered, None)
-            yield Segment(start, stop - start, named[1].decode(errors="replace"))
+                yield _segment(file, covered, start, None)
+            yield _segment(file, start, stop, named[1].decode(errors="replace"))
             covered = searched = stop
-    if covered < len(content) or not content:
-        yield Segment(covered, len(content) - covered, None)
+    if covered < size or not size:
+        yield _segment(file, covered, size, None)
+
+
+def _read(file: BinaryIO, offset: int, count: int) -> bytes:
+    file.seek(offset)
+    return file.read(count)
+
+
+def _segment(file: BinaryIO, start: int, stop: int, record_id: str | None) -> Segment:
+    digest = sha256()
+    for at in range(start, stop, _STEP):
+        digest.update(_read(file, at, min(_STEP, stop - at)))
+    return Segment(start, stop - start, record_id, digest.hexdigest())
+
+
+def _next_start(file: BinaryIO, offset: int) -> tuple[int, bool] | None:
+    """The next place that looks like the start of a record, and whether of a compressed one."""
+    while stored := _read(file, offset, _STEP + _LONGEST_START):
+        if found := _RECORD_START.search(stored):
+            return offset + found.start(), found[0] == _GZIP_MAGIC
+        offset += min(_STEP, len(stored))
+    return None
 
 
-def _plain_record(content: bytes, start: int) -> tuple[int, bytes]:
+def _plain_record(file: BinaryIO, start: int, size: int) -> tuple[int, bytes]:
     """Where the record at ``start`` stops, and its header. A broken record has none."""
-    end = content.find(_BLANK_LINE, start, start + _LONGEST_HEADER)
-    header = content[start : max(end, start)]
+    opening = _read(file, start, _STEP)
+    if _BLANK_LINE not in opening:
+        opening = _read(file, start, _LONGEST_HEADER)
+    header = opening.partition(_BLANK_LINE)[0]
     if length := _CONTENT_LENGTH.search(header):
-        trailer = end + len(_BLANK_LINE) + int(length[1])
-        if content.startswith(_BLANK_LINE, trailer):
+        trailer = start + len(header) + len(_BLANK_LINE) + int(length[1])
+        if trailer < size and _read(file, trailer, len(_BLANK_LINE)) == _BLANK_LINE:
             return trailer + len(_BLANK_LINE), header
     return start, b""
 
 
-def _gzip_record(content: bytes, start: int) -> tuple[int, bytes]:
+def _gzip_record(file: BinaryIO, start: int, size: int) -> tuple[int, bytes]:
     """The same for a gzip member, which is inflated in steps and never held whole."""
     inflater, opening = zlib.decompressobj(_GZIP), b""
-    for at in range(start, len(content), _INFLATE_STEP):
-        stored = content[at : at + _INFLATE_STEP]
+    for at in range(start, size, _STEP):
+        stored = _read(file, at, _STEP)
         try:
             opening += inflater.decompress(stored)[: _LONGEST_HEADER - len(opening)]
         except zlib.error:

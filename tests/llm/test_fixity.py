@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liveboard.llm import fixity
 from liveboard.llm.fixity import audit_replicas
-from liveboard.llm.warc import pack_archives, read_replicas, response_record, segments
+from liveboard.llm.warc import find_replicas, open_archive, pack_archives, response_record, segments
 from liveboard.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag
@@ -41,8 +41,8 @@ def test_segments_cover_every_byte_and_resume_after_damage(store, place, lost):
     whole = b"".join(store(record(number, b"body")) for number in range(6))
     at = place % len(whole)
     content = flipped(whole, at)[: at + 1] + whole[at + 1 + lost :]
-    found = list(segments(content))
-    assert b"".join(content[start : start + length] for start, length, _ in found) == content
+    found = list(segments(open_archive(content)))
+    assert b"".join(content[start : start + length] for start, length, *_ in found) == content
     assert len({f"<r{n:03}>" for n in range(6)} & {part.record_id for part in found}) >= 3
 
 
@@ -53,12 +53,14 @@ def test_pages_survive_the_round_trip_through_archives(spark):
     packed = pack_archives(table.select(made.alias("record")), archive_bytes=400).collect()
     plain = b"".join(gzip.decompress(row.content) for row in packed)
     assert len(packed) == 2 and b"WARC-Target-URI: http://a/b\r\n" in plain
-    records = [plain[start : start + length] for start, length, _ in segments(plain)]
+    records = [plain[at : at + length] for at, length, *_ in segments(open_archive(plain))]
     bodies = [stored[:-4].split(b"\r\n\r\n", 2)[2].decode() for stored in records]
     assert bodies == [html or "" for *_, html in pages]
 
 
-def test_damage_in_files_is_located_without_visiting_sound_branches(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("load", [False, True])
+def test_damage_is_located_without_visiting_sound_branches(spark, tmp_path, monkeypatch, load):
+    tmp_path /= "odd name, 100%"
     files = {
         "a": {"x.warc": ARCHIVE, "d/y.warc": ARCHIVE, "z.warc": ARCHIVE},
         "b": {"x.warc": flipped(ARCHIVE, 78 * SIZE - 9), "d/y.warc": ARCHIVE + b"junk"},
@@ -75,8 +77,8 @@ def test_damage_in_files_is_located_without_visiting_sound_branches(spark, tmp_p
         return findings(leaves)
 
     monkeypatch.setattr(fixity, "_findings", noting)
-    stored = read_replicas(spark, {replica: str(tmp_path / replica) for replica in files})
-    report = audit_replicas(stored, list(files), range_bytes=2 * SIZE, fan_out=64)
+    stored = find_replicas(spark, {replica: str(tmp_path / replica) for replica in files}, load)
+    report = audit_replicas(stored, list(files), widths=(2 * SIZE, 8))
     assert bag(report, "archive", "replica", "verdict", "offset", "record_id") == dict.fromkeys(
         [
             ("x.warc", "a", "intact", None, None),
