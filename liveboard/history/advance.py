@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from liveboard.history.feed import NEWEST, destinations, take_unseen
 from liveboard.operators.filters import filter_complete
 from liveboard.operators.joins import lookup_join, union_all
-from liveboard.schemas import CALL_KEY, CURRENT, SOURCES, SUPERSEDED
+from liveboard.schemas import CALL_KEY, CHANGE_FEED, CURRENT, SOURCES, SUPERSEDED
 from liveboard.sources.scratch import Keep, keeping
 from liveboard.sources.snapshots import Snapshot, SnapshotStore
 from liveboard.sources.tables import Sources, read_sources
@@ -28,7 +28,7 @@ _ORIGIN = StructType().add("seq", "long").add("cleared", "boolean")
 def advance(store: SnapshotStore, extract_dir: str, feed: DataFrame) -> Snapshot:
     """Publish the store's sources, or at first the extract's, with the feed's new records added.
 
-    All four advance together. New records that fit no source are stored as ``set_aside``.
+    All four advance together. Records that fit no source are gathered in ``set_aside``.
     """
     spark, previous = feed.sparkSession, store.get()
     before = _stored(previous) if previous else read_sources(spark, extract_dir)
@@ -40,6 +40,8 @@ def advance(store: SnapshotStore, extract_dir: str, feed: DataFrame) -> Snapshot
         }
         for name, (key, flag) in _VERSIONED.items():
             tables[name] = _with_replaced_flags_cleared(tables[name], key, flag, keep)
+        if previous:
+            unusable = unusable.unionByName(previous.read("set_aside", CHANGE_FEED))
         snapshot.write_all({**tables, "set_aside": unusable})
     return snapshot
 

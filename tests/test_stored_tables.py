@@ -3,7 +3,7 @@
 from liveboard.catalog import JOBS
 from liveboard.history.archive import archive_store
 from liveboard.history.feed import CallTable
-from liveboard.schemas import AGENCY_EVENTS, BOARD, CALL_KEY, SOURCES
+from liveboard.schemas import AGENCY_EVENTS, BOARD, CALL_KEY, FEED_KINDS, SOURCES
 from liveboard.sources.ranged import FILE_ROWS
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.staging import StagingTable
@@ -33,8 +33,10 @@ def test_sources_advance_alike_in_one_run_and_in_several(spark, messy, messy_dir
     for _ in range(2):
         summary = JOBS["advance_sources"](spark, messy_dir, folder.url)
         assert_same(summary, stated("advance_sources", messy_dir))
-    advanced = SnapshotStore(folder).get().folder.url
-    assert not JOBS["recent_calls"](spark, advanced, as_of=at("14:00")).isEmpty()
+    advanced = SnapshotStore(folder).get()
+    assert not JOBS["recent_calls"](spark, advanced.folder.url, as_of=at("14:00")).isEmpty()
+    unusable = (r for r in messy["change_feed"] if r["eid"] is None or r["kind"] not in FEED_KINDS)
+    assert bag(advanced.read("set_aside", "seq bigint")) == {(r["seq"],): 1 for r in unusable}
 
 
 def test_a_later_run_empties_what_an_earlier_one_staged(spark, messy_dir, folder):
