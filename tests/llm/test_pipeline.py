@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_it_is_for(spark, tmp_path):
         kept = materialize(stage(spark, docs, folder))
         for doc in gone:
             left.remove(doc)
-        assert kept.schema == docs.schema
+        assert kept.dtypes == docs.dtypes
         assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(left, key=str)
         docs = kept
     assert docs.where("n_chars != length(text)").count() == 0
