@@ -58,22 +58,23 @@ class Similarity:
         """The threshold as a fraction, so that no comparison with it is rounded."""
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
+    def suffices(self, overlap: str, sizes: str) -> Column:
+        """Whether an overlap would make two sets similar whose sizes add up to ``sizes``."""
+        above, below = self.ratio
+        return F.expr(f"{above + below} * ({overlap}) >= {above} * ({sizes})")
+
     def filters(self) -> Column:
         """Whether the members ``x`` and ``y`` could share enough shingles.
 
-        Each test is an upper bound on twice their overlap, given that nothing is shared before a
-        member's ``position`` or outside its last ``suffix`` shingles.
+        Each test is an upper bound on their overlap, given that nothing is shared before a member's
+        ``position`` or outside its last ``suffix`` shingles.
         """
+        sizes = "x.size + y.size"
         differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _BITMAP)
-        by_length = "2 * least(x.size, y.size)"
-        by_position = "2 * least(x.size - x.position, y.size - y.position)"
-        by_suffix = f"x.suffix + y.suffix - ({differing})"
-        above, below = self.ratio
-        tests = (
-            f"{above + below} * ({bound}) >= {2 * above} * (x.size + y.size)"
-            for bound in (by_length, by_position, by_suffix)
-        )
-        return F.expr(" AND ".join(tests))
+        by_length = self.suffices("least(x.size, y.size)", sizes)
+        by_position = self.suffices("least(x.size - x.position, y.size - y.position)", sizes)
+        by_suffix = self.suffices(f"(x.suffix + y.suffix - ({differing})) div 2", sizes)
+        return by_length & by_position & by_suffix
 
     def overlap(self, first: str, second: str) -> Column:
         """The sizes of the intersection (``shared``) and union (``total``) of two texts' sets."""
@@ -109,7 +110,7 @@ class BucketJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair that shares a bucket: ``a`` below ``b``, ``shared`` and ``total``."""
-        apart = self.postings.withColumn("component", F.col("node"))
+        apart = self.members.selectExpr("node", "size", "node AS component")
         return self._verify(self.keep(self._pairs_across(apart, least_members=2)))
 
     def components(self) -> DataFrame:
@@ -122,11 +123,10 @@ class BucketJoin:
         tried = self.keep(self._pairs_with_leaders())
         links = self._verify(tried)
         found = components_of(links, self.keep)
-        labelled = lookup_join(self.postings, broadcast_if_small(found), ["node"]).withColumn(
-            "component", F.coalesce("component", "node")
-        )
+        nodes = self.members.select("node", "size").join(found, "node", "left")
+        nodes = nodes.withColumn("component", F.coalesce("component", "node"))
         # In a bucket of two, the only pair has a leader in it.
-        untried = self._pairs_across(labelled, least_members=3).join(tried, ["a", "b"], "left_anti")
+        untried = self._pairs_across(nodes, least_members=3).join(tried, ["a", "b"], "left_anti")
         further = self._verify(self.keep(untried))
         return found if further.isEmpty() else components_of(links.union(further), self.keep)
 
@@ -150,21 +150,26 @@ class BucketJoin:
             pairs = pairs.withColumn(side, F.col(side).withField("position", F.col(f"in_{end}")))
         return pairs.where(self.similarity.filters()).select("a", "b")
 
-    def _pairs_across(self, labelled: DataFrame, least_members: int) -> DataFrame:
+    def _pairs_across(self, nodes: DataFrame, least_members: int) -> DataFrame:
         """The pairs from different components that share a bucket and pass the filters.
 
-        Members of a bucket's largest component never probe, so they never meet each other.
+        Members of a bucket's largest component never probe, so they never meet each other. Nor
+        does a member take part whose position rules out even the bucket's smallest partner.
         """
+        labelled = lookup_join(self.postings.drop("rank"), nodes, ["node"])
+        totals = ("sum(n) AS n", "max(struct(n, component)) AS most", "min(smallest) AS smallest")
         mixed = (
             labelled.groupBy("bucket", "component")
-            .count()
+            .agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
             .groupBy("bucket")
-            .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("most"))
-            .where(f"n >= {least_members} AND n > most.count")
-            .selectExpr("bucket", "most.component AS main", f"ceil(n / {_BLOCK_MEMBERS}) AS blocks")
+            .agg(*map(F.expr, totals))
+            .where(f"n >= {least_members} AND n > most.n")
+            .withColumn("blocks", F.ceil(F.col("n") / _BLOCK_MEMBERS))
+            .selectExpr("bucket", "most.component AS main", "smallest", "blocks")
         )
-        rows = lookup_join(labelled.drop("rank"), mixed, ["bucket"], "inner")
-        rows = self.keep(lookup_join(rows, self.members.drop("text"), ["node"]))
+        hopeful = self.similarity.suffices("size - position", "size + smallest")
+        rows = lookup_join(labelled, mixed, ["bucket"], "inner").where(hopeful).drop("smallest")
+        rows = self.keep(lookup_join(rows, self.members.drop("text", "size"), ["node"]))
         probes = rows.where("component != main").selectExpr(
             "*", "explode(sequence(0, blocks - 1)) AS block"
         )
