@@ -19,7 +19,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import map_texts, unique_documents, utf8, without_documents
+from liveboard.llm.documents import (
+    map_texts,
+    small_batches,
+    unique_documents,
+    utf8,
+    without_documents,
+)
 from liveboard.llm.words import ALPHANUMERIC, Words, mix, ranges, run_hashes
 from liveboard.operators.joins import union_all
 from liveboard.sources.scratch import Keep, keeping, materialize
@@ -192,7 +198,7 @@ def _contamination(
     shards = math.ceil(size / shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     hit_words = "flatten(transform(occurrences, run -> sequence(run.first_word, run.last_word)))"
-    with keeping(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), keeping(docs.sparkSession) as keep:
         findings = union_all(
             _search(docs, items.where(shard == number).collect(), window, keep)
             for number in range(shards)

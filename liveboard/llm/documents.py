@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,23 @@ BROADCAST_ROWS = "spark.liveboard.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 # Texts are worked on in chunks of about this size, whose arrays fit the processor's cache.
 _CHUNK_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None):
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
 
 
 def utf8(text: Column | str) -> Column:
@@ -87,6 +105,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # A worker outlives its task, and would otherwise keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

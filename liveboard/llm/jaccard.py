@@ -28,6 +28,7 @@ from liveboard.llm.documents import (
     lists,
     map_batches,
     map_texts,
+    small_batches,
     text_chunks,
     unique_documents,
     utf8,
@@ -58,7 +59,7 @@ class SimilarPairs(NamedTuple):
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between different sets. Use ``similar_groups`` if groups are all that matters."""
-    with keeping(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), keeping(docs.sparkSession) as keep:
         classes, join = _prefix_join(unique_documents(docs), similarity, keep)
         return SimilarPairs(materialize(classes), materialize(join.links()))
 
@@ -79,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    with keeping(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), keeping(docs.sparkSession) as keep:
         classes, join = _prefix_join(docs, similarity, keep)
         grouped = lookup_join(classes, join.components().toDF("class_id", "found"), ["class_id"])
         component = F.coalesce("found", "class_id").alias("component_id")

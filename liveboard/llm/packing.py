@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import map_batches, text_chunks, unique_documents, utf8
+from liveboard.llm.documents import map_batches, small_batches, text_chunks, unique_documents, utf8
 from liveboard.llm.encoding import Encoder, merge_ranks
 from liveboard.llm.words import bounds_of, ranges
 from liveboard.operators.joins import union_all
 from liveboard.sources.scratch import keeping, materialize
 
 # The larger a chunk of texts, the more often its words repeat and the less there is to encode.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _PLAN = "item long, length long, sequence_id long, offset long, gap long, settled boolean"
 
 
@@ -68,9 +68,9 @@ def pack_pieces(
     A partition holds about ``partition_pieces`` rows. Those with a gap exchange pieces until that
     saves nothing, at most ``exchanges`` times. An exchange never adds a sequence.
     """
-    rows = materialize(
-        pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"))
-    )
+    item = F.monotonically_increasing_id().alias("item")
+    with small_batches(pieces.sparkSession):
+        rows = materialize(pieces.select(item, F.struct("*").alias("row")))
     length = F.col("row.length").cast("long")
     is_short = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     short = rows.where(is_short)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import spans_by_document, unique_documents, utf8
+from liveboard.llm.documents import small_batches, spans_by_document, unique_documents, utf8
 from liveboard.llm.linking import Similarity
 from liveboard.llm.paragraphs import repeated_paragraphs
 from liveboard.llm.passages import repeated_passages
@@ -50,7 +50,7 @@ def _with_cuts(docs: DataFrame, similarity: Similarity, min_words: int, recall:
     if min_words < similarity.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")
     spark, docs = docs.sparkSession, unique_documents(docs)
-    with keeping(spark) as keep_spans:
+    with small_batches(spark), keeping(spark) as keep_spans:
         with keeping(spark) as keep:
             paragraphs = keep_spans(repeated_paragraphs(docs, similarity, min_words, recall, keep))
         with keeping(spark) as keep:

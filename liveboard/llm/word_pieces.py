@@ -26,7 +26,7 @@ from liveboard.llm.words import bounds_of
 _OPENING, _CONTINUING = 0, 1
 _NOWHERE = -1
 # The larger a chunk of texts, the more often its words repeat and the fewer are walked.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 
