@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.operators.sequences import total_before, with_running
+from liveboard.operators.sequences import last_before, total_before, with_running
 
 _SIDES = ("chosen", "rejected")
 
@@ -77,28 +77,33 @@ def format_preferences(
     rows = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*_SIDES)).selectExpr(
         "pair_id", "side", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    # A turn that both sides have travels once from here on.
-    merged = rows.groupBy("pair_id", "turn", "role", "text").agg(
-        *(F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in _SIDES)
-    )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    places = {side: total_before(F.col(f"in_{side}").cast("int")) for side in _SIDES}
-    numbered = with_running(merged, ["pair_id"], order, places, sized_by=rows)
-    return _rendered(_with_prompt_length(_segments(numbered, segment_turns)), template)
+    segments = _segments(_numbered(rows), segment_turns)
+    return _rendered(_with_prompt_length(segments), template)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The distinct turns, each with its ``place`` on its side.
+
+    Repeats are found as neighbours in the order of a pair, so that all steps share one shuffle.
+    """
+    order = [F.asc_nulls_last("turn"), "role", "text", "side"]
+    whole = F.struct("turn", "role", "text", "side")
+    compared = with_running(rows, ["pair_id"], order, {"before": last_before(whole)})
+    distinct = compared.where(~whole.eqNullSafe(F.col("before"))).drop("before")
+    places = {side: total_before((F.col("side") == side).cast("int")) for side in _SIDES}
+    counted = with_running(distinct, ["pair_id"], order, places, sized_by=rows)
+    return counted.withColumn("place", F.expr("IF(side = 'chosen', chosen, rejected)"))
 
 
 def _segments(numbered: DataFrame, segment_turns: int) -> DataFrame:
-    """Gather turns, whose columns ``chosen`` and ``rejected`` are their places, into arrays."""
-    homes = {side: F.expr(f"IF(in_{side}, {side} div {segment_turns}, NULL)") for side in _SIDES}
+    """Gather each stretch of places into the arrays ``chosen`` and ``rejected``."""
 
     def gathered(side: str) -> Column:
-        turn = F.struct(side, F.struct("role", "text").alias("said"))
-        in_order = F.sort_array(F.collect_list(F.when(homes[side] == F.col("segment"), turn)))
-        return in_order["said"].alias(side)
+        turn = F.struct("place", F.struct("role", "text").alias("said"))
+        return F.sort_array(F.collect_list(F.when(F.col("side") == side, turn)))["said"].alias(side)
 
-    segment = F.explode(F.array_distinct(F.array_compact(F.array(*homes.values()))))
-    dealt = numbered.withColumn("segment", segment)
-    return dealt.groupBy("pair_id", "segment").agg(*map(gathered, _SIDES))
+    segment = F.expr(f"place div {segment_turns} AS segment")
+    return numbered.groupBy("pair_id", segment).agg(*map(gathered, _SIDES))
 
 
 def _with_prompt_length(segments: DataFrame) -> DataFrame:
