@@ -79,14 +79,18 @@ def term_counts(texts: Sequence[bytes]) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
+    """Scale the rows to length 1, in place."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    return np.divide(vectors, lengths, out=vectors, where=lengths > 0)
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Damped counts times inverse document frequencies. Each kind of term weighs the same."""
-    weights = np.sqrt(counts) * idf
-    return np.hstack([_unit(weights[:, a:b]) for a, b in pairwise(bounds_of(_CELLS))])
+    """Damp the counts and weigh them by rarity, in place. Each kind of term weighs the same."""
+    weights = np.sqrt(counts, out=counts)
+    weights *= idf
+    for start, stop in pairwise(bounds_of(_CELLS)):
+        _unit(weights[:, start:stop])
+    return weights
 
 
 @dataclass(frozen=True)
@@ -147,7 +151,7 @@ def fit_quality(
     labelled = docs.join(F.broadcast(sample), "doc_id")
     schema = "doc_id long, label double, counts binary"
     examples = sorted(map_texts(labelled, count, schema, ["label"]).collect())
-    counts = np.frombuffer(b"".join(row.counts for row in examples), np.float32)
+    counts = np.frombuffer(bytearray().join(row.counts for row in examples), np.float32)
     counts = counts.reshape(len(examples), sum(_CELLS))
     idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)), dtype=np.float32) + 1
     terms = _weighted(counts, idf)
