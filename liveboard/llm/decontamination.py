@@ -19,13 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import (
-    map_texts,
-    small_batches,
-    unique_documents,
-    utf8,
-    without_documents,
-)
+from liveboard.llm.documents import map_texts, small_batches, unique_documents, utf8
+from liveboard.llm.lookups import without_documents
 from liveboard.llm.words import ALPHANUMERIC, Words, mix, ranges, run_hashes
 from liveboard.operators.joins import union_all
 from liveboard.sources.scratch import Keep, keeping, materialize

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from liveboard.llm.lookups import with_spans
 from liveboard.llm.words import bounds_of
 
-# Session setting: the most rows of a few numbers each that are broadcast.
-BROADCAST_ROWS = "spark.liveboard.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
 # Texts are worked on in chunks of about this size, whose arrays fit the processor's cache.
 _CHUNK_BYTES = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,30 +58,6 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen).select("row.*")
 
 
-def broadcast_if_small(lookup: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Have a stored table of numbers broadcast if its rows are counted to be few, else shuffled.
-
-    That spares the texts on the other side of the join a shuffle. If ``lookup`` gathers the rows
-    of a table into arrays, ``sized_by`` is that table.
-    """
-    most = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-    rows = (lookup if sized_by is None else sized_by).count()
-    return F.broadcast(lookup) if rows <= most else lookup
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in the stored table ``unwanted``."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    ids = broadcast_if_small(unwanted.select("doc_id"))
-    return rows.join(ids, "doc_id", "left_anti").select("row.*")
-
-
-def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Gather a stored table of (``doc_id``, ``start``, ``stop``) into the array ``spans``."""
-    gathered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
-    return broadcast_if_small(spans.groupBy("doc_id").agg(gathered), sized_by=spans)
-
-
 def text_chunks(
     texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES
 ) -> Iterator[tuple[slice, list[bytes]]]:
@@ -141,7 +115,7 @@ def map_excerpts(
                 yield kernel(excerpts, batch["doc_id"][rows].to_numpy()[owners], starts)
 
     texts = docs.select("doc_id", utf8("text").alias("text"))
-    return map_batches(texts.join(spans_by_document(spans), "doc_id"), work, schema)
+    return map_batches(with_spans(texts, spans, "inner"), work, schema)
 
 
 def text_function(

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveboard.llm.documents import (
-    broadcast_if_small,
     lists,
     map_batches,
     map_texts,
@@ -32,9 +31,9 @@ from liveboard.llm.documents import (
     text_chunks,
     unique_documents,
     utf8,
-    without_documents,
 )
 from liveboard.llm.linking import MEMBER_SCHEMA, BucketJoin, Similarity, bitmaps
+from liveboard.llm.lookups import broadcast_if_small, join_by_id, without_documents
 from liveboard.llm.words import Shingles, bounds_of, ranges, sorted_sets
 from liveboard.operators.joins import lookup_join
 from liveboard.sources.scratch import Keep, keeping, materialize
@@ -96,7 +95,7 @@ def _prefix_join(
     copies = broadcast_if_small(keep(_copies(profiles)))
     postings = keep(_shared_postings(profiles.join(copies, "doc_id", "left_anti")))
     firsts = keep(postings.groupBy("node").agg(F.min("position")).toDF("doc_id", "first_shared"))
-    contenders = docs.select("doc_id", "text").join(broadcast_if_small(firsts), "doc_id")
+    contenders = join_by_id(docs.select("doc_id", "text"), firsts, "inner")
     members = keep(_members(contenders, similarity, levels))
     classes = profiles.join(copies, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import broadcast_if_small, map_batches
+from liveboard.llm.documents import map_batches
+from liveboard.llm.lookups import broadcast_if_small
 from liveboard.operators.graphs import connected_components
 from liveboard.operators.joins import lookup_join
 from liveboard.sources.scratch import Keep

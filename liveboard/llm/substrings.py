@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import small_batches, spans_by_document, unique_documents, utf8
+from liveboard.llm.documents import small_batches, unique_documents, utf8
 from liveboard.llm.linking import Similarity
+from liveboard.llm.lookups import with_spans
 from liveboard.llm.paragraphs import repeated_paragraphs
 from liveboard.llm.passages import repeated_passages
 from liveboard.sources.scratch import keeping, materialize
@@ -57,7 +58,7 @@ def _with_cuts(docs: DataFrame, similarity: Similarity, min_words: int, recall:
             spans = materialize(_merged(paragraphs.union(repeated_passages(docs, min_words, keep))))
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(spans_by_document(spans), "doc_id", "left")
+    marked = with_spans(rows, spans, "left")
     affected = F.when(F.col("spans").isNotNull(), utf8("row.text"))
     return marked.withColumn("cut", _cut(affected, "spans")).select(
         "doc_id",

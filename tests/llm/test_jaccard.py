@@ -5,9 +5,9 @@ from itertools import combinations
 import pytest
 
 from liveboard.llm import linking
-from liveboard.llm.documents import BROADCAST_ROWS
 from liveboard.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from liveboard.llm.linking import BucketJoin, Similarity, components_of
+from liveboard.llm.lookups import BROADCAST_ROWS
 from liveboard.llm.queries import near_duplicate_groups
 from liveboard.sources.scratch import materialize
 from liveboard.sources.tables import small_table

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from liveboard.llm.documents import BROADCAST_ROWS
+from liveboard.llm.lookups import BROADCAST_ROWS
 from liveboard.llm.paragraphs import _band_keys, tune_banding
 from liveboard.llm.substrings import _remainder, cut_repeats, drop_repeats
 from liveboard.llm.words import Shingles
@@ -65,10 +65,10 @@ def corpus() -> list[str | None]:
     return [*texts, texts[0], texts[1].upper(), "la " * 5000, "la la\n" * 900, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_cuts_equal_those_of_comparing_everything(spark, configure, broadcast):
-    if not broadcast:
-        configure({BROADCAST_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("most_rows", [None, 8, -1], ids=["broadcast", "sifted", "shuffled"])
+def test_cuts_equal_those_of_comparing_everything(spark, configure, most_rows):
+    if most_rows:
+        configure({BROADCAST_ROWS: most_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = corpus()
     rows = cut_repeats(documents(spark, texts)).sort("doc_id").collect()
     assert [(row.text or "").encode().split() for row in rows] == surviving_words(texts)
