@@ -115,7 +115,8 @@ def map_excerpts(
                 yield kernel(excerpts, batch["doc_id"][rows].to_numpy()[owners], starts)
 
     texts = docs.select("doc_id", utf8("text").alias("text"))
-    return map_batches(with_spans(texts, spans, "inner"), work, schema)
+    marked = with_spans(texts, spans.select("doc_id", "start", "stop"), "inner")
+    return map_batches(marked, work, schema)
 
 
 def text_function(
