@@ -65,6 +65,11 @@ def seconds_between(start: datetime | Column | str, end: datetime | Column | str
     return F.floor(_elapsed(start, end)).cast("long")
 
 
+def periods_begun(start: datetime, end: Column | str, length: timedelta) -> Column:
+    """How many periods it takes to get from ``start`` to ``end``, exact to the microsecond."""
+    return F.ceil(_elapsed(start, end) / _elapsed(start, start + length)).cast("long")
+
+
 def period_of(time: datetime | Column | str, length: timedelta) -> Column:
     """The number of the period that holds ``time``, when periods run end to end from 1970."""
     return F.floor(seconds_between(_EPOCH, time) / length.total_seconds())

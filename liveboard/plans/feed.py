@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveboard.comments.lines import LINE_COLUMNS
-from liveboard.functions.times import wall_clock
+from liveboard.functions.times import first_at_or_after, periods_begun, wall_clock
 from liveboard.history.feed import NEWEST, records_of
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import empty_to_null
 from liveboard.operators.joins import drop_matching, union_all
 from liveboard.plans.replay import Ticks, replay
-from liveboard.schemas import BOARD, CALL_KEY
+from liveboard.schemas import BOARD, CALL_KEY, FEED_KINDS, SOURCES
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.scratch import Keep, materialize, recompute
 from liveboard.sources.tables import Sources
@@ -28,9 +28,27 @@ def regular_ticks(after: datetime, until: datetime, every: timedelta) -> list[da
     return [after + every * number for number in range(1, (until - after) // every + 1)]
 
 
+def shown_versions(
+    feed: DataFrame, after: datetime, until: datetime, every: timedelta
+) -> DataFrame:
+    """Of the versions of each call and address, the newest at each of the ``regular_ticks``.
+
+    ``replaced_at`` is the arrival of the next of them, and null for the newest at ``until``.
+    """
+    arrived = feed.where(F.col("arrived_at") <= wall_clock(until))
+    records = empty_to_null(union_all(records_of(arrived, kind) for kind in ("agency", "location")))
+    # An address has no call number or time, so its key comes down to the event.
+    key = ["kind", *CALL_KEY]
+    tick = F.greatest(periods_begun(after, "arrived_at", every), F.lit(1))
+    newest = greatest_row(records.withColumn("tick", tick), [*key, "tick"], NEWEST)
+    replaced_at = F.lead("arrived_at").over(Window.partitionBy(*key).orderBy("tick"))
+    return newest.withColumn("replaced_at", replaced_at).drop("tick")
+
+
 def row_history(
     board: DataFrame,
     feed: DataFrame,
+    versions: DataFrame,
     times: Sequence[datetime],
     settings: Settings = DEFAULTS,
     keep: Keep = recompute,
@@ -38,14 +56,15 @@ def row_history(
     """Every state that a board row goes through when one cycle runs at each of ``times``.
 
     A state holds from ``valid_from`` until before ``valid_to``. The former is null for a row of
-    the starting ``board``, and the latter for a row that outlasts the last tick.
+    the starting ``board``, and the latter for a row that outlasts the last tick. ``versions`` are
+    the feed's ``shown_versions`` for those ticks.
     """
     passes = list(Ticks.in_passes(times))
     never = F.lit(None).cast("timestamp_ntz")
     starts = [*(wall_clock(ticks.times[0]) for ticks in passes), never]
     parts = [board.withColumns({"valid_from": never, "valid_to": starts[0]})]
     for ticks, next_start in zip(passes, starts[1:]):
-        spans = replay(board, _as_sources(feed, ticks), ticks, settings, keep).spans
+        spans = replay(board, _as_sources(feed, versions, ticks), ticks, settings, keep).spans
         if ticks is not passes[-1]:
             spans = materialize(spans)
         board = spans.where(F.col("shown_until") == len(ticks)).select(BOARD.names)
@@ -77,22 +96,22 @@ def apply_row_changes(board: DataFrame, changes: DataFrame) -> DataFrame:
     return drop_matching(board, changes, CALL_KEY).unionByName(upserts)
 
 
-def _as_sources(feed: DataFrame, ticks: Ticks) -> Sources:
+def _as_sources(feed: DataFrame, versions: DataFrame, ticks: Ticks) -> Sources:
     feed = feed.where(F.col("arrived_at") <= wall_clock(ticks.times[-1]))
+    span = {
+        "seen_from": ticks.first_seeing(),
+        "seen_until": first_at_or_after("replaced_at", ticks.times),
+    }
+    shown = versions.withColumns(span).where("seen_from < seen_until")
 
     def seen(kind: str) -> DataFrame:
         return records_of(feed, kind).withColumn("seen_from", ticks.first_seeing())
 
-    def versions(kind: str, key: Sequence[str]) -> DataFrame:
-        """A version is seen until the tick that sees a newer one."""
-        newest = greatest_row(empty_to_null(seen(kind)), [*key, "seen_from"], NEWEST)
-        in_order = Window.partitionBy(*key).orderBy("seen_from")
-        return newest.withColumn("seen_until", F.lead("seen_from", 1, len(ticks)).over(in_order))
+    def versions_of(kind: str) -> DataFrame:
+        return shown.where(F.col("kind") == kind).select(*SOURCES[FEED_KINDS[kind]].names, *span)
 
     lines = seen("comment").select("seq", "eid", "comm_key", *LINE_COLUMNS, "seen_from")
-    return Sources(
-        versions("agency", CALL_KEY), versions("location", ["eid"]), lines.distinct(), seen("unit")
-    )
+    return Sources(versions_of("agency"), versions_of("location"), lines.distinct(), seen("unit"))
 
 
 def _join_equal_neighbours(spans: DataFrame) -> DataFrame:

@@ -191,7 +191,8 @@ def board_history(
     records = read_table(spark, source_dir, "change_feed")
     times = feed.regular_ticks(since, until, settings.refresh_interval)
     with keeping(spark) as keep:
-        history = feed.row_history(empty_board(spark), records, times, settings, keep)
+        versions = keep(feed.shown_versions(records, since, until, settings.refresh_interval))
+        history = feed.row_history(empty_board(spark), records, versions, times, settings, keep)
         return publish_table("board_history", history, target)
 
 

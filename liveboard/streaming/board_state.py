@@ -21,8 +21,14 @@ from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import filter_recent
 from liveboard.operators.joins import keep_matching, union_all
-from liveboard.plans.feed import apply_row_changes, regular_ticks, row_changes, row_history
-from liveboard.schemas import BOARD, CALL_KEY, UNIT_CALL_KEY
+from liveboard.plans.feed import (
+    apply_row_changes,
+    regular_ticks,
+    row_changes,
+    row_history,
+    shown_versions,
+)
+from liveboard.schemas import BOARD, UNIT_CALL_KEY
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.streaming.holding import Turn, start_holding
 from liveboard.streaming.landing import Landing
@@ -49,18 +55,25 @@ def start_board_state(
     def records(turn: Turn) -> DataFrame:
         return turn.rows["records"].where("eid IS NOT NULL")
 
+    def share(turn: Turn) -> dict[str, DataFrame]:
+        after, until = last_tick(turn.after), last_tick(turn.until)
+        return {"versions": shown_versions(records(turn), after, until, every)}
+
     def settle(turn: Turn) -> None:
         previous = [turn.previous.label] if turn.previous else []
         board = output.batches.read_all("board", BOARD, previous)
         times = regular_ticks(last_tick(turn.after), turn.until, every)
-        history = row_history(board, records(turn), times, settings, turn.keep)
+        versions = turn.rows["versions"]
+        history = row_history(board, records(turn), versions, times, settings, turn.keep)
         changes = turn.snapshot.write("changes", row_changes(history))
         turn.snapshot.write("board", apply_row_changes(board, changes))
 
     def hold(turn: Turn) -> dict[str, DataFrame]:
-        return {"records": _still_needed(records(turn), last_tick(turn.until), settings)}
+        versions, now = turn.rows["versions"], last_tick(turn.until)
+        return {"records": _still_needed(records(turn), versions, now, settings)}
 
-    return start_holding({"records": landing.stream("change_feed")}, landing, output, settle, hold)
+    feeds = {"records": landing.stream("change_feed")}
+    return start_holding(feeds, landing, output, settle, hold, share)
 
 
 def read_board(output: StreamOutput) -> DataFrame:
@@ -69,18 +82,20 @@ def read_board(output: StreamOutput) -> DataFrame:
     return output.batches.read_all("board", BOARD, [last.label] if last else [])
 
 
-def _still_needed(records: DataFrame, now: datetime, settings: Settings) -> DataFrame:
+def _still_needed(
+    records: DataFrame, versions: DataFrame, now: datetime, settings: Settings
+) -> DataFrame:
     """The records that ticks after ``now`` need in order to act as if they saw the whole feed."""
     last_heard = records.groupBy("eid").agg(F.max("arrived_at").alias("arrived_at"))
     alive = filter_recent(last_heard, "arrived_at", now, settings.retention + _GRACE)
     is_seen = F.col("arrived_at") <= wall_clock(now)
     seen = records.where(is_seen)
 
-    versions = filter_recent(records_of(seen, "agency"), "ad_ts", now, settings.longest_lookback)
+    newest = versions.where("replaced_at IS NULL")
     lines = allowed_lines(records_of(seen, "comment"), settings).distinct()
     compacted = [
-        greatest_row(versions, CALL_KEY, NEWEST),
-        greatest_row(records_of(seen, "location"), ["eid"], NEWEST),
+        filter_recent(records_of(newest, "agency"), "ad_ts", now, settings.longest_lookback),
+        records_of(newest, "location"),
         leading_lines(lines, ["eid"], settings).drop("place"),
         greatest_row(arrivals(records_of(seen, "unit")), [*UNIT_CALL_KEY, "unid"], NEWEST),
     ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -70,13 +70,15 @@ def start_holding(
     output: StreamOutput,
     settle: Callable[[Turn], object],
     hold: Callable[[Turn], Mapping[str, DataFrame]] | timedelta,
+    share: Callable[[Turn], Mapping[str, DataFrame]] = lambda turn: {},
 ) -> StreamingQuery:
     """In each batch, ``settle`` writes what has fallen due and ``hold`` says what must wait.
 
     That is a function which picks the rows anew in every batch, or the time after its arrival for
     which any row is needed. Then a batch's rows are written once, and their folder is let go when
     the last of them is that old. Every feed needs the column ``arrived_at``, and the slowest of
-    them sets the clock.
+    them sets the clock. Tables that both steps need come from ``share``. They are worked out once
+    and added to the turn's ``rows``.
     """
     spark = output.folder.spark
 
@@ -95,6 +97,8 @@ def start_holding(
             }
             until = min(clocks.values())
             turn = Turn(rows, min(before.clocks.values()), until, previous, snapshot, keep)
+            shared = {name: keep(table) for name, table in share(turn).items()}
+            turn = replace(turn, rows=rows | shared)
 
             def hold_on(turn: Turn) -> None:
                 materialize(_tagged(hold(turn)), state / "rows")
