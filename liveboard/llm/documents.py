@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from liveboard.llm.lookups import with_spans
 from liveboard.llm.words import bounds_of
 
 # Texts are worked on in chunks of about this size, whose arrays fit the processor's cache.
@@ -99,26 +98,6 @@ def map_texts(
     return map_batches(docs.select(utf8("text").alias("text"), "doc_id", *numbers), work, schema)
 
 
-def map_excerpts(
-    docs: DataFrame, spans: DataFrame, kernel: Callable[..., Sequence], schema: str
-) -> DataFrame:
-    """Call ``kernel(excerpts, doc_ids, starts)`` on the bytes that the stored ``spans`` mark."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                marked = batch["spans"][rows]
-                owners = pc.list_parent_indices(marked).to_numpy()
-                starts, stops = (ends.to_numpy() for ends in marked.flatten().flatten())
-                places = zip(owners.tolist(), starts.tolist(), stops.tolist(), strict=True)
-                excerpts = [texts[owner][start:stop] for owner, start, stop in places]
-                yield kernel(excerpts, batch["doc_id"][rows].to_numpy()[owners], starts)
-
-    texts = docs.select("doc_id", utf8("text").alias("text"))
-    marked = with_spans(texts, spans.select("doc_id", "start", "stop"), "inner")
-    return map_batches(marked, work, schema)
-
-
 def text_function(
     text: Column | str,
     kernel: Callable[[list[bytes]], pa.Array],

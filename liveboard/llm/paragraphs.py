@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import lists, map_excerpts, map_texts
+from liveboard.llm.documents import lists, map_texts
 from liveboard.llm.linking import MEMBER_SCHEMA, BucketJoin, Similarity, bitmaps
+from liveboard.llm.spans import SPAN, Suspects
 from liveboard.llm.words import Shingles, Words, bounds_of, mix, ranges, run_hashes, sorted_sets
 from liveboard.operators.joins import keep_matching, lookup_join, splittable_join
 from liveboard.sources.scratch import Keep
@@ -41,10 +42,10 @@ def tune_banding(threshold: float, recall: float, hashes: int = 64) -> Banding:
     return Banding(math.ceil(math.log1p(-recall) / math.log1p(-threshold)), 1)
 
 
-def repeated_paragraphs(
+def suspect_paragraphs(
     docs: DataFrame, similarity: Similarity, min_words: int, recall: float, keep: Keep
-) -> DataFrame:
-    """The spans (``doc_id``, ``start``, ``stop``) of all but the first paragraph of each component.
+) -> Suspects:
+    """The search for all but the first paragraph of each component.
 
     Equal paragraphs are one node. Nodes that collide in a band are verified by their exact Jaccard
     index, and the links between them make up the components.
@@ -52,12 +53,17 @@ def repeated_paragraphs(
     banding = tune_banding(similarity.threshold, recall)
     paragraphs = keep(_paragraphs(docs, similarity.shingle_words, min_words, banding))
     postings = keep(_colliding_postings(paragraphs))
-    places = paragraphs.select("node", F.struct("doc_id", "start", "stop").alias("place"))
+    places = paragraphs.select("node", F.struct(*SPAN).alias("place"))
     samples = keep_matching(places, postings, ["node"]).groupBy("node").agg(F.min("place"))
-    samples = keep(samples.toDF("node", "place").select("place.*"))
-    members = keep(_members(docs, samples, similarity.shingle_words))
-    components = BucketJoin(postings, members, similarity, keep).components()
 
+    def confirm(excerpts: DataFrame) -> DataFrame:
+        members = keep(_members(excerpts, similarity.shingle_words))
+        return _later_places(places, BucketJoin(postings, members, similarity, keep).components())
+
+    return Suspects(samples.toDF("node", "place").select("place.*"), confirm)
+
+
+def _later_places(places: DataFrame, components: DataFrame) -> DataFrame:
     grouped = lookup_join(places, components, ["node"]).select(
         F.coalesce("component", "node").alias("component"), "place"
     )
@@ -117,12 +123,12 @@ def _colliding_postings(paragraphs: DataFrame) -> DataFrame:
     return colliding.distinct().withColumn("position", F.lit(0))
 
 
-def _members(docs: DataFrame, samples: DataFrame, shingle_words: int) -> DataFrame:
-    def describe(paragraphs: list[bytes], *_: np.ndarray) -> Sequence:
+def _members(excerpts: DataFrame, shingle_words: int) -> DataFrame:
+    def describe(paragraphs: list[bytes], _: np.ndarray) -> Sequence:
         shingles = Shingles(paragraphs, shingle_words)
         distinct, bounds = sorted_sets(shingles.hashes, shingles.bounds)
         sizes = np.diff(bounds)
         nodes = _nodes(shingles.hashes, shingles.bounds)
         return nodes, paragraphs, sizes, sizes, *bitmaps(distinct, sizes)
 
-    return map_excerpts(docs, samples, describe, MEMBER_SCHEMA)
+    return map_texts(excerpts, describe, MEMBER_SCHEMA)

@@ -15,25 +15,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.llm.documents import map_excerpts, map_texts
+from liveboard.llm.documents import map_texts
+from liveboard.llm.spans import SPAN, Suspects, merge_spans
 from liveboard.llm.words import Words, run_hashes
 from liveboard.operators.joins import lookup_join
-from liveboard.sources.scratch import Keep
+from liveboard.sources.scratch import Keep, keeping
 
-_SPAN = ("doc_id", "start", "stop")
 
+def suspect_passages(docs: DataFrame, window: int, keep: Keep) -> Suspects:
+    """The search for all runs of ``window`` words that a document with a smaller id holds too.
 
-def repeated_passages(docs: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Spans that cover the runs of ``window`` words that a document with a smaller id holds too.
-
-    They have the columns ``doc_id``, ``start`` and ``stop``, and may overlap.
+    The spans that it confirms may overlap.
     """
-    stretches = keep(_stretches(docs, window))
-    alike = F.expr("min(content) = max(content) AS alike")
-    anchored = keep(_in_several_documents(stretches, alike).select(*_SPAN, "later", "alike"))
-    windows = keep(_windows(docs, anchored.where("NOT alike"), window))
-    whole = anchored.where("alike AND later")
-    return whole.select(*_SPAN).union(_in_several_documents(windows).where("later").select(*_SPAN))
+    with keeping(docs.sparkSession) as keep_briefly:
+        stretches = keep_briefly(_stretches(docs, window))
+        alike = F.expr("min(content) = max(content) AS alike")
+        anchored = keep(_in_several_documents(stretches, alike).select(*SPAN, "later", "alike"))
+
+    def confirm(excerpts: DataFrame) -> DataFrame:
+        windows = _in_several_documents(keep(_windows(excerpts, window))).where("later")
+        return anchored.where("alike AND later").select(*SPAN).union(windows.select(*SPAN))
+
+    # Neighbouring stretches have most of their words in common, which are read only once.
+    return Suspects(merge_spans(anchored.where("NOT alike")), confirm)
 
 
 def _in_several_documents(rows: DataFrame, *facts: Column) -> DataFrame:
@@ -77,12 +81,12 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     return map_texts(docs, stretches, "doc_id long, start int, stop int, key long, content long")
 
 
-def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    def windows(excerpts: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> Sequence:
-        words = Words(excerpts)
+def _windows(excerpts: DataFrame, window: int) -> DataFrame:
+    def windows(texts: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> Sequence:
+        words = Words(texts)
         first = words.run_starts(window)
         keys = run_hashes(words.hashes(), window)[first].view(np.int64)
         text, start, stop = words.spans(first, first + window - 1)
         return ids[text], offsets[text] + start, offsets[text] + stop, keys
 
-    return map_excerpts(docs, stretches, windows, "doc_id long, start int, stop int, key long")
+    return map_texts(excerpts, windows, "doc_id long, start int, stop int, key long", ["start"])

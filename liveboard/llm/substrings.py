@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liveboard.llm.documents import small_batches, unique_documents, utf8
 from liveboard.llm.linking import Similarity
 from liveboard.llm.lookups import with_spans
-from liveboard.llm.paragraphs import repeated_paragraphs
-from liveboard.llm.passages import repeated_passages
+from liveboard.llm.paragraphs import suspect_paragraphs
+from liveboard.llm.passages import suspect_passages
+from liveboard.llm.spans import confirm_all, merge_spans
 from liveboard.sources.scratch import keeping, materialize
 
 
@@ -51,11 +52,10 @@ def _with_cuts(docs: DataFrame, similarity: Similarity, min_words: int, recall:
     if min_words < similarity.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")
     spark, docs = docs.sparkSession, unique_documents(docs)
-    with small_batches(spark), keeping(spark) as keep_spans:
-        with keeping(spark) as keep:
-            paragraphs = keep_spans(repeated_paragraphs(docs, similarity, min_words, recall, keep))
-        with keeping(spark) as keep:
-            spans = materialize(_merged(paragraphs.union(repeated_passages(docs, min_words, keep))))
+    with small_batches(spark), keeping(spark) as keep:
+        passages = suspect_passages(docs, min_words, keep)
+        paragraphs = suspect_paragraphs(docs, similarity, min_words, recall, keep)
+        spans = materialize(merge_spans(confirm_all(docs, [paragraphs, passages], keep)))
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     marked = with_spans(rows, spans, "left")
@@ -69,20 +69,6 @@ def _with_cuts(docs: DataFrame, similarity: Similarity, min_words: int, recall:
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join the overlapping spans of each document."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
-    return (
-        spans.withColumn("opening", opening)
-        .withColumn("opened", F.max("opening").over(in_order))
-        .groupBy("doc_id", "opened")
-        .agg(F.max("stop"))
-        .toDF("doc_id", "start", "stop")
-    )
-
-
 def _remainder(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """A text less its spans. Of the blanks around a cut, the side with more line breaks stays."""
     edges = [0, *(edge for span in spans for edge in span), len(text)]
