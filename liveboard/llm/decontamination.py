@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liveboard.llm.documents import map_texts, small_batches, unique_documents, utf8
@@ -192,7 +192,6 @@ def _contamination(
     size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     shards = math.ceil(size / shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    hit_words = "flatten(transform(occurrences, run -> sequence(run.first_word, run.last_word)))"
     with small_batches(docs.sparkSession), keeping(docs.sparkSession) as keep:
         findings = union_all(
             _search(docs, items.where(shard == number).collect(), window, keep)
@@ -201,7 +200,7 @@ def _contamination(
         return materialize(
             findings.groupBy("doc_id", "n_words")
             .agg(F.sort_array(F.flatten(F.collect_list("occurrences"))).alias("occurrences"))
-            .withColumn("n_hit", F.expr(f"bigint(size(array_distinct({hit_words})))"))
+            .withColumn("n_hit", _words_covered("occurrences"))
             .selectExpr(
                 "doc_id",
                 "n_words",
@@ -211,3 +210,16 @@ def _contamination(
                 "occurrences",
             )
         )
+
+
+def _words_covered(occurrences: str) -> Column:
+    """How many words lie in any of the runs. They are swept in order, so no word is listed."""
+
+    def advance(so_far: Column, run: Column) -> Column:
+        start = F.greatest(so_far["end"], run["first_word"])
+        end = F.greatest(so_far["end"], run["last_word"] + 1)
+        return F.struct(end.alias("end"), (so_far["words"] + end - start).alias("words"))
+
+    runs = F.sort_array(F.transform(occurrences, lambda run: run.dropFields("item_id")))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(runs, F.struct(zero.alias("end"), zero.alias("words")), advance)["words"]

@@ -3,7 +3,13 @@ import re
 
 import pytest
 
-from liveboard.llm.decontamination import _compile, _halts, drop_contaminated, find_contamination
+from liveboard.llm.decontamination import (
+    _compile,
+    _halts,
+    _words_covered,
+    drop_contaminated,
+    find_contamination,
+)
 from liveboard.llm.queries import benchmark_overlap
 from liveboard.llm.words import Words
 from liveboard.sources.tables import small_table
@@ -84,3 +90,11 @@ def test_the_query_matches_its_statement(spark, data_dir):
     expected = stated("benchmark_overlap", folder)
     assert any(expected["contaminated"].to_pylist())
     assert_same(benchmark_overlap(spark, str(folder)), expected)
+
+
+def test_runs_are_counted_without_listing_their_words(spark):
+    nested_touching_and_apart = [("c", 0, 9), ("b", 2, 4), ("a", 10, 11), (None, 20, 20)]
+    vast = [(str(item), item, 10**9 + item) for item in range(1000)]
+    schema = "runs array<struct<item_id: string, first_word: long, last_word: long>>"
+    rows = small_table(spark, zip([[], nested_touching_and_apart, vast]), schema)
+    assert bag(rows.select(_words_covered("runs"))) == {(0,): 1, (13,): 1, (10**9 + 1000,): 1}
