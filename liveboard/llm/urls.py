@@ -19,7 +19,10 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 class UrlRule(NamedTuple):
-    """Fits ``host`` and all its subdomains, if the URL's path starts with ``path``."""
+    """Fits ``host`` and all its subdomains, if the URL's path starts with ``path``.
+
+    The case of A to Z counts in the path, but not in the host.
+    """
 
     verdict: Literal["allow", "block"]
     host: str
@@ -38,10 +41,13 @@ class UrlModel:
     gram_lengths: Sequence[int]
 
 
+def _lower_cased(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://``, up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_cased(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def url_path(url: Column | str) -> Column:
@@ -123,7 +129,8 @@ def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
 
     def if_it_fits(rule: UrlRule) -> Column:
-        fits = subdomain.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        ending = _lower_cased(F.lit(f".{rule.host}"))
+        fits = subdomain.endswith(ending) & F.col("path").startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         return F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict")))
 

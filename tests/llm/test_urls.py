@@ -55,6 +55,12 @@ def test_of_equally_long_rules_the_block_wins(spark):
     assert judged.first().verdict == "block"
 
 
+def test_a_rules_host_fits_in_any_case(spark):
+    urls = labelled(spark, [("x://www.example.org/A", None), ("x://example.org/a", None)])
+    judged = judge_urls(urls, [UrlRule("allow", "Example.ORG", "/A")], BLOCKS_ALL)
+    assert bag(judged, "rule", "verdict") == {("Example.ORG/A", "allow"): 1, (None, "block"): 1}
+
+
 def test_the_model_judges_unseen_urls_without_python_or_a_shuffle(spark):
     odd = [(None, True), ("x://a/", None), ("", False)]
     model = fit_url_model(labelled(spark, made_up_urls(1, 400) + odd), max_examples=300)
