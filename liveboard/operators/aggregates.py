@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from liveboard.operators.sequences import Order, total_before, with_running
 
 # ``leading_rows`` spreads a group over this many parts, each of which passes on one cap of text.
 _SALTS = 1 << 16
+# The highest limit on a rank that Spark, as it comes, applies within map tasks.
+_MAP_SIDE_RANKS = 1000
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -84,6 +87,7 @@ def leading_rows(
     columns ``totals`` become sums over the whole group in its first row, and null in the others.
 
     A group is first cut down in parts, salted by input partition, so no task receives a hot one.
+    Without ``totals``, which need every row, most of a hot group is not even shuffled.
     """
 
     def leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,5 +101,31 @@ def leading_rows(
         kept = ranked.where(F.col("_end") - width - len(separator) < cap).drop("_end")
         return kept.withColumns({name: F.expr(f"IF(place = 1, `{name}`, NULL)") for name in totals})
 
-    salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return leaders(leaders(salted, [*keys, "_salt"]).select(df.columns), keys)
+    salted, part = df.withColumn("_salt", F.spark_partition_id() % _SALTS), [*keys, "_salt"]
+    if not totals:
+        salted = _contenders(salted, part, column, order, cap, separator)
+    return leaders(leaders(salted, part).select(df.columns), keys)
+
+
+def _contenders(
+    df: DataFrame, keys: Sequence[str], column: str, order: Order, cap: int, separator: str
+) -> DataFrame:
+    """Have each map task drop the long texts that follow enough other long ones to fill the cap.
+
+    A text is long if that takes fewer than ``_MAP_SIDE_RANKS`` of its length, so the session needs
+    no setting. The rows of short texts travel in spare columns with their own left blank: they tie
+    for the first rank, and all stay.
+    """
+    least_width = math.ceil((cap + len(separator)) / (_MAP_SIDE_RANKS - 1))
+    is_long = F.length(column) + len(separator) >= least_width
+    spares = {name: f"_spare_{name}" for name in df.columns if name not in keys}
+    blanked = df.select(
+        *keys,
+        is_long.alias("_long"),
+        *(F.when(is_long, F.col(name)).alias(name) for name in spares),
+        *(F.when(~is_long, F.col(name)).alias(spare) for name, spare in spares.items()),
+    )
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy("_long", *order))
+    kept = blanked.withColumn("_rank", rank).where(F.col("_rank") <= _MAP_SIDE_RANKS)
+    restored = {name: F.coalesce(name, spare) for name, spare in spares.items()}
+    return kept.withColumns(restored).select(df.columns)

@@ -27,7 +27,7 @@ def start_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A cycle compiles more classes than the default cache holds, and a service repeats it.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            # Lets each map task drop the lines that cannot reach a digest, of up to 2,001 lines.
+            # Lets each map task pick its own leaders when over 1,000 rows of a group are wanted.
             "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
             **(conf or {}),
         }

@@ -12,6 +12,7 @@ from liveboard.catalog import JOBS
 from liveboard.comments.digests import measured_digests
 from liveboard.comments.lines import event_lines
 from liveboard.operators import sequences
+from liveboard.operators.aggregates import leading_rows
 from liveboard.settings import DEFAULTS
 from liveboard.sources.tables import read_table, small_table
 from tests.support import assert_same, bag, plan_of, stated
@@ -118,3 +119,22 @@ def test_digests_are_merged_in_two_steps_from_one_scan_in_any_session(spark, con
     assert re.search(r"hashpartitioning\(eid#\w+, _salt", plan_of(digests))
     assert plan_of(digests).count("FileScan") == 1 and spark.conf.get(limit) == "1000"
     assert_same(digests, stated("event_digests", messy_dir))
+
+
+@pytest.mark.parametrize("separator", ["", " ", " | "])
+def test_map_tasks_drop_only_hopeless_texts_in_any_session(spark, configure, separator):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "1000"})
+    random, rows, expected = Random(4), [], Counter()
+    for key, lengths in enumerate([[1], [3], [4], [5], [1, 4], [1, 2, 3, 4, 5, 40]]):
+        start = -len(separator)
+        for time in range(4500):
+            rows.append((key, time, "x" * random.choice(lengths)))
+            if start < 4000:
+                expected[*rows[-1], time + 1] = 1
+            start += len(rows[-1][2]) + len(separator)
+
+    df = small_table(spark, rows, "key int, time int, text string")
+    whole_groups = df.repartition(2, F.expr("key % 2"))
+    leaders = leading_rows(whole_groups, ["key"], "text", ["time"], 4000, separator)
+    assert re.search(r"WindowGroupLimit .*_salt.*, 1000, Partial", plan_of(leaders))
+    assert bag(leaders) == expected
