@@ -92,6 +92,8 @@ class Encoder:
         data, origins = b"".join(texts), bounds_of([len(text) for text in texts])
         roles = np.frombuffer(data.translate(_ROLES) + b"\0\0", np.uint8)
         begins = (roles[:-1] == 1) & (roles[1:] == 2)
+        # A blank that ends a text does not begin the first word of the next.
+        begins[origins - 1] = False
         begins[origins] = True
         cuts = np.flatnonzero(begins)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

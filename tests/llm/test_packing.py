@@ -145,3 +145,11 @@ def test_the_query_packs_every_token(spark, data_dir):
     assert sum(row.length for row in rows) == tokens
     used = count_valid_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 1024)
     assert used <= 1.05 * tokens / 1024
+
+
+def test_a_texts_ids_do_not_depend_on_the_next_text():
+    definition = vocabulary_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    texts = ["", "\n\n", "'s", "end\n\n", "", "next \n", "\n", "a", " ", "b\n\n"]
+    ids, bounds = Encoder(definition, merge_ranks(definition)).encode([t.encode() for t in texts])
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [row.ids for row in expected]
