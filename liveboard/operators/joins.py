@@ -9,6 +9,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Session setting: the most rows of a table that ``broadcast_only_if_few`` lets Spark broadcast.
+BROADCAST_ROWS = "spark.liveboard.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -45,13 +49,20 @@ def lookup_join(
 
 
 def never_broadcast(lookup: DataFrame) -> DataFrame:
-    """Mark a stored table whose rows repeat long texts.
+    """Mark rows that are far larger than their files, so that their next join is shuffled.
 
-    Spark judges a stored table by the size of its files, in which such rows take almost no room.
+    Spark judges a stored table by the size of its files. Repeated texts and bare keys take almost
+    no room there, and rows that are exploded from it take none.
     """
     return lookup.hint("merge")
 
 
+def broadcast_only_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table, and mark it ``never_broadcast`` if it has too many rows."""
+    most = int(stored.sparkSession.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
+    return stored if stored.count() <= most else never_broadcast(stored)
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Nulls never match."""
     return splittable_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -13,7 +13,7 @@ from liveboard.functions.times import first_at_or_after, periods_begun, wall_clo
 from liveboard.history.feed import NEWEST, records_of
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import empty_to_null
-from liveboard.operators.joins import drop_matching, union_all
+from liveboard.operators.joins import drop_matching, never_broadcast, union_all
 from liveboard.plans.replay import Ticks, replay
 from liveboard.schemas import BOARD, CALL_KEY, FEED_KINDS, SOURCES
 from liveboard.settings import DEFAULTS, Settings
@@ -93,7 +93,7 @@ def row_changes(history: DataFrame) -> DataFrame:
 def apply_row_changes(board: DataFrame, changes: DataFrame) -> DataFrame:
     last = greatest_row(changes, CALL_KEY, ["as_of"])
     upserts = last.where(F.col("change") == UPSERT).select(BOARD.names)
-    return drop_matching(board, changes, CALL_KEY).unionByName(upserts)
+    return drop_matching(board, never_broadcast(changes), CALL_KEY).unionByName(upserts)
 
 
 def _as_sources(feed: DataFrame, versions: DataFrame, ticks: Ticks) -> Sources:

@@ -26,7 +26,13 @@ from liveboard.history.addresses import current_addresses
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import list_in_order
 from liveboard.operators.filters import empty_to_null, filter_complete
-from liveboard.operators.joins import keep_matching, lookup_join, union_all
+from liveboard.operators.joins import (
+    broadcast_only_if_few,
+    keep_matching,
+    lookup_join,
+    never_broadcast,
+    union_all,
+)
 from liveboard.operators.mutations import mark_conflicts, split_conflicts
 from liveboard.plans import collect
 from liveboard.schemas import ADDRESS, BOARD, CALL_DETAILS, CALL_KEY, CALLS, UNIT_CALL_KEY
@@ -111,15 +117,17 @@ def replay(
 
     def collected(lookback: timedelta) -> DataFrame:
         within = events.withColumn("seen_until", F.least("seen_until", ticks.first_past(lookback)))
-        return _per_tick(within, "seen_from", "seen_until")
+        return never_broadcast(_per_tick(within, "seen_from", "seen_until"))
 
+    wanted = broadcast_only_if_few(events)
     calls, digests, counts = keep_all(
         keep,
-        _calls(collected(settings.call_lookback), events, locations),
-        _digests(collected(settings.comment_lookback), events, lines, settings),
-        _counts(collected(settings.unit_lookback), events, history),
+        _calls(collected(settings.call_lookback), wanted, locations),
+        _digests(collected(settings.comment_lookback), wanted, lines, settings),
+        _counts(collected(settings.unit_lookback), wanted, history),
     )
-    mergeable, conflicts = split_conflicts(mark_conflicts(calls, ["tick", *CALL_KEY]))
+    marked = mark_conflicts(broadcast_only_if_few(calls), ["tick", *CALL_KEY])
+    mergeable, conflicts = split_conflicts(marked)
 
     def step(number: int, rows: DataFrame, *values: Column | str) -> DataFrame:
         return rows.select(*CALL_KEY, "tick", F.lit(number).alias("step"), *values)

@@ -20,7 +20,7 @@ from liveboard.history.feed import NEWEST, records_of
 from liveboard.history.units import arrivals
 from liveboard.operators.aggregates import greatest_row
 from liveboard.operators.filters import filter_recent
-from liveboard.operators.joins import keep_matching, union_all
+from liveboard.operators.joins import keep_matching, never_broadcast, union_all
 from liveboard.plans.feed import (
     apply_row_changes,
     regular_ticks,
@@ -102,7 +102,7 @@ def _still_needed(
     return union_all(
         [
             records.where(~is_seen),
-            keep_matching(union_all(compacted), alive, ["eid"]),
+            keep_matching(union_all(compacted), never_broadcast(alive), ["eid"]),
             alive.withColumn("kind", F.lit(_LAST_HEARD)),
         ]
     )

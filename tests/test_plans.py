@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from liveboard.catalog import JOBS
 from liveboard.comments.lines import candidate_lines
+from liveboard.operators import joins
 from liveboard.plans.collect import recent_part
 from liveboard.settings import DEFAULTS, EXTRACT_TIME
 from liveboard.sources.scratch import keeping
@@ -93,3 +94,18 @@ def test_groups_are_cut_down_before_the_shuffle(spark, messy_dir, job):
 def test_no_python_no_cross_join_and_no_forced_broadcast(spark, configure, messy_dir, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Python|Pandas|Cartesian|Broadcast", plan_of(JOBS[job](spark, messy_dir)))
+
+
+def test_calls_are_not_broadcast_once_per_tick(spark, messy_dir, written_plans):
+    JOBS["board_history"](spark, messy_dir)
+    per_tick = "\n".join(plan for plan in written_plans if "Generate explode" in plan)
+    assert set(re.findall(r"(\w+Join) .*, (?:Inner|LeftOuter)", per_tick)) == {"SortMergeJoin"}
+
+
+def test_the_board_stream_broadcasts_nothing_when_calls_are_many(
+    spark, configure, messy_dir, written_plans
+):
+    configure({joins.BROADCAST_ROWS: "0"})
+    board = JOBS["stream_board_state"](spark, messy_dir)
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+    assert_same(board, stated("stream_board_state", messy_dir))
