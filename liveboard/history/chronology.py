event_chronology: make fewer passes over the entries

Symptom: With a standing event, the stored entries were read whole five times, and all entries were shuffled twice.
Evidence: On 0.07 GB (4.8 M source rows) it read 29.8 M rows: two identical counts of events, two full scans for the standing event's 0.18 M entries, one for the rest. Dropping repeats had its own 139 MB shuffle.
Fix: Store the entries sorted by event, count them once, and let the hot events' id ranges reach the scan. Repeats are dropped in the shuffle that numbers the entries; hot events are still cut into segments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 833 s, shuffle 3.58 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.36 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4603 -> 3100 s, shuffle 23.59 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 14.10 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 963 -> 977 s, shuffle 3.75 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.67 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -12,6 +12,7 @@ from liveboard.operators.joins import union_all
 from liveboard.operators.sequences import total_before, with_running
 from liveboard.schemas import ADDRESS
 from liveboard.settings import DEFAULTS, Settings
+from liveboard.sources.scratch import Keep
 from liveboard.sources.tables import Sources
 
 # What an entry consists of, in the order that sorts an event's entries.
@@ -19,7 +20,7 @@ _ENTRY = ("happened_at", "kind", "lin_grp", "lin_ord", "detail")
 
 
 def entries(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
-    """The distinct entries that the rows of all sources give, whatever their flags."""
+    """The entries that the rows of all sources give, whatever their flags, repeats included."""
     events, locations, lines, history = sources
     kinds = [
         _entries("call", events, "udts", "num_1", "ag_id", "tycod", "sub_tycod", "xdts"),
@@ -27,13 +28,16 @@ def entries(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
         _entries("comment", allowed_lines(lines, settings), "cdts", "comm"),
         _entries("unit", history, "cdts", "num_1", "ag_id", "unid", "unit_status"),
     ]
-    return union_all(kinds).distinct()
+    return union_all(kinds)
 
 
-def numbered_entries(rows: DataFrame) -> DataFrame:
-    """Number each event's entries from 1. Even a standing event is not sorted by one task."""
+def numbered_entries(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Number each event's distinct entries from 1. No standing event is sorted by one task."""
+    # In files that are sorted by event, a standing event can be read without the others.
+    stored = keep(rows.sortWithinPartitions("eid"))
     order = [F.asc_nulls_last(name) for name in _ENTRY]
-    counted = with_running(rows, ["eid"], order, {"earlier": total_before(F.lit(1))})
+    earlier = {"earlier": total_before(F.lit(1))}
+    counted = with_running(stored, ["eid"], order, earlier, distinct=True, keep=keep)
     return counted.selectExpr("eid", "earlier + 1 AS entry_no", *_ENTRY)
 
 

@@ -91,8 +91,8 @@ def event_chronology(
     that say the same thing at the same time are one entry.
     """
     with keeping(spark) as keep:
-        entries = keep(chronology.entries(read_sources(spark, source_dir), settings))
-        return publish_table("chronology", chronology.numbered_entries(entries), target)
+        entries = chronology.entries(read_sources(spark, source_dir), settings)
+        return publish_table("chronology", chronology.numbered_entries(entries, keep), target)
 
 
 def unit_rosters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liveboard.operators.joins import lookup_join, splittable_join, union_all
-from liveboard.sources.scratch import materialize
+from liveboard.operators.ranges import key_ranges, within_ranges
+from liveboard.sources.scratch import Keep, materialize
 
 # Session setting: a key with more rows than this is hot.
 HOT_KEY_ROWS = "spark.liveboard.hotKeyRows"
@@ -75,23 +76,39 @@ def with_running(
     order: Order,
     columns: Mapping[str, Running],
     sized_by: DataFrame | None = None,
+    distinct: bool = False,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Add ``columns`` that depend on the other rows of a key, taken in ``order``.
 
     ``sized_by`` is a cheaper table with about as many rows per key, such as the scan that ``rows``
     derives from. Hot keys are looked for in it. It affects the speed, never the result.
+
+    ``distinct`` drops exact repeats first, which costs ordinary keys no further shuffle. The keys
+    and ``order`` must then cover all columns. With ``keep``, the keys are counted only once.
     """
+
+    def plainly(part: DataFrame) -> DataFrame:
+        part = _first_of_ties(part, keys, order) if distinct else part
+        return _windowed(part, keys, order, columns).select(result)
+
     result = [*rows.columns, *columns]
-    hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+    hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys, keep)
     rows = rows.withColumns({_input(name): column.value for name, column in columns.items()})
     if hot_keys is None:
-        return _windowed(rows, keys, order, columns).select(result)
-    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+        return plainly(rows)
+    hashed = rows.withColumn("_key", _hash(rows, keys))
     ordinary = splittable_join(hashed, hot_keys.hashes, ["_key"], "left_anti")
     hot = splittable_join(hashed, hot_keys.hashes, ["_key"], "left_semi")
-    ordinary = _windowed(ordinary, keys, order, columns)
+    if _is_one_number(rows, keys):
+        # Unlike the join, the ranges reach the scan, which skips what holds no hot key.
+        key = f"`{keys[0]}`"
+        nearby = within_ranges(key, key_ranges(hot_keys.hashes, "_key"))
+        hot = hot.where(f"{key} IS NULL OR {nearby}")
+    if distinct:
+        hot = hot.distinct()
     hot = _windowed_in_segments(hot, keys, order, columns, hot_keys.segments)
-    return ordinary.select(result).unionByName(hot.select(result))
+    return plainly(ordinary).unionByName(hot.select(result))
 
 
 def as_of_join(
@@ -122,20 +139,38 @@ class _HotKeys(NamedTuple):
     segments: int
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
+def _is_one_number(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return [kind for _, kind in rows.select(*keys).dtypes] == ["bigint"]
+
+
+def _hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number, never null, that is equal for equal keys. A lone number stands for itself."""
+    return F.coalesce(keys[0], F.lit(0)) if _is_one_number(rows, keys) else F.xxhash64(*keys)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], keep: Keep | None = None) -> _HotKeys | None:
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > threshold)
+    sizes = rows.groupBy(_hash(rows, keys).alias("_key")).count().where(F.col("count") > threshold)
+    if keep:
+        sizes = keep(sizes)
     if not (hot_rows := sizes.agg(F.sum("count")).first()[0]):
         return None
     segments = min(math.ceil(hot_rows / threshold), int(conf.get("spark.sql.shuffle.partitions")))
-    return _HotKeys(materialize(sizes.select("_key")), segments)
+    hashes = sizes.select("_key")
+    return _HotKeys(hashes if keep else materialize(hashes), segments)
 
 
 def _input(name: str) -> str:
     return f"_input_of_{name}"
 
 
+def _first_of_ties(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_first", is_first).where("_first").drop("_first")
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:

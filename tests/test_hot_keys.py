@@ -55,6 +55,17 @@ def test_running_columns_equal_a_walk_through_the_rows(spark, either_way):
     assert bag(sequences.with_running(df, ["key"], [F.desc("time"), "value"], columns)) == expected
 
 
+@pytest.mark.parametrize("hot", [None, 0, -(2**63), 2**63 - 1])
+def test_repeats_are_numbered_once_whichever_number_is_hot(spark, either_way, hot):
+    others = [key for key in (None, 0, 7, -(2**63), 2**63 - 1) if key != hot]
+    expected = [(hot, time, n) for n, time in enumerate([None, *range(20)])]
+    expected += [(key, time, n) for key in others for n, time in enumerate([None, 3])]
+    twice = small_table(spark, [row[:2] for row in expected] * 2, "key bigint, time int")
+    number = {"n": sequences.total_before(F.lit(1))}
+    numbered = sequences.with_running(twice, ["key"], ["time"], number, distinct=True)
+    assert bag(numbered) == Counter(expected)
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_a_search_through_all_versions(spark, either_way, forward):
     versions = lopsided_rows(2)
@@ -95,6 +106,7 @@ def test_identical_rows_are_spread_over_several_segments(spark, configure):
     [
         "digest_pages", "call_version_spans", "call_type_changes", "address_at_dispatch",
         "lookback_coverage", "response_times", "unit_workload", "diversion_chains",
+        "event_chronology",
     ],
 )
 def test_job_is_unchanged_when_most_keys_are_hot(spark, configure, messy_dir, job):

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrameWriter
 
 from liveboard.catalog import JOBS
 from liveboard.comments.lines import candidate_lines
-from liveboard.operators import joins
+from liveboard.operators import joins, sequences
 from liveboard.plans.collect import recent_part
 from liveboard.settings import DEFAULTS, EXTRACT_TIME
 from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, read_sources
-from tests.support import assert_same, plan_of, stated
+from tests.support import assert_same, bag, plan_of, stated
 
 
 def scan_of(plan: str, table: str) -> list[str]:
@@ -96,6 +96,24 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, configure, messy
     assert not re.search("Python|Pandas|Cartesian|Broadcast", plan_of(JOBS[job](spark, messy_dir)))
 
 
+def test_the_chronology_shuffles_its_entries_once(spark, messy_dir, written_plans):
+    JOBS["event_chronology"](spark, messy_dir)
+    plan = "\n".join(written_plans)
+    assert all(len(scan_of(plan, table)) == 1 for table in Sources._fields)
+    assert plan.count("Exchange hashpartitioning(eid") == 1
+
+
+def test_the_chronology_picks_standing_events_at_the_scan(
+    spark, configure, messy_dir, written_plans
+):
+    expected = stated("event_chronology", messy_dir)
+    [((standing,), size)] = bag(expected, "eid").most_common(1)
+    configure({sequences.HOT_KEY_ROWS: str(size - 1)})
+    assert_same(JOBS["event_chronology"](spark, messy_dir), expected)
+    (segments,) = (plan for plan in written_plans if "rangepartitioning" in plan)
+    assert f"LessThanOrEqual(eid,{standing})" in segments
+
+
 def test_calls_are_not_broadcast_once_per_tick(spark, messy_dir, written_plans):
     JOBS["board_history"](spark, messy_dir)
     per_tick = "\n".join(plan for plan in written_plans if "Generate explode" in plan)
