incremental_digests: work out changed digests once

Symptom: Every digest with new lines was merged twice in each run.
Evidence: The upsert reads its source once to update and once to insert, so three stages ran twice, each time scanning the 0.29 M new lines. The whole upserted part was then stored and read back twice.
Fix: Store the redone digests before the upsert, instead of all touched rows after it. They are never broadcast, because they grow with the feed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 862 -> 607 s, shuffle 5.58 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2861 -> 1786 s, shuffle 33.47 -> 25.41 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 9.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 686 -> 471 s, shuffle 4.91 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -16,11 +16,11 @@ from liveboard.comments.digests import digest_text, opening_lines
 from liveboard.comments.lines import LINE_COLUMNS, event_lines
 from liveboard.history.feed import take_unseen
 from liveboard.operators.filters import filter_code
-from liveboard.operators.joins import keep_matching, union_all
+from liveboard.operators.joins import keep_matching, never_broadcast, union_all
 from liveboard.operators.mutations import INSERTED, KEPT, UPDATED, upsert
 from liveboard.settings import DEFAULTS, Settings
 from liveboard.sources.ranged import RangedTable
-from liveboard.sources.scratch import keeping
+from liveboard.sources.scratch import Keep, keeping
 from liveboard.sources.snapshots import SnapshotStore, numbered
 
 _STORED = RangedTable(
@@ -56,7 +56,7 @@ class DigestTable:
         with keeping(feed.sparkSession) as keep, self.store.publishing(numbered(version)) as new:
             unseen = take_unseen(offered, previous if version > 1 else None, new, keep)
             touched = _STORED.part_near(unseen, previous)
-            redone = touched.replace(keep(self._merged(touched.rows, unseen)), new)
+            redone = touched.replace(self._merged(touched.rows, unseen, keep), new)
         untouched = touched.others.withColumn("change_type", F.lit(KEPT))
         return redone.unionByName(untouched).select("eid", "comments", "line_count", "change_type")
 
@@ -64,10 +64,12 @@ class DigestTable:
         openings = opening_lines(allowed, ["eid"], self.settings, F.struct(*LINE_COLUMNS), **totals)
         return openings.withColumn("comments", digest_text("opening.comm", self.settings))
 
-    def _merged(self, stored: DataFrame, new_lines: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame, new_lines: DataFrame, keep: Keep) -> DataFrame:
         old_lines = keep_matching(stored, new_lines, ["eid"]).select("eid", F.inline("opening"))
         is_new = F.col("seq").isNotNull().cast("int")
         redone = self._digests(union_all([old_lines, new_lines]), added=is_new)
+        # An upsert reads its source twice: once to update, and once to insert.
+        redone = never_broadcast(keep(redone))
         before = stored.withColumns({"before": F.col("comments"), "added": F.lit(0).cast("long")})
         change = (
             F.when(F.col("before").isNull(), INSERTED)

@@ -114,6 +114,13 @@ def test_the_chronology_picks_standing_events_at_the_scan(
     assert f"LessThanOrEqual(eid,{standing})" in segments
 
 
+def test_changed_digests_are_redone_once_and_not_broadcast(spark, messy_dir, written_plans):
+    JOBS["incremental_digests"](spark, messy_dir)
+    assert "\n".join(written_plans).count("Generate inline(opening") == 1
+    (upsert,) = (plan for plan in written_plans if "LeftOuter" in plan)
+    assert "Broadcast" not in upsert
+
+
 def test_calls_are_not_broadcast_once_per_tick(spark, messy_dir, written_plans):
     JOBS["board_history"](spark, messy_dir)
     per_tick = "\n".join(plan for plan in written_plans if "Generate explode" in plan)

@@ -228,6 +228,29 @@ def test_event_chronology(result):
     }
 
 
+def test_incremental_digests(result):
+    full = "x" * 4000
+    lines = rows(
+        "eid lin_ord comm",
+        *[(1, 2, "b"), (1, None, "z"), (2, 1, full), (3, 1, "same"), (3, 1, "same")],
+        *[(None, 1, "stray"), (4, 1, ""), (4, 2, None)],
+        comm_key=0,
+    )
+    feed = rows(
+        "seq eid lin_ord comm",
+        *[(1, 1, 1, "a"), (1, 1, 1, "a"), (2, 1, 1, "a"), (3, 2, 2, "beyond"), (4, 3, 2, "")],
+        *[(5, 4, None, "new"), (6, None, 1, "stray"), (7, 5, 1, None)],
+        kind="comment",
+        comm_key=0,
+    )
+    assert result("incremental_digests", comment_lines=lines, change_feed=feed) == {
+        (1, "a a b z", 4, "updated"): 1,
+        (2, full, 2, "kept"): 1,
+        (3, "same same", 2, "kept"): 1,
+        (4, "new", 1, "inserted"): 1,
+    }
+
+
 def test_advance_sources(result):
     call = {"eid": 1, "ad_ts": OLD, "open_and_curent": "T", "curent": "T"}
     feed = rows(
