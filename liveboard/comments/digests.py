incremental_digests: write the first digests without a scratch copy

Symptom: The first run wrote all digests to scratch, read them twice and shuffled them again, only to sort them by event.
Evidence: On 0.05 GB that was 41 MB of scratch files, 0.48 M rows read and a 73 MB shuffle, right after the lines had been shuffled by event.
Fix: The parts of each digest now meet by ranges of events, so digests come out in the stored order and are written directly. Spark takes the range bounds from one more pass over the first shuffle. Other jobs keep their plans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 862 -> 607 s, shuffle 5.58 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2861 -> 1786 s, shuffle 33.47 -> 25.41 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 9.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 686 -> 471 s, shuffle 4.91 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -18,11 +18,15 @@ from liveboard.settings import DEFAULTS, Settings
 
 
 def leading_lines(
-    allowed: DataFrame, keys: Sequence[str], settings: Settings, totals: Sequence[str] = ()
+    allowed: DataFrame,
+    keys: Sequence[str],
+    settings: Settings,
+    totals: Sequence[str] = (),
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The lines of each group that reach into its digest, numbered by ``place``."""
     cap, separator = settings.digest_cap, settings.separator
-    return leading_rows(allowed, keys, "comm", reading_order(), cap, separator, totals)
+    return leading_rows(allowed, keys, "comm", reading_order(), cap, separator, totals, in_key_order)
 
 
 def opening_lines(
@@ -30,6 +34,7 @@ def opening_lines(
     keys: Sequence[str],
     settings: Settings,
     item: Column | str = "comm",
+    in_key_order: bool = False,
     **totals: Column,
 ) -> DataFrame:
     """One row per group, with ``item`` of each of its leading lines in the array ``opening``.
@@ -40,7 +45,7 @@ def opening_lines(
     in_order = Window.partitionBy(*keys).orderBy(*reading_order())
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        leading_lines(allowed.withColumns(totals), keys, settings, list(totals))
+        leading_lines(allowed.withColumns(totals), keys, settings, list(totals), in_key_order)
         .withColumn("opening", F.collect_list(item).over(group))
         .where("place = 1")
         .select(*keys, "opening", *totals)

@@ -43,9 +43,10 @@ class DigestTable:
 
     def create(self, lines: DataFrame) -> None:
         """Store the digests of the comment history."""
-        digests = self._digests(event_lines(lines, self.settings), line_count=F.lit(1))
-        with keeping(lines.sparkSession) as keep, self.store.publishing(numbered(0)) as snapshot:
-            _STORED.write(keep(digests), snapshot)
+        allowed = event_lines(lines, self.settings)
+        digests = self._digests(allowed, in_key_order=True, line_count=F.lit(1))
+        with self.store.publishing(numbered(0)) as snapshot:
+            _STORED.write(digests, snapshot, in_key_order=True)
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Take in the feed's lines that are new, and return all digests with their change."""
@@ -60,8 +61,11 @@ class DigestTable:
         untouched = touched.others.withColumn("change_type", F.lit(KEPT))
         return redone.unionByName(untouched).select("eid", "comments", "line_count", "change_type")
 
-    def _digests(self, allowed: DataFrame, **totals: Column) -> DataFrame:
-        openings = opening_lines(allowed, ["eid"], self.settings, F.struct(*LINE_COLUMNS), **totals)
+    def _digests(
+        self, allowed: DataFrame, in_key_order: bool = False, **totals: Column
+    ) -> DataFrame:
+        line = F.struct(*LINE_COLUMNS)
+        openings = opening_lines(allowed, ["eid"], self.settings, line, in_key_order, **totals)
         return openings.withColumn("comments", digest_text("opening.comm", self.settings))
 
     def _merged(self, stored: DataFrame, new_lines: DataFrame, keep: Keep) -> DataFrame:

@@ -79,6 +79,7 @@ def leading_rows(
     cap: int,
     separator: str,
     totals: Sequence[str] = (),
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The rows of each group that make up the first ``cap`` code points of its joined texts.
 
@@ -88,6 +89,8 @@ def leading_rows(
 
     A group is first cut down in parts, salted by input partition, so no task receives a hot one.
     Without ``totals``, which need every row, most of a hot group is not even shuffled.
+
+    With ``in_key_order`` the parts meet by ranges of keys, so the result needs no further sort.
     """
 
     def leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,7 +107,8 @@ def leading_rows(
     salted, part = df.withColumn("_salt", F.spark_partition_id() % _SALTS), [*keys, "_salt"]
     if not totals:
         salted = _contenders(salted, part, column, order, cap, separator)
-    return leaders(leaders(salted, part).select(df.columns), keys)
+    parts = leaders(salted, part).select(df.columns)
+    return leaders(parts.repartitionByRange(*keys) if in_key_order else parts, keys)
 
 
 def _contenders(

@@ -57,10 +57,20 @@ class RangedTable:
             near.add(last)
         return Part(self, spark, sorted(near), [file for file in files if file not in near])
 
-    def write(self, rows: DataFrame, snapshot: Snapshot, beside: Sequence[_File] = ()) -> DataFrame:
-        """Make the rows a new version, and return them as read back. They are computed twice."""
+    def write(
+        self,
+        rows: DataFrame,
+        snapshot: Snapshot,
+        beside: Sequence[_File] = (),
+        in_key_order: bool = False,
+    ) -> DataFrame:
+        """Make the rows a new version, and return them as read back.
+
+        Unless they come ``in_key_order`` they are sorted, for which they are computed twice.
+        """
         spark, url = rows.sparkSession, snapshot.path(self.name).url
-        in_order = rows.repartitionByRange(self.key).sortWithinPartitions(self.key)
+        ranged = rows if in_key_order else rows.repartitionByRange(self.key)
+        in_order = ranged.sortWithinPartitions(self.key)
         in_order.write.option("maxRecordsPerFile", _file_rows(spark)).parquet(url)
         written = spark.read.schema(rows.schema).parquet(url)
         extents = F.min(self.key), F.max(self.key), F.count("*")

@@ -1,11 +1,14 @@
 """Properties of physical plans on which scale depends."""
 
+import json
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from liveboard.catalog import JOBS
+from liveboard.comments.incremental import DigestTable
 from liveboard.comments.lines import candidate_lines
 from liveboard.operators import joins, sequences
 from liveboard.plans.collect import recent_part
@@ -114,6 +117,19 @@ def test_the_chronology_picks_standing_events_at_the_scan(
     assert f"LessThanOrEqual(eid,{standing})" in segments
 
 
+def test_the_first_digests_go_straight_into_files_of_separate_ranges(
+    spark, configure, messy_dir, folder, written_plans
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store = SnapshotStore(folder)
+    DigestTable(store).create(read_sources(spark, messy_dir).comment_lines)
+    (plan,) = written_plans
+    assert plan.count("Exchange") == 2
+    files = json.loads((store.latest().folder / "digests.json").read_text())
+    ranges = sorted((low, high) for _, low, high, _ in files)
+    assert len(ranges) > 1 and all(below[1] < above[0] for below, above in pairwise(ranges))
+
+
 def test_changed_digests_are_redone_once_and_not_broadcast(spark, messy_dir, written_plans):
     JOBS["incremental_digests"](spark, messy_dir)
     assert "\n".join(written_plans).count("Generate inline(opening") == 1
