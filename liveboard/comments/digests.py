call_summaries: shuffle ordinary events' comment lines once

Symptom: The archive shuffled about four times its input.
Evidence: On 0.07 GB, comment lines made up 110 of 268 MB: 54 MB to cut each event down in parts, then 56 MB to merge the parts. The first step removed 2% of its rows, since only very long events need it.
Fix: Count lines per event first, and cut in parts only the events with more lines than a digest can hold. They are named in a filter of at most 10,000 ids; beyond that all events take both steps as before. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 389 s, shuffle 2.77 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.16 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 2182 -> 1132 s, shuffle 16.79 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 7.06 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 619 -> 630 s, shuffle 2.70 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 285 MB.

@@ -16,6 +16,20 @@ from liveboard.functions.text import collection_to_text, text_prefix
 from liveboard.operators.aggregates import leading_rows, list_in_order, most_texts_within
 from liveboard.settings import DEFAULTS, Settings
 
+# The most events that ``is_long_event`` names one by one.
+_MOST_NAMED = 10_000
+
+
+def is_long_event(lines: DataFrame, settings: Settings = DEFAULTS) -> Column:
+    """Count the lines, and give a test for the events that have more than any digest can hold.
+
+    If those are too many to name, every event passes it.
+    """
+    most = most_texts_within(settings.digest_cap, settings.separator)
+    sizes = lines.where("eid IS NOT NULL").groupBy("eid").count()
+    events = [row.eid for row in sizes.where(F.col("count") > most).take(_MOST_NAMED + 1)]
+    return F.col("eid").isin(events) if len(events) <= _MOST_NAMED else F.lit(True)
+
 
 def leading_lines(
     allowed: DataFrame,
@@ -23,10 +37,11 @@ def leading_lines(
     settings: Settings,
     totals: Sequence[str] = (),
     in_key_order: bool = False,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """The lines of each group that reach into its digest, numbered by ``place``."""
-    cap, separator = settings.digest_cap, settings.separator
-    return leading_rows(allowed, keys, "comm", reading_order(), cap, separator, totals, in_key_order)
+    order, cap, separator = reading_order(), settings.digest_cap, settings.separator
+    return leading_rows(allowed, keys, "comm", order, cap, separator, totals, in_key_order, is_hot)
 
 
 def opening_lines(
@@ -35,6 +50,7 @@ def opening_lines(
     settings: Settings,
     item: Column | str = "comm",
     in_key_order: bool = False,
+    is_hot: Column | None = None,
     **totals: Column,
 ) -> DataFrame:
     """One row per group, with ``item`` of each of its leading lines in the array ``opening``.
@@ -44,8 +60,9 @@ def opening_lines(
     """
     in_order = Window.partitionBy(*keys).orderBy(*reading_order())
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measured = allowed.withColumns(totals)
     return (
-        leading_lines(allowed.withColumns(totals), keys, settings, list(totals), in_key_order)
+        leading_lines(measured, keys, settings, list(totals), in_key_order, is_hot)
         .withColumn("opening", F.collect_list(item).over(group))
         .where("place = 1")
         .select(*keys, "opening", *totals)
@@ -65,15 +82,22 @@ def repeat_each(texts: Column, times: Column, settings: Settings) -> Column:
     return F.when(times == 1, texts).otherwise(repeated)
 
 
-def digests_by(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+def digests_by(
+    allowed: DataFrame, keys: Sequence[str], settings: Settings, is_hot: Column | None = None
+) -> DataFrame:
     """The digest of each group of allowed lines, as ``comments``."""
-    openings = opening_lines(allowed, keys, settings)
+    openings = opening_lines(allowed, keys, settings, is_hot=is_hot)
     return openings.select(*keys, digest_text("opening", settings).alias("comments"))
 
 
-def event_comments(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The digest of every event that has an allowed line."""
-    return digests_by(event_lines(lines, settings), ["eid"], settings)
+def event_comments(
+    lines: DataFrame, settings: Settings = DEFAULTS, is_hot: Column | None = None
+) -> DataFrame:
+    """The digest of every event that has an allowed line.
+
+    Given a test such as ``is_long_event``, only the events that pass it are shuffled twice.
+    """
+    return digests_by(event_lines(lines, settings), ["eid"], settings, is_hot)
 
 
 def measured_digests(allowed: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liveboard.comments.digests import event_comments
+from liveboard.comments.digests import event_comments, is_long_event
 from liveboard.history.addresses import current_addresses, newest_address
 from liveboard.history.calls import latest_versions
 from liveboard.history.units import arrivals, count_arrived_units
@@ -23,10 +23,10 @@ def summarize_calls(sources: Sources, settings: Settings = DEFAULTS) -> DataFram
     """Every call with its type, address, digest and number of arrived units, where it has them."""
     calls = latest_versions(sources.agency_events)
     calls = lookup_join(calls, count_arrived_units(arrivals(sources.unit_history)), UNIT_CALL_KEY)
+    lines = sources.comment_lines
+    comments = event_comments(lines, settings, is_hot=is_long_event(lines, settings))
     # Both sides leave their aggregation partitioned by event, so they meet without a shuffle.
-    events = newest_address(current_addresses(sources.locations)).join(
-        event_comments(sources.comment_lines, settings), "eid", "full"
-    )
+    events = newest_address(current_addresses(sources.locations)).join(comments, "eid", "full")
     return lookup_join(calls, events, ["eid"]).select(
         *CALL_KEY,
         *("ag_id", "tycod", "called_at", "closed_at"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liveboard.operators.mutations import delete_where
 from liveboard.operators.sequences import Order, total_before, with_running
 
 # ``leading_rows`` spreads a group over this many parts, each of which passes on one cap of text.
@@ -80,6 +81,7 @@ def leading_rows(
     separator: str,
     totals: Sequence[str] = (),
     in_key_order: bool = False,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """The rows of each group that make up the first ``cap`` code points of its joined texts.
 
@@ -89,6 +91,8 @@ def leading_rows(
 
     A group is first cut down in parts, salted by input partition, so no task receives a hot one.
     Without ``totals``, which need every row, most of a hot group is not even shuffled.
+    ``is_hot`` limits that step to the rows that pass it, and so saves all others a shuffle. It
+    affects the speed, never the result.
 
     With ``in_key_order`` the parts meet by ranges of keys, so the result needs no further sort.
     """
@@ -104,10 +108,13 @@ def leading_rows(
         kept = ranked.where(F.col("_end") - width - len(separator) < cap).drop("_end")
         return kept.withColumns({name: F.expr(f"IF(place = 1, `{name}`, NULL)") for name in totals})
 
-    salted, part = df.withColumn("_salt", F.spark_partition_id() % _SALTS), [*keys, "_salt"]
+    hot = df if is_hot is None else df.where(is_hot)
+    salted, part = hot.withColumn("_salt", F.spark_partition_id() % _SALTS), [*keys, "_salt"]
     if not totals:
         salted = _contenders(salted, part, column, order, cap, separator)
     parts = leaders(salted, part).select(df.columns)
+    if is_hot is not None:
+        parts = parts.unionByName(delete_where(df, is_hot))
     return leaders(parts.repartitionByRange(*keys) if in_key_order else parts, keys)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from liveboard.catalog import JOBS
+from liveboard.comments import digests
 from liveboard.comments.incremental import DigestTable
 from liveboard.comments.lines import candidate_lines
 from liveboard.operators import joins, sequences
@@ -16,7 +17,7 @@ from liveboard.settings import DEFAULTS, EXTRACT_TIME
 from liveboard.sources.scratch import keeping
 from liveboard.sources.snapshots import SnapshotStore
 from liveboard.sources.tables import Sources, read_sources
-from tests.support import assert_same, bag, plan_of, stated
+from tests.support import assert_same, at, bag, plan_of, stated, write_tables
 
 
 def scan_of(plan: str, table: str) -> list[str]:
@@ -137,6 +138,34 @@ def test_changed_digests_are_redone_once_and_not_broadcast(spark, messy_dir, wri
     assert "Broadcast" not in upsert
 
 
+@pytest.mark.parametrize(
+    ("long_events", "scans", "salted"), [([], 1, False), ([1], 2, True), ([1, 2], 1, True)]
+)
+def test_the_archive_shuffles_lines_twice_only_for_long_events(
+    spark, monkeypatch, tmp_path, written_plans, long_events, scans, salted
+):
+    monkeypatch.setattr(digests, "_MOST_NAMED", 1)
+    # Made-up calls and lines, with nulls, empty texts and repeats.
+    shared = {"num_1": "N", "ad_ts": "UNKNOWN", "comm_key": 0, "arrived_at": at("12:00")}
+    texts = [None, "", "a", "a", "red car", "red car"]
+    sizes = {None: 400, 1: 3, 2: 3, 3: 300, 4: 0} | dict.fromkeys(long_events, 600)
+    tables = {
+        "agency_events": [shared | {"eid": eid} for eid in sizes] * 2,
+        "comment_lines": [
+            shared | {"eid": eid, "lin_grp": -group or None, "comm": text}
+            for eid, size in sizes.items()
+            for group in range(size)
+            for text in texts
+        ],
+    }
+    source_dir = write_tables(tmp_path, tables)
+    assert_same(JOBS["call_summaries"](spark, source_dir), stated("call_summaries", source_dir))
+    (plan,) = written_plans
+    assert len(scan_of(plan, "comment_lines")) == scans
+    assert ("_salt" in plan) == salted
+    assert ("EqualTo(eid,1)" in plan) == (long_events == [1])
+
+
 def test_calls_are_not_broadcast_once_per_tick(spark, messy_dir, written_plans):
     JOBS["board_history"](spark, messy_dir)
     per_tick = "\n".join(plan for plan in written_plans if "Generate explode" in plan)
